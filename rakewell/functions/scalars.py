@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+REPORT_PLACES = 4
 
 
 def as_column(value: ColumnOrName) -> Column:
@@ -27,6 +28,16 @@ def round_even(value: ColumnOrName, places: int = 0) -> Column:
     return F.bround(value, places)
 
 
+def round_up(value: ColumnOrName) -> Column:
+    """The next whole number, except where only floating-point noise exceeds one, as in 100 × 0.28."""
+    return F.ceil(round_even(value, 6))
+
+
+def reported(name: str) -> Column:
+    """A figure as reports show it, under its own name."""
+    return round_even(name, REPORT_PLACES).alias(name)
+
+
 def nan_to_null(value: ColumnOrName) -> Column:
     """Make NaN missing. Spark otherwise treats it as larger than every number."""
     return F.nanvl(value, F.lit(None))

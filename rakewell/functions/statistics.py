@@ -5,9 +5,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rakewell.functions.nested import literal
-from rakewell.functions.scalars import ColumnOrName, as_column, round_even
+from rakewell.functions.scalars import ColumnOrName, as_column, round_even, round_up
 
 Z_95 = 1.96
+_SKETCH_SHARDS = 512
 
 
 def row_count(frequency: str | None) -> Column:
@@ -15,6 +16,11 @@ def row_count(frequency: str | None) -> Column:
     return F.col(frequency) if frequency else F.lit(1)
 
 
+def sketch_shard() -> Column:
+    """A key to merge sketches by before their final merge, so that no task merges one from every map task."""
+    return F.spark_partition_id() % _SKETCH_SHARDS
+
+
 def weighted_mean(value: ColumnOrName, weight: ColumnOrName) -> Column:
     """Aggregate to Σwx / Σw. A row with a missing value is left out of both sums."""
     value, weight = as_column(value), as_column(weight)
@@ -45,6 +51,12 @@ def subgroup_margin(share: ColumnOrName, n: ColumnOrName, deff: ColumnOrName, z:
     return margin_of_error(share, F.greatest(F.try_divide(n, deff), F.lit(1.0)), z)
 
 
+def required_sample_size(share: ColumnOrName, deff: ColumnOrName, margin: float, z: float = Z_95) -> Column:
+    """The fewest rows that estimate a share to within ``margin`` under a design effect."""
+    share = as_column(share)
+    return round_up(as_column(deff) * share * (1 - share) * (z / margin) ** 2)
+
+
 def correlation_p_value(r: ColumnOrName, degrees: ColumnOrName) -> Column:
     """The two-sided probability of a correlation under Student's t, for ``|r| < 1``.
 

@@ -145,7 +145,8 @@ def _quality(weighted: DataFrame, stats: DataFrame, cells: DataFrame, margins: M
     tallies = ["n_passed", "n_warnings", "n_errors"]
     verdicts = quality.summarize(findings, stats).unpivot([*WAVE, "status"], tallies, "figure", "value")
     listed = findings.where("severity != 'info'")
-    gaps = calibration.calibration_table(cells, margins, "weight", WAVE, frequency="n")
+    totals = tabulate.category_totals(cells, margins.variables, WAVE, "weight", "n")
+    gaps = calibration.calibration_table(totals, margins, WAVE)
     return [
         Chart("verdict", verdicts, "figure", "value", note="status"),
         Chart("findings", listed, "concat_ws(': ', check_name, subject)", "measured", note="severity"),

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rakewell.functions.nested import to_records
+from rakewell.functions.scalars import reported
 from rakewell.jobs import weighting
 from rakewell.operators import models
 from rakewell.operators.estimation import cell_estimates
-from rakewell.operators.features import Feature, feature_names
+from rakewell.operators.features import Feature, feature_names, feature_sources
 from rakewell.operators.group_models import MIN_TRAINING_ROWS, score_per_group
 from rakewell.operators.joins import attach
 from rakewell.operators.metrics import score_accuracy, score_counts
@@ -31,7 +32,6 @@ ESTIMATES = "region_estimates"
 RESULTS = "model_results"
 
 _ESTIMATE_FIGURES = ("observed", "predicted", "ci_lo", "ci_hi")
-_FEATURE_SOURCES = tuple(dict.fromkeys(feature.column for feature in FEATURES))
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ class FittedModels:
         """Unweighted in-sample ``auc`` and ``brier`` of both models and their ensemble, as reported."""
         key = [*self.by, "model_name"]
         accuracy = score_accuracy(score_counts(self.scored, PROBABILITIES, self.by), key)
-        return accuracy.select(*key, "n", documents.reported("auc"), documents.reported("brier"))
+        return accuracy.select(*key, "n", reported("auc"), reported("brier"))
 
 
 def run(
@@ -113,22 +113,23 @@ def fit_per_wave(weighted: DataFrame, settings: ModelSettings = STANDARD_SETTING
 
 def folded_interviews(
     responses: DataFrame,
-    columns: Sequence[str] = (),
+    features: Sequence[Feature] = (),
     settings: ModelSettings = STANDARD_SETTINGS,
     by: Sequence[str] = (),
 ) -> DataFrame:
     """Each answered interview with its ``fold``, once, so that copies cannot fall on both sides of a split."""
-    interviews = responses.where(F.col(SUPPORT).isin(0, 1)).select(*INTERVIEW, SUPPORT, *columns).distinct()
+    answered = responses.where(F.col(SUPPORT).isin(0, 1))
+    interviews = answered.select(*INTERVIEW, SUPPORT, *feature_sources(features)).distinct()
     return stratified_folds(interviews, SUPPORT, INTERVIEW, settings.folds, settings.seed, by)
 
 
 def cross_validate_pooled(responses: DataFrame, settings: ModelSettings = STANDARD_SETTINGS) -> DataFrame:
-    return models.cross_validate(folded_interviews(responses, _FEATURE_SOURCES, settings), FEATURES, SUPPORT, settings)
+    return models.cross_validate(folded_interviews(responses, FEATURES, settings), FEATURES, SUPPORT, settings)
 
 
 def cross_validate_per_wave(responses: DataFrame, settings: ModelSettings = STANDARD_SETTINGS) -> DataFrame:
     """Every wave and fold is one unit of work, for the waves that are large enough to be modelled."""
-    folded = folded_interviews(responses, _FEATURE_SOURCES, settings, WAVE)
+    folded = folded_interviews(responses, FEATURES, settings, WAVE)
     modelled = materialize(folded.groupBy(*WAVE).count().where(F.col("count") >= MIN_TRAINING_ROWS).select(*WAVE))
     patterns = feature_patterns(attach(folded, modelled, WAVE, "inner"), FEATURES, SUPPORT, by=[*WAVE, "fold"])
     splits = materialize(models.hold_out_folds(patterns, FEATURE_NAMES, settings.folds, WAVE))
@@ -150,7 +151,7 @@ def region_income_estimates(predictions: DataFrame, design_effects: DataFrame) -
 
 
 def write_estimates(estimates: DataFrame, output: str) -> DataFrame:
-    rounded = estimates.withColumns({name: documents.reported(name) for name in _ESTIMATE_FIGURES})
+    rounded = estimates.withColumns({name: reported(name) for name in _ESTIMATE_FIGURES})
     return csv_files.write_csv(rounded, output, ESTIMATES)
 
 
@@ -178,7 +179,7 @@ def write_results(
         "logit_coefs": to_records(F.col("logit"), F.expr("(-logit.coef, logit.feature)")),
     }
     if folds is not None:
-        summary = F.struct(documents.reported("mean_auc"), documents.reported("std_auc"))
+        summary = F.struct(reported("mean_auc"), reported("std_auc"))
         parts.append(folds.select(*by, F.struct("model_name", summary).alias("validation")))
         sections["cross_validation"] = F.expr("map_from_entries(sort_array(collect_set(validation)))")
     stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)

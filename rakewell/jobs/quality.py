@@ -5,11 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rakewell.functions.scalars import reported
 from rakewell.jobs import weighting
 from rakewell.operators import quality
-from rakewell.operators.calibration import calibration_table
 from rakewell.operators.margins import Margins
 from rakewell.operators.quality import STANDARD_THRESHOLDS, Thresholds
+from rakewell.operators.tabulate import category_totals
 from rakewell.questionnaire import DEMOGRAPHICS, EXPECTED_LINKS, RANGES, WAVE
 from rakewell.session import concurrently, materialize
 from rakewell.sources import documents, tables
@@ -45,7 +46,7 @@ def run(
     margins = weighting.read_raking_margins(spark, targets)
     findings = tables.write_table(find_issues(survey.interviews, survey.stats, margins, limits), output, FINDINGS)
     reports = materialize(summarize(findings, survey.stats, limits))
-    metrics = F.struct(*map(documents.reported, _METRICS)).alias("metrics")
+    metrics = F.struct(*map(reported, _METRICS)).alias("metrics")
     documents.write_reports(reports.select(*WAVE, "status", "n", *_MESSAGE_LISTS, metrics), output, REPORTS)
     if failed := reports.where("status = 'FAIL'").count():
         log.warning("%d waves failed their checks; see %s/%s", failed, output, REPORTS)
@@ -87,14 +88,16 @@ def summarize(findings: DataFrame, stats: DataFrame, limits: Thresholds = STANDA
 def _check_demographics(
     interviews: DataFrame, margins: Margins, limits: Thresholds, cells: DataFrame | None
 ) -> DataFrame:
-    weight = [F.avg("weight").alias("weight")] if cells is None else []
-    people = materialize(interviews.groupBy(*WAVE, *DEMOGRAPHICS).agg(F.count("*").alias("n"), *weight))
-    gaps = calibration_table(people if cells is None else cells, margins, "weight", WAVE, limits.calibration_gap, "n")
+    totals = materialize(category_totals(interviews, DEMOGRAPHICS, WAVE, "weight" if cells is None else None))
+    missing = totals.groupBy(*WAVE, F.col("var_name").alias("subject")).agg(
+        F.expr("sum(if(category IS NULL, n, 0)) AS n_missing"), F.expr("sum(n) AS n")
+    )
+    weighted = totals if cells is None else category_totals(cells, margins.variables, WAVE, "weight", "n")
     subject = F.concat_ws("=", "var_name", "category")
     return _as_findings(
-        missingness=quality.check_missingness(people, DEMOGRAPHICS, WAVE, limits, "n"),
-        cell_size=quality.check_cell_sizes(people, DEMOGRAPHICS, WAVE, limits, "n").withColumn("subject", subject),
-        calibration=gaps.withColumns({"subject": subject, "severity": quality.warn_unless("ok")}),
+        missingness=quality.grade_missingness(missing, limits),
+        cell_size=quality.check_cell_sizes(totals, limits).withColumn("subject", subject),
+        calibration=quality.check_calibration(weighted, margins, WAVE, limits).withColumn("subject", subject),
     )
 
 
@@ -108,10 +111,10 @@ def _check_answers(interviews: DataFrame, limits: Thresholds) -> DataFrame:
 
 
 def _check_statistics(stats: DataFrame, limits: Thresholds) -> DataFrame:
-    """Both figures are judged as reports show them, rounded."""
-    deff = {"subject": F.lit("deff"), "severity": quality.grade_deff(documents.reported("deff"), limits)}
-    moe = {"subject": F.lit("moe_95"), "severity": quality.grade_moe(documents.reported("moe_95"), limits)}
-    return _as_findings(weights=stats.withColumns(deff), precision=stats.withColumns(moe))
+    return _as_findings(
+        weights=quality.check_weights(stats, limits).withColumn("subject", F.lit("deff")),
+        precision=quality.check_moe(stats, limits).withColumn("subject", F.lit("moe_95")),
+    )
 
 
 def _as_findings(**checks: DataFrame) -> DataFrame:

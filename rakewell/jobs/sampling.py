@@ -94,4 +94,4 @@ def invite_to_quotas(
             log.warning("%d cells cannot fill their quota; see %s/%s", count, output, UNFILLED_QUOTAS)
 
     invited, _ = concurrently(spark, draw, report_unfilled)
-    return invited.withColumns({"quota": quota, "available": F.nvl2(quota, "available", F.lit(None))}).drop("cell")
+    return invited.withColumn("available", F.expr("nvl2(quota, available, NULL)")).drop("cell")

@@ -101,18 +101,17 @@ def weigh(responses: DataFrame, margins: Margins, rule: RakingRule = STANDARD_RU
     return WeightedSurvey(apply_weights(responses, cells, margins, WAVE), weight_statistics(cells))
 
 
-def answer_cells(responses: DataFrame, margins: Margins, **totals: Column) -> DataFrame:
-    """Each wave's cell counts, with how many rows answered and how many support the policy."""
+def answer_counts() -> dict[str, Column]:
+    """Aggregates of how many rows answered the policy question, and how many support it."""
     support = valid(SUPPORT)
-    answers = {"n_answered": F.count(support), "n_positive": F.count_if(support == 1)}
-    return count_cells(responses, margins, WAVE, **answers, **totals)
+    return {"n_answered": F.count(support), "n_positive": F.count_if(support == 1)}
 
 
 def weighted_cells(responses: DataFrame, margins: Margins, rule: RakingRule = STANDARD_RULE) -> DataFrame:
     """Each wave's raked cells, with all the totals that ``weight_statistics`` needs."""
     probability = F.when(is_finite("support_prob"), F.col("support_prob"))
-    cells = answer_cells(responses, margins, n_probabilities=F.count(probability), sum_probabilities=F.sum(probability))
-    return rake_cells(cells, margins, WAVE, rule)
+    totals = answer_counts() | {"n_probabilities": F.count(probability), "sum_probabilities": F.sum(probability)}
+    return rake_cells(count_cells(responses, margins, WAVE, **totals), margins, WAVE, rule)
 
 
 def weight_statistics(cells: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from rakewell.functions.nested import literal
 from rakewell.functions.scalars import ColumnOrName, clamp
 from rakewell.operators.joins import attach
 from rakewell.operators.margins import Margins
-from rakewell.operators.tabulate import target_shares
+from rakewell.operators.tabulate import join_targets, target_shares
 from rakewell.session import materialize
 
 
@@ -33,17 +33,12 @@ def composition_bias(
 
 
 def calibration_table(
-    df: DataFrame,
-    margins: Margins,
-    weight: ColumnOrName,
-    by: Sequence[str] = (),
-    tolerance: float = 0.005,
-    frequency: str | None = None,
+    totals: DataFrame, margins: Margins, by: Sequence[str] = (), tolerance: float = 0.005
 ) -> DataFrame:
-    """Raw, weighted and target share of each category. Trimming usually leaves some ``gap``."""
+    """Raw, weighted and target shares, from weighted ``category_totals``. Trimming usually leaves some ``gap``."""
     gap = F.col("weighted_share") - F.col("pop_share")
     ok = F.abs(gap) < tolerance
-    shares = target_shares(df, margins, by, weight, frequency).drop("n", "var_pos", "cat_pos")
+    shares = join_targets(totals, margins, by).drop("n", "var_pos", "cat_pos")
     return shares.withColumns({"gap": gap, "ok": ok, "all_ok": F.bool_and(ok).over(Window.partitionBy(*by))})
 
 

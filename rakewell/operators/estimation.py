@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rakewell.functions.nested import literal
-from rakewell.functions.scalars import ColumnOrName, as_column, clamp, nan_to_null, round_even
+from rakewell.functions.scalars import REPORT_PLACES, ColumnOrName, as_column, clamp, nan_to_null, round_even
 from rakewell.functions.statistics import (
     Z_95,
     effective_n,
@@ -60,25 +60,25 @@ def compare_estimates(estimates: DataFrame, benchmarks: DataFrame, benchmark: st
 
 
 def subgroup_estimates(
-    df: DataFrame,
-    outcome: ColumnOrName,
-    weight: ColumnOrName,
-    variables: Sequence[str],
-    by: Sequence[str] = (),
-    frequency: str | None = None,
+    df: DataFrame, outcome: ColumnOrName, weight: ColumnOrName, variables: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """The weighted ``rate`` and its ``moe`` in each category of each variable.
+    """The weighted ``rate`` of a 0/1 outcome and its ``moe`` in each category of each variable.
 
     Rows without an outcome or a category are in no estimate but count in the design effect.
     """
-    measures = [as_column(outcome).alias("_y"), as_column(weight).alias("_w"), row_count(frequency).alias("_n")]
+    as_counts = {"n": F.lit(1), "n_answered": F.isnotnull(outcome).cast("int"), "n_positive": as_column(outcome)}
+    return subgroup_estimates_of_counts(df.withColumns({**as_counts, "weight": as_column(weight)}), variables, by)
+
+
+def subgroup_estimates_of_counts(counts: DataFrame, variables: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """``subgroup_estimates`` from the counts ``n``, ``n_answered`` and ``n_positive`` of rows of one ``weight``."""
     groups = (
-        melt(df, variables, [*by, *measures])
+        melt(counts, variables, [*by, "n", "n_answered", "n_positive", "weight"])
         .groupBy(*by, "var_name", "category")
         .agg(
-            F.expr("sum(_n) FILTER (WHERE _y IS NOT NULL) AS n"),
-            weighted_mean("_y", F.expr("_n * _w")).alias("rate"),
-            *_weight_totals("_w", "_n"),
+            *_weight_totals("weight", "n"),
+            F.expr("try_divide(sum(weight * n_positive), sum(weight * n_answered)) AS rate"),
+            F.expr("nullif(sum(n_answered), 0) AS n"),
         )
     )
     reported = _with_deff(groups, [*by, "var_name"]).dropna(subset=["category", "n"])
@@ -120,7 +120,7 @@ def cell_estimates(
     by: Sequence[str] = (),
     min_n: int = MIN_CELL_ROWS,
     design_effects: DataFrame | None = None,
-    deff_places: int | None = 4,
+    deff_places: int | None = REPORT_PLACES,
 ) -> DataFrame:
     """Small-cell estimates: ``observed`` and ``predicted`` weighted means, with bounds on the latter.
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rakewell.functions.nested import record
 from rakewell.functions.scalars import nan_to_null, sigmoid
 from rakewell.functions.statistics import row_count
 from rakewell.operators.joins import attach, join_on
@@ -67,6 +68,22 @@ def feature_names(features: Iterable[Feature]) -> list[str]:
     return [feature.name for feature in features]
 
 
+def feature_sources(features: Iterable[Feature]) -> list[Column]:
+    """The columns that the features read, with values that none of them looks for blanked.
+
+    They encode as the originals do, and spare a shuffle from carrying free text.
+    """
+    levels: dict[str, list[str | None]] = {}
+    for feature in features:
+        levels.setdefault(feature.column, []).append(feature.level)
+
+    def source(name: str, wanted: list[str | None]) -> Column:
+        column = F.col(name)
+        return column if None in wanted or "" in wanted else F.when(~column.isin(wanted), "").otherwise(column)
+
+    return [source(name, wanted).alias(name) for name, wanted in levels.items()]
+
+
 def encode(df: DataFrame, features: Sequence[Feature], intercept: bool = False) -> DataFrame:
     """Add one double column per feature."""
     constant = {"intercept": F.lit(1.0)} if intercept else {}
@@ -88,6 +105,13 @@ def load_linear_scores(coefs: DataFrame, variables: Sequence[str]) -> dict[str,
     return {name: LinearScore(intercepts.get(name, 0.0), terms[name]) for name in terms}
 
 
+def logistic_scores(df: DataFrame, models: Mapping[str, LinearScore]) -> DataFrame:
+    """One row per row and ``model_name``, with its ``log_odds`` and ``probability``. Nothing is shuffled."""
+    scores = F.array(*[record(model_name=name, log_odds=model.log_odds()) for name, model in models.items()])
+    per_model = F.inline(scores.cast("array<struct<model_name:string,log_odds:double>>"))
+    return df.select("*", per_model).withColumn("probability", sigmoid("log_odds"))
+
+
 def impute_median(df: DataFrame, names: Sequence[str], by: Sequence[str] = (), train: DataFrame | None = None) -> DataFrame:
     """Fill each column's nulls with its sample's exact median in ``train``, by default ``df`` itself.
 

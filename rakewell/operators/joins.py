@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from rakewell.session import materialize, max_broadcast_bytes, max_group_rows
+from rakewell.session import materialize, max_broadcast_bytes, max_group_rows, shuffle_partitions
 
 # The heaviest keys are salted. Any other holds under 1/MAX_SALTED_KEYS of the rows and is joined
 # as it is, where adaptive execution can still split its partition.
@@ -25,15 +25,24 @@ def attach(
     """
     if not on:
         return attach_stats(rows, table)
-    if _size_in_bytes(table) <= max_broadcast_bytes(rows.sparkSession):
+    spark = rows.sparkSession
+    size, limit = size_in_bytes(table), max_broadcast_bytes(spark)
+    if size <= limit:
         return join_on(rows, F.broadcast(table), on, how)
 
-    salts = F.broadcast(_salts_of_hot_keys(rows, on, key_sizes))
-    salt_count = F.coalesce("_salts", F.lit(1))
+    # A hash join spares sorting the rows, provided that one partition of the table fits in memory.
+    strategy = "shuffle_hash" if size <= limit * shuffle_partitions(spark) else "merge"
+    salts = _salts_of_hot_keys(rows, on, key_sizes)
+    if salts.isEmpty():
+        return join_on(rows, table.hint(strategy), on, how)
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return join_on(side, F.broadcast(salts), on).withColumn("_salt", salt).drop("_salts")
+
     # A row's input partition is the same after a retry, which a random salt would not be.
-    salted = join_on(rows, salts, on).withColumn("_salt", F.spark_partition_id() % salt_count)
-    copies = join_on(table, salts, on).withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
-    return join_on(salted.drop("_salts"), copies.drop("_salts").hint("merge"), [*on, "_salt"], how).drop("_salt")
+    salted = with_salt(rows, F.expr("spark_partition_id() % coalesce(_salts, 1)"))
+    copies = with_salt(table, F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))"))
+    return join_on(salted, copies.hint(strategy), [*on, "_salt"], how).drop("_salt")
 
 
 def attach_stats(rows: DataFrame, stats: DataFrame) -> DataFrame:
@@ -53,7 +62,8 @@ def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "le
     return left.join(right.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
 
 
-def _size_in_bytes(table: DataFrame) -> int:
+def size_in_bytes(table: DataFrame) -> int:
+    """The size of a table as rows in memory. It is measured, since estimates after an aggregation can be far off."""
     width = F.lit(8 * (len(table.columns) + 1))
     for field in table.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):

@@ -2,6 +2,8 @@
 
 import math
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -79,6 +81,10 @@ class Margins:
         """The level of each row's value of ``variable``."""
         return F.coalesce(F.array_position(self.categories(variable), F.col(variable).cast("string")), F.lit(0))
 
+    def lists_every_value(self) -> Column:
+        """Whether a row has one of the categories of every variable."""
+        return reduce(and_, (F.col(name).cast("string").isin(*shares) for name, shares in self.shares.items()))
+
     def locate(self, df: DataFrame) -> DataFrame:
         """Add each row's ``cell``, without a shuffle."""
         cell = F.lit(0)

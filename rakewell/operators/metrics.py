@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from rakewell.functions.scalars import ColumnOrName, as_column
 from rakewell.operators.joins import attach
-from rakewell.operators.ranking import SLICE, range_slices
+from rakewell.operators.ranking import merge_pairs, ordered_pairs
 from rakewell.session import materialize
 
-_AUC = "try_divide(_wins, double(n_pos) * n_neg) AS auc"
+_AUC = "try_divide(pairs, double(n_pos) * n_neg) AS auc"
 
 
 def ensemble_mean(*scores: ColumnOrName) -> Column:
@@ -38,17 +38,13 @@ def score_counts(labelled: DataFrame, scores: Mapping[str, ColumnOrName], by: Se
 def score_accuracy(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each group's exact ``auc`` (ties count half), ``brier`` score, ``mean_score`` and ``observed`` rate.
 
-    Pairs are counted within each range slice of the scores and then between the slices' totals, so
-    a group of any size is ranked on all tasks. The AUC is null where a label is absent.
+    A group of any size is ranked on all tasks. The AUC is null where a label is absent.
     """
-    terms = {
-        "_wins": F.expr("0.5D * n_pos * n_neg"),
+    sums = {
         "_scores": F.expr("(n_pos + n_neg) * score"),
         "_errors": F.expr("n_pos * (1 - score) * (1 - score) + n_neg * score * score"),
     }
-    sliced = range_slices(counts, by, ["score"]).withColumns(terms)
-    sums = ["_scores", "_errors"]
-    groups = _merge_in_order(_merge_in_order(sliced, [*by, SLICE], "score", sums), by, SLICE, sums)
+    groups = ordered_pairs(counts.withColumns(sums), "n_pos", "n_neg", "score", by, list(sums))
     return groups.selectExpr(
         *by,
         "n_pos + n_neg AS n",
@@ -70,10 +66,10 @@ def approx_auc(labelled: DataFrame, by: Sequence[str], bins: int = 4096, toleran
     histogram = labelled.groupBy(*by, F.floor(F.col("score") * bins).alias("_bin")).agg(
         F.sum("n_pos").alias("n_pos"),
         F.sum("n_neg").alias("n_neg"),
-        F.expr("0.5D * sum(n_pos) * sum(n_neg) AS _wins"),
+        F.expr("0.5D * sum(n_pos) * sum(n_neg) AS pairs"),
         F.expr("if(min(score) < max(score), 0.5D * sum(n_pos) * sum(n_neg), 0) AS _doubt"),
     )
-    groups = materialize(_merge_in_order(histogram, by, "_bin", ["_doubt"]))
+    groups = materialize(merge_pairs(histogram, "n_pos", "n_neg", "_bin", by, ["_doubt"]))
     doubtful = F.col("_doubt") > tolerance * F.col("n_pos") * F.col("n_neg")
     estimates = groups.where(~doubtful).selectExpr(*by, "n_pos", "n_neg", _AUC)
     unresolved = groups.where(doubtful).select(*by)
@@ -89,12 +85,5 @@ def summarize_folds(fold_scores: DataFrame, by: Sequence[str]) -> DataFrame:
     return fold_scores.withColumns({"mean_auc": F.avg("auc").over(model), "std_auc": F.stddev_pop("auc").over(model)})
 
 
-def _merge_in_order(parts: DataFrame, by: Sequence[str], order: str, sums: list[str]) -> DataFrame:
-    """Merge ascending parts of a group: a part's positives beat the negatives of all earlier parts."""
-    earlier = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    beaten = F.zeroifnull(F.sum("n_neg").over(earlier)).cast("double")
-    return _add_up(parts.withColumn("_wins", F.col("_wins") + F.col("n_pos") * beaten), by, ["n_pos", "n_neg", "_wins", *sums])
-
-
 def _add_up(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     return df.groupBy(*by).agg(*[F.sum(name).alias(name) for name in columns])

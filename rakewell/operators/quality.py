@@ -13,14 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rakewell.functions.nested import as_rows, record
-from rakewell.functions.scalars import ColumnOrName, as_column, format_value, nan_to_null
+from rakewell.functions.scalars import ColumnOrName, as_column, format_value, nan_to_null, reported
 from rakewell.functions.statistics import row_count
-from rakewell.operators.association import pearson, spearman
+from rakewell.operators.association import pearson, spearman_of_ratings
+from rakewell.operators.calibration import calibration_table
 from rakewell.operators.margins import Margins
-from rakewell.operators.tabulate import levels
 
 PASS, INFO, WARNING, ERROR = "pass", "info", "warning", "error"
-_METHODS = {"pearson": pearson, "spearman": spearman}
+_METHODS = {"pearson": pearson, "spearman": spearman_of_ratings}
 
 
 @dataclass(frozen=True)
@@ -57,8 +57,13 @@ def check_missingness(
     limits: Thresholds = STANDARD_THRESHOLDS,
     frequency: str | None = None,
 ) -> DataFrame:
-    """Grade each column's ``missing_rate``. A rate exactly on a threshold gets the milder grade."""
-    counts = _count_where(df, {name: F.isnull(name) for name in columns}, "n_missing", by, frequency)
+    """Count each column's nulls as ``n_missing``, and grade them."""
+    nulls = {name: F.isnull(name) for name in columns}
+    return grade_missingness(_count_where(df, nulls, "n_missing", by, frequency), limits)
+
+
+def grade_missingness(counts: DataFrame, limits: Thresholds = STANDARD_THRESHOLDS) -> DataFrame:
+    """Grade the ``missing_rate`` of ``n_missing`` in ``n``. One exactly on a threshold gets the milder grade."""
     rate = F.try_divide("n_missing", "n")
     severity = F.when(rate > limits.missing_error, ERROR).when(rate > limits.missing_warning, WARNING).otherwise(INFO)
     return counts.withColumns({"missing_rate": rate, "severity": severity})
@@ -94,15 +99,9 @@ def check_consistency(
     return union_findings(*[check(subject, link) for subject, link in links.items()])
 
 
-def check_cell_sizes(
-    df: DataFrame,
-    variables: Sequence[str],
-    by: Sequence[str] = (),
-    limits: Thresholds = STANDARD_THRESHOLDS,
-    frequency: str | None = None,
-) -> DataFrame:
-    """One warning for each observed category that is too small to report."""
-    small = levels(df, variables, by, frequency).where(F.col("n") < limits.min_subgroup_rows)
+def check_cell_sizes(levels: DataFrame, limits: Thresholds = STANDARD_THRESHOLDS) -> DataFrame:
+    """One warning for each non-null ``category`` whose count ``n`` is too small to report."""
+    small = levels.where(F.isnotnull("category") & (F.col("n") < limits.min_subgroup_rows))
     return small.withColumn("severity", F.lit(WARNING))
 
 
@@ -117,8 +116,21 @@ def grade_moe(moe: ColumnOrName, limits: Thresholds = STANDARD_THRESHOLDS) -> Co
     return F.when(as_column(moe) <= limits.target_moe, PASS).otherwise(WARNING)
 
 
-def warn_unless(condition: ColumnOrName) -> Column:
-    return F.when(as_column(condition), INFO).otherwise(WARNING)
+def check_weights(stats: DataFrame, limits: Thresholds = STANDARD_THRESHOLDS) -> DataFrame:
+    """Grade each sample's ``deff`` as reports show it, rounded."""
+    return stats.withColumn("severity", grade_deff(reported("deff"), limits))
+
+
+def check_moe(stats: DataFrame, limits: Thresholds = STANDARD_THRESHOLDS) -> DataFrame:
+    """Grade each sample's ``moe_95`` as reports show it, rounded."""
+    return stats.withColumn("severity", grade_moe(reported("moe_95"), limits))
+
+
+def check_calibration(
+    totals: DataFrame, margins: Margins, by: Sequence[str] = (), limits: Thresholds = STANDARD_THRESHOLDS
+) -> DataFrame:
+    """Warn about each target that the weighted ``category_totals`` miss."""
+    return calibration_table(totals, margins, by, limits.calibration_gap).withColumn("severity", _warn_unless("ok"))
 
 
 def check_convergence(cells: DataFrame, margins: Margins, by: Sequence[str] = ()) -> DataFrame:
@@ -131,7 +143,7 @@ def check_convergence(cells: DataFrame, margins: Margins, by: Sequence[str] = ()
     causes = cells.groupBy(*by, "iters", "converged").agg(
         F.sum(F.when(unmatched, F.col("n")).otherwise(0)).alias("n_unmatched"), n_empty.cast("long").alias("n_empty")
     )
-    return causes.withColumn("severity", warn_unless("converged"))
+    return causes.withColumn("severity", _warn_unless("converged"))
 
 
 def as_findings(checked: DataFrame, check_name: str, measured: str, style: str, wording: str, by: Sequence[str] = ()) -> DataFrame:
@@ -165,6 +177,10 @@ def verdicts(findings: DataFrame, by: Sequence[str] = (), **figures: Column) ->
     )
 
 
+def _warn_unless(flag: str) -> Column:
+    return F.when(F.col(flag), INFO).otherwise(WARNING)
+
+
 def _count_where(df: DataFrame, conditions: Mapping[str, Column], name: str, by: Sequence[str], frequency: str | None) -> DataFrame:
     """One row per sample and ``subject``: all rows ``n``, and those that meet the subject's condition."""
     rows = row_count(frequency)

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from rakewell.functions.nested import literal
 from rakewell.functions.scalars import ColumnOrName, as_column, nan_to_null
-from rakewell.functions.statistics import row_count
+from rakewell.functions.statistics import row_count, sketch_shard
 from rakewell.operators.joins import attach
 from rakewell.operators.ranking import running_totals
 from rakewell.session import materialize, max_group_rows
 
+# A KLL sketch of this size is exact for as many values, and beyond that errs by about 0.014% in rank.
+_SKETCH_SIZE = 8192
 _BANDS_PER_DOUBLING = 2048
 _SMALLEST_EXPONENT = -1075
 
@@ -41,16 +43,17 @@ def percentiles(
     return small_groups.unionByName(_across_tasks(marked.where("_rows IS NOT NULL"), probabilities, by))
 
 
-def approx_percentiles(
-    df: DataFrame, value: ColumnOrName, probabilities: dict[str, float], by: str, accuracy: int = 5000
-) -> DataFrame:
-    """Percentiles within ``1 / accuracy`` in rank, in one pass: per group, and overall under a null key.
+def approx_percentiles(df: DataFrame, value: ColumnOrName, probabilities: dict[str, float], by: str) -> DataFrame:
+    """Percentiles within 0.1% in rank, in one pass: per group, and overall under a null key.
 
-    Each task reduces its rows to summaries of bounded size, so a hot group costs no more than any other.
+    Each task reduces its rows to sketches of bounded size, so a hot group costs no more than any other.
     """
-    found = F.percentile_approx(value, list(probabilities.values()), accuracy)
-    columns = [found[index].alias(name) for index, name in enumerate(probabilities)]
-    return df.rollup(by).agg(F.count(value).alias("n"), *columns)
+    sketch = F.kll_sketch_agg_double(as_column(value).cast("double"), _SKETCH_SIZE)
+    shards = df.groupBy(by, sketch_shard().alias("_shard")).agg(F.count(value).alias("n"), sketch.alias("sketch"))
+    merged = [F.sum("n").alias("n"), F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch")]
+    groups = shards.groupingSets([[by], ["_shard"]], by, "_shard").agg(*merged).groupBy(by).agg(*merged).where("n > 0")
+    found = F.kll_sketch_get_quantile_double("sketch", literal(list(probabilities.values()), "array<double>"))
+    return groups.select(by, "n", *[found[index].alias(name) for index, name in enumerate(probabilities)])
 
 
 def _in_one_buffer(values: DataFrame, probabilities: dict[str, float], by: Sequence[str]) -> DataFrame:

@@ -47,17 +47,19 @@ def rake(df: DataFrame, margins: Margins, by: Sequence[str] = (), rule: RakingRu
 def rake_counts(
     counts: DataFrame,
     margins: Margins,
-    frequency: str,
     by: Sequence[str] = (),
     rule: RakingRule = STANDARD_RULE,
+    totals: Sequence[str] = (),
     columns: Sequence[str] = ("weight",),
 ) -> DataFrame:
-    """Add ``columns`` of ``rake_cells`` to a materialized table of counts.
+    """Add ``columns`` of ``rake_cells`` to an aggregate of rows, with its count ``n`` and other ``totals``.
 
-    Counting has already removed hot keys, so a plain join brings the weights back.
+    Counting has already removed hot keys, so a plain join brings the weights back. Both sides of it
+    use the same totals, which lets Spark reuse one shuffle of the counts instead of scanning twice.
     """
     key = [*by, "cell"]
-    cells = rake_cells(count_cells(counts, margins, by, frequency), margins, by, rule)
+    sums = {name: F.sum(name) for name in totals}
+    cells = rake_cells(count_cells(counts, margins, by, "n", **sums), margins, by, rule)
     return join_on(margins.locate(counts), cells.select(*key, *columns), key).drop("cell")
 
 
@@ -89,7 +91,8 @@ def rake_cells(cells: DataFrame, margins: Margins, by: Sequence[str] = (), rule:
     def calibrate(cell: pa.Array, n: pa.Array) -> pa.Array:
         return _calibrate(CellBatch.from_arrow(cell, n), shares, rule)
 
-    fitted = _pack(cells, by).withColumn("fit", calibrate("cells.cell", "cells.n")).select(*by, "cells", "fit.*")
+    samples = _pack(cells if rule.max_cycles == 1 else spread(cells, by), by)
+    fitted = samples.withColumn("fit", calibrate("cells.cell", "cells.n")).select(*by, "cells", "fit.*")
     unpacked = fitted.select(*by, F.inline(F.arrays_zip("cells", "raked", "weight")), *_SAMPLE_FIGURES)
     return unpacked.select(*by, "cells.*", "raked", "weight", *_SAMPLE_FIGURES).withColumns(margins.labels())
 

@@ -16,7 +16,8 @@ from rakewell.operators.joins import attach
 from rakewell.operators.margins import Margins
 from rakewell.operators.tabulate import target_shares
 from rakewell.operators.weights import trim_weights
-from rakewell.session import materialize
+from rakewell.session import materialize, scratch_folder
+from rakewell.sources.tables import write_table
 
 
 def rake_cells_by_shuffle(cells: DataFrame, margins: Margins, by: Sequence[str], rule: RakingRule) -> DataFrame:
@@ -43,20 +44,26 @@ def rake_cells_by_shuffle(cells: DataFrame, margins: Margins, by: Sequence[str],
 
 
 def _sweep_until_stable(cells: DataFrame, margins: Margins, by: Sequence[str], rule: RakingRule) -> DataFrame:
-    cells = materialize(cells.withColumns({"iters": F.lit(0), "converged": F.lit(False)}))
+    """Every step cuts its lineage with a written table, and sweeps alternate between two tables of cells.
+
+    A checkpoint would pass on its size estimate, which every join multiplies until planning stalls.
+    """
+    folder = scratch_folder(cells.sparkSession, "raking")
+    cells = write_table(cells.withColumns({"iters": F.lit(0), "converged": F.lit(False)}), folder, "cells-0")
+    sizes = materialize(cells.groupBy(*by).agg(F.sum("n").alias("_size")))
     moving = ~F.col("converged")
-    for _ in range(rule.max_sweeps):
+    for sweep in range(1, rule.max_sweeps + 1):
         if cells.where(moving).isEmpty():
             break
         swept = cells.withColumn("_start", F.col("raked"))
-        sizes = materialize(cells.groupBy(*by).agg(F.sum("n").alias("_size")))
-        for variable, shares in margins.shares.items():
-            factors = _factors(swept.where(moving), sizes, variable, shares, by)
+        for step, (variable, shares) in enumerate(margins.shares.items()):
+            factors = write_table(_factors(swept.where(moving), sizes, variable, shares, by), folder, f"factors-{step}")
             scaled = F.col("raked") * F.coalesce("_factor", F.lit(1.0))
             swept = attach(swept, factors, [*by, variable]).withColumn("raked", scaled).drop("_factor")
         changes = swept.groupBy(*by).agg(F.max(F.abs(F.col("raked") - F.col("_start"))).alias("_change"))
         progress = {"iters": F.col("iters") + moving.cast("int"), "converged": F.col("_change") < rule.tolerance}
-        cells = materialize(attach(swept, materialize(changes), by).withColumns(progress).drop("_start", "_change"))
+        judged = attach(swept, materialize(changes), by).withColumns(progress)
+        cells = write_table(judged.drop("_start", "_change"), folder, f"cells-{sweep % 2}")
     return cells
 
 
@@ -65,4 +72,4 @@ def _factors(cells: DataFrame, sizes: DataFrame, variable: str, shares: dict[str
     targets = cells.sparkSession.createDataFrame(pa.table({variable: list(shares), "_share": list(shares.values())}))
     totals = cells.groupBy(*by, variable).agg(F.sum(F.col("n") * F.col("raked")).alias("_total")).where("_total > 0")
     paired = attach(totals.join(F.broadcast(targets), variable), sizes, by)
-    return materialize(paired.select(*by, variable, F.expr("_share * _size / _total AS _factor")))
+    return paired.select(*by, variable, F.expr("_share * _size / _total AS _factor"))

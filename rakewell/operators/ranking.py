@@ -12,25 +12,44 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rakewell.functions.scalars import ColumnOrName
-from rakewell.session import materialize
+from rakewell.session import materialize, shuffle_partitions
 
-SLICE = "_slice"
+_SLICE = "_slice"
 _GROUP = "_group"
 
 
-def range_slices(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """Add ``SLICE``, the number of the partition-sized run of the sort order that a row lies in."""
-    return df.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id())
+def ordered_pairs(
+    df: DataFrame, higher: str, lower: str, order: str, by: Sequence[str], sums: Sequence[str] = ()
+) -> DataFrame:
+    """Per group, ``pairs``: each row's ``higher`` times the ``lower`` of earlier rows and half its own.
+
+    This is the core of rank statistics. Pairs are totalled within each slice and then between the
+    slices' totals, without being listed. ``higher``, ``lower`` and ``sums`` are totalled as well.
+    """
+    tied = _slices(df, by, [order]).withColumn("pairs", 0.5 * F.col(higher) * F.col(lower))
+    slices = merge_pairs(_task_per_slice(tied), higher, lower, order, [*by, _SLICE], sums)
+    return merge_pairs(slices, higher, lower, _SLICE, by, sums)
+
+
+def merge_pairs(
+    parts: DataFrame, higher: str, lower: str, order: str, by: Sequence[str], sums: Sequence[str] = ()
+) -> DataFrame:
+    """``ordered_pairs`` for groups of a bounded number of parts that already hold their own ``pairs``."""
+    earlier = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    across = F.col(higher) * F.zeroifnull(F.sum(lower).over(earlier)).cast("double")
+    totals = [F.sum(name).alias(name) for name in (higher, lower, "pairs", *sums)]
+    return parts.withColumn("pairs", F.col("pairs") + across).groupBy(*by).agg(*totals)
 
 
 def running_totals(df: DataFrame, amount: str, order: Sequence[ColumnOrName], by: Sequence[str] = ()) -> DataFrame:
     """Add ``before``, the sum of ``amount`` over the group's earlier rows, and its ``total``."""
-    sliced = _pin(range_slices(df, by, order), by)
-    piece = Window.partitionBy(SLICE, _GROUP)
+    sliced = _pin(_slices(df, by, order), by)
+    piece = Window.partitionBy(_SLICE, _GROUP)
     earlier = piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = sliced.withColumns({"before": F.sum(amount).over(earlier), "total": F.sum(amount).over(piece)})
-    offsets = _offsets(sliced.groupBy(SLICE, _GROUP).agg(F.sum(amount).alias("_amount")))
-    return local.join(offsets, [SLICE, _GROUP], "left").select(
+    sums = {"before": F.sum(amount).over(earlier), "total": F.sum(amount).over(piece)}
+    local = _task_per_slice(sliced).withColumns(sums)
+    offsets = _offsets(sliced.groupBy(_SLICE, _GROUP).agg(F.sum(amount).alias("_amount")))
+    return local.join(offsets, [_SLICE, _GROUP], "left").select(
         *df.columns,
         (F.zeroifnull("before") + F.zeroifnull("_earlier")).alias("before"),
         (F.col("total") + F.zeroifnull("_elsewhere")).alias("total"),
@@ -42,10 +61,10 @@ def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str = "ordin
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     # The low 33 bits of this id are the row's position within its partition.
     position = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    sliced = _pin(ordered.withColumns({SLICE: F.spark_partition_id(), "_position": position}), ())
-    offsets = _offsets(sliced.groupBy(SLICE, _GROUP).agg(F.count("*").alias("_amount")))
+    sliced = _pin(ordered.withColumns({_SLICE: F.spark_partition_id(), "_position": position}), ())
+    offsets = _offsets(sliced.groupBy(_SLICE, _GROUP).agg(F.count("*").alias("_amount")))
     ordinal = F.col("_position") + F.zeroifnull("_earlier")
-    return sliced.join(offsets, [SLICE, _GROUP], "left").select(*df.columns, ordinal.alias(name))
+    return sliced.join(offsets, [_SLICE, _GROUP], "left").select(*df.columns, ordinal.alias(name))
 
 
 def assign_ids(df: DataFrame, order: Sequence[ColumnOrName], name: str, prefix: str = "R", width: int = 4) -> DataFrame:
@@ -56,17 +75,18 @@ def assign_ids(df: DataFrame, order: Sequence[ColumnOrName], name: str, prefix:
 
 def with_previous(df: DataFrame, columns: Sequence[str], order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Add ``previous``, a struct of ``columns`` from the group's preceding row, null for its first."""
-    sliced = _pin(range_slices(df, by, order), by)
+    sliced = _pin(_slices(df, by, order), by)
     values = F.struct(*columns)
     # At most one group runs into each slice from the one before, which bounds the broadcast.
     carried = (
-        sliced.groupBy(SLICE, _GROUP)
+        sliced.groupBy(_SLICE, _GROUP)
         .agg(F.max_by(values, F.struct(*order)).alias("_last"))
-        .select(SLICE, _GROUP, F.lag("_last").over(Window.partitionBy(_GROUP).orderBy(SLICE)).alias("_carried"))
+        .select(_SLICE, _GROUP, F.lag("_last").over(Window.partitionBy(_GROUP).orderBy(_SLICE)).alias("_carried"))
         .dropna(subset="_carried")
     )
-    local = sliced.withColumn("previous", F.lag(values).over(Window.partitionBy(SLICE, _GROUP).orderBy(*order)))
-    joined = local.join(F.broadcast(carried), [SLICE, _GROUP], "left")
+    preceding = F.lag(values).over(Window.partitionBy(_SLICE, _GROUP).orderBy(*order))
+    local = _task_per_slice(sliced).withColumn("previous", preceding)
+    joined = local.join(F.broadcast(carried), [_SLICE, _GROUP], "left")
     return joined.select(*df.columns, F.coalesce("previous", "_carried").alias("previous"))
 
 
@@ -88,6 +108,16 @@ def latest_rows(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> Data
     return df.groupBy(*key).agg(latest).select(*key, "_latest.*").select(*df.columns)
 
 
+def _slices(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """Add the number of the partition-sized run of the sort order that each row lies in."""
+    return df.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id())
+
+
+def _task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Give each slice its own task. A window's hash partitioning would pile several onto some."""
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), _SLICE)
+
+
 def _pin(sliced: DataFrame, by: Sequence[str]) -> DataFrame:
     """Store the slices: their bounds come from a sample, and every reader must see the same ones."""
     return materialize(sliced.withColumn(_GROUP, F.struct(*by) if by else F.lit(0)))
@@ -101,9 +131,9 @@ def _offsets(pieces: DataFrame) -> DataFrame:
     group = Window.partitionBy(_GROUP)
     amount = F.col("_amount")
     offsets = pieces.select(
-        SLICE,
+        _SLICE,
         _GROUP,
-        (F.sum(amount).over(group.orderBy(SLICE)) - amount).alias("_earlier"),
+        (F.sum(amount).over(group.orderBy(_SLICE)) - amount).alias("_earlier"),
         (F.sum(amount).over(group) - amount).alias("_elsewhere"),
         F.count("*").over(group).alias("_slices"),
     )

@@ -53,7 +53,11 @@ def fill_quotas(
     wanted = F.least(F.zeroifnull(quota), F.col("total"))
     runs_out_here = F.greatest(wanted, F.lit(1)).between(F.expr("before + 1"), F.expr("before + count"))
     last_bins = histogram.where(runs_out_here).select(
-        *strata, F.expr("_bin AS _last_bin"), (wanted - F.col("before")).alias("_places"), F.expr("total AS available")
+        *strata,
+        quota.cast("long").alias("quota"),
+        F.col("total").alias("available"),
+        F.col("_bin").alias("_last_bin"),
+        (wanted - F.col("before")).alias("_places"),
     )
 
     marked = attach(drawn, materialize(last_bins), strata)
@@ -66,7 +70,7 @@ def fill_quotas(
 def sample_exact(df: DataFrame, size: int, key: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
     """``size`` rows drawn uniformly without replacement, or all rows if there are fewer."""
     if size <= max_group_rows(df.sparkSession):
-        return df.orderBy(uniform("fill_quotas", key, seed), *key).limit(size)
+        return df.withColumn("_draw", uniform("fill_quotas", key, seed)).orderBy("_draw", *key).limit(size).drop("_draw")
     return fill_quotas(df, F.lit(size), key, (), df.count(), seed).where("selected").select(*df.columns)
 
 
@@ -87,10 +91,12 @@ def mask_values(df: DataFrame, column: str, rate: float, key: Sequence[str], see
 def stratified_folds(
     df: DataFrame, label: str, key: Sequence[str], folds: int = 5, seed: int = DEFAULT_SEED, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``fold``, from 0. Within each sample and label, fold sizes differ by at most 1.
+    """Add ``fold``, from 0. Within each sample and integer label, fold sizes differ by at most 1.
 
     Rows are shuffled within their class and dealt out in turn. One range-partitioned numbering runs
     across all classes, so even the majority class is spread over every task.
     """
-    dealt = number_rows(df, [*by, label, uniform("stratified_folds", key, seed), *key], "fold")
-    return dealt.withColumn("fold", (F.col("fold") % folds).cast("int"))
+    # Class and draw make one number, which Spark sorts by far faster than by two columns.
+    shuffled = df.withColumn("_place", 2 * F.col(label) + uniform("stratified_folds", key, seed))
+    dealt = number_rows(shuffled, [*by, "_place", *key], "fold")
+    return dealt.withColumn("fold", (F.col("fold") % folds).cast("int")).drop("_place")

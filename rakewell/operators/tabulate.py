@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rakewell.functions.nested import as_rows, literal, record
 from rakewell.functions.scalars import ColumnOrName, as_column
-from rakewell.functions.statistics import row_count
+from rakewell.functions.statistics import row_count, sketch_shard
 from rakewell.operators.joins import attach
 from rakewell.operators.margins import Margins
 from rakewell.operators.ranking import top_k
@@ -15,8 +15,6 @@ from rakewell.session import materialize
 
 # HyperLogLog with 2^14 registers has a standard error of 0.8%.
 _SKETCH_BITS = 14
-# Sketches are merged in this many shards first, so that no task merges one from every map task.
-_SKETCH_SHARDS = 256
 
 
 def melt(
@@ -33,10 +31,23 @@ def count_rate(df: DataFrame, condition: Column, by: Sequence[str] = ()) -> Data
     return df.groupBy(*by).agg(n.alias("n"), hits.alias("hits"), F.try_divide(hits, n).alias("rate"))
 
 
+def category_totals(
+    df: DataFrame,
+    variables: Sequence[str],
+    by: Sequence[str] = (),
+    weight: ColumnOrName | None = None,
+    frequency: str | None = None,
+) -> DataFrame:
+    """The rows ``n`` and their weight ``mass`` in every ``category`` of each variable, null included."""
+    rows = row_count(frequency)
+    mass = rows if weight is None else rows * as_column(weight)
+    long = melt(df, variables, [*by, rows.alias("_n"), mass.alias("_mass")])
+    return long.groupBy(*by, "var_name", "category").agg(F.expr("sum(_n) AS n"), F.expr("sum(_mass) AS mass"))
+
+
 def levels(df: DataFrame, variables: Sequence[str], by: Sequence[str] = (), frequency: str | None = None) -> DataFrame:
     """Every observed non-null ``category`` of each variable, with its row count ``n``."""
-    long = melt(df, variables, [*by, row_count(frequency).alias("_n")]).dropna(subset="category")
-    return long.groupBy(*by, "var_name", "category").agg(F.sum("_n").alias("n"))
+    return category_totals(df, variables, by, frequency=frequency).dropna(subset="category").drop("mass")
 
 
 def frequencies(df: DataFrame, variables: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -63,24 +74,28 @@ def top_answers(df: DataFrame, answer: str, k: int, by: Sequence[str], frequency
 
 
 def target_shares(
-    df: DataFrame, margins: Margins, by: Sequence[str] = (), weight: ColumnOrName | None = None, frequency: str | None = None
+    df: DataFrame,
+    margins: Margins,
+    by: Sequence[str] = (),
+    weight: ColumnOrName | None = None,
+    frequency: str | None = None,
 ) -> DataFrame:
-    """One row per sample and target: ``n``, ``raw_share``, ``weighted_share`` and ``pop_share``.
+    """One row per sample and target: ``n``, ``raw_share``, ``weighted_share`` and ``pop_share``."""
+    return join_targets(category_totals(df, margins.variables, by, weight, frequency), margins, by)
 
-    An unsampled target gets zeros. Rows with null or unlisted values count in the denominators.
-    Those are pooled before the shuffle, so the margins bound each sample's part of the work.
+
+def join_targets(totals: DataFrame, margins: Margins, by: Sequence[str] = ()) -> DataFrame:
+    """``target_shares`` from ``category_totals``.
+
+    An unsampled target gets zeros. Null and unlisted categories count in the denominators but are not
+    gathered, so the margins bound what is held for a sample.
     """
-    rows = row_count(frequency)
-    mass = rows if weight is None else rows * as_column(weight)
-    listed = {name: F.when(F.col(name).cast("string").isin(*shares), F.col(name)) for name, shares in margins.shares.items()}
-    observed = (
-        melt(df.withColumns(listed), margins.variables, [*by, rows.alias("_n"), mass.alias("_mass")])
-        .groupBy(*by, "var_name", "category")
-        .agg(F.sum("_n").alias("n"), F.sum("_mass").alias("mass"))
-    )
+    listed = [{"var_name": name, "category": category} for name in margins.shares for category in margins.shares[name]]
+    key = F.struct("var_name", "category")
+    is_target = F.array_contains(literal(listed, "array<struct<var_name:string,category:string>>"), key)
     first_variable = F.col("var_name") == margins.variables[0]
-    samples = observed.groupBy(*by).agg(
-        F.expr("map_from_entries(collect_list(((var_name, category), (n, mass)))) AS observed"),
+    samples = totals.groupBy(*by).agg(
+        F.map_from_entries(F.collect_list(F.when(is_target, F.struct(key, F.struct("n", "mass"))))).alias("observed"),
         F.sum(F.when(first_variable, F.col("n"))).alias("all_n"),
         F.sum(F.when(first_variable, F.col("mass"))).alias("all_mass"),
     )
@@ -127,7 +142,7 @@ def item_means(df: DataFrame, items: Mapping[str, Column], weight: ColumnOrName,
 
 def approx_reach(df: DataFrame, person: str, variables: Sequence[str]) -> DataFrame:
     """Exact ``n_rows`` and approximate distinct ``n_people`` for each category of each variable."""
-    shard = (F.spark_partition_id() % _SKETCH_SHARDS).alias("_shard")
+    shard = sketch_shard().alias("_shard")
     sketches = (
         melt(df.dropna(subset=person), variables, [person, shard])
         .dropna(subset="category")

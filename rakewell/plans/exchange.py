@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rakewell.functions.statistics import weighted_mean
-from rakewell.jobs import ingestion, targets
+from rakewell.jobs import ingestion, targets, weighting
 from rakewell.jobs.corrections import InterviewStore, WeightStore
 from rakewell.plans import inputs
 from rakewell.questionnaire import SUPPORT, WAVE, valid
 from rakewell.session import scratch_folder
 from rakewell.sources.csv_files import write_csv
-from rakewell.sources.documents import parse_weight_reports
+from rakewell.sources.deliveries import accepted_records, judge_lines, latest_records
+from rakewell.sources.documents import parse_weight_reports, write_targets
 from rakewell.sources.tables import RECORD, read_margins, read_table
 
 
@@ -25,6 +26,21 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.audit(read_table(spark, data_dir, "delivery_lines"))
 
 
+def weight_deliveries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Weight the delivered interviews, and return each wave's statistics as its written report shows them.
+
+    Each interview's latest record is handed to the weighting job as CSV, with the margins as JSON, so
+    the folder ``handover`` holds all that a supplier needs to reproduce the weights.
+    """
+    output = output or scratch_folder(spark, "delivery-weights")
+    handover = f"{output}/handover"
+    records = accepted_records(judge_lines(read_table(spark, data_dir, "delivery_lines")))
+    write_csv(latest_records(records).select(*WAVE, *RECORD), handover, "interviews")
+    write_targets(read_table(spark, data_dir, "pop_targets"), handover, "targets", exclude=["income"])
+    weighting.run(spark, f"{handover}/interviews", f"{handover}/targets", output)
+    return weighting.read_stats_reports(spark, output).select(*WAVE, "n", "iters", "deff", "eff_n", "support.*")
+
+
 def export_responses_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Hand the interviews over as headered CSV, and return what the files hold."""
     records = inputs.responses(spark, data_dir).select(*WAVE, *RECORD)

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rakewell.functions import recoding
-from rakewell.functions.nested import record
-from rakewell.functions.scalars import sigmoid
 from rakewell.operators import features
 from rakewell.plans import inputs
 from rakewell.questionnaire import (
@@ -87,9 +85,7 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every frame member's probability of support under each handed-over logistic model, without a shuffle."""
+    """Every frame member's probability of support under each handed-over logistic model."""
     models = features.load_linear_scores(read_table(spark, data_dir, "score_coefs"), DEMOGRAPHICS)
-    scores = F.array(*[record(model_name=name, log_odds=model.log_odds()) for name, model in models.items()])
-    per_model = F.inline(scores.cast("array<struct<model_name:string,log_odds:double>>"))
-    scored = read_table(spark, data_dir, "panel_members").select(*MEMBER, per_model)
-    return scored.withColumn("probability", sigmoid("log_odds"))
+    scored = features.logistic_scores(read_table(spark, data_dir, "panel_members"), models)
+    return scored.select(*MEMBER, "model_name", "log_odds", "probability")

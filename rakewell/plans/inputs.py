@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rakewell.functions.scalars import is_usable_weight
+from rakewell.jobs.weighting import weight_statistics, weighted_cells
 from rakewell.operators.joins import attach
 from rakewell.operators.margins import Margins
 from rakewell.operators.metrics import ensemble_mean
@@ -25,6 +26,11 @@ def raked_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return rake(responses(spark, data_dir), raking_margins(spark, data_dir), WAVE)
 
 
+def wave_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every wave's statistics after raking and trimming."""
+    return weight_statistics(weighted_cells(responses(spark, data_dir), raking_margins(spark, data_dir)))
+
+
 def supplier_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses whose ``base_weight`` is finite and positive."""
     return responses(spark, data_dir).where(is_usable_weight("base_weight"))

@@ -6,15 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rakewell.functions.randomness import DEFAULT_SEED
+from rakewell.functions.statistics import weighted_mean
 from rakewell.jobs import sampling as sampling_job
 from rakewell.jobs.modelling import folded_interviews
+from rakewell.jobs.targets import margins_from_head_counts
 from rakewell.operators import sampling
+from rakewell.operators.calibration import impute_median_category
+from rakewell.operators.features import load_linear_scores, logistic_scores
 from rakewell.operators.model_settings import ModelSettings
+from rakewell.operators.raking import rake_counts
 from rakewell.operators.ranking import assign_ids
 from rakewell.plans import inputs
-from rakewell.questionnaire import MEMBER, SUPPORT
-from rakewell.session import scratch_folder
-from rakewell.sources.tables import read_table, table_path
+from rakewell.questionnaire import DEMOGRAPHICS, MEMBER, RAKED, SUPPORT
+from rakewell.session import materialize, scratch_folder
+from rakewell.sources.tables import read_margins, read_table, table_path
 
 MEMBERS_PER_INVITATION = 25
 BALLOT_SHARES = {"A": 0.5, "B": 0.3, "C": 0.2}
@@ -42,9 +47,9 @@ def exact_sample(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -
     """Flag a simple random sample of exactly one member in 25."""
     members = read_table(spark, data_dir, "panel_members").select(*MEMBER)
     frame_rows = members.count()
-    size = F.lit(math.ceil(frame_rows / MEMBERS_PER_INVITATION)).cast("long")
-    flagged = sampling.fill_quotas(members, size, MEMBER, (), frame_rows, seed)
-    return flagged.select(*MEMBER, size.alias("sample_size"), "selected")
+    size = math.ceil(frame_rows / MEMBERS_PER_INVITATION)
+    flagged = sampling.fill_quotas(members, F.lit(size), MEMBER, (), frame_rows, seed)
+    return flagged.selectExpr(*MEMBER, "quota AS sample_size", "selected")
 
 
 def quota_sample(spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -68,6 +73,42 @@ def mask_income(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) ->
     return sampling.mask_values(members, "income", INCOME_HOLD_OUT, MEMBER, seed)
 
 
+def imputation_holdout(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """How well an area's median bracket recovers masked incomes: counts of true against imputed bracket."""
+    margins = read_margins(spark, data_dir).only("income")
+    members = read_table(spark, data_dir, "panel_members").where(margins.lists_every_value())
+    masked = sampling.mask_values(members, "income", INCOME_HOLD_OUT, MEMBER, seed)
+    blanked = masked.selectExpr("area_id", "masked", "income AS true_income", "masked_income AS income")
+    guesses = impute_median_category(blanked, margins, "income", ["area_id"]).where("masked")
+    counts = guesses.groupBy("true_income", F.col("income").alias("imputed_income")).agg(F.count("*").alias("n"))
+    return counts.withColumn("share", F.expr("n / sum(n) OVER (PARTITION BY true_income)"))
+
+
+def bias_recovery(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """How much of the selection's bias raking removes, where the truth is known.
+
+    Each handed-over model gives the whole frame a ``true_rate``. The unequal-probability sample is
+    raked to the frame's own margins, and its rate is compared with the truth before and after.
+    """
+    listed = inputs.raking_margins(spark, data_dir).lists_every_value()
+    members = sampling_job.with_selection_probability(read_table(spark, data_dir, "panel_members").where(listed))
+    groups = materialize(
+        sampling.poisson_sample(members, "sel_prob", MEMBER, seed)
+        .groupBy(*DEMOGRAPHICS)
+        .agg(F.count("*").alias("persons"), F.count_if("selected").alias("n"))
+    )
+    sampled = rake_counts(groups.where("n > 0"), margins_from_head_counts(groups, RAKED))
+    models = load_linear_scores(read_table(spark, data_dir, "score_coefs"), DEMOGRAPHICS)
+    scored = logistic_scores(sampled.unionByName(groups.where("n = 0"), allowMissingColumns=True), models)
+    rates = scored.groupBy("model_name").agg(
+        F.sum("n").alias("n_sampled"),
+        weighted_mean("probability", "persons").alias("true_rate"),
+        weighted_mean("probability", "n").alias("unweighted"),
+        weighted_mean("probability", F.expr("n * weight")).alias("weighted"),
+    )
+    return rates.selectExpr("*", "unweighted - true_rate AS bias_before", "weighted - true_rate AS bias_after")
+
+
 def stratified_folds(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Deal the answered interviews, each once, into five folds with the same balance of labels."""
     folded = folded_interviews(inputs.responses(spark, data_dir), settings=ModelSettings(seed=seed))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rakewell.functions.statistics import Z_95
 from rakewell.jobs import weighting
 from rakewell.jobs.targets import margins_from_head_counts
-from rakewell.operators import calibration, quantiles, raking, weights
+from rakewell.operators import calibration, quantiles, raking, tabulate, weights
 from rakewell.operators.cell_arrays import RakingRule
 from rakewell.plans import inputs
 from rakewell.questionnaire import INTERVIEW, RAKED, WAVE
@@ -41,8 +41,8 @@ def weight_stats_report(spark: SparkSession, data_dir: str, output: str | None =
 def rake_cell_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The untrimmed weight of each wave's observed combinations of demographics, for reuse."""
     margins = inputs.raking_margins(spark, data_dir)
-    combinations = materialize(inputs.responses(spark, data_dir).groupBy(*WAVE, *RAKED).agg(F.count("*").alias("n")))
-    raked = raking.rake_counts(combinations, margins, "n", WAVE, columns=["raked", "iters", "converged"])
+    combinations = inputs.responses(spark, data_dir).groupBy(*WAVE, *RAKED).agg(F.count("*").alias("n"))
+    raked = raking.rake_counts(combinations, margins, WAVE, columns=["raked", "iters", "converged"])
     return raked.withColumnRenamed("raked", "weight")
 
 
@@ -56,7 +56,7 @@ def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw, weighted and target share of every raked category, and whether trimming left a gap."""
     margins = inputs.raking_margins(spark, data_dir)
     cells = raking.rake_cells(raking.count_cells(inputs.responses(spark, data_dir), margins, WAVE), margins, WAVE)
-    return calibration.calibration_table(cells, margins, "weight", WAVE, frequency="n")
+    return calibration.calibration_table(tabulate.category_totals(cells, RAKED, WAVE, "weight", "n"), margins, WAVE)
 
 
 def rake_with_income(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,10 +72,9 @@ def rake_pooled_to_areas(spark: SparkSession, data_dir: str, output: str | None
     Writes the interviews that have a target for every variable, with their weights, and returns the cells.
     """
     margins = margins_from_head_counts(read_table(spark, data_dir, "population_cells"), AREA_VARIABLES)
-    interviews = inputs.responses(spark, data_dir)
-    listed = raking.count_cells(interviews, margins).where(F.forall(F.array(*margins.labels().values()), F.isnotnull))
-    cells = materialize(raking.rake_cells(listed, margins, rule=RakingRule(trim=0)))
-    weighted = raking.apply_weights(interviews, cells, margins).dropna(subset="weight")
+    interviews = inputs.responses(spark, data_dir).where(margins.lists_every_value())
+    cells = materialize(raking.rake_cells(raking.count_cells(interviews, margins), margins, rule=RakingRule(trim=0)))
+    weighted = raking.apply_weights(interviews, cells, margins)
     write_table(weighted, output or scratch_folder(spark, "area-weights"), weighting.WEIGHTED_TABLE)
     return cells.select(F.col("area_id").cast("long"), "age", "gender", "educ", "n", "weight")
 
@@ -96,7 +95,8 @@ def rake_trim_cycles(spark: SparkSession, data_dir: str, output: str | None = No
 def trim_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """What trimming trades in each wave: design effect against calibration, with support, at five levels."""
     margins = inputs.raking_margins(spark, data_dir)
-    cells = raking.rake_cells(weighting.answer_cells(inputs.responses(spark, data_dir), margins), margins, WAVE)
+    counts = raking.count_cells(inputs.responses(spark, data_dir), margins, WAVE, **weighting.answer_counts())
+    cells = raking.rake_cells(counts, margins, WAVE)
     max_gap = F.when(F.col("max_gap") < NEGLIGIBLE_GAP, 0.0).otherwise(F.col("max_gap"))
     levels = calibration.trim_sensitivity(cells, margins, TRIM_PERCENTS, WAVE)
     return levels.withColumn("max_gap", max_gap).withColumnRenamed("rate", "support")

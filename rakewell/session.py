@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -42,6 +42,10 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 * 1024 * 1024)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them."""
     context = spark.sparkContext
@@ -74,15 +78,13 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def spread(df: DataFrame, keys: Iterable[str]) -> DataFrame:
+def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by ``keys`` over all cores, for work that is heavy although its input is small.
 
     Adaptive execution sizes partitions by bytes and would merge such work into a few tasks.
     """
-    spark = df.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = list(keys)
-    return df.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *keys) if keys else df
+    partitions = max(shuffle_partitions(df.sparkSession), df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(partitions, *keys) if keys else df
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

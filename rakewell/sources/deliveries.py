@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rakewell.operators.ranking import latest_rows
 from rakewell.sources.tables import RECORD
 
 LINE = ("delivery_id", "line_no")
@@ -50,6 +51,11 @@ def accepted_records(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("outcome") == ACCEPTED).select(*LINE, "wave_id", "received_at", *RECORD)
 
 
+def latest_records(records: DataFrame) -> DataFrame:
+    """Each interview's last accepted record: by time of receipt, then by delivery, then by line."""
+    return latest_rows(records, ["wave_id", "respondent_id"], ["received_at", *LINE])
+
+
 def rejected_lines(judged: DataFrame) -> DataFrame:
     """The lines to quarantine, with their text and ``reason``."""
     rejected = judged.where(F.col("outcome").isin(*REJECTIONS))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rakewell.functions.nested import to_ordered_map
-from rakewell.functions.scalars import ColumnOrName, nan_to_null, round_even
+from rakewell.functions.scalars import ColumnOrName, nan_to_null, reported
 
 _TARGETS = "map<string,map<string,double>>"
 
@@ -24,7 +24,6 @@ WEIGHT_REPORT = ", ".join(
         f"support struct<{', '.join(f'{name}: double' for name in _SUPPORT)}>",
     ]
 )
-REPORT_PLACES = 4
 
 
 def write_reports(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -39,11 +38,6 @@ def read_reports(spark: SparkSession, path: str, schema: StructType | str, one_p
     return spark.read.json(path, schema=schema, multiLine=one_per_file, mode="FAILFAST")
 
 
-def reported(name: str) -> Column:
-    """A figure as reports show it."""
-    return round_even(name, REPORT_PLACES).alias(name)
-
-
 def parse_targets(bodies: DataFrame) -> DataFrame:
     """Add ``targets``, the ordered map of variable to category to share in ``body``.
 

@@ -4,10 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rakewell.operators.quality import STANDARD_THRESHOLDS, Thresholds, out_of_range
-from rakewell.operators.ranking import latest_rows
 from rakewell.questionnaire import INTERVIEW, KEY_COLUMNS, RANGES
 from rakewell.session import concurrently, materialize
-from rakewell.sources.deliveries import ACCEPTED, LINE, REJECTIONS, accepted_records, judge_lines, rejected_lines
+from rakewell.sources.deliveries import (
+    ACCEPTED,
+    LINE,
+    REJECTIONS,
+    accepted_records,
+    judge_lines,
+    latest_records,
+    rejected_lines,
+)
 from rakewell.streaming.job import StreamJob, add_to_totals, first_arrivals
 
 
@@ -80,4 +87,4 @@ class DeliveryUpserts(StreamJob):
         if self.result.exists(before=version):
             interviews = materialize(records.select(*INTERVIEW).distinct())
             records = records.unionByName(self.result.read_matching(interviews, before=version, schema=records.schema))
-        self.result.update(latest_rows(records, INTERVIEW, ["received_at", *LINE]), version)
+        self.result.update(latest_records(records), version)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rakewell.functions.scalars import is_usable_weight, round_even
+from rakewell.functions.scalars import is_usable_weight, round_up
 from rakewell.functions.statistics import margin_of_error
 from rakewell.jobs import quality, weighting
 from rakewell.operators.features import LinearScore
@@ -128,8 +128,7 @@ class QuotaMonitor(StreamJob):
 
     def _progress(self, waves: DataFrame, arrivals: DataFrame) -> DataFrame:
         key = [*WAVE, "var_name", "category"]
-        # Rounding first keeps a product such as 100 × 0.28 from being pushed up by floating-point noise.
-        quota = F.ceil(round_even(F.expr("target_n * pop_share"), 6)).alias("quota")
+        quota = round_up(F.expr("target_n * pop_share")).alias("quota")
         quotas = waves.select("*", F.inline(self.margins.targets())).select(*key, quota)
         moments = levels(arrivals, self.margins.variables, [*WAVE, "received_at"])
         counted = attach(running_totals(moments, "n", ["received_at"], key), quotas, key, "inner")

@@ -19,10 +19,15 @@ from rakewell.sources.stored_table import StoredTable, covering
 
 
 class StreamJob(ABC):
-    """Keeps the table ``result`` under ``folder`` current. ``source_table`` names the arrivals' schema."""
+    """Keeps the table ``result`` under ``folder`` current.
+
+    ``source_table`` names the arrivals' schema. Every ``compact_every`` batches, each table's updates
+    are merged, so that the number of files to read does not grow with the age of the stream.
+    """
 
     source_table: str
     result: StoredTable
+    compact_every = 200
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
@@ -36,7 +41,7 @@ class StreamJob(ABC):
         """Process the files at ``source`` that earlier runs have not: at an interval, or just once."""
         return (
             tables.read_stream(self.spark, source, self.source_table, files_per_batch)
-            .writeStream.foreachBatch(lambda batch, batch_id: self.process(batch, batch_id + 1))
+            .writeStream.foreachBatch(self._on_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
@@ -49,15 +54,17 @@ class StreamJob(ABC):
             self.process(self.spark.createDataFrame([], tables.ddl(tables.SCHEMAS[self.source_table])), 0)
         return self.result.read()
 
-    def compact(self) -> None:
-        """Merge each table's updates into one piece. Run this now and then, between batches."""
-        for table in self._tables:
-            table.compact()
-
     def table(self, name: str, key: Sequence[str] = ()) -> StoredTable:
         self._tables.append(StoredTable(self.spark, f"{self.folder}/{name}", key))
         return self._tables[-1]
 
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
+        self.process(batch, version)
+        if version % self.compact_every == 0:
+            for table in self._tables:
+                table.compact()
+
 
 def first_arrivals(rows: DataFrame, log: StoredTable, key: Sequence[str], version: int) -> DataFrame:
     """One copy of each row whose ``key`` no earlier version of ``log`` holds."""

@@ -1,5 +1,8 @@
 """Evaluate the SQL statements in DuckDB, and compare tables regardless of row order."""
 
+import json
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pandas as pd
@@ -59,6 +62,20 @@ def assert_same_rows(actual: AnyTable, expected: AnyTable, tolerance: float = 1e
             assert not different[:5], f"{len(different)} values differ in {name}"
 
 
+def read_text_files(folder: Path) -> str:
+    return "".join(file.read_text(encoding="utf-8") for file in sorted(folder.glob("part-*")))
+
+
+def read_json_files(folder: Path) -> list[dict]:
+    return [json.loads(line) for line in read_text_files(folder).split("\n") if line]
+
+
+def read_csv_files(folder: Path) -> pd.DataFrame:
+    """Written CSV as a client would read it, without Spark."""
+    parts = [pd.read_csv(file, keep_default_na=False, na_values=[""]) for file in folder.glob("part-*.csv")]
+    return pd.concat([part for part in parts if len(part)] or parts, ignore_index=True)
+
+
 def _as_arrow(table: AnyTable) -> pa.Table:
     if isinstance(table, DataFrame):
         return table.toArrow()
