@@ -9,6 +9,7 @@ from rakewell.functions.scalars import ColumnOrName, as_column, round_even, roun
 
 Z_95 = 1.96
 _SKETCH_SHARDS = 512
+_QUADRATURE_NODES = 48
 
 
 def row_count(frequency: str | None) -> Column:
@@ -65,7 +66,8 @@ def correlation_p_value(r: ColumnOrName, degrees: ColumnOrName) -> Column:
     quadrature up to where the density has fallen by e^40. The cost is the same for any sample size.
     """
     degrees = as_column(degrees)
-    nodes = literal([{"at": (x + 1) / 2, "mass": w} for x, w in zip(*leggauss(48))], "array<struct<at:double,mass:double>>")
+    rule = [{"at": (node + 1) / 2, "mass": mass} for node, mass in zip(*leggauss(_QUADRATURE_NODES))]
+    nodes = literal(rule, "array<struct<at:double,mass:double>>")
 
     def area_beyond(start: Column) -> Column:
         width = F.acos(F.cos(start) * F.exp(-40 / degrees)) - start

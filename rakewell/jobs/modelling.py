@@ -23,13 +23,14 @@ from rakewell.operators.models import PROBABILITIES, TrainingSet, feature_patter
 from rakewell.operators.sampling import stratified_folds
 from rakewell.questionnaire import FEATURE_NAMES, FEATURES, INCOMES, INTERVIEW, SUPPORT, WAVE
 from rakewell.session import concurrently, materialize, spread
-from rakewell.sources import csv_files, documents
+from rakewell.sources import csv_files, documents, files
 
 log = logging.getLogger(__name__)
 
 PREDICTIONS = "predictions"
 ESTIMATES = "region_estimates"
 RESULTS = "model_results"
+SAVED_MODEL = "logistic_model"
 
 _ESTIMATE_FIGURES = ("observed", "predicted", "ci_lo", "ci_hi")
 
@@ -136,10 +137,11 @@ def cross_validate_per_wave(responses: DataFrame, settings: ModelSettings = STAN
     return models.held_out_auc(score_per_group(splits, FEATURE_NAMES, [*WAVE, "fold"], 1, settings), WAVE)
 
 
-def save_and_reload(model: PipelineModel, output: str, name: str) -> PipelineModel:
-    """Save a model with its medians and scaling as ``output/name``, and load it from there."""
-    model.write().overwrite().save(f"{output}/{name}")
-    return PipelineModel.load(f"{output}/{name}")
+def save_and_reload(spark: SparkSession, model: PipelineModel, output: str) -> PipelineModel:
+    """Save a model with its medians and scaling under ``output``, and load it from there."""
+    path = files.output_path(spark, output, SAVED_MODEL)
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path)
 
 
 def region_income_estimates(predictions: DataFrame, design_effects: DataFrame) -> DataFrame:

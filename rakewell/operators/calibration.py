@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rakewell.functions.nested import literal
-from rakewell.functions.scalars import ColumnOrName, clamp
+from rakewell.functions.scalars import clamp
 from rakewell.operators.joins import attach
 from rakewell.operators.margins import Margins
 from rakewell.operators.tabulate import join_targets, target_shares

@@ -29,7 +29,9 @@ from rakewell.session import materialize
 MIN_CELL_ROWS = 10
 
 
-def proportion_ci(df: DataFrame, outcome: ColumnOrName, weight: ColumnOrName, by: Sequence[str] = (), z: float = Z_95) -> DataFrame:
+def proportion_ci(
+    df: DataFrame, outcome: ColumnOrName, weight: ColumnOrName, by: Sequence[str] = (), z: float = Z_95
+) -> DataFrame:
     """Each sample's plain and weighted rate, with a Wald interval on its effective size."""
     answered = df.where(as_column(outcome).isNotNull())
     rates = answered.groupBy(*by).agg(
@@ -85,7 +87,9 @@ def subgroup_estimates_of_counts(counts: DataFrame, variables: Sequence[str], by
     return reported.select(*by, "var_name", "category", "n", "rate", subgroup_margin("rate", "n", "deff").alias("moe"))
 
 
-def item_profile(df: DataFrame, outcome: ColumnOrName, weight: ColumnOrName, item: Column, by: Sequence[str] = ()) -> DataFrame:
+def item_profile(
+    df: DataFrame, outcome: ColumnOrName, weight: ColumnOrName, item: Column, by: Sequence[str] = ()
+) -> DataFrame:
     """The weighted ``rate`` and its ``moe`` at each ``level`` of a rating."""
     estimates = subgroup_estimates(df.withColumn("_item", item), outcome, weight, ["_item"], by)
     return estimates.select(*by, F.col("category").cast("int").alias("level"), "n", "rate", "moe")
@@ -192,7 +196,9 @@ def poststratify(population: DataFrame, rate: ColumnOrName, persons: str, by: Se
     """Average the rates of population cells by head count, over the ``covered_persons`` that have one."""
     covered = F.when(as_column(rate).isNotNull(), F.col(persons)).otherwise(0)
     return population.groupBy(*by).agg(
-        F.sum(persons).alias(persons), F.sum(covered).alias("covered_persons"), weighted_mean(rate, persons).alias("rate")
+        F.sum(persons).alias(persons),
+        F.sum(covered).alias("covered_persons"),
+        weighted_mean(rate, persons).alias("rate"),
     )
 
 
@@ -210,7 +216,8 @@ def track_changes(estimates: DataFrame, sample: str, rate: str, moe: str, series
         "change_moe": change_moe,
         "significant": F.abs(change) > change_moe,
     }
-    return with_previous(estimates, [sample, rate, moe, "deff"], [position], [series]).withColumns(differences).drop("previous")
+    paired = with_previous(estimates, [sample, rate, moe, "deff"], [position], [series])
+    return paired.withColumns(differences).drop("previous")
 
 
 def _weight_totals(weight: ColumnOrName, frequency: str | None = None) -> list[Column]:

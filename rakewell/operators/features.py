@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rakewell.functions.nested import record
 from rakewell.functions.scalars import nan_to_null, sigmoid
 from rakewell.functions.statistics import row_count
-from rakewell.operators.joins import attach, join_on
+from rakewell.operators.joins import attach
 from rakewell.operators.quantiles import percentiles
 from rakewell.session import collect_bounded, materialize
 
@@ -112,7 +112,9 @@ def logistic_scores(df: DataFrame, models: Mapping[str, LinearScore]) -> DataFra
     return df.select("*", per_model).withColumn("probability", sigmoid("log_odds"))
 
 
-def impute_median(df: DataFrame, names: Sequence[str], by: Sequence[str] = (), train: DataFrame | None = None) -> DataFrame:
+def impute_median(
+    df: DataFrame, names: Sequence[str], by: Sequence[str] = (), train: DataFrame | None = None
+) -> DataFrame:
     """Fill each column's nulls with its sample's exact median in ``train``, by default ``df`` itself.
 
     A column without any value in a sample stays null there. ``n_filled`` counts a row's filled values.
@@ -129,7 +131,7 @@ def fit_scales(train: DataFrame, names: Sequence[str], frequency: str | None = N
     """Each feature's exact median, and its mean and population deviation once nulls are filled with it."""
     counts = _value_counts(train, names, (), frequency)
     # Measured from the median, filled values are exactly 0 and so is the spread of a constant.
-    centred = join_on(counts, _medians(counts, ()), ["feature"], "inner").withColumn("d", F.expr("zeroifnull(value - median)"))
+    centred = counts.join(_medians(counts, ()), "feature").withColumn("d", F.expr("zeroifnull(value - median)"))
     scales = centred.groupBy("feature", "median").agg(
         F.expr("median + sum(n * d) / sum(n) AS mean"),
         F.expr("sqrt(sum(n * d * d) / sum(n) - pow(sum(n * d) / sum(n), 2)) AS std"),

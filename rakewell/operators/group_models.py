@@ -5,7 +5,7 @@ in parallel. The number of patterns is checked first: a sample with too many for
 across the cluster by MLlib instead.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 import numpy as np
@@ -23,6 +23,9 @@ from rakewell.session import materialize, max_group_rows, spread
 
 MIN_TRAINING_ROWS = 50
 
+_EFFECTS = "array<struct<feature:string,coef:double,importance:double>>"
+_ARROW_EFFECTS = pa.list_(pa.struct({"feature": pa.string(), "coef": pa.float64(), "importance": pa.float64()}))
+
 
 def logistic_per_group(
     patterns: DataFrame,
@@ -39,11 +42,12 @@ def logistic_per_group(
     def in_task(sample: pa.Table) -> pa.Table:
         x, counts, weights = _arrays(sample, names)
         _, coefs = pattern_arrays.logistic(x, counts, weights, settings)
-        return _with_columns(sample.select(by).take([0] * len(names)), feature=names, n=[counts.sum()] * len(names), coef=coefs)
+        keys = sample.select(by).take([0] * len(names))
+        return _with_columns(keys, feature=names, n=[counts.sum()] * len(names), coef=coefs)
 
     def on_cluster(sample: DataFrame) -> DataFrame:
         training = TrainingSet.of(sample, names)
-        coefs = dict(zip(names, models.fit_logistic(training, settings).stages[-1].coefficients.toArray()))
+        coefs = dict(zip(names, models.coefficients(models.fit_logistic(training, settings))))
         rows = sample.limit(1).select(*by, F.explode(literal(coefs, "map<string,double>")).alias("feature", "coef"))
         return rows.withColumn("n", F.lit(training.n_rows).cast("long"))
 
@@ -52,14 +56,17 @@ def logistic_per_group(
 
 
 def score_per_group(
-    patterns: DataFrame, names: Sequence[str], by: Sequence[str], min_rows: int, settings: ModelSettings = STANDARD_SETTINGS
+    patterns: DataFrame,
+    names: Sequence[str],
+    by: Sequence[str],
+    min_rows: int = MIN_TRAINING_ROWS,
+    settings: ModelSettings = STANDARD_SETTINGS,
 ) -> DataFrame:
     """Fit both models to each sample and add their ``PROBABILITIES`` to its materialized patterns.
 
     One row of each sample also carries ``effects``: every feature's ``coef`` and ``importance``.
     Samples with fewer than ``min_rows`` labelled rows, or with one label only, are left out.
     """
-    effects_type = "array<struct<feature:string,coef:double,importance:double>>"
 
     def describe(coefs: Sequence[float], importances: Sequence[float]) -> list[dict]:
         return [{"feature": name, "coef": c, "importance": i} for name, c, i in zip(names, coefs, importances)]
@@ -70,19 +77,18 @@ def score_per_group(
         arrays = _arrays(sample, names)
         prob_logit, coefs = pattern_arrays.logistic(*arrays, settings)
         prob_rf, importances = pattern_arrays.forest(*arrays, settings)
-        entry = pa.struct({"feature": pa.string(), "coef": pa.float64(), "importance": pa.float64()})
-        effects = pa.array([describe(coefs, importances), *[None] * (len(sample) - 1)], pa.list_(entry))
+        effects = pa.array([describe(coefs, importances), *[None] * (len(sample) - 1)], _ARROW_EFFECTS)
         return _with_columns(sample, prob_logit=prob_logit, prob_rf=prob_rf, effects=effects)
 
     def on_cluster(sample: DataFrame) -> DataFrame:
         fitted = models.fit_both(TrainingSet.of(sample, names), settings)
-        effects = describe(fitted["logit"].stages[-1].coefficients.toArray(), fitted["rf"].stages[-1].featureImportances.toArray())
+        effects = describe(models.coefficients(fitted["logit"]), models.importances(fitted["rf"]))
         pattern = F.array(*names)
         is_first = pattern == literal(sample.agg(F.min(pattern)).first()[0], "array<double>")
         scored = models.score_patterns(sample, fitted).drop("prob_ensemble")
-        return scored.withColumn("effects", F.when(is_first, literal(effects, effects_type)))
+        return scored.withColumn("effects", F.when(is_first, literal(effects, _EFFECTS)))
 
-    schema = f"{patterns.schema.toDDL()}, prob_logit double, prob_rf double, effects {effects_type}"
+    schema = f"{patterns.schema.toDDL()}, prob_logit double, prob_rf double, effects {_EFFECTS}"
     scored = _fit_groups(patterns, by, min_rows, in_task, schema, on_cluster)
     return scored.withColumn("prob_ensemble", ensemble_mean("prob_logit", "prob_rf"))
 
@@ -96,26 +102,26 @@ def _fit_groups(
     on_cluster: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     n_pos, n_neg = F.sum("n_pos"), F.sum("n_neg")
-    trainable = (n_pos > 0) & (n_neg > 0) & (n_pos + n_neg >= min_rows)
-    small = F.count("*") <= max_group_rows(patterns.sparkSession)
-    samples = materialize(patterns.groupBy(*by).agg(trainable.alias("_trainable"), small.alias("_small")).where("_trainable"))
-
-    small_patterns = attach(patterns, samples.where("_small").select(*by), by, "inner")
-    fitted = spread(small_patterns, by).groupBy(*by).applyInArrow(in_task, schema)
-    large = (materialize(on_cluster(sample)) for sample in _each_sample(patterns, samples.where("NOT _small").select(*by)))
-    return reduce(DataFrame.unionByName, large, fitted)
-
+    sizes = patterns.groupBy(*by).agg(
+        ((n_pos > 0) & (n_neg > 0) & (n_pos + n_neg >= min_rows)).alias("_trainable"),
+        (F.count("*") <= max_group_rows(patterns.sparkSession)).alias("_small"),
+    )
+    samples = materialize(sizes.where("_trainable"))
 
-def _each_sample(patterns: DataFrame, keys: DataFrame) -> Iterator[DataFrame]:
-    for key in keys.coalesce(1).toLocalIterator():
-        yield reduce(DataFrame.where, (F.col(name).eqNullSafe(value) for name, value in key.asDict().items()), patterns)
+    small = attach(patterns, samples.where("_small").select(*by), by, "inner")
+    results = [spread(small, by).groupBy(*by).applyInArrow(in_task, schema)]
+    for key in samples.where("NOT _small").coalesce(1).toLocalIterator():
+        sample = reduce(lambda rows, name: rows.where(F.col(name).eqNullSafe(key[name])), by, patterns)
+        results.append(materialize(on_cluster(sample)))
+    return reduce(DataFrame.unionByName, results)
 
 
 def _arrays(sample: pa.Table, names: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    x, counts, weights = (
-        np.stack([sample[name].to_numpy() for name in columns]) for columns in (names, ("n_pos", "n_neg"), ("w_pos", "w_neg"))
-    )
-    return pattern_arrays.fill_medians(x.T, counts.sum(axis=0)), counts, weights
+    def stack(*columns: str) -> np.ndarray:
+        return np.stack([sample[name].to_numpy() for name in columns])
+
+    counts = stack("n_pos", "n_neg")
+    return pattern_arrays.fill_medians(stack(*names).T, counts.sum(axis=0)), counts, stack("w_pos", "w_neg")
 
 
 def _with_columns(table: pa.Table, **columns: Sequence) -> pa.Table:

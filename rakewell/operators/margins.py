@@ -71,7 +71,8 @@ class Margins:
             for var_pos, (variable, shares) in enumerate(self.shares.items())
             for cat_pos, (category, share) in enumerate(shares.items())
         ]
-        return literal(entries, "array<struct<var_name:string,category:string,var_pos:int,cat_pos:int,pop_share:double>>")
+        entry = "struct<var_name:string,category:string,var_pos:int,cat_pos:int,pop_share:double>"
+        return literal(entries, f"array<{entry}>")
 
     def categories(self, variable: str) -> Column:
         """A constant array of the variable's categories."""
@@ -86,7 +87,7 @@ class Margins:
         return reduce(and_, (F.col(name).cast("string").isin(*shares) for name, shares in self.shares.items()))
 
     def locate(self, df: DataFrame) -> DataFrame:
-        """Add each row's ``cell``, without a shuffle."""
+        """Add each row's ``cell``, without a shuffle. ``MAX_CATEGORIES`` bounds what is broadcast."""
         cell = F.lit(0)
         located = df
         for variable, radix in zip(self.shares, self.grid_shape):
@@ -95,7 +96,8 @@ class Margins:
             else:
                 listing = pa.table({"_category": list(self.shares[variable]), "_level": range(1, radix)})
                 levels = df.sparkSession.createDataFrame(listing)
-                located = located.join(F.broadcast(levels), F.col(variable).cast("string") == levels["_category"], "left")
+                matches = F.col(variable).cast("string") == levels["_category"]
+                located = located.join(F.broadcast(levels), matches, "left")
                 level = F.coalesce(levels["_level"], F.lit(0))
             cell = cell * radix + level
         return located.select(*df.columns, cell.alias("cell"))

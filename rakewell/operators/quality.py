@@ -92,9 +92,9 @@ def check_consistency(
     """Pass each link whose ``correlation`` clearly has the expected sign. An undefined one is a warning."""
 
     def check(subject: str, link: ExpectedLink) -> DataFrame:
-        severity = F.when(F.col("r") * link.sign > limits.min_correlation, PASS).otherwise(WARNING)
-        correlations = _METHODS[link.method](df, link.x, link.y, by, frequency)
-        return correlations.select(*by, F.lit(subject).alias("subject"), "n", F.expr("r AS correlation"), severity.alias("severity"))
+        measured = _METHODS[link.method](df, link.x, link.y, by, frequency)
+        severity = F.when(F.col("r") * link.sign > limits.min_correlation, PASS).otherwise(WARNING).alias("severity")
+        return measured.select(*by, F.lit(subject).alias("subject"), "n", F.col("r").alias("correlation"), severity)
 
     return union_findings(*[check(subject, link) for subject, link in links.items()])
 
@@ -146,7 +146,9 @@ def check_convergence(cells: DataFrame, margins: Margins, by: Sequence[str] = ()
     return causes.withColumn("severity", _warn_unless("converged"))
 
 
-def as_findings(checked: DataFrame, check_name: str, measured: str, style: str, wording: str, by: Sequence[str] = ()) -> DataFrame:
+def as_findings(
+    checked: DataFrame, check_name: str, measured: str, style: str, wording: str, by: Sequence[str] = ()
+) -> DataFrame:
     """Lay out a table with ``subject`` and ``severity`` as findings that any check can be appended to.
 
     ``wording`` is a printf pattern for the message, taking the subject and the formatted figure.
@@ -181,7 +183,9 @@ def _warn_unless(flag: str) -> Column:
     return F.when(F.col(flag), INFO).otherwise(WARNING)
 
 
-def _count_where(df: DataFrame, conditions: Mapping[str, Column], name: str, by: Sequence[str], frequency: str | None) -> DataFrame:
+def _count_where(
+    df: DataFrame, conditions: Mapping[str, Column], name: str, by: Sequence[str], frequency: str | None
+) -> DataFrame:
     """One row per sample and ``subject``: all rows ``n``, and those that meet the subject's condition."""
     rows = row_count(frequency)
     n = F.sum(rows)

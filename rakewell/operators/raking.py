@@ -71,7 +71,9 @@ def count_cells(
     return margins.locate(df).groupBy(*by, "cell").agg(F.sum(row_count(frequency)).alias("n"), *others)
 
 
-def rake_cells(cells: DataFrame, margins: Margins, by: Sequence[str] = (), rule: RakingRule = STANDARD_RULE) -> DataFrame:
+def rake_cells(
+    cells: DataFrame, margins: Margins, by: Sequence[str] = (), rule: RakingRule = STANDARD_RULE
+) -> DataFrame:
     """Weight the result of ``count_cells``.
 
     A sweep takes the variables in order and scales each category to its share of the sample's rows.
@@ -106,7 +108,9 @@ def apply_weights(
     return attach(located, cells.select(*key, *columns), key, key_sizes=cells).drop("cell")
 
 
-def rake_trace(cells: DataFrame, margins: Margins, by: Sequence[str] = (), rule: RakingRule = STANDARD_RULE) -> DataFrame:
+def rake_trace(
+    cells: DataFrame, margins: Margins, by: Sequence[str] = (), rule: RakingRule = STANDARD_RULE
+) -> DataFrame:
     """One row per sample and ``sweep``: its largest weight change ``delta``, 0 once ``converged``."""
     shares = _shares(margins)
 
@@ -174,20 +178,28 @@ def _calibrate(batch: CellBatch, shares: Shares, rule: RakingRule) -> pa.StructA
             break
         part, at = batch.keep(pending), pending[batch.sample]
         raked[at], changes = cell_arrays.rake(part, weights[at], shares, rule)
-        weights[at], figures["trim_lo"][pending], figures["trim_hi"][pending] = cell_arrays.trim(part, raked[at], rule.trim)
-        figures["raked_mean"][pending] = part.mean(raked[at])
-        figures["iters"][pending] = np.count_nonzero(~np.isnan(changes), axis=1)
-        figures["converged"][pending] = (changes < rule.tolerance).any(axis=1)
-        figures["max_gap"][pending] = cell_arrays.largest_gap(part, weights[at], shares)
-        figures["cycles"][pending] = cycle
-        if cycle == 1:
-            figures["first_gap"][:] = figures["max_gap"]
+        weights[at], low, high = cell_arrays.trim(part, raked[at], rule.trim)
+        gap = cell_arrays.largest_gap(part, weights[at], shares)
+        outcome = {
+            "iters": np.count_nonzero(~np.isnan(changes), axis=1),
+            "converged": (changes < rule.tolerance).any(axis=1),
+            "raked_mean": part.mean(raked[at]),
+            "trim_lo": low,
+            "trim_hi": high,
+            "cycles": cycle,
+            "first_gap": gap if cycle == 1 else figures["first_gap"][pending],
+            "max_gap": gap,
+        }
+        for name, values in outcome.items():
+            figures[name][pending] = values
         pending = figures["max_gap"] >= rule.gap_tolerance
     columns = {"raked": batch.to_arrow(raked), "weight": batch.to_arrow(weights), **figures}
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
 
-def _resample(cells: pa.StructArray, rng: np.random.Generator, replicates: int, shares: Shares, rule: RakingRule) -> np.ndarray:
+def _resample(
+    cells: pa.StructArray, rng: np.random.Generator, replicates: int, shares: Shares, rule: RakingRule
+) -> np.ndarray:
     cell, n, answered, positive = (column.to_numpy() for column in cells.flatten())
     kinds = np.stack([positive, answered - positive, n - answered])
     draws = rng.multinomial(n.sum(), kinds.ravel() / n.sum(), size=replicates).reshape(replicates, *kinds.shape)

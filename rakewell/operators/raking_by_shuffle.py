@@ -67,7 +67,9 @@ def _sweep_until_stable(cells: DataFrame, margins: Margins, by: Sequence[str], r
     return cells
 
 
-def _factors(cells: DataFrame, sizes: DataFrame, variable: str, shares: dict[str, float], by: Sequence[str]) -> DataFrame:
+def _factors(
+    cells: DataFrame, sizes: DataFrame, variable: str, shares: dict[str, float], by: Sequence[str]
+) -> DataFrame:
     """What each sample's categories of one variable must be multiplied by to meet their targets."""
     targets = cells.sparkSession.createDataFrame(pa.table({variable: list(shares), "_share": list(shares.values())}))
     totals = cells.groupBy(*by, variable).agg(F.sum(F.col("n") * F.col("raked")).alias("_total")).where("_total > 0")

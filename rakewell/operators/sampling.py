@@ -70,11 +70,14 @@ def fill_quotas(
 def sample_exact(df: DataFrame, size: int, key: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
     """``size`` rows drawn uniformly without replacement, or all rows if there are fewer."""
     if size <= max_group_rows(df.sparkSession):
-        return df.withColumn("_draw", uniform("fill_quotas", key, seed)).orderBy("_draw", *key).limit(size).drop("_draw")
+        drawn = df.withColumn("_draw", uniform("fill_quotas", key, seed))
+        return drawn.orderBy("_draw", *key).limit(size).drop("_draw")
     return fill_quotas(df, F.lit(size), key, (), df.count(), seed).where("selected").select(*df.columns)
 
 
-def assign_category(df: DataFrame, name: str, shares: Mapping[str, float], key: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
+def assign_category(
+    df: DataFrame, name: str, shares: Mapping[str, float], key: Sequence[str], seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Add the column ``name``: one of the labels of ``shares``, independently for each row."""
     if min(shares.values()) < 0 or not math.isclose(sum(shares.values()), 1):
         raise ValueError("Shares must be non-negative and sum to 1")

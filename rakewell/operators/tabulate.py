@@ -18,7 +18,10 @@ _SKETCH_BITS = 14
 
 
 def melt(
-    df: DataFrame, variables: Sequence[str], keep: Sequence[ColumnOrName], names: tuple[str, str] = ("var_name", "category")
+    df: DataFrame,
+    variables: Sequence[str],
+    keep: Sequence[ColumnOrName],
+    names: tuple[str, str] = ("var_name", "category"),
 ) -> DataFrame:
     """One row per row and variable, with the variable's name and its value as text, nulls included."""
     as_text = [F.col(variable).cast("string").alias(variable) for variable in variables]
@@ -99,8 +102,8 @@ def join_targets(totals: DataFrame, margins: Margins, by: Sequence[str] = ()) ->
         F.sum(F.when(first_variable, F.col("n"))).alias("all_n"),
         F.sum(F.when(first_variable, F.col("mass"))).alias("all_mass"),
     )
-    paired = samples.select("*", F.inline(margins.targets())).withColumn("found", F.expr("observed[(var_name, category)]"))
-    return paired.select(
+    paired = samples.select("*", F.inline(margins.targets()))
+    return paired.withColumn("found", F.try_element_at("observed", key)).select(
         *by,
         "var_name",
         "category",
@@ -121,7 +124,9 @@ def cell_grid(df: DataFrame, row: str, column: str, column_levels: Sequence[str]
     return labelled.select(*by, row, F.inline(F.arrays_zip(column, "n")))
 
 
-def item_means(df: DataFrame, items: Mapping[str, Column], weight: ColumnOrName, split: str, by: Sequence[str] = ()) -> DataFrame:
+def item_means(
+    df: DataFrame, items: Mapping[str, Column], weight: ColumnOrName, split: str, by: Sequence[str] = ()
+) -> DataFrame:
     """Plain and weighted means of several items, per value of ``split`` and overall (``is_total``).
 
     A null drops a row for that item only. Totals are rolled up from the groups, not from the rows.

@@ -84,6 +84,8 @@ def design_effect(df: DataFrame, weight: ColumnOrName, by: Sequence[str] = ()) -
     return spread.withColumns({"deff": deff, "eff_n": eff_n, "efficiency": F.try_divide(eff_n, "n")})
 
 
-def describe_weights(df: DataFrame, weight: ColumnOrName, probabilities: dict[str, float], by: Sequence[str] = ()) -> DataFrame:
+def describe_weights(
+    df: DataFrame, weight: ColumnOrName, probabilities: dict[str, float], by: Sequence[str] = ()
+) -> DataFrame:
     """``design_effect`` with exact percentiles of the weights."""
     return join_on(design_effect(df, weight, by), percentiles(df, weight, probabilities, by), by)

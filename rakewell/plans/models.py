@@ -110,7 +110,7 @@ def score_later_interviews(
     output = output or scratch_folder(spark, "model")
     interviews, earlier = inputs.responses(spark, data_dir), F.col("received_at") < cutoff
     training = modelling.training_set(rake(interviews.where(earlier), inputs.raking_margins(spark, data_dir), WAVE))
-    model = modelling.save_and_reload(models.fit_logistic(training), output, "logistic_model")
+    model = modelling.save_and_reload(spark, models.fit_logistic(training), output)
     later = encode(interviews.where(~earlier), FEATURES).select(*INTERVIEW, *FEATURE_NAMES)
     return models.predict_proba(later, model, "probability").select(*INTERVIEW, "probability")
 
@@ -128,7 +128,9 @@ def score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = metrics.label_counts(inputs.responses(spark, data_dir), SUPPORT)
     people = labelled.groupBy(*MEMBER).agg(F.expr("sum(n_pos) AS n_pos"), F.expr("sum(n_neg) AS n_neg"))
     counts = metrics.score_counts(inputs.with_bought_scores(people, data_dir), BOUGHT_SCORES)
-    return metrics.score_accuracy(counts, ["model_name"]).select("model_name", "n_pos", "n_neg", "auc")
+    accuracy = metrics.score_accuracy(counts, ["model_name"]).select("model_name", "n_pos", "n_neg", "auc")
+    every_model = spark.tvf.explode(F.lit(list(BOUGHT_SCORES))).toDF("model_name")
+    return every_model.join(accuracy, "model_name", "left").fillna(0, ["n_pos", "n_neg"])
 
 
 def score_accuracy_by_wave(spark: SparkSession, data_dir: str) -> DataFrame:

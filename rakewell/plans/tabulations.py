@@ -107,12 +107,11 @@ def pearson_stress_support(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spearman_item_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact rank correlations, with tests, between the four numeric items over all waves."""
-    pairs = [
-        record(item_a=a, item_b=b, x=F.col(a).cast("double"), y=F.col(b).cast("double"))
-        for a, b in combinations([*RANGES, "support_prob"], 2)
-    ]
-    values = inputs.responses(spark, data_dir).select(as_rows(pairs))
-    return _tested(association.spearman(values, "x", "y", ["item_a", "item_b"])).withColumnRenamed("r", "rho")
+    pairs, key = list(combinations([*RANGES, "support_prob"], 2)), ["item_a", "item_b"]
+    values = [record(item_a=a, item_b=b, x=F.col(a).cast("double"), y=F.col(b).cast("double")) for a, b in pairs]
+    correlations = association.spearman(inputs.responses(spark, data_dir).select(as_rows(values)), "x", "y", key)
+    every_pair = spark.tvf.inline(F.array(*[record(item_a=a, item_b=b) for a, b in pairs]))
+    return _tested(every_pair.join(correlations, key, "left").fillna(0, "n")).withColumnRenamed("r", "rho")
 
 
 def stress_support_given_income(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from rakewell.functions.scalars import nan_to_null
+from rakewell.sources.files import output_path
 from rakewell.sources.tables import ddl
 
 # Quotes are doubled and backslashes are ordinary, as in RFC 4180. Spaces belong to the value.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -20,7 +22,7 @@ _RECORDS_PER_FILE = 1_000_000
 
 def write_csv(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``folder/name`` as CSV in place of an earlier run's, and return what the files hold."""
-    path = f"{folder}/{name}"
+    path = output_path(df.sparkSession, folder, name)
     numbers = [field.name for field in df.schema if isinstance(field.dataType, (DoubleType, FloatType))]
     (
         df.withColumns({column: nan_to_null(column) for column in numbers})

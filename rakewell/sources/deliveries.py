@@ -1,4 +1,4 @@
-"""Judge the raw lines of suppliers' CSV files against the declared interview record."""
+"""Check the raw lines of suppliers' CSV files against the declared interview record."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,6 +69,11 @@ def is_expected_header() -> Column:
 
 def _fields(line: str) -> Column:
     """The line's unquoted fields, or null if well-formed fields do not make up all of it."""
+
+    def unquote(field: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
     written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD))
-    unquoted = F.transform(written, lambda field: F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"')))
-    return F.when(~F.col(line).contains('"'), F.split(line, ",")).when(F.array_join(written, ",") == F.col(line), unquoted)
+    with_quotes = F.when(F.array_join(written, ",") == F.col(line), F.transform(written, unquote))
+    return F.when(F.col(line).contains('"'), with_quotes).otherwise(F.split(line, ","))

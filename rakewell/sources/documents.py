@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from rakewell.functions.nested import to_ordered_map
 from rakewell.functions.scalars import ColumnOrName, nan_to_null, reported
+from rakewell.sources.files import output_path
 
 _TARGETS = "map<string,map<string,double>>"
 
@@ -28,7 +29,7 @@ WEIGHT_REPORT = ", ".join(
 
 def write_reports(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write each row as a JSON document under ``folder/name``, nulls included, and read them back."""
-    path = f"{folder}/{name}"
+    path = output_path(df.sparkSession, folder, name)
     df.write.json(path, mode="overwrite", ignoreNullFields=False)
     return read_reports(df.sparkSession, path, df.schema)
 
@@ -50,12 +51,14 @@ def parse_targets(bodies: DataFrame) -> DataFrame:
 def target_rows(documents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Flatten ``targets`` to one row per category, with its positions in the document."""
     variables = documents.select(*by, F.posexplode("targets").alias("var_pos", "var_name", "shares"))
-    return variables.select(*by, "var_pos", "var_name", F.posexplode("shares").alias("cat_pos", "category", "pop_share"))
+    categories = F.posexplode("shares").alias("cat_pos", "category", "pop_share")
+    return variables.select(*by, "var_pos", "var_name", categories)
 
 
 def target_documents(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The inverse of ``target_rows``: one ordered map ``targets`` per value of ``by``."""
-    variables = rows.groupBy(*by, "var_pos", "var_name").agg(to_ordered_map("category", "pop_share", "cat_pos").alias("shares"))
+    shares = to_ordered_map("category", "pop_share", "cat_pos").alias("shares")
+    variables = rows.groupBy(*by, "var_pos", "var_name").agg(shares)
     return variables.groupBy(*by).agg(to_ordered_map("var_name", "shares", "var_pos").alias("targets"))
 
 
@@ -69,7 +72,7 @@ def read_targets(spark: SparkSession, path: str) -> DataFrame:
 def write_targets(rows: DataFrame, folder: str, name: str, exclude: Sequence[str] = ()) -> None:
     """Write a long table of margins as one JSON document that ``read_targets`` can load."""
     document = target_documents(rows.where(~F.col("var_name").isin(list(exclude))))
-    document.select(F.to_json("targets")).write.mode("overwrite").text(f"{folder}/{name}")
+    document.select(F.to_json("targets")).write.mode("overwrite").text(output_path(rows.sparkSession, folder, name))
 
 
 def weight_reports(stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -24,16 +24,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def holds_parquet(spark: SparkSession, path: str) -> bool:
     """Whether a file, or the first data file under a folder, is Parquet by its extension."""
-    if path.rstrip("/").endswith(".parquet"):
-        return True
-    file_system, location = _resolve(spark, path)
-    listing = file_system.listStatusIterator(location)
-    while listing.hasNext():
-        entry = listing.next()
-        name = entry.getPath().getName()
-        if not name.startswith(("_", ".")):
-            return name.endswith(".parquet") if entry.isFile() else holds_parquet(spark, entry.getPath().toString())
-    return False
+    return path.rstrip("/").endswith(".parquet") or (_first_data_file(spark, path) or "").endswith(".parquet")
+
+
+def output_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where a job writes its table ``name``. Spark replaces what is there, so it must be Spark's own output."""
+    path = f"{folder}/{name}"
+    if exists(spark, path) and not (_first_data_file(spark, path) or "part-").startswith("part-"):
+        raise FileExistsError(f"{path} holds files that no earlier run wrote; choose another output folder")
+    return path
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
@@ -50,6 +49,17 @@ def publish(spark: SparkSession, draft: str, final: str) -> None:
         raise OSError(f"Could not publish {draft} as {final}")
 
 
+def _first_data_file(spark: SparkSession, path: str) -> str | None:
+    file_system, location = _resolve(spark, path)
+    listing = file_system.listStatusIterator(location)
+    while listing.hasNext():
+        entry = listing.next()
+        name = entry.getPath().getName()
+        if not name.startswith(("_", ".")):
+            return name if entry.isFile() else _first_data_file(spark, entry.getPath().toString())
+    return None
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from rakewell.operators.joins import attach
 from rakewell.session import materialize
 from rakewell.sources import files
+from rakewell.sources.tables import write_table
 
 _UPDATE, _SNAPSHOT = "update", "snapshot"
 _MAX_LISTED_VALUES = 1000
@@ -40,7 +41,9 @@ class StoredTable:
     path: str
     key: Sequence[str] = ()
 
-    def read(self, where: Column | None = None, before: int | None = None, schema: StructType | None = None) -> DataFrame:
+    def read(
+        self, where: Column | None = None, before: int | None = None, schema: StructType | None = None
+    ) -> DataFrame:
         """The current rows, or those of the versions ``before`` a given one.
 
         ``where`` may refer to key columns only and is pushed down to the files. With a ``schema``,
@@ -49,8 +52,10 @@ class StoredTable:
         parts = self._parts(before)
         if not parts:
             raise FileNotFoundError(f"No version of {self.path} has been committed")
-        reader = self.spark.read if schema is None else self.spark.read.schema(f"{schema.toDDL()}, _version bigint, _removed boolean")
-        rows = reader.parquet(*[self._folder(*part) for part in parts])
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(f"{schema.toDDL()}, _version bigint, _removed boolean")
+        rows = reader.parquet(*[f"{self.path}/{kind}-{version}" for version, kind in parts])
         if where is not None:
             rows = rows.where(where)
         if self.key and len(parts) > 1:
@@ -70,7 +75,8 @@ class StoredTable:
             version = max((number for number, _ in self._parts()), default=-1) + 1
         marked = rows.withColumn("_removed", F.lit(False))
         if removed is not None:
-            marked = marked.unionByName(removed.select(*self.key, F.lit(True).alias("_removed")), allowMissingColumns=True)
+            tombstones = removed.select(*self.key, F.lit(True).alias("_removed"))
+            marked = marked.unionByName(tombstones, allowMissingColumns=True)
         self._commit(marked, version, _UPDATE)
 
     def compact(self) -> None:
@@ -85,7 +91,7 @@ class StoredTable:
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         marker = f"{self.path}/_committed/{kind}-{version}"
         if not files.exists(self.spark, marker):
-            rows.withColumn("_version", F.lit(version).cast("long")).write.parquet(self._folder(version, kind), mode="overwrite")
+            write_table(rows.withColumn("_version", F.lit(version).cast("long")), self.path, f"{kind}-{version}")
             files.create_marker(self.spark, marker)
 
     def _parts(self, before: int | None = None) -> list[tuple[int, str]]:
@@ -94,6 +100,3 @@ class StoredTable:
         parts = sorted((int(version), kind) for kind, version in markers if before is None or int(version) < before)
         snapshot = [part for part in parts if part[1] == _SNAPSHOT][-1:]
         return snapshot + [part for part in parts if not snapshot or part[0] > snapshot[0][0]]
-
-    def _folder(self, version: int, kind: str) -> str:
-        return f"{self.path}/{kind}-{version}"

@@ -60,9 +60,21 @@ SCHEMAS = {
     },
     "target_files": {"file_id": "bigint", "body": "string"},
     "archived_reports": {"report_id": "bigint", "body": "string"},
-    "pop_targets": {"var_name": "string", "category": "string", "var_pos": "int", "cat_pos": "int", "pop_share": "double"},
+    "pop_targets": {
+        "var_name": "string",
+        "category": "string",
+        "var_pos": "int",
+        "cat_pos": "int",
+        "pop_share": "double",
+    },
     "population_cells": {"area_id": "bigint", **_DEMOGRAPHICS, "persons": "bigint"},
-    "score_coefs": {"model_name": "string", "feature": "string", "var_name": "string", "category": "string", "coef": "double"},
+    "score_coefs": {
+        "model_name": "string",
+        "feature": "string",
+        "var_name": "string",
+        "category": "string",
+        "coef": "double",
+    },
 }
 
 
@@ -103,6 +115,6 @@ def read_margins(spark: SparkSession, data_dir: str) -> Margins:
 
 def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``folder/name`` as Parquet in place of an earlier run's, and return the stored rows."""
-    path = f"{folder}/{name}"
+    path = files.output_path(df.sparkSession, folder, name)
     df.write.parquet(path, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path)

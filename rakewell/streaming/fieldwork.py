@@ -14,6 +14,7 @@ from rakewell.operators.ranking import running_totals
 from rakewell.operators.tabulate import levels
 from rakewell.questionnaire import INTERVIEW, SUPPORT, WAVE, valid
 from rakewell.session import concurrently, materialize
+from rakewell.sources.stored_table import covering
 from rakewell.streaming.job import StreamJob, add_to_totals, first_arrivals
 
 LATE_AFTER_HOURS = 48
@@ -107,6 +108,7 @@ class QuotaMonitor(StreamJob):
         self.margins = margins
         self.arrivals = self.table("arrivals")
         self.result = self.table("quotas", WAVE)
+        self._lists_every_wave = False
 
     def process(self, batch: DataFrame, version: int) -> None:
         logged = batch.select(*INTERVIEW, *self.margins.variables, "received_at")
@@ -117,14 +119,18 @@ class QuotaMonitor(StreamJob):
         )
         arrivals = self.arrivals.read_matching(waves.select(*WAVE), before=version + 1, schema=logged.schema)
         self.result.update(self._progress(waves, arrivals), version)
+        self._lists_every_wave = True
 
     def _waves_to_revise(self, batch: DataFrame, version: int) -> DataFrame:
-        """The planned waves that have arrivals in this batch or are not in the table yet."""
+        """The planned waves that this batch touches, and after a start also those that the table lacks."""
         if not self.result.exists(before=version):
             return self.planned
-        touched = batch.select(*WAVE).distinct()
-        listed = self.result.read(before=version, schema=touched.schema).distinct()
-        return self.planned.join(listed.join(touched, list(WAVE), "left_anti"), list(WAVE), "left_anti")
+        touched = materialize(batch.select(*WAVE).distinct())
+        revised = attach(self.planned.where(covering(touched, "wave_id")), touched, WAVE, "inner")
+        if self._lists_every_wave:
+            return revised
+        listed = self.result.read(before=version, schema=touched.schema)
+        return revised.union(self.planned.join(listed, list(WAVE), "left_anti")).distinct()
 
     def _progress(self, waves: DataFrame, arrivals: DataFrame) -> DataFrame:
         key = [*WAVE, "var_name", "category"]

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rakewell.session import materialize
 from rakewell.sources import tables
-from rakewell.sources.stored_table import StoredTable, covering
+from rakewell.sources.stored_table import StoredTable
 
 
 class StreamJob(ABC):
@@ -67,11 +67,15 @@ class StreamJob(ABC):
 
 
 def first_arrivals(rows: DataFrame, log: StoredTable, key: Sequence[str], version: int) -> DataFrame:
-    """One copy of each row whose ``key`` no earlier version of ``log`` holds."""
+    """One copy of each row whose ``key`` no earlier version of ``log`` holds.
+
+    The log is first narrowed to the batch's keys, so a small batch never shuffles a large wave's history.
+    """
     if not log.exists(before=version):
         return rows.distinct()
-    seen = log.read(covering(rows, key[0]), before=version, schema=rows.select(*key).schema)
-    return rows.distinct().join(seen, list(key), "left_anti")
+    arrivals = materialize(rows.distinct())
+    keys = arrivals.select(*key)
+    return arrivals.join(log.read_matching(keys, before=version, schema=keys.schema), list(key), "left_anti")
 
 
 def add_to_totals(increments: DataFrame, totals: StoredTable, version: int) -> DataFrame:

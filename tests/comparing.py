@@ -58,7 +58,9 @@ def assert_same_rows(actual: AnyTable, expected: AnyTable, tolerance: float = 1e
             assert actual[name].is_null().equals(expected[name].is_null()), f"nulls differ in {name}"
             np.testing.assert_allclose(actual[name], expected[name], rtol=1e-12, atol=tolerance, err_msg=name)
         else:
-            different = [pair for pair in zip(actual[name].to_pylist(), expected[name].to_pylist()) if pair[0] != pair[1]]
+            different = [
+                pair for pair in zip(actual[name].to_pylist(), expected[name].to_pylist()) if pair[0] != pair[1]
+            ]
             assert not different[:5], f"{len(different)} values differ in {name}"
 
 

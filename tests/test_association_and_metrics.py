@@ -47,7 +47,9 @@ def test_undefined_and_perfect_correlations(spark, cluster_plans, correlate):
 
 def test_auc_and_brier_by_hand(spark):
     rows = spark.createDataFrame([(0, 0.1), (0, 0.5), (1, 0.5), (1, 0.9), (9, 0.2), (1, None)], "y int, p double")
-    row = metrics.score_accuracy(metrics.score_counts(metrics.label_counts(rows, "y"), {"m": "p"}), ["model_name"]).first()
+    row = metrics.score_accuracy(
+        metrics.score_counts(metrics.label_counts(rows, "y"), {"m": "p"}), ["model_name"]
+    ).first()
     assert (row.n, row.auc, row.brier) == pytest.approx((4, 0.875, 0.13))
 
 
@@ -56,7 +58,13 @@ def test_approx_score_auc(spark, request, tables):
     tables = request.getfixturevalue(tables)
     rows = tables.frame("responses").query(f"{SUPPORT} in (0, 1) and 0 <= support_prob <= 1")
     expected = [
-        (name, category, sum(group[SUPPORT] == 1), sum(group[SUPPORT] == 0), brute_force.auc(group[SUPPORT], group.support_prob))
+        (
+            name,
+            category,
+            sum(group[SUPPORT] == 1),
+            sum(group[SUPPORT] == 0),
+            brute_force.auc(group[SUPPORT], group.support_prob),
+        )
         for name in DEMOGRAPHICS
         for category, group in rows.groupby(name)
     ]
@@ -71,7 +79,9 @@ def test_approx_auc_ranks_exactly_when_all_scores_share_a_bin(spark):
 
 def test_approx_panel_reach(spark, medium):
     rows = medium.frame("responses").dropna(subset="person_id").assign(all="all")
-    people = {(name, category): group for name in (*DEMOGRAPHICS, "all") for category, group in rows.groupby(name).person_id}
+    people = {
+        (name, category): group for name in (*DEMOGRAPHICS, "all") for category, group in rows.groupby(name).person_id
+    }
     found = tabulations.approx_panel_reach(spark, medium.folder).collect()
     assert {(row.var_name, row.category): row.n_rows for row in found} == {key: len(ids) for key, ids in people.items()}
     for row in found:

@@ -20,7 +20,9 @@ def test_changes_may_arrive_in_batches_out_of_order_and_twice(spark, awkward, tm
 def test_only_changed_waves_are_reweighted_and_a_rerun_changes_nothing(spark, awkward, tmp_path):
     changed = set(awkward.frame("response_changes").wave_id)
     collected, merged = awkward.frame("responses"), awkward.frame("merge_response_changes")
-    rows = pd.concat([collected[~collected.wave_id.isin(changed)], merged[merged.wave_id.isin(changed)]], ignore_index=True)
+    rows = pd.concat(
+        [collected[~collected.wave_id.isin(changed)], merged[merged.wave_id.isin(changed)]], ignore_index=True
+    )
     rows["weight"] = brute_force.weigh_waves(rows, awkward.shares(*RAKED))
 
     def describe(wave_id, wave):

@@ -79,7 +79,9 @@ def test_interval_of_a_typical_wave(spark):
 
 def test_p_values_match_the_exact_series(spark):
     cases = [(r, n) for r in (0.0, 1e-4, -0.01, 0.2, -0.7, 0.999999) for n in (3, 4, 5, 12, 101, 1200, 200_000)]
-    p_values = spark.createDataFrame(cases, "r double, n long").select(statistics.correlation_p_value("r", F.col("n") - 2))
+    p_values = spark.createDataFrame(cases, "r double, n long").select(
+        statistics.correlation_p_value("r", F.col("n") - 2)
+    )
     expected = [brute_force.t_test(r, n)[1] for r, n in cases]
     assert [row[0] for row in p_values.collect()] == pytest.approx(expected, abs=1e-10)
 

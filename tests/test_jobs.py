@@ -29,7 +29,15 @@ def run_command(spark, monkeypatch):
 def test_weighting_writes_every_column_and_a_rerun_replaces_it(run_command, small, awkward, tmp_path, caplog):
     (tmp_path / "notes.txt").write_text("not the job's file")
     for tables in (small, awkward):
-        run_command("weight", "--responses", tables.path("responses"), "--targets", tables.path("pop_targets"), "--output", tmp_path)
+        run_command(
+            "weight",
+            "--responses",
+            tables.path("responses"),
+            "--targets",
+            tables.path("pop_targets"),
+            "--output",
+            tmp_path,
+        )
     written = read_csv_files(tmp_path / "weighted_survey")
     assert list(written) == [*SCHEMAS["responses"], "weight"]
     assert_same_rows(written[[*KEY, "weight"]], awkward.expected("weight_survey"))
@@ -38,7 +46,9 @@ def test_weighting_writes_every_column_and_a_rerun_replaces_it(run_command, smal
     reports = {report["wave_id"]: report for report in read_json_files(tmp_path / "weight_stats")}
     stats = awkward.frame("weight_stats_report").set_index("wave_id").round(4)
     assert {wave: report["trim_range"][1] for wave, report in reports.items()} == stats.trim_hi.to_dict()
-    assert reports[awkward_tables.UNANSWERED]["support"] == dict.fromkeys(["unweighted", "weighted", "true_pop", "moe_95"])
+    assert reports[awkward_tables.UNANSWERED]["support"] == dict.fromkeys(
+        ["unweighted", "weighted", "true_pop", "moe_95"]
+    )
 
     unconverged = set(awkward.frame("check_convergence").query("not converged").wave_id)
     assert {wave["wave_id"] for wave in read_json_files(tmp_path / "unconverged_waves")} == unconverged
@@ -67,7 +77,9 @@ def test_ingesting_twice_stores_and_quarantines_each_line_once(run_command, awkw
     assert_same_rows(pd.read_parquet(tmp_path / "result"), awkward.expected("ingest_deliveries"))
     columns = ["delivery_id", "line_no", "raw_line", "reason"]
     rejected = awkward.frame("judged_lines").query("outcome in ('shape', 'id', 'number')")
-    assert_same_rows(pd.read_parquet(tmp_path / "quarantine")[columns], rejected.assign(reason=rejected.outcome)[columns])
+    assert_same_rows(
+        pd.read_parquet(tmp_path / "quarantine")[columns], rejected.assign(reason=rejected.outcome)[columns]
+    )
 
 
 def test_delivered_interviews_are_weighted_by_their_latest_records(spark, small):
@@ -135,15 +147,21 @@ def test_every_large_enough_wave_gets_its_own_models(spark, awkward, tmp_path):
 
 def test_the_dashboard_has_six_panels_for_every_wave(spark, small, tmp_path):
     responses, waves = (read_table(spark, small.folder, name) for name in ("responses", "waves"))
-    figures = dashboard.write_tables(responses, waves, read_margins(spark, small.folder), str(tmp_path), QUICK).toPandas()
+    figures = dashboard.write_tables(
+        responses, waves, read_margins(spark, small.folder), str(tmp_path), QUICK
+    ).toPandas()
     verdicts = small.frame("wave_verdicts")
     waves_per_panel = figures.groupby("panel").wave_id.nunique()
     assert waves_per_panel.pop("heatmap") > 0
-    assert waves_per_panel.to_dict() == dict.fromkeys(["headline", "sampling", "subgroups", "models", "quality"], len(verdicts))
+    assert waves_per_panel.to_dict() == dict.fromkeys(
+        ["headline", "sampling", "subgroups", "models", "quality"], len(verdicts)
+    )
     assert not figures.duplicated(["wave_id", "panel", "chart", "label"]).any()
 
     headline = figures.query("panel == 'headline' and label == 'weighted'")[["wave_id", "value", "high"]]
-    assert_same_rows(headline, small.expected("weight_stats_report", "wave_id, weighted AS value, weighted + moe_95 AS high"))
+    assert_same_rows(
+        headline, small.expected("weight_stats_report", "wave_id, weighted AS value, weighted + moe_95 AS high")
+    )
     status = figures.query("chart == 'verdict' and label == 'n_errors'")[["wave_id", "value", "note"]]
     assert_same_rows(status, verdicts.assign(value=verdicts.n_errors, note=verdicts.status)[list(status)])
     subgroups = pd.read_parquet(tmp_path / "subgroups" / "support").query("var_name != 'q3_financial_stress'")

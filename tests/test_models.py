@@ -64,7 +64,9 @@ def test_later_interviews_are_scored_by_a_model_of_the_earlier_ones(spark, awkwa
     rows = weighted_features(awkward)
     is_earlier = rows.received_at < queries.TRAINING_CUTOFF
     earlier, later = rows[is_earlier], rows[~is_earlier]
-    model = brute_force.Logistic(earlier[NAMES], earlier.label, brute_force.weigh_waves(earlier, awkward.shares(*RAKED)))
+    model = brute_force.Logistic(
+        earlier[NAMES], earlier.label, brute_force.weigh_waves(earlier, awkward.shares(*RAKED))
+    )
     found = queries.score_later_interviews(spark, awkward.folder, str(tmp_path))
     assert_same_rows(found, later[KEY].assign(probability=model.predict(later[NAMES])), 1e-6)
     assert (tmp_path / "logistic_model" / "stages").is_dir()
@@ -73,7 +75,9 @@ def test_later_interviews_are_scored_by_a_model_of_the_earlier_ones(spark, awkwa
 def test_poststratified_model_estimates(spark, awkward):
     rows, cells = weighted_features(awkward), awkward.frame("population_cells")
     encoded = pd.DataFrame({f.name: cells[f.column] == f.level for f in DEMOGRAPHIC_FEATURES}, dtype=float)
-    cells["supporters"] = cells.persons * brute_force.Logistic(rows[list(encoded)], rows.label, rows.weight).predict(encoded)
+    cells["supporters"] = cells.persons * brute_force.Logistic(
+        rows[list(encoded)], rows.label, rows.weight
+    ).predict(encoded)
     areas = cells.groupby(["area_id", "income"], as_index=False)[["persons", "supporters"]].sum()
     areas["predicted"] = areas.pop("supporters") / areas.persons
     assert_same_rows(queries.poststratified_model_estimates(spark, awkward.folder), areas, 1e-6)
@@ -99,7 +103,9 @@ def test_training_needs_both_labels(planted, condition):
 
 def test_the_forest_is_the_same_under_any_partitioning(planted, request):
     def importances(rows):
-        training = TrainingSet.of(materialize(models.feature_patterns(rows, PLANTED, "y", F.col("w") / 3)), PLANTED_NAMES)
+        training = TrainingSet.of(
+            materialize(models.feature_patterns(rows, PLANTED, "y", F.col("w") / 3)), PLANTED_NAMES
+        )
         return list(models.fit_forest(training, FEW_TREES).stages[-1].featureImportances.toArray())
 
     first = importances(planted)
@@ -111,7 +117,7 @@ def test_small_and_oversized_groups_get_equivalent_models(planted, request):
     patterns = materialize(models.feature_patterns(planted.withColumn("group", F.lit(0)), PLANTED, "y", "w", ["group"]))
 
     def fit():
-        scored = group_models.score_per_group(patterns, PLANTED_NAMES, ["group"], 50).toPandas()
+        scored = group_models.score_per_group(patterns, PLANTED_NAMES, ["group"], 50).toArrow().to_pandas()
         (effects,) = scored.pop("effects").dropna()
         coefs = group_models.logistic_per_group(patterns, PLANTED_NAMES, ["group"]).toPandas()
         return scored.sort_values(PLANTED_NAMES, ignore_index=True), pd.DataFrame(list(effects)), coefs
@@ -140,10 +146,14 @@ def test_a_forest_never_splits_below_its_leaf_size():
 
 def test_cross_validation_trains_on_the_other_folds_alone(spark, small):
     found = modelling.cross_validate_pooled(inputs.responses(spark, small.folder), FEW_TREES).toPandas()
-    rows = small.frame("labelled_features").drop_duplicates().merge(samples.stratified_folds(spark, small.folder).toPandas())
+    rows = small.frame("labelled_features").drop_duplicates().merge(
+        samples.stratified_folds(spark, small.folder).toPandas()
+    )
     assert len(found) == 10
     for _, model in found.groupby("model_name"):
-        assert (model.mean_auc.iloc[0], model.std_auc.iloc[0]) == pytest.approx((model.auc.mean(), model.auc.std(ddof=0)))
+        assert (
+            model.mean_auc.iloc[0], model.std_auc.iloc[0]
+        ) == pytest.approx((model.auc.mean(), model.auc.std(ddof=0)))
         assert model.auc.mean() > 0.55
     for row in found[found.model_name == "logit"].itertuples():
         train, test = rows[rows.fold != row.fold], rows[rows.fold == row.fold]
@@ -164,7 +174,9 @@ def test_model_results_report(spark, small, tmp_path):
     rows = weighted_features(small).dropna(subset="label")
     p = brute_force.Logistic(rows[NAMES], rows.label, rows.weight).predict(rows[NAMES])
     logit = found["logit"]
-    assert logit[1:] == pytest.approx((len(rows), brute_force.auc(rows.label, p), ((p - rows.label) ** 2).mean()), abs=1e-4)
+    assert logit[1:] == pytest.approx(
+        (len(rows), brute_force.auc(rows.label, p), ((p - rows.label) ** 2).mean()), abs=1e-4
+    )
     for name in ("rf", "ensemble"):
         assert found[name].auc >= logit.auc - 0.03
         assert found[name].brier <= logit.brier + 0.01

@@ -53,7 +53,9 @@ def test_reports_roll_up_the_findings(spark, small, tmp_path):
     assert {document["status"] for document in documents.values()} == {"PASS", "FAIL"}
     for row in reports.collect():
         document = documents.pop(row.wave_id)
-        assert (document["status"], document["n"], document["metrics"]["deff"]) == (row.status, row.n, round(row.deff, 4))
+        assert (
+            document["status"], document["n"], document["metrics"]["deff"]
+        ) == (row.status, row.n, round(row.deff, 4))
         for name in ("passed", "warnings", "errors"):
             assert document[name] == row[name]
             assert len(row[name]) == row[f"n_{name}"]

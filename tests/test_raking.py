@@ -34,7 +34,9 @@ def test_an_unsampled_category_is_skipped(spark):
 
 
 def test_a_null_keeps_its_weight_but_counts_in_the_size(spark):
-    assert {x: cell.raked for x, cell in rake_labels(spark, ["a", "b", None], HALVES).items()} == {"a": 1.5, "b": 1.5, None: 1}
+    assert {
+        x: cell.raked for x, cell in rake_labels(spark, ["a", "b", None], HALVES).items()
+    } == {"a": 1.5, "b": 1.5, None: 1}
 
 
 def test_converging_on_the_last_allowed_sweep_counts(spark):
@@ -53,7 +55,9 @@ def test_improper_margins_are_refused(shares):
 
 
 @settings(deadline=None, max_examples=25, database=None)
-@given(st.lists(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 3)), min_size=1, max_size=30), min_size=1, max_size=3))
+@given(
+    st.lists(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 3)), min_size=1, max_size=30), min_size=1, max_size=3)
+)
 def test_samples_raked_together_equal_rows_raked_alone(samples):
     counted = [np.unique([4 * x + y for x, y in sample], return_counts=True) for sample in samples]
     cell, n = map(np.concatenate, zip(*counted))

@@ -75,7 +75,9 @@ def test_draws_depend_on_seed_and_key_alone(spark, request):
 def test_quotas_of_none_some_and_more_than_all(spark):
     frame = spark.range(400).selectExpr("id", "array(NULL, 0, 1, 79, 80, 500)[int(id % 5 + id DIV 399)] AS wanted")
     drawn = sampling.fill_quotas(frame, F.col("wanted"), ["id"], ["wanted"], 400)
-    assert dict(drawn.groupBy("wanted").agg(F.count_if("selected")).collect()) == {None: 0, 0: 0, 1: 1, 79: 79, 80: 79, 500: 1}
+    assert dict(
+        drawn.groupBy("wanted").agg(F.count_if("selected")).collect()
+    ) == {None: 0, 0: 0, 1: 1, 79: 79, 80: 79, 500: 1}
 
 
 @pytest.mark.parametrize("tables", ["medium", "awkward"])
@@ -110,7 +112,9 @@ def test_folds_are_balanced_repeatable_and_tied_to_the_seed(spark, medium, reque
     for _, wave in folds.groupby("wave_id"):
         assert_binomial(wave.fold == 0, 0.2)
 
-    other = folds.merge(samples.stratified_folds(spark, medium.folder, seed=7).toPandas(), on=["wave_id", "respondent_id"])
+    other = folds.merge(
+        samples.stratified_folds(spark, medium.folder, seed=7).toPandas(), on=["wave_id", "respondent_id"]
+    )
     assert_binomial(other.fold_x == other.fold_y, 0.2)
     request.getfixturevalue("cluster_plans")
     assert_same_rows(samples.stratified_folds(spark, medium.folder), folds)
@@ -144,7 +148,9 @@ def test_a_shortfall_keeps_everyone_selected_and_is_reported(spark, small, caplo
 def test_imputation_holdout(spark, awkward):
     members = with_members(samples.mask_income(spark, awkward.folder), awkward)
     members = members[members.income.isin(INCOMES)]
-    by_area = members.masked_income.map(INCOMES.index, na_action="ignore").astype(float).groupby(members.area_id, dropna=False)
+    by_area = members.masked_income.map(
+        INCOMES.index, na_action="ignore"
+    ).astype(float).groupby(members.area_id, dropna=False)
     guess = by_area.transform(lambda known: known.quantile(0.5, interpolation="lower")).map(dict(enumerate(INCOMES)))
     held_out = members.assign(true_income=members.income, imputed_income=guess)[members.masked]
     counts = held_out.groupby(["true_income", "imputed_income"]).size().reset_index(name="n")
@@ -157,7 +163,9 @@ def test_bias_recovery(spark, medium):
     for name, listed in medium.shares(*RAKED).items():
         frame = frame[frame[name].isin(listed)]
     sample = frame[frame.selected]
-    weight = brute_force.trim(brute_force.rake(sample, {name: frame[name].value_counts(True).to_dict() for name in RAKED}))
+    weight = brute_force.trim(
+        brute_force.rake(sample, {name: frame[name].value_counts(True).to_dict() for name in RAKED})
+    )
     scores = medium.frame("score_frame").pivot(index="person_id", columns="model_name", values="probability")
 
     found = samples.bias_recovery(spark, medium.folder).collect()

@@ -1,27 +1,28 @@
 import json
+import math
 from datetime import UTC, datetime
+from itertools import cycle, product
 
 import pyarrow as pa
 import pytest
-from hypothesis import example, given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rakewell.sources import csv_files, deliveries, documents, files
 from rakewell.sources.stored_table import StoredTable, covering
 from tests.comparing import assert_same_rows
 
-# Made-up text from the characters that CSV dialects disagree about.
-TRICKY_TEXT = st.text(' ,"\\\n\r\t#\0\'aé\N{BYTE ORDER MARK}\U0001f4b8', min_size=1, max_size=6)
+# Made-up text: every short string of the characters that CSV dialects disagree about.
+TRICKY_CHARACTERS = " ,\"\\\n\r\t#\0'aé\N{BYTE ORDER MARK}\U0001f4b8"
+TRICKY_TEXTS = ["".join(text) for length in (1, 2, 3, 4) for text in product(TRICKY_CHARACTERS, repeat=length)]
 
 
-@settings(deadline=None, max_examples=8, database=None, derandomize=True)
-@given(st.lists(st.tuples(TRICKY_TEXT, st.floats(allow_nan=False), TRICKY_TEXT), min_size=60, max_size=60))
-@example([("a\r\nb", 0.1, "\r"), ('""', 5e-324, '"')])
-def test_csv_round_trip_is_exact(spark, tmp_path_factory, rows):
+def test_csv_round_trip_is_exact(spark, tmp_path):
     instant = datetime(2025, 3, 1, 2, 3, 4, 567891, UTC)
-    table = pa.Table.from_pylist([{"first": a, "number": x, "at": instant, "last": b} for a, x, b in rows])
-    written = csv_files.write_csv(spark.createDataFrame(table), str(tmp_path_factory.mktemp("csv")), "table")
+    numbers = cycle([0.1 + 0.2, 5e-324, -1.7976931348623157e308, math.inf, -math.inf, None])
+    table = pa.Table.from_pylist(
+        [{"first": text, "x": next(numbers), "at": instant, "last": text} for text in TRICKY_TEXTS]
+    )
+    written = csv_files.write_csv(spark.createDataFrame(table), str(tmp_path), "table")
     assert_same_rows(written, table, tolerance=0)
 
 
@@ -34,6 +35,14 @@ def test_csv_that_does_not_fit_its_schema_is_an_error(spark, tmp_path):
     assert csv_files.read_declared_csv(spark, str(tmp_path), {"z": "int", "a": "int"}).collect() == [(1, "many")]
 
 
+def test_a_writer_does_not_replace_files_of_other_origin(spark, tmp_path):
+    (tmp_path / "table").mkdir()
+    (tmp_path / "table" / "by_hand.csv").write_text("id\n1\n")
+    with pytest.raises(FileExistsError):
+        csv_files.write_csv(spark.range(1), str(tmp_path), "table")
+    assert (tmp_path / "table" / "by_hand.csv").exists()
+
+
 def test_a_line_is_rejected_for_the_first_reason_that_applies(spark):
     # These damaged lines are made up for the test.
     outcomes = {
@@ -50,7 +59,9 @@ def test_a_line_is_rejected_for_the_first_reason_that_applies(spark):
 
 
 def test_margins_keep_the_order_of_their_document(spark, tmp_path):
-    (tmp_path / "in.json").write_text(json.dumps({"z": {"b–": 0.4, "a": 0.6}, "skip": {"k": 1}, "m": {"k": 1}}, indent=2))
+    (tmp_path / "in.json").write_text(
+        json.dumps({"z": {"b–": 0.4, "a": 0.6}, "skip": {"k": 1}, "m": {"k": 1}}, indent=2)
+    )
     documents.write_targets(documents.read_targets(spark, str(tmp_path / "in.json")), str(tmp_path), "out", ["skip"])
     rows = documents.read_targets(spark, str(tmp_path / "out")).collect()
     assert rows == [(0, "z", 0, "b–", 0.4), (0, "z", 1, "a", 0.6), (1, "m", 0, "k", 1.0)]

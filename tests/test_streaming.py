@@ -79,4 +79,6 @@ def test_a_batch_rewrites_only_the_weights_of_its_waves(spark, awkward, tmp_path
 def test_quotas_are_listed_before_anything_arrives(spark, awkward, tmp_path):
     inbox = empty_inbox(awkward, "responses", tmp_path / "tables")
     unfilled = "wave_id, var_name, category, quota, 0 AS n, quota AS shortfall, NULL::TIMESTAMPTZ AS filled_at"
-    assert_same_rows(streams.stream_quota_monitor(spark, str(inbox.parent)), awkward.expected("stream_quota_monitor", unfilled))
+    assert_same_rows(
+        streams.stream_quota_monitor(spark, str(inbox.parent)), awkward.expected("stream_quota_monitor", unfilled)
+    )
