@@ -108,8 +108,8 @@ def _fit_groups(
     )
     samples = materialize(sizes.where("_trainable"))
 
-    small = attach(patterns, samples.where("_small").select(*by), by, "inner")
-    results = [spread(small, by).groupBy(*by).applyInArrow(in_task, schema)]
+    small = attach(spread(patterns, by), samples.where("_small").select(*by), by, "inner")
+    results = [small.groupBy(*by).applyInArrow(in_task, schema)]
     for key in samples.where("NOT _small").coalesce(1).toLocalIterator():
         sample = reduce(lambda rows, name: rows.where(F.col(name).eqNullSafe(key[name])), by, patterns)
         results.append(materialize(on_cluster(sample)))

@@ -93,8 +93,7 @@ def rake_cells(
     def calibrate(cell: pa.Array, n: pa.Array) -> pa.Array:
         return _calibrate(CellBatch.from_arrow(cell, n), shares, rule)
 
-    samples = _pack(cells if rule.max_cycles == 1 else spread(cells, by), by)
-    fitted = samples.withColumn("fit", calibrate("cells.cell", "cells.n")).select(*by, "cells", "fit.*")
+    fitted = _pack(cells, by).withColumn("fit", calibrate("cells.cell", "cells.n")).select(*by, "cells", "fit.*")
     unpacked = fitted.select(*by, F.inline(F.arrays_zip("cells", "raked", "weight")), *_SAMPLE_FIGURES)
     return unpacked.select(*by, "cells.*", "raked", "weight", *_SAMPLE_FIGURES).withColumns(margins.labels())
 
@@ -138,9 +137,9 @@ def bootstrap_raked_rate(
 ) -> DataFrame:
     """One row per sample and replicate, with the weighted ``rate`` of a resample weighted afresh.
 
-    ``cells`` needs the counts ``n_answered`` and ``n_positive``; samples under ``min_answered`` are
-    skipped. Drawing rows with replacement is the same as a multinomial draw over cell and answer, so
-    no row is ever copied or shuffled.
+    ``cells`` must be materialized, with the counts ``n_answered`` and ``n_positive``. Samples under
+    ``min_answered`` are skipped. Drawing rows with replacement is the same as a multinomial draw over
+    cell and answer, so no row is ever copied or shuffled.
     """
     shares = _shares(margins)
 

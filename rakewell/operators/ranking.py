@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rakewell.functions.scalars import ColumnOrName
-from rakewell.session import materialize, shuffle_partitions
+from rakewell.session import materialize
 
 _SLICE = "_slice"
 _GROUP = "_group"
@@ -27,7 +27,7 @@ def ordered_pairs(
     slices' totals, without being listed. ``higher``, ``lower`` and ``sums`` are totalled as well.
     """
     tied = _slices(df, by, [order]).withColumn("pairs", 0.5 * F.col(higher) * F.col(lower))
-    slices = merge_pairs(_task_per_slice(tied), higher, lower, order, [*by, _SLICE], sums)
+    slices = merge_pairs(tied, higher, lower, order, [*by, _SLICE], sums)
     return merge_pairs(slices, higher, lower, _SLICE, by, sums)
 
 
@@ -47,7 +47,7 @@ def running_totals(df: DataFrame, amount: str, order: Sequence[ColumnOrName], by
     piece = Window.partitionBy(_SLICE, _GROUP)
     earlier = piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     sums = {"before": F.sum(amount).over(earlier), "total": F.sum(amount).over(piece)}
-    local = _task_per_slice(sliced).withColumns(sums)
+    local = sliced.withColumns(sums)
     offsets = _offsets(sliced.groupBy(_SLICE, _GROUP).agg(F.sum(amount).alias("_amount")))
     return local.join(offsets, [_SLICE, _GROUP], "left").select(
         *df.columns,
@@ -85,7 +85,7 @@ def with_previous(df: DataFrame, columns: Sequence[str], order: Sequence[str], b
         .dropna(subset="_carried")
     )
     preceding = F.lag(values).over(Window.partitionBy(_SLICE, _GROUP).orderBy(*order))
-    local = _task_per_slice(sliced).withColumn("previous", preceding)
+    local = sliced.withColumn("previous", preceding)
     joined = local.join(F.broadcast(carried), [_SLICE, _GROUP], "left")
     return joined.select(*df.columns, F.coalesce("previous", "_carried").alias("previous"))
 
@@ -113,11 +113,6 @@ def _slices(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) ->
     return df.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id())
 
 
-def _task_per_slice(sliced: DataFrame) -> DataFrame:
-    """Give each slice its own task. A window's hash partitioning would pile several onto some."""
-    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), _SLICE)
-
-
 def _pin(sliced: DataFrame, by: Sequence[str]) -> DataFrame:
     """Store the slices: their bounds come from a sample, and every reader must see the same ones."""
     return materialize(sliced.withColumn(_GROUP, F.struct(*by) if by else F.lit(0)))

@@ -78,13 +78,13 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition by ``keys`` over all cores, for work that is heavy although its input is small.
+def spread(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition a materialized table by ``keys`` over at least all cores, for work that is heavy per byte.
 
     Adaptive execution sizes partitions by bytes and would merge such work into a few tasks.
     """
-    partitions = max(shuffle_partitions(df.sparkSession), df.sparkSession.sparkContext.defaultParallelism)
-    return df.repartition(partitions, *keys) if keys else df
+    partitions = max(table.rdd.getNumPartitions(), table.sparkSession.sparkContext.defaultParallelism)
+    return table.repartition(partitions, *keys) if keys else table
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -113,8 +113,10 @@ def test_the_forest_is_the_same_under_any_partitioning(planted, request):
     assert importances(planted.repartition(5)) == pytest.approx(first, abs=1e-12)
 
 
-def test_small_and_oversized_groups_get_equivalent_models(planted, request):
-    patterns = materialize(models.feature_patterns(planted.withColumn("group", F.lit(0)), PLANTED, "y", "w", ["group"]))
+@pytest.mark.parametrize("copies", [1, 40], ids=["bagged by row", "bagged in bundles"])
+def test_small_and_oversized_groups_get_equivalent_models(planted, request, copies):
+    rows = planted.withColumn("group", F.explode(F.array_repeat(F.lit(0), copies)))
+    patterns = materialize(models.feature_patterns(rows, PLANTED, "y", "w", ["group"]))
 
     def fit():
         scored = group_models.score_per_group(patterns, PLANTED_NAMES, ["group"], 50).toArrow().to_pandas()
