@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from rakewell.jobs import modelling, quality, release, sampling, weighting
+from rakewell.operators.models import SingleLabelError
 from rakewell.plans.catalog import QUERIES
 from rakewell.session import build_session
 from rakewell.sources.tables import write_table
@@ -37,7 +38,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("rakewell").setLevel(logging.INFO)
-    arguments.pop("run")(build_session(), **arguments)
+    try:
+        arguments.pop("run")(build_session(), **arguments)
+    except (FileNotFoundError, FileExistsError, SingleLabelError) as error:
+        raise SystemExit(f"rakewell: {error}") from error
 
 
 def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:

@@ -16,7 +16,6 @@ from rakewell.operators import models
 from rakewell.operators.estimation import cell_estimates
 from rakewell.operators.features import Feature, feature_names, feature_sources
 from rakewell.operators.group_models import MIN_TRAINING_ROWS, score_per_group
-from rakewell.operators.joins import attach
 from rakewell.operators.metrics import score_accuracy, score_counts
 from rakewell.operators.model_settings import STANDARD_SETTINGS, ModelSettings
 from rakewell.operators.models import PROBABILITIES, TrainingSet, feature_patterns
@@ -32,6 +31,7 @@ ESTIMATES = "region_estimates"
 RESULTS = "model_results"
 SAVED_MODEL = "logistic_model"
 
+_SPLIT = (*WAVE, "fold")
 _ESTIMATE_FIGURES = ("observed", "predicted", "ci_lo", "ci_hi")
 
 
@@ -108,7 +108,7 @@ def fit_pooled(weighted: DataFrame, settings: ModelSettings = STANDARD_SETTINGS)
 
 def fit_per_wave(weighted: DataFrame, settings: ModelSettings = STANDARD_SETTINGS) -> FittedModels:
     patterns = materialize(feature_patterns(weighted, FEATURES, SUPPORT, "weight", WAVE))
-    scored = materialize(score_per_group(patterns, FEATURE_NAMES, WAVE, MIN_TRAINING_ROWS, settings))
+    scored = materialize(score_per_group(patterns, FEATURE_NAMES, WAVE, settings=settings))
     return FittedModels(scored, scored.select(*WAVE, F.inline("effects")), WAVE)
 
 
@@ -129,12 +129,11 @@ def cross_validate_pooled(responses: DataFrame, settings: ModelSettings = STANDA
 
 
 def cross_validate_per_wave(responses: DataFrame, settings: ModelSettings = STANDARD_SETTINGS) -> DataFrame:
-    """Every wave and fold is one unit of work, for the waves that are large enough to be modelled."""
-    folded = folded_interviews(responses, FEATURES, settings, WAVE)
-    modelled = materialize(folded.groupBy(*WAVE).count().where(F.col("count") >= MIN_TRAINING_ROWS).select(*WAVE))
-    patterns = feature_patterns(attach(folded, modelled, WAVE, "inner"), FEATURES, SUPPORT, by=[*WAVE, "fold"])
+    """Every wave and fold is one unit of work. A wave large enough to be modelled gets all its folds."""
+    patterns = feature_patterns(folded_interviews(responses, FEATURES, settings, WAVE), FEATURES, SUPPORT, by=_SPLIT)
     splits = materialize(models.hold_out_folds(patterns, FEATURE_NAMES, settings.folds, WAVE))
-    return models.held_out_auc(score_per_group(splits, FEATURE_NAMES, [*WAVE, "fold"], 1, settings), WAVE)
+    min_rows = MIN_TRAINING_ROWS * (settings.folds - 1) // settings.folds
+    return models.held_out_auc(score_per_group(splits, FEATURE_NAMES, _SPLIT, min_rows, settings), WAVE)
 
 
 def save_and_reload(spark: SparkSession, model: PipelineModel, output: str) -> PipelineModel:
@@ -186,4 +185,4 @@ def write_results(
         sections["cross_validation"] = F.expr("map_from_entries(sort_array(collect_set(validation)))")
     stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
     results = stacked.groupBy(*by).agg(*[section.alias(name) for name, section in sections.items()])
-    return documents.write_reports(results, output, RESULTS)
+    return documents.write_reports(results.dropna(subset="n"), output, RESULTS)

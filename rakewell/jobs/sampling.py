@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rakewell.functions.nested import literal
 from rakewell.functions.randomness import DEFAULT_SEED
+from rakewell.functions.scalars import round_up
 from rakewell.jobs.weighting import read_target_table
 from rakewell.operators import sampling
 from rakewell.operators.calibration import composition_bias
@@ -42,8 +43,9 @@ def run(
     target_table = read_target_table(spark, targets)
 
     def write_sample() -> DataFrame:
-        numbered = assign_ids(kept, MEMBER, "respondent_id")
-        return csv_files.write_csv(numbered.select("respondent_id", *MEMBER, *DEMOGRAPHICS, "sel_prob"), output, SAMPLE)
+        numbered = assign_ids(kept, MEMBER, "respondent_id").select("respondent_id", *MEMBER, *DEMOGRAPHICS, "sel_prob")
+        csv_files.write_csv(numbered, output, SAMPLE)
+        return numbered
 
     def report() -> None:
         if (drawn := kept.count()) < size:
@@ -78,7 +80,7 @@ def invite_to_quotas(
     share = F.lit(1.0)
     for variable, shares in margins.shares.items():
         share *= F.try_element_at(literal(shares, "map<string,double>"), labels[variable])
-    quota = F.ceil(size * share)
+    quota = round_up(size * share)
 
     located = margins.locate(members)
     supply = materialize(located.groupBy("cell").agg(F.count("*").alias("available")))

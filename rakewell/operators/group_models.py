@@ -7,6 +7,7 @@ across the cluster by MLlib instead.
 
 from collections.abc import Callable, Sequence
 from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -101,18 +102,21 @@ def _fit_groups(
     schema: str,
     on_cluster: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    n_pos, n_neg = F.sum("n_pos"), F.sum("n_neg")
-    sizes = patterns.groupBy(*by).agg(
-        ((n_pos > 0) & (n_neg > 0) & (n_pos + n_neg >= min_rows)).alias("_trainable"),
-        (F.count("*") <= max_group_rows(patterns.sparkSession)).alias("_small"),
-    )
-    samples = materialize(sizes.where("_trainable"))
-
-    small = attach(spread(patterns, by), samples.where("_small").select(*by), by, "inner")
-    results = [small.groupBy(*by).applyInArrow(in_task, schema)]
-    for key in samples.where("NOT _small").coalesce(1).toLocalIterator():
-        sample = reduce(lambda rows, name: rows.where(F.col(name).eqNullSafe(key[name])), by, patterns)
-        results.append(materialize(on_cluster(sample)))
+    def trainable(n_pos: int, n_neg: int) -> bool:
+        return n_pos > 0 and n_neg > 0 and n_pos + n_neg >= min_rows
+
+    def in_task_if_trainable(sample: pa.Table) -> pa.Table:
+        return in_task(sample) if trainable(np.sum(sample["n_pos"]), np.sum(sample["n_neg"])) else pa.table({})
+
+    sizes = patterns.groupBy(*by).agg(*map(F.expr, ("count(*) AS _size", "sum(n_pos) AS _pos", "sum(n_neg) AS _neg")))
+    oversized = materialize(sizes.where(F.col("_size") > max_group_rows(patterns.sparkSession)))
+
+    small = attach(spread(patterns, by), oversized.select(*by), by, "left_anti")
+    results = [small.groupBy(*by).applyInArrow(in_task_if_trainable, schema)]
+    for key in oversized.coalesce(1).toLocalIterator():
+        if trainable(key["_pos"], key["_neg"]):
+            sample = patterns.where(reduce(and_, (F.col(name).eqNullSafe(key[name]) for name in by)))
+            results.append(materialize(on_cluster(sample)))
     return reduce(DataFrame.unionByName, results)
 
 

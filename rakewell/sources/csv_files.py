@@ -1,6 +1,7 @@
 """Headered UTF-8 CSV that carries any text undamaged. A missing value is an empty field."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from rakewell.functions.scalars import nan_to_null
@@ -38,6 +39,16 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 
 def read_declared_csv(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
-    """Read CSV files that may have their columns in any order. Columns outside ``types`` are text."""
+    """Read CSV files from any tool, with their columns in any order. Columns outside ``types`` are text."""
     header = spark.read.options(**_DIALECT, multiLine=True).csv(path).columns
-    return read_csv(spark, path, ddl({name: types.get(name, "string") for name in header}))
+    declared = {name: types.get(name, "string") for name in header}
+    numbers = {name: _number(name, kind) for name, kind in declared.items() if kind in ("int", "bigint", "double")}
+    return read_csv(spark, path, ddl(declared | dict.fromkeys(numbers, "string"))).withColumns(numbers)
+
+
+def _number(name: str, data_type: str) -> Column:
+    """Data-frame tools write a missing number as NaN, and the whole numbers beside it as 3.0."""
+    text = F.col(name)
+    digits = text if data_type == "double" else F.regexp_replace(text, r"\.0+\z", "")
+    complaint = F.raise_error(F.concat(F.lit(f"{name} must be of type {data_type}, but holds "), text))
+    return F.when(F.lower(text) != "nan", F.coalesce(digits.try_cast(data_type), complaint))

@@ -24,7 +24,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def holds_parquet(spark: SparkSession, path: str) -> bool:
     """Whether a file, or the first data file under a folder, is Parquet by its extension."""
-    return path.rstrip("/").endswith(".parquet") or (_first_data_file(spark, path) or "").endswith(".parquet")
+    name = path.rstrip("/")
+    if not name.endswith((".parquet", ".csv", ".json")):
+        name = _first_data_file(spark, path) or ""
+    return name.endswith(".parquet")
 
 
 def output_path(spark: SparkSession, folder: str, name: str) -> str:
@@ -51,6 +54,8 @@ def publish(spark: SparkSession, draft: str, final: str) -> None:
 
 def _first_data_file(spark: SparkSession, path: str) -> str | None:
     file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        raise FileNotFoundError(f"{path} does not exist")
     listing = file_system.listStatusIterator(location)
     while listing.hasNext():
         entry = listing.next()

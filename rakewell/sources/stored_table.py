@@ -91,7 +91,9 @@ class StoredTable:
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         marker = f"{self.path}/_committed/{kind}-{version}"
         if not files.exists(self.spark, marker):
-            write_table(rows.withColumn("_version", F.lit(version).cast("long")), self.path, f"{kind}-{version}")
+            # Sorted files let later reads skip to the keys that they want.
+            ordered = rows.sortWithinPartitions((self.key or rows.columns)[0])
+            write_table(ordered.withColumn("_version", F.lit(version).cast("long")), self.path, f"{kind}-{version}")
             files.create_marker(self.spark, marker)
 
     def _parts(self, before: int | None = None) -> list[tuple[int, str]]:

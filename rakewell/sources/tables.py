@@ -98,7 +98,8 @@ def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Parquet files with the schema of the table ``name``, as a stream of arrivals."""
-    reader = spark.readStream.schema(ddl(SCHEMAS[name]))
+    # By default, a file that is moved in with a timestamp over a week old would be ignored.
+    reader = spark.readStream.schema(ddl(SCHEMAS[name])).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if files.is_file(spark, path):

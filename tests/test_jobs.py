@@ -71,6 +71,11 @@ def test_a_single_survey_goes_from_csv_and_json_to_its_quality_report(run_comman
     assert (report["status"], len(report["warnings"])) == (verdict.status, verdict.n_warnings)
 
 
+def test_a_missing_input_is_named(run_command, tmp_path):
+    with pytest.raises(SystemExit, match="weighted_survey does not exist"):
+        run_command("model", "--weighted", tmp_path, "--output", tmp_path)
+
+
 def test_ingesting_twice_stores_and_quarantines_each_line_once(run_command, awkward, tmp_path):
     for _ in range(2):
         run_command("query", "ingest_deliveries", "--data-dir", awkward.folder, "--output", tmp_path)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rakewell.jobs import sampling as sampling_job
 from rakewell.operators import sampling
+from rakewell.operators.margins import Margins
 from rakewell.plans import samples
 from rakewell.questionnaire import BIAS_PRONE, DEMOGRAPHICS, INCOMES, RAKED
 from tests import brute_force
@@ -95,7 +96,7 @@ def test_quota_sample_fills_each_cell(spark, request, tables, tmp_path):
 
 def test_unfilled_quotas_are_reported_even_for_empty_cells(spark, tmp_path, caplog):
     members = spark.range(10).selectExpr("id AS person_id", "if(id < 8, 'a', 'b') AS x")
-    margins = sampling_job.Margins({"x": {"a": 0.5, "b": 0.25, "c": 0.25}})
+    margins = Margins({"x": {"a": 0.5, "b": 0.25, "c": 0.25}})
     sampling_job.invite_to_quotas(members, margins, 12, str(tmp_path))
     unfilled = read_csv_files(tmp_path / "unfilled_quotas")
     assert sorted(zip(unfilled.x, unfilled.quota, unfilled.available)) == [("b", 3, 2), ("c", 3, 0)]

@@ -35,6 +35,14 @@ def test_csv_that_does_not_fit_its_schema_is_an_error(spark, tmp_path):
     assert csv_files.read_declared_csv(spark, str(tmp_path), {"z": "int", "a": "int"}).collect() == [(1, "many")]
 
 
+def test_declared_csv_takes_numbers_as_other_tools_write_them(spark, tmp_path):
+    (tmp_path / "table.csv").write_text("code,share,id\n3.0,nan,9007199254740993\nNaN,1e-1,\n")
+    rows = csv_files.read_declared_csv(spark, str(tmp_path), {"code": "int", "share": "double", "id": "bigint"})
+    assert rows.collect() == [(3, None, 2**53 + 1), (None, 0.1, None)]
+    with pytest.raises(Exception, match="share must be of type int, but holds 1e-1"):
+        csv_files.read_declared_csv(spark, str(tmp_path), {"share": "int"}).collect()
+
+
 def test_a_writer_does_not_replace_files_of_other_origin(spark, tmp_path):
     (tmp_path / "table").mkdir()
     (tmp_path / "table" / "by_hand.csv").write_text("id\n1\n")

@@ -1,7 +1,9 @@
 """Stream results do not depend on arrival order, batch boundaries or restarts."""
 
+import os
 import random
 import shutil
+import time
 from pathlib import Path
 
 import pandas as pd
@@ -44,6 +46,8 @@ def test_shuffled_batches_with_a_stop_in_mid_batch(spark, awkward, tmp_path, mon
 
     def deliver_and_run(part):
         pq.write_table(rows.take(order[part::3]), inbox / f"{part}.parquet")
+        months_ago = time.time() - part * 30 * 24 * 3600
+        os.utime(inbox / f"{part}.parquet", (months_ago, months_ago))
         return getattr(streams, name)(spark, str(inbox.parent), str(output))
 
     commits = iter([files.create_marker])
