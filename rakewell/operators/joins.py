@@ -24,7 +24,7 @@ def attach(
     ``key_sizes`` (the keys and their row count ``n``) saves probing the rows for those keys.
     """
     if not on:
-        return attach_stats(rows, table)
+        return join_on(rows, table, on, how)
     spark = rows.sparkSession
     size, limit = size_in_bytes(table), max_broadcast_bytes(spark)
     if size <= limit:
@@ -54,9 +54,14 @@ def attach_stats(rows: DataFrame, stats: DataFrame) -> DataFrame:
 
 
 def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """A null-safe equi-join with the strategy left to Spark, for sides that have no hot key."""
+    """A null-safe left, inner or anti join with the strategy left to Spark, for sides that have no hot key.
+
+    Without keys, ``right`` has at most one row, and that matches everything.
+    """
     if not on:
-        return attach_stats(left, right)
+        if how == "left_anti":
+            return left.where(F.lit(right.isEmpty()))
+        return attach_stats(left, right).where(F.lit(how == "left" or not right.isEmpty()))
     twins = {name: f"_right_{name}" for name in on}
     same_key = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
     return left.join(right.withColumnsRenamed(twins), same_key, how).drop(*twins.values())

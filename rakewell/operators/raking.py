@@ -98,13 +98,10 @@ def rake_cells(
     return unpacked.select(*by, "cells.*", "raked", "weight", *_SAMPLE_FIGURES).withColumns(margins.labels())
 
 
-def apply_weights(
-    df: DataFrame, cells: DataFrame, margins: Margins, by: Sequence[str] = (), columns: Sequence[str] = ("weight",)
-) -> DataFrame:
-    """Give every row the ``columns`` of its cell, from a materialized result of ``rake_cells``."""
+def apply_weights(df: DataFrame, cells: DataFrame, margins: Margins, by: Sequence[str] = ()) -> DataFrame:
+    """Give every row the ``weight`` of its cell, from a materialized result of ``rake_cells``."""
     key = [*by, "cell"]
-    located = margins.locate(df.drop(*columns))
-    return attach(located, cells.select(*key, *columns), key, key_sizes=cells).drop("cell")
+    return attach(margins.locate(df.drop("weight")), cells.select(*key, "weight"), key, key_sizes=cells).drop("cell")
 
 
 def rake_trace(

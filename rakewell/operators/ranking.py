@@ -46,8 +46,7 @@ def running_totals(df: DataFrame, amount: str, order: Sequence[ColumnOrName], by
     sliced = _pin(_slices(df, by, order), by)
     piece = Window.partitionBy(_SLICE, _GROUP)
     earlier = piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    sums = {"before": F.sum(amount).over(earlier), "total": F.sum(amount).over(piece)}
-    local = sliced.withColumns(sums)
+    local = sliced.withColumns({"before": F.sum(amount).over(earlier), "total": F.sum(amount).over(piece)})
     offsets = _offsets(sliced.groupBy(_SLICE, _GROUP).agg(F.sum(amount).alias("_amount")))
     return local.join(offsets, [_SLICE, _GROUP], "left").select(
         *df.columns,
@@ -85,8 +84,7 @@ def with_previous(df: DataFrame, columns: Sequence[str], order: Sequence[str], b
         .dropna(subset="_carried")
     )
     preceding = F.lag(values).over(Window.partitionBy(_SLICE, _GROUP).orderBy(*order))
-    local = sliced.withColumn("previous", preceding)
-    joined = local.join(F.broadcast(carried), [_SLICE, _GROUP], "left")
+    joined = sliced.withColumn("previous", preceding).join(F.broadcast(carried), [_SLICE, _GROUP], "left")
     return joined.select(*df.columns, F.coalesce("previous", "_carried").alias("previous"))
 
 

@@ -48,6 +48,8 @@ def test_attach_without_keys_adds_constants(spark, skewed):
     stats = skewed.agg(F.max("id").alias("last"))
     assert joins.attach(skewed, stats, []).select("last").distinct().collect()[0][0] == 3999
     assert joins.attach(skewed, stats.limit(0), []).first().last is None
+    kept = [joins.attach(skewed, stats.limit(n), [], how).count() for how in ("inner", "left_anti") for n in (0, 1)]
+    assert kept == [0, 4000, 4000, 0]
 
 
 @pytest.mark.parametrize("by", [["key"], []])
