@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rakewell.functions.scalars import ColumnOrName
-from rakewell.session import materialize
+from rakewell.session import materialize, task_count
 
 _SLICE = "_slice"
 _GROUP = "_group"
@@ -26,7 +26,7 @@ def ordered_pairs(
     This is the core of rank statistics. Pairs are totalled within each slice and then between the
     slices' totals, without being listed. ``higher``, ``lower`` and ``sums`` are totalled as well.
     """
-    tied = _slices(df, by, [order]).withColumn("pairs", 0.5 * F.col(higher) * F.col(lower))
+    tied = _task_per_slice(_slices(df, by, [order])).withColumn("pairs", 0.5 * F.col(higher) * F.col(lower))
     slices = merge_pairs(tied, higher, lower, order, [*by, _SLICE], sums)
     return merge_pairs(slices, higher, lower, _SLICE, by, sums)
 
@@ -43,10 +43,11 @@ def merge_pairs(
 
 def running_totals(df: DataFrame, amount: str, order: Sequence[ColumnOrName], by: Sequence[str] = ()) -> DataFrame:
     """Add ``before``, the sum of ``amount`` over the group's earlier rows, and its ``total``."""
-    sliced = _pin(_slices(df, by, order), by)
+    sliced = _slices(df, by, order)
     piece = Window.partitionBy(_SLICE, _GROUP)
     earlier = piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = sliced.withColumns({"before": F.sum(amount).over(earlier), "total": F.sum(amount).over(piece)})
+    sums = {"before": F.sum(amount).over(earlier), "total": F.sum(amount).over(piece)}
+    local = _task_per_slice(sliced).withColumns(sums)
     offsets = _offsets(sliced.groupBy(_SLICE, _GROUP).agg(F.sum(amount).alias("_amount")))
     return local.join(offsets, [_SLICE, _GROUP], "left").select(
         *df.columns,
@@ -74,7 +75,7 @@ def assign_ids(df: DataFrame, order: Sequence[ColumnOrName], name: str, prefix:
 
 def with_previous(df: DataFrame, columns: Sequence[str], order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Add ``previous``, a struct of ``columns`` from the group's preceding row, null for its first."""
-    sliced = _pin(_slices(df, by, order), by)
+    sliced = _slices(df, by, order)
     values = F.struct(*columns)
     # At most one group runs into each slice from the one before, which bounds the broadcast.
     carried = (
@@ -84,7 +85,8 @@ def with_previous(df: DataFrame, columns: Sequence[str], order: Sequence[str], b
         .dropna(subset="_carried")
     )
     preceding = F.lag(values).over(Window.partitionBy(_SLICE, _GROUP).orderBy(*order))
-    joined = sliced.withColumn("previous", preceding).join(F.broadcast(carried), [_SLICE, _GROUP], "left")
+    local = _task_per_slice(sliced).withColumn("previous", preceding)
+    joined = local.join(F.broadcast(carried), [_SLICE, _GROUP], "left")
     return joined.select(*df.columns, F.coalesce("previous", "_carried").alias("previous"))
 
 
@@ -108,7 +110,12 @@ def latest_rows(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> Data
 
 def _slices(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Add the number of the partition-sized run of the sort order that each row lies in."""
-    return df.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id())
+    return _pin(df.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()), by)
+
+
+def _task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Give each slice its own task. A window's hash partitioning would pile several onto some."""
+    return sliced.repartitionById(task_count(sliced), _SLICE)
 
 
 def _pin(sliced: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -22,6 +22,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job can generate more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
@@ -78,13 +80,17 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def task_count(table: DataFrame) -> int:
+    """How many tasks to give a materialized table: one per partition, and at least one per core."""
+    return max(table.rdd.getNumPartitions(), table.sparkSession.sparkContext.defaultParallelism)
+
+
 def spread(table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition a materialized table by ``keys`` over at least all cores, for work that is heavy per byte.
+    """Partition a materialized table by ``keys``, for work that is heavy per byte.
 
     Adaptive execution sizes partitions by bytes and would merge such work into a few tasks.
     """
-    partitions = max(table.rdd.getNumPartitions(), table.sparkSession.sparkContext.defaultParallelism)
-    return table.repartition(partitions, *keys) if keys else table
+    return table.repartition(task_count(table), *keys) if keys else table
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
