@@ -87,6 +87,12 @@ def test_ingesting_twice_stores_and_quarantines_each_line_once(run_command, awkw
     )
 
 
+def test_unreadable_margin_documents_are_quarantined(spark, awkward, tmp_path):
+    exchange.read_target_files(spark, awkward.folder, str(tmp_path))
+    unreadable = awkward.frame("target_files").merge(awkward.frame("check_target_files").query("not readable"))
+    assert_same_rows(pd.read_parquet(tmp_path / "unreadable_target_files"), unreadable[["file_id", "body"]])
+
+
 def test_delivered_interviews_are_weighted_by_their_latest_records(spark, small):
     rows = small.frame("stream_delivery_upsert")
     weights = brute_force.weigh_waves(rows, small.shares(*RAKED)).groupby(rows.wave_id)

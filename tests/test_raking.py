@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 
 from rakewell.operators import cell_arrays, raking, weights
 from rakewell.operators.cell_arrays import CellBatch, RakingRule
+from rakewell.operators.estimation import subgroup_estimates
 from rakewell.operators.margins import Margins
 from rakewell.plans import weighting
 from rakewell.questionnaire import DEMOGRAPHICS, RAKED, SUPPORT
@@ -85,6 +86,21 @@ def test_raking_by_shuffle_equals_raking_in_tasks(spark, monkeypatch):
     assert_same_rows(raking.rake_cells(cells, margins, ["wave"], rule).select(*in_tasks.columns), in_tasks)
 
 
+def test_any_table_can_be_raked_and_estimated(spark):
+    answers = spark.range(2000).selectExpr(
+        "id % 2 AS month",
+        "if(id % 5 < 2, 'own', 'rent') AS tenure",
+        "if(id % 7 < 4, 'town', 'country') AS place",
+        "int(tenure = 'own') AS satisfied",
+    )
+    margins = Margins({"tenure": {"own": 0.65, "rent": 0.35}, "place": {"town": 0.8, "country": 0.2}})
+    weighted = raking.rake(answers, margins, by=["month"])
+    estimates = subgroup_estimates(weighted, "satisfied", "weight", ["tenure", "place"], by=["month"]).collect()
+    expected = {"own": 1, "rent": 0, "town": 0.65, "country": 0.65}
+    assert len(estimates) == 8
+    assert [row.rate for row in estimates] == pytest.approx([expected[row.category] for row in estimates], abs=0.01)
+
+
 def test_trimming_by_hand(spark):
     trimmed = weights.trim_weights(spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "w double"), "w").toPandas()
     assert (trimmed.trim_lo[0], trimmed.trim_hi[0], trimmed.trimmed.sum()) == pytest.approx((0.2875, 2.2375, 2))
