@@ -1,8 +1,17 @@
-"""The few file operations that Spark's writers lack, on any Hadoop file system. Nothing here deletes."""
+"""The few file operations that Spark's writers lack, on any Hadoop file system."""
+
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from rakewell.session import scratch_folder
+
+# What Spark's writers leave in a folder: part files, the success marker, and the checksums of both.
+_SPARK_OUTPUT = re.compile(r"\.?(part-\d+-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}\b.*|_SUCCESS(\.crc)?)")
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
@@ -26,14 +35,14 @@ def holds_parquet(spark: SparkSession, path: str) -> bool:
     """Whether a file, or the first data file under a folder, is Parquet by its extension."""
     name = path.rstrip("/")
     if not name.endswith((".parquet", ".csv", ".json")):
-        name = _first_data_file(spark, path) or ""
+        name = next(_data_files(spark, path), "")
     return name.endswith(".parquet")
 
 
 def output_path(spark: SparkSession, folder: str, name: str) -> str:
     """Where a job writes its table ``name``. Spark replaces what is there, so it must be Spark's own output."""
     path = f"{folder}/{name}"
-    if exists(spark, path) and not (_first_data_file(spark, path) or "part-").startswith("part-"):
+    if exists(spark, path) and not all(map(_SPARK_OUTPUT.fullmatch, _file_names(spark, path))):
         raise FileExistsError(f"{path} holds files that no earlier run wrote; choose another output folder")
     return path
 
@@ -52,7 +61,39 @@ def publish(spark: SparkSession, draft: str, final: str) -> None:
         raise OSError(f"Could not publish {draft} as {final}")
 
 
-def _first_data_file(spark: SparkSession, path: str) -> str | None:
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, as Spark understands it."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def stream_source(spark: SparkSession, path: str) -> str:
+    """A path as the streaming file source takes it: a folder as it is, a lone file as a pattern."""
+    if not is_file(spark, path):
+        return path
+    folder, separator, file_name = path.rpartition("/")
+    return f"{folder}{separator}{{{file_name}}}"
+
+
+@contextmanager
+def work_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Make a new folder in the shared scratch space, and remove that folder again when the block ends."""
+    path = scratch_folder(spark, label)
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location) or not file_system.mkdirs(location):
+        raise OSError(f"Could not make a new folder {path}")
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
+def _data_files(spark: SparkSession, path: str) -> Iterator[str]:
+    return _file_names(spark, path, skipped_prefixes=("_", "."))
+
+
+def _file_names(spark: SparkSession, path: str, skipped_prefixes: tuple[str, ...] = ()) -> Iterator[str]:
+    """The names of the files at any depth under ``path``, listed as they are asked for."""
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(f"{path} does not exist")
@@ -60,9 +101,12 @@ def _first_data_file(spark: SparkSession, path: str) -> str | None:
     while listing.hasNext():
         entry = listing.next()
         name = entry.getPath().getName()
-        if not name.startswith(("_", ".")):
-            return name if entry.isFile() else _first_data_file(spark, entry.getPath().toString())
-    return None
+        if name.startswith(skipped_prefixes):
+            continue
+        if entry.isFile():
+            yield name
+        else:
+            yield from _file_names(spark, entry.getPath().toString(), skipped_prefixes)
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

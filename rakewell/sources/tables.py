@@ -102,11 +102,7 @@ def read_stream(spark: SparkSession, path: str, name: str, files_per_batch: int
     reader = spark.readStream.schema(ddl(SCHEMAS[name])).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if files.is_file(spark, path):
-        # The file source takes a folder or a pattern, so a lone file is named by a pattern.
-        folder, separator, file_name = path.rpartition("/")
-        path = f"{folder}{separator}{{{file_name}}}"
-    return reader.parquet(path)
+    return reader.parquet(files.stream_source(spark, path))
 
 
 def read_margins(spark: SparkSession, data_dir: str) -> Margins:
