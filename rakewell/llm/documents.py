@@ -37,8 +37,12 @@ def id_from_order(order: Column) -> Column:
     return F.nullif(order, F.lit(_LAST_ID))
 
 
+def key_values() -> list[Column]:
+    return [id_order(), F.xxhash64(text_of())]
+
+
 def key_columns() -> list[Column]:
-    return [value.alias(name) for name, value in _key_values().items()]
+    return [value.alias(name) for name, value in zip(KEY, key_values())]
 
 
 def held_out() -> Column:
@@ -56,17 +60,20 @@ def with_decisions(docs: DataFrame, decisions: DataFrame, columns: ResultColumns
     """Add the ``columns`` that derive from a document's row of ``decisions``, or from null if it has none."""
     name = unused_name(docs, "decision")
     decision = F.col(name)
-    same_document = [value == decision[part] for part, value in _key_values().items()]
+    same_document = [value == decision[part] for part, value in zip(KEY, key_values())]
     joined = docs.join(decisions.select(F.struct("*").alias(name)), same_document, "left")
     return joined.withColumns(columns(decision)).drop(name)
 
 
+def unpack_rows(packed_rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """The rows that travelled as the struct ``row``, with ``columns`` added or replaced."""
+    packed = unused_name(packed_rows.select("row.*"), "added")
+    added = F.struct(*[value.alias(name) for name, value in columns.items()]).alias(packed)
+    return packed_rows.select("row.*", added).withColumns({name: F.col(packed)[name] for name in columns}).drop(packed)
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     taken = {column.lower() for column in df.columns}
     while name in taken:
         name = f"_{name}"
     return name
-
-
-def _key_values() -> dict[str, Column]:
-    return dict(zip(KEY, (id_order(), F.xxhash64(text_of()))))

@@ -17,9 +17,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from rakewell.llm.documents import id_order, text_of
+from rakewell.llm.documents import id_order, text_of, unpack_rows
 from rakewell.llm.expressions import broadcast_rows, quotient
-from rakewell.llm.shuffled_ranks import shuffled_ranks, unpack_rows
+from rakewell.llm.shuffled_ranks import shuffled_ranks
 from rakewell.operators.joins import join_on
 from rakewell.session import collect_bounded
 

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rakewell.llm.bin_patterns import best_fit_decreasing, reduce_by_dominance
+from rakewell.llm.documents import unpack_rows
 from rakewell.llm.expressions import broadcast_rows, quotient
-from rakewell.llm.shuffled_ranks import shuffled_ranks, unpack_rows
+from rakewell.llm.shuffled_ranks import shuffled_ranks
 from rakewell.llm.staging import keep
 
 _PLACES = "group long, first_rank long, end_rank long, first_sequence long, copies long, begin long, dominant boolean"

@@ -3,13 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rakewell.llm.documents import read_corpus_table
+from rakewell.llm.capture_index import index_captures
+from rakewell.llm.documents import held_out, read_corpus_table
+from rakewell.llm.exact_dedup import StreamingDeduplicator
+from rakewell.llm.language_id import fit_languages, identify_languages
+from rakewell.llm.line_templates import drop_recurring_lines
 from rakewell.llm.mixing import mix_sources, tempered_weights
+from rakewell.llm.near_dedup import near_duplicate_classes
 from rakewell.llm.packing import pack_pieces
+from rakewell.llm.piece_lattice import Vocabulary
 from rakewell.llm.suffix_dedup import remove_repeats
 from rakewell.llm.tokens import token_pieces, vocabulary_file
+from rakewell.llm.toxicity import fit_toxicity, score_toxicity
+from rakewell.llm.warc import read_archives, write_archives
+from rakewell.session import scratch_folder
+from rakewell.sources.tables import table_path
 
 TRAINING_TOKENIZER = "byte_bpe_50k.json"
+LANGUAGE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+
+# What ``exact_duplicates`` returns, stated for DuckDB.
+EXACT_DUPLICATES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS text FROM documents
+)
+SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+    row_number() OVER (copies ORDER BY doc_id NULLS LAST) = 1 AS kept, sha256(text) AS text_sha256
+FROM texts WINDOW copies AS (PARTITION BY text)
+"""
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -29,6 +50,44 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The predicted language of every document, by a model that has not seen the held-out quarter."""
+    docs = read_corpus_table(spark, sf_dir)
+    model = fit_languages(docs.where(~held_out()), Vocabulary.from_rank_file(vocabulary_file(LANGUAGE_VOCABULARY)))
+    return identify_languages(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The calibrated toxicity of every document, by a model that has not seen the held-out quarter."""
+    docs = read_corpus_table(spark, sf_dir).select("doc_id", "text")
+    model = fit_toxicity(docs, read_corpus_table(spark, sf_dir, "labels").where(~held_out()))
+    return score_toxicity(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines whose template recurs in the corpus."""
+    return drop_recurring_lines(read_corpus_table(spark, sf_dir)).select("doc_id", "n_lines", "n_dropped", "text")
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with its class of near copies, and whether it is the one that stays."""
+    return near_duplicate_classes(read_corpus_table(spark, sf_dir)).select("doc_id", "class_id", "class_size", "kept")
+
+
+def capture_histories(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive every page, read the archives back, and list the captures in the order of URL key and time."""
+    manifest = write_archives(read_corpus_table(spark, sf_dir, "pages"), scratch_folder(spark, "archives"))
+    record = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    index = index_captures(read_archives(manifest, with_payload=False))
+    return index.select(*record, "url_key", "timestamp", "position", "capture_no")
+
+
+def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with the one that stays among those whose text is the same but for white space."""
+    stream = StreamingDeduplicator(spark, table_path(sf_dir, "documents"), scratch_folder(spark, "exact-duplicates"))
+    return stream.catch_up().select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place of every document in an even interleaving of the sources that holds the largest ones back."""
     docs = read_corpus_table(spark, sf_dir).select("doc_id", "source", "text")

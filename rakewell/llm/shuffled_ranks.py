@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rakewell.llm.documents import unused_name
 from rakewell.session import shuffle_partitions
 
 
@@ -20,10 +19,3 @@ def shuffled_ranks(df: DataFrame, group: Column, draw: Column) -> DataFrame:
     offsets = rows.groupBy("shard").count().select("shard", (so_far - F.col("count")).alias("earlier"))
     rank = F.col("earlier") + F.row_number().over(Window.partitionBy("shard").orderBy("draw")) - 1
     return rows.join(offsets, "shard").select("row", "shard.group", rank.alias("rank"))
-
-
-def unpack_rows(ranked: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """The rows that ``shuffled_ranks`` was given, with ``columns`` added or replaced."""
-    packed = unused_name(ranked.select("row.*"), "added")
-    added = F.struct(*[value.alias(name) for name, value in columns.items()]).alias(packed)
-    return ranked.select("row.*", added).withColumns({name: F.col(packed)[name] for name in columns}).drop(packed)
