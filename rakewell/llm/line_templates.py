@@ -88,7 +88,7 @@ def _templated_lines(docs: DataFrame, settings: TemplateSettings, store: Store)
     busy_leaves = store(lines.groupBy("leaf").count().where(common).select("leaf"))
     # A line of nothing but variable tokens, such as a row of figures, has to match as it stands.
     masked = let(_mask(F.col("line")), lambda line: F.when(line.rlike(r"\p{L}"), line).otherwise(F.col("line")))
-    in_busy_leaves = store(attach(lines, busy_leaves, ["leaf"], "inner").withColumn("line", masked))
+    in_busy_leaves = store(attach(lines, busy_leaves, ["leaf"], "inner").distinct().withColumn("line", masked))
     candidates = in_busy_leaves.where("line != ''")
 
     words = F.split("line", " ")
