@@ -37,10 +37,10 @@ _ESTIMATE_FIGURES = ("observed", "predicted", "ci_lo", "ci_hi")
 
 @dataclass(frozen=True)
 class FittedModels:
-    """A logistic model and a forest, either one pair over all waves or one pair for each of ``by``.
+    """A logistic model and a forest over all waves, or a logistic model for each of ``by``.
 
     ``scored`` holds every feature pattern's probabilities, and ``effects`` every feature's ``coef``
-    and ``importance``.
+    and, with a forest, its ``importance``.
     """
 
     scored: DataFrame
@@ -51,9 +51,9 @@ class FittedModels:
         return models.apply_scores(interviews, self.scored, FEATURES, self.by)
 
     def metrics(self) -> DataFrame:
-        """Unweighted in-sample ``auc`` and ``brier`` of both models and their ensemble, as reported."""
+        """Unweighted in-sample ``auc`` and ``brier`` of each model and of the ensemble, as reported."""
         key = [*self.by, "model_name"]
-        accuracy = score_accuracy(score_counts(self.scored, PROBABILITIES, self.by), key)
+        accuracy = score_accuracy(score_counts(self.scored, models.probabilities_in(self.scored), self.by), key)
         return accuracy.select(*key, "n", reported("auc"), reported("brier"))
 
 
@@ -68,8 +68,8 @@ def run(
     """Model what the weighting job wrote under ``weighted``, replacing earlier output.
 
     Writes predictions, region by income estimates and the results, and returns the first and last.
-    With ``per_wave``, every wave gets its own cross-validation, models and results document; a wave
-    too small for that has null probabilities and no document.
+    With ``per_wave``, every wave gets its own logistic model, cross-validation and results document,
+    and no forest; a wave too small for that has null probabilities and no document.
     """
     interviews = weighting.load(spark, weighted).interviews
     fit, validate = (fit_per_wave, cross_validate_per_wave) if per_wave else (fit_pooled, cross_validate_pooled)
@@ -77,7 +77,8 @@ def run(
     def fit_and_predict() -> tuple[FittedModels, DataFrame]:
         fitted = fit(interviews, settings)
         predictions = fitted.predict(interviews)
-        estimates = region_income_estimates(predictions, weighting.read_stats_reports(spark, weighted))
+        best = PROBABILITIES["logit" if per_wave else "ensemble"]
+        estimates = region_income_estimates(predictions, weighting.read_stats_reports(spark, weighted), best)
         write_predictions = partial(weighting.WRITERS[table_format], predictions, output, PREDICTIONS)
         concurrently(spark, write_predictions, partial(write_estimates, estimates, output))
         return fitted, predictions
@@ -143,12 +144,14 @@ def save_and_reload(spark: SparkSession, model: PipelineModel, output: str) -> P
     return PipelineModel.load(path)
 
 
-def region_income_estimates(predictions: DataFrame, design_effects: DataFrame) -> DataFrame:
+def region_income_estimates(
+    predictions: DataFrame, design_effects: DataFrame, probability: str = PROBABILITIES["ensemble"]
+) -> DataFrame:
     """Observed and predicted support for each modelled wave's regions and listed income groups."""
     answered = predictions.where(F.col(SUPPORT).isin(0, 1) & F.col("income").isin(*INCOMES))
-    used = answered.dropna(subset=["region", "prob_ensemble"])
+    used = answered.dropna(subset=["region", probability])
     cell = ["region", "income"]
-    return cell_estimates(used, cell, SUPPORT, "prob_ensemble", "weight", WAVE, design_effects=design_effects)
+    return cell_estimates(used, cell, SUPPORT, probability, "weight", WAVE, design_effects=design_effects)
 
 
 def write_estimates(estimates: DataFrame, output: str) -> DataFrame:
@@ -165,20 +168,22 @@ def read_estimates(spark: SparkSession, output: str) -> DataFrame:
 def write_results(
     metrics: DataFrame, effects: DataFrame, output: str, folds: DataFrame | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Write one JSON document per pair of models: metrics by model, importances and coefficients.
+    """Write one JSON document per fit: metrics by model, coefficients, and importances if it has a forest.
 
     The entries of all sections are stacked and gathered by one aggregation. A document has a few dozen.
     """
     parts = [
         metrics.selectExpr(*by, "n", "(model_name, (auc, brier)) AS metric"),
-        effects.selectExpr(*by, "(feature, importance) AS forest", "(feature, coef, exp(coef) AS odds_ratio) AS logit"),
+        effects.selectExpr(*by, "(feature, coef, exp(coef) AS odds_ratio) AS logit"),
     ]
     sections = {
         "n": F.max("n"),
         "metrics": F.expr("map_from_entries(sort_array(collect_list(metric)))"),
-        "feature_importance": to_records(F.col("forest"), F.expr("(-forest.importance, forest.feature)")),
         "logit_coefs": to_records(F.col("logit"), F.expr("(-logit.coef, logit.feature)")),
     }
+    if "importance" in effects.columns:
+        parts.append(effects.selectExpr(*by, "(feature, importance) AS forest"))
+        sections["feature_importance"] = to_records(F.col("forest"), F.expr("(-forest.importance, forest.feature)"))
     if folds is not None:
         summary = F.struct(reported("mean_auc"), reported("std_auc"))
         parts.append(folds.select(*by, F.struct("model_name", summary).alias("validation")))

@@ -1,31 +1,26 @@
-"""A separate pair of models for every sample.
+"""A separate logistic model for every sample.
 
 Spark reduces each sample to its feature patterns and spreads the samples over tasks, which fit them
-in parallel. The number of patterns is checked first: a sample with too many for one task is fitted
-across the cluster by MLlib instead.
+in parallel. Indicators and short scales bound a sample's patterns however many rows it has; the
+bound is checked, since other features need not keep it.
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import and_
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rakewell.functions.nested import literal
-from rakewell.operators import models, pattern_arrays
-from rakewell.operators.joins import attach
-from rakewell.operators.metrics import ensemble_mean
+from rakewell.operators import pattern_arrays
 from rakewell.operators.model_settings import STANDARD_SETTINGS, ModelSettings
-from rakewell.operators.models import TrainingSet
-from rakewell.session import materialize, max_group_rows, spread
+from rakewell.session import largest_group, spread
 
 MIN_TRAINING_ROWS = 50
+MAX_PATTERNS_PER_GROUP = 1_000_000
 
-_EFFECTS = "array<struct<feature:string,coef:double,importance:double>>"
-_ARROW_EFFECTS = pa.list_(pa.struct({"feature": pa.string(), "coef": pa.float64(), "importance": pa.float64()}))
+_EFFECTS = "array<struct<feature:string,coef:double>>"
+_ARROW_EFFECTS = pa.list_(pa.struct({"feature": pa.string(), "coef": pa.float64()}))
 
 
 def logistic_per_group(
@@ -40,20 +35,14 @@ def logistic_per_group(
     ``patterns`` is a materialized result of ``feature_patterns``.
     """
 
-    def in_task(sample: pa.Table) -> pa.Table:
+    def fit(sample: pa.Table) -> pa.Table:
         x, counts, weights = _arrays(sample, names)
         _, coefs = pattern_arrays.logistic(x, counts, weights, settings)
         keys = sample.select(by).take([0] * len(names))
         return _with_columns(keys, feature=names, n=[counts.sum()] * len(names), coef=coefs)
 
-    def on_cluster(sample: DataFrame) -> DataFrame:
-        training = TrainingSet.of(sample, names)
-        coefs = dict(zip(names, models.coefficients(models.fit_logistic(training, settings))))
-        rows = sample.limit(1).select(*by, F.explode(literal(coefs, "map<string,double>")).alias("feature", "coef"))
-        return rows.withColumn("n", F.lit(training.n_rows).cast("long"))
-
     schema = f"{patterns.select(*by).schema.toDDL()}, feature string, n bigint, coef double"
-    return _fit_groups(patterns, by, min_rows, in_task, schema, on_cluster).withColumn("odds_ratio", F.exp("coef"))
+    return _fit_groups(patterns, by, min_rows, fit, schema).withColumn("odds_ratio", F.exp("coef"))
 
 
 def score_per_group(
@@ -63,61 +52,30 @@ def score_per_group(
     min_rows: int = MIN_TRAINING_ROWS,
     settings: ModelSettings = STANDARD_SETTINGS,
 ) -> DataFrame:
-    """Fit both models to each sample and add their ``PROBABILITIES`` to its materialized patterns.
+    """Fit each sample's model and add its ``prob_logit`` to the sample's materialized patterns.
 
-    One row of each sample also carries ``effects``: every feature's ``coef`` and ``importance``.
-    Samples with fewer than ``min_rows`` labelled rows, or with one label only, are left out.
+    One row of each sample also carries ``effects``: every feature's ``coef``. Samples with fewer
+    than ``min_rows`` labelled rows, or with one label only, are left out.
     """
 
-    def describe(coefs: Sequence[float], importances: Sequence[float]) -> list[dict]:
-        return [{"feature": name, "coef": c, "importance": i} for name, c, i in zip(names, coefs, importances)]
-
-    def in_task(sample: pa.Table) -> pa.Table:
-        # A fixed order ties each random draw to a pattern, whatever order the shuffle delivered.
-        sample = sample.sort_by([(name, "ascending") for name in names])
-        arrays = _arrays(sample, names)
-        prob_logit, coefs = pattern_arrays.logistic(*arrays, settings)
-        prob_rf, importances = pattern_arrays.forest(*arrays, settings)
-        effects = pa.array([describe(coefs, importances), *[None] * (len(sample) - 1)], _ARROW_EFFECTS)
-        return _with_columns(sample, prob_logit=prob_logit, prob_rf=prob_rf, effects=effects)
-
-    def on_cluster(sample: DataFrame) -> DataFrame:
-        fitted = models.fit_both(TrainingSet.of(sample, names), settings)
-        effects = describe(models.coefficients(fitted["logit"]), models.importances(fitted["rf"]))
-        pattern = F.array(*names)
-        is_first = pattern == literal(sample.agg(F.min(pattern)).first()[0], "array<double>")
-        scored = models.score_patterns(sample, fitted).drop("prob_ensemble")
-        return scored.withColumn("effects", F.when(is_first, literal(effects, _EFFECTS)))
+    def fit(sample: pa.Table) -> pa.Table:
+        probabilities, coefs = pattern_arrays.logistic(*_arrays(sample, names), settings)
+        effects = pa.array([list(zip(names, coefs)), *[None] * (len(sample) - 1)], _ARROW_EFFECTS)
+        return _with_columns(sample, prob_logit=probabilities, effects=effects)
 
-    schema = f"{patterns.schema.toDDL()}, prob_logit double, prob_rf double, effects {_EFFECTS}"
-    scored = _fit_groups(patterns, by, min_rows, in_task, schema, on_cluster)
-    return scored.withColumn("prob_ensemble", ensemble_mean("prob_logit", "prob_rf"))
+    return _fit_groups(patterns, by, min_rows, fit, f"{patterns.schema.toDDL()}, prob_logit double, effects {_EFFECTS}")
 
 
 def _fit_groups(
-    patterns: DataFrame,
-    by: Sequence[str],
-    min_rows: int,
-    in_task: Callable[[pa.Table], pa.Table],
-    schema: str,
-    on_cluster: Callable[[DataFrame], DataFrame],
+    patterns: DataFrame, by: Sequence[str], min_rows: int, fit: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    def trainable(n_pos: int, n_neg: int) -> bool:
-        return n_pos > 0 and n_neg > 0 and n_pos + n_neg >= min_rows
-
-    def in_task_if_trainable(sample: pa.Table) -> pa.Table:
-        return in_task(sample) if trainable(np.sum(sample["n_pos"]), np.sum(sample["n_neg"])) else pa.table({})
-
-    sizes = patterns.groupBy(*by).agg(*map(F.expr, ("count(*) AS _size", "sum(n_pos) AS _pos", "sum(n_neg) AS _neg")))
-    oversized = materialize(sizes.where(F.col("_size") > max_group_rows(patterns.sparkSession)))
-
-    small = attach(spread(patterns, by), oversized.select(*by), by, "left_anti")
-    results = [small.groupBy(*by).applyInArrow(in_task_if_trainable, schema)]
-    for key in oversized.coalesce(1).toLocalIterator():
-        if trainable(key["_pos"], key["_neg"]):
-            sample = patterns.where(reduce(and_, (F.col(name).eqNullSafe(key[name]) for name in by)))
-            results.append(materialize(on_cluster(sample)))
-    return reduce(DataFrame.unionByName, results)
+    def fit_if_trainable(sample: pa.Table) -> pa.Table:
+        n_pos, n_neg = np.sum(sample["n_pos"]), np.sum(sample["n_neg"])
+        return fit(sample) if n_pos and n_neg and n_pos + n_neg >= min_rows else pa.table({})
+
+    if largest_group(patterns, by) > MAX_PATTERNS_PER_GROUP:
+        raise ValueError(f"A sample has over {MAX_PATTERNS_PER_GROUP:,} patterns; fit it with models.fit_logistic")
+    return spread(patterns, by).groupBy(*by).applyInArrow(fit_if_trainable, schema)
 
 
 def _arrays(sample: pa.Table, names: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

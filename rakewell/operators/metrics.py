@@ -9,12 +9,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rakewell.functions.scalars import ColumnOrName, as_column
+from rakewell.functions.scalars import ColumnOrName, as_column, clamp
 from rakewell.operators.joins import attach
-from rakewell.operators.ranking import merge_pairs, ordered_pairs
+from rakewell.operators.ranking import merge_pairs, tied_pairs
 from rakewell.session import materialize
 
 _AUC = "try_divide(pairs, double(n_pos) * n_neg) AS auc"
+_BANDS_PER_LOGIT = 1024
+_LEAST_SCORE = 1e-15
 
 
 def ensemble_mean(*scores: ColumnOrName) -> Column:
@@ -38,13 +40,17 @@ def score_counts(labelled: DataFrame, scores: Mapping[str, ColumnOrName], by: Se
 def score_accuracy(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each group's exact ``auc`` (ties count half), ``brier`` score, ``mean_score`` and ``observed`` rate.
 
-    A group of any size is ranked on all tasks. The AUC is null where a label is absent.
+    Scores are ranked within fixed bands of their log-odds, which spreads a group of any size over all
+    tasks in one shuffle, and then the bands' totals are. The AUC is null where a label is absent.
     """
     sums = {
         "_scores": F.expr("(n_pos + n_neg) * score"),
         "_errors": F.expr("n_pos * (1 - score) * (1 - score) + n_neg * score * score"),
     }
-    groups = ordered_pairs(counts.withColumns(sums), "n_pos", "n_neg", "score", by, list(sums))
+    inside = clamp("score", _LEAST_SCORE, 1 - _LEAST_SCORE)
+    banded = counts.withColumns({**sums, "_band": F.floor(_BANDS_PER_LOGIT * F.ln(inside / (1 - inside)))})
+    bands = merge_pairs(tied_pairs(banded, "n_pos", "n_neg"), "n_pos", "n_neg", "score", [*by, "_band"], list(sums))
+    groups = merge_pairs(bands, "n_pos", "n_neg", "_band", by, list(sums))
     return groups.selectExpr(
         *by,
         "n_pos + n_neg AS n",

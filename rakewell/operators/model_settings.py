@@ -7,13 +7,18 @@ from rakewell.functions.randomness import DEFAULT_SEED
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """``inverse_penalty`` is the C of an L2 logistic model; ``min_leaf`` counts rows, not weight."""
+    """``inverse_penalty`` is the C of an L2 logistic model; ``min_leaf`` counts rows, not weight.
+
+    The forest is grown on a seeded sample of about ``max_training_rows`` labelled rows where there are
+    more; 0 means all. The logistic model, the medians, scoring and every metric always use all rows.
+    """
 
     inverse_penalty: float = 1.0
     max_iterations: int = 500
     trees: int = 200
     depth: int = 5
     min_leaf: int = 25
+    max_training_rows: int = 50_000
     folds: int = 5
     seed: int = DEFAULT_SEED
 

@@ -1,21 +1,14 @@
-"""Fitting one small sample's feature patterns inside a task.
+"""Fitting a logistic model to one sample's feature patterns inside a task.
 
-MLlib runs dozens of jobs per model, which rules it out for one model per wave. These fits take
+MLlib runs dozens of jobs per model, which rules it out for one model per wave. This fit takes
 ``x``, a pattern-by-feature matrix, and ``counts`` and ``weights``, each with a row of positives and
 a row of negatives. Patterns without labels are scored but teach nothing.
 """
 
-import math
-from typing import NamedTuple
-
 import numpy as np
 
 from rakewell.operators.model_settings import ModelSettings
 
-_MAX_BINS = 32
-# Trees grow together in groups whose tree-by-pattern arrays have about this many entries.
-_ENTRIES_AT_ONCE = 50_000
-
 
 def fill_medians(x: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Replace NaN by the median over training rows. A feature that has none becomes 0."""
@@ -60,92 +53,3 @@ def logistic(
         if np.abs(step).max() < 1e-8:
             break
     return predict(beta), beta[1:]
-
-
-class _Bags(NamedTuple):
-    """What several trees drew: one entry per tree, pattern and label (``side``), with its rows and weight."""
-
-    trees: int
-    tree: np.ndarray
-    pattern: np.ndarray
-    side: np.ndarray
-    rows: np.ndarray
-    weight: np.ndarray
-
-
-def forest(
-    x: np.ndarray, counts: np.ndarray, weights: np.ndarray, settings: ModelSettings
-) -> tuple[np.ndarray, np.ndarray]:
-    """Probabilities and Gini importances of a weighted random forest."""
-    rng = np.random.default_rng(settings.seed)
-    bins = np.stack([_bin(column, counts.any(axis=0)) for column in x.T])
-    votes, importance = np.zeros(len(x)), np.zeros(x.shape[1])
-    at_once = max(1, _ENTRIES_AT_ONCE // len(x))
-    for first in range(0, settings.trees, at_once):
-        bags = _draw_bags(counts, weights, min(at_once, settings.trees - first), rng)
-        leaf_rates, gains = _grow(bins, bags, settings, rng)
-        votes += leaf_rates.sum(axis=0)
-        importance += _ratio(gains, gains.sum(axis=1, keepdims=True)).sum(axis=0)
-    return votes / settings.trees, _ratio(importance, importance.sum())
-
-
-def _bin(column: np.ndarray, trained: np.ndarray) -> np.ndarray:
-    values = np.unique(column[trained])
-    cuts = (values[1:] + values[:-1]) / 2
-    return np.searchsorted(cuts[:: math.ceil(len(values) / _MAX_BINS)], column)
-
-
-def _draw_bags(counts: np.ndarray, weights: np.ndarray, trees: int, rng: np.random.Generator) -> _Bags:
-    """Bagging gives each row a Poisson(1) count, so n identical rows get a Poisson(n) one between them."""
-    side, pattern = np.nonzero(counts)
-    n, mean_weight = counts[side, pattern], weights[side, pattern] / counts[side, pattern]
-    draws = rng.poisson(n, (trees, len(n)))
-    tree, drawn = np.nonzero(draws)
-    times = draws[tree, drawn].astype(float)
-    return _Bags(trees, tree, pattern[drawn], side[drawn], np.minimum(times, n[drawn]), times * mean_weight[drawn])
-
-
-def _grow(
-    bins: np.ndarray, bags: _Bags, settings: ModelSettings, rng: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray]:
-    """Grow trees level by level. Returns each tree's rate per pattern and its gain per feature."""
-    n_features, n_patterns = bins.shape
-    reached = np.repeat(np.arange(bags.trees)[:, None], n_patterns, axis=1)
-    node, entries = bags.tree, bags.tree * n_patterns + bags.pattern
-    gains, growing = np.zeros((bags.trees, n_features)), np.ones(bags.trees, bool)
-    for level in range(settings.depth):
-        nodes = np.arange(len(growing))
-        candidates = rng.random((len(nodes), n_features)).argsort(axis=1).T[: math.isqrt(n_features)]
-        options = np.stack([_gains(bins, bags, node, feature, settings.min_leaf) for feature in candidates])
-        choice, cut = np.divmod(options.reshape(-1, len(nodes)).argmax(axis=0), options.shape[1])
-        feature, gain = candidates[choice, nodes], options[choice, cut, nodes]
-        # A node without a useful split is a leaf: its patterns all go left from here on.
-        growing &= gain > 1e-9
-        cut[~growing] = _MAX_BINS
-        np.add.at(gains, (nodes >> level, feature), gain * growing)
-        goes_right = bins.take((feature * n_patterns).take(reached) + np.arange(n_patterns)) > cut.take(reached)
-        reached, growing = 2 * reached + goes_right, growing.repeat(2)
-        node = reached.take(entries)
-    positive, negative = np.bincount(bags.side * len(growing) + node, bags.weight, 2 * len(growing)).reshape(2, -1)
-    return _ratio(positive, positive + negative).take(reached), gains
-
-
-def _gains(bins: np.ndarray, bags: _Bags, node: np.ndarray, feature: np.ndarray, min_leaf: int) -> np.ndarray:
-    """By cut and node, the fall in impurity from splitting on the node's ``feature``; 0 if a side is too small."""
-    shape = (2, bins.max() + 1, len(feature))
-    value = bins.take((feature * bins.shape[1]).take(node) + bags.pattern)
-    slot = (bags.side * shape[1] + value) * shape[2] + node
-    left_rows = np.bincount(slot, bags.rows, math.prod(shape)).reshape(shape).sum(axis=0).cumsum(axis=0)
-    left = np.bincount(slot, bags.weight, math.prod(shape)).reshape(shape).cumsum(axis=1)
-    whole = left[:, -1:]
-    allowed = np.minimum(left_rows, left_rows[-1] - left_rows) >= min_leaf
-    return allowed * (_impurity(whole) - _impurity(left) - _impurity(whole - left))
-
-
-def _impurity(weights: np.ndarray) -> np.ndarray:
-    """Half the Gini impurity of a node, times its weight."""
-    return _ratio(weights[0] * weights[1], weights[0] + weights[1])
-
-
-def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-    return part / np.where(whole > 0, whole, 1)

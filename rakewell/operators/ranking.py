@@ -26,11 +26,16 @@ def ordered_pairs(
     This is the core of rank statistics. Pairs are totalled within each slice and then between the
     slices' totals, without being listed. ``higher``, ``lower`` and ``sums`` are totalled as well.
     """
-    tied = _task_per_slice(_slices(df, by, [order])).withColumn("pairs", 0.5 * F.col(higher) * F.col(lower))
+    tied = tied_pairs(_task_per_slice(_slices(df, by, [order])), higher, lower)
     slices = merge_pairs(tied, higher, lower, order, [*by, _SLICE], sums)
     return merge_pairs(slices, higher, lower, _SLICE, by, sums)
 
 
+def tied_pairs(df: DataFrame, higher: str, lower: str) -> DataFrame:
+    """Add the ``pairs`` within each row, which count half."""
+    return df.withColumn("pairs", 0.5 * F.col(higher) * F.col(lower))
+
+
 def merge_pairs(
     parts: DataFrame, higher: str, lower: str, order: str, by: Sequence[str], sums: Sequence[str] = ()
 ) -> DataFrame:

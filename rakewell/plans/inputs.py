@@ -41,9 +41,12 @@ def answered(rows: DataFrame) -> DataFrame:
     return rows.where(F.col(SUPPORT).isin(0, 1))
 
 
+def bought_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members who have two valid bought scores, with those and their ``ensemble``."""
+    scores = read_table(spark, data_dir, "member_scores").where("score_a BETWEEN 0 AND 1 AND score_b BETWEEN 0 AND 1")
+    return scores.withColumn("ensemble", ensemble_mean("score_a", "score_b"))
+
+
 def with_bought_scores(rows: DataFrame, data_dir: str) -> DataFrame:
-    """The rows of members who have two valid bought scores, with those and their ``ensemble``."""
-    scores = read_table(rows.sparkSession, data_dir, "member_scores")
-    probabilities = scores.where("score_a BETWEEN 0 AND 1 AND score_b BETWEEN 0 AND 1")
-    scored = attach(rows.where("person_id IS NOT NULL"), probabilities, MEMBER, "inner")
-    return scored.withColumn("ensemble", ensemble_mean("score_a", "score_b"))
+    """The rows of members who have ``bought_scores``, with those. A member may have any number of rows."""
+    return attach(rows.where("person_id IS NOT NULL"), bought_scores(rows.sparkSession, data_dir), MEMBER, "inner")

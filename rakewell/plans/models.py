@@ -9,6 +9,7 @@ from rakewell.jobs import modelling, weighting
 from rakewell.operators import group_models, metrics, models
 from rakewell.operators.estimation import poststratify
 from rakewell.operators.features import encode
+from rakewell.operators.model_settings import STANDARD_SETTINGS, ModelSettings
 from rakewell.operators.raking import rake
 from rakewell.operators.tabulate import melt
 from rakewell.plans import inputs
@@ -30,31 +31,29 @@ TRAINING_CUTOFF = datetime(2025, 7, 1, tzinfo=UTC)
 BOUGHT_SCORES = {name: name for name in ("score_a", "score_b", "ensemble")}
 
 
-def model_survey(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def model_survey(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: ModelSettings = STANDARD_SETTINGS
+) -> DataFrame:
     """Run the weighting job and then the modelling job, and return every interview's probabilities."""
-    predictions, _ = _weight_and_model(spark, data_dir, output, per_wave=False)
+    predictions, _ = _weight_and_model(spark, data_dir, output, per_wave=False, settings=settings)
     return predictions.select(*INTERVIEW, "weight", *models.PROBABILITIES.values())
 
 
-def model_each_wave(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the whole modelling job separately for every wave with 50 answers or more, of both kinds.
+def wave_model_accuracy(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the modelling job with a logistic model of its own for every wave with 50 answers, of both kinds.
 
-    Returns, from the written results, each wave's and model's in-sample and cross-validated accuracy,
-    and the feature that weighs most in it. The ensemble is not cross-validated.
+    Returns, from the written results, each wave's in-sample and cross-validated accuracy, and the
+    feature that weighs most in its model.
     """
     _, results = _weight_and_model(spark, data_dir, output, per_wave=True)
-    return results.select("*", F.explode("metrics").alias("model_name", "accuracy")).selectExpr(
+    return results.selectExpr(
         *WAVE,
-        "model_name",
         "n",
-        "accuracy.auc",
-        "accuracy.brier",
-        "cross_validation[model_name].mean_auc AS cv_mean_auc",
-        "cross_validation[model_name].std_auc AS cv_std_auc",
-        """CASE model_name
-             WHEN 'logit' THEN array_max(transform(logit_coefs, c -> (abs(c.coef), c.feature AS feature))).feature
-             WHEN 'rf' THEN feature_importance[0].feature
-           END AS top_feature""",
+        "metrics.logit.auc AS auc",
+        "metrics.logit.brier AS brier",
+        "cross_validation.logit.mean_auc AS cv_mean_auc",
+        "cross_validation.logit.std_auc AS cv_std_auc",
+        "array_max(transform(logit_coefs, c -> (abs(c.coef), c.feature AS feature))).feature AS top_feature",
     )
 
 
@@ -127,7 +126,8 @@ def score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact AUC of two bought scores and their ensemble against all answers ever given."""
     labelled = metrics.label_counts(inputs.responses(spark, data_dir), SUPPORT)
     people = labelled.groupBy(*MEMBER).agg(F.expr("sum(n_pos) AS n_pos"), F.expr("sum(n_neg) AS n_neg"))
-    counts = metrics.score_counts(inputs.with_bought_scores(people, data_dir), BOUGHT_SCORES)
+    # Both sides have one row per person, so there is no hot key to look for.
+    counts = metrics.score_counts(people.join(inputs.bought_scores(spark, data_dir), list(MEMBER)), BOUGHT_SCORES)
     accuracy = metrics.score_accuracy(counts, ["model_name"]).select("model_name", "n_pos", "n_neg", "auc")
     every_model = spark.tvf.explode(F.lit(list(BOUGHT_SCORES))).toDF("model_name")
     return every_model.join(accuracy, "model_name", "left").fillna(0, ["n_pos", "n_neg"])
@@ -148,9 +148,9 @@ def approx_score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _weight_and_model(
-    spark: SparkSession, data_dir: str, output: str | None, per_wave: bool
+    spark: SparkSession, data_dir: str, output: str | None, per_wave: bool, settings: ModelSettings = STANDARD_SETTINGS
 ) -> tuple[DataFrame, DataFrame]:
     output = output or scratch_folder(spark, "modelling")
     responses, targets = table_path(data_dir, "responses"), table_path(data_dir, "pop_targets")
     weighting.run(spark, responses, targets, f"{output}/weighting", table_format="parquet")
-    return modelling.run(spark, f"{output}/weighting", f"{output}/modelling", per_wave)
+    return modelling.run(spark, f"{output}/weighting", f"{output}/modelling", per_wave, settings=settings)

@@ -9,6 +9,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
@@ -63,7 +64,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that every executor can reach and that outlives any of them."""
+    """The folder that every executor can reach and that outlives any of them.
+
+    Only a local session may leave it unset, and then gets a temporary folder.
+    """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if root is None:
@@ -94,6 +98,11 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def largest_group(table: DataFrame, keys: Sequence[str]) -> int:
+    """The most rows that any key of a materialized table has."""
+    return table.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+
+
 def task_count(table: DataFrame) -> int:
     """How many tasks to give a materialized table: one per partition, and at least one per core."""
     return max(table.rdd.getNumPartitions(), table.sparkSession.sparkContext.defaultParallelism)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rakewell.jobs import modelling
-from rakewell.operators import features, group_models, models, pattern_arrays
+from rakewell.operators import features, group_models, models
 from rakewell.operators.features import Feature
 from rakewell.operators.model_settings import ModelSettings
 from rakewell.operators.models import SingleLabelError, TrainingSet
@@ -113,37 +113,38 @@ def test_the_forest_is_the_same_under_any_partitioning(planted, request):
     assert importances(planted.repartition(5)) == pytest.approx(first, abs=1e-12)
 
 
-@pytest.mark.parametrize("copies", [1, 40], ids=["bagged by row", "bagged in bundles"])
-def test_small_and_oversized_groups_get_equivalent_models(planted, request, copies):
-    rows = planted.withColumn("group", F.explode(F.array_repeat(F.lit(0), copies)))
-    patterns = materialize(models.feature_patterns(rows, PLANTED, "y", "w", ["group"]))
-
-    def fit():
-        scored = group_models.score_per_group(patterns, PLANTED_NAMES, ["group"], 50).toArrow().to_pandas()
-        (effects,) = scored.pop("effects").dropna()
-        coefs = group_models.logistic_per_group(patterns, PLANTED_NAMES, ["group"]).toPandas()
-        return scored.sort_values(PLANTED_NAMES, ignore_index=True), pd.DataFrame(list(effects)), coefs
-
-    in_task, task_effects, task_coefs = fit()
-    request.getfixturevalue("cluster_plans")
-    by_mllib, mllib_effects, mllib_coefs = fit()
-
-    assert_same_rows(task_coefs, mllib_coefs, 1e-5)
-    np.testing.assert_allclose(in_task.prob_logit, by_mllib.prob_logit, atol=1e-5)
-    assert 0 < (in_task.prob_rf - by_mllib.prob_rf).abs().mean() < 0.015
-    np.testing.assert_allclose(task_effects.importance, mllib_effects.importance, atol=0.03)
-    assert task_effects.importance.is_monotonic_decreasing
-    assert (task_effects.importance.sum(), task_effects.importance.iloc[-1]) == pytest.approx((1, 0))
-    weight = in_task.w_pos + in_task.w_neg
-    assert np.average(in_task.prob_rf, weights=weight) == pytest.approx(in_task.w_pos.sum() / weight.sum(), abs=0.01)
-
-
-def test_a_forest_never_splits_below_its_leaf_size():
-    x = np.array([[0.0], [1.0]])
-    for rows, separated in ((24, False), (200, True)):
-        counts = np.array([[rows, 0], [0, rows]])
-        probabilities, _ = pattern_arrays.forest(x, counts, counts * 1.0, FEW_TREES)
-        assert np.ptp(probabilities) == separated
+def test_a_groups_own_model_equals_the_pooled_model_of_its_rows(planted, cluster_plans):
+    patterns = materialize(models.feature_patterns(planted, PLANTED, "y", "w").withColumn("group", F.lit(0)))
+    scored = group_models.score_per_group(patterns, PLANTED_NAMES, ["group"])
+    pooled = models.fit_logistic(TrainingSet.of(patterns, PLANTED_NAMES))
+    both = models.predict_proba(scored, pooled, "prob_pooled").toArrow().to_pandas()
+    np.testing.assert_allclose(both.prob_logit, both.prob_pooled, atol=1e-5)
+    (effects,) = both.effects.dropna()
+    np.testing.assert_allclose([effect["coef"] for effect in effects], models.coefficients(pooled), atol=1e-5)
+
+
+@pytest.mark.parametrize("max_training_rows", [0, 1_500])
+def test_the_forest_ranks_planted_features_and_keeps_the_weighted_rate(planted, max_training_rows):
+    patterns = materialize(models.feature_patterns(planted, PLANTED, "y", "w"))
+    settings = ModelSettings(trees=50, max_training_rows=max_training_rows)
+    forest = models.fit_forest(TrainingSet.of(patterns, PLANTED_NAMES), settings)
+    importances = models.importances(forest)
+    assert importances == sorted(importances, reverse=True)
+    assert (sum(importances), importances[-1]) == pytest.approx((1, 0))
+    scored = models.predict_proba(patterns, forest, "p").toPandas()
+    weight = scored.w_pos + scored.w_neg
+    assert np.average(scored.p, weights=weight) == pytest.approx(scored.w_pos.sum() / weight.sum(), abs=0.01)
+
+
+@pytest.mark.parametrize(
+    ("n_rows", "n_marked", "separated"), [(5_000, 40, True), (5_001, 40, True), (240_000, 400, True), (5_000, 8, False)]
+)
+def test_the_leaf_size_counts_rows_at_every_table_size(spark, n_rows, n_marked, separated):
+    rows = spark.range(n_rows).selectExpr(f"int(id < {n_marked}) AS marked", "int(marked = 1 OR id % 10 < 3) AS y")
+    patterns = materialize(models.feature_patterns(rows, [Feature("marked", "marked")], "y"))
+    forest = models.fit_forest(TrainingSet.of(patterns, ["marked"]), ModelSettings(trees=20, max_training_rows=0))
+    probability = models.predict_proba(patterns, forest, "p").where("marked = 1").first().p
+    assert probability > 0.9 if separated else probability < 0.35
 
 
 def test_cross_validation_trains_on_the_other_folds_alone(spark, small):
