@@ -3,7 +3,8 @@
 Rows of one cell always weigh the same, so Spark first reduces each sample to its cell counts. The
 margins bound those (300 for the four usual demographics), whatever the number of rows. Samples are
 then spread over tasks and iterated there, with no job or shuffle per sweep, and the cell weights
-are joined back to the rows. Margins too fine for that are raked by ``raking_by_shuffle`` instead.
+are joined back to the rows. A sample that occupies too many cells is raked by
+``raking_by_shuffle`` instead.
 """
 
 from collections.abc import Sequence
@@ -19,8 +20,8 @@ from rakewell.operators import cell_arrays
 from rakewell.operators.cell_arrays import CellBatch, RakingRule, Shares
 from rakewell.operators.joins import attach, join_on
 from rakewell.operators.margins import Margins
-from rakewell.operators.raking_by_shuffle import rake_cells_by_shuffle
-from rakewell.session import materialize, spread
+from rakewell.operators.raking_by_shuffle import rake_cells_by_shuffle, sweep_changes_by_shuffle
+from rakewell.session import largest_group, materialize, spread
 
 MAX_CELLS_PER_TASK = 250_000
 STANDARD_RULE = RakingRule()
@@ -84,7 +85,8 @@ def rake_cells(
     ``iters``, ``converged``, ``raked_mean``, ``trim_lo`` and ``trim_hi`` (all of the last cycle),
     ``cycles``, and largest calibration gap after the first and last cycle, ``first_gap`` and ``max_gap``.
     """
-    if margins.grid_size > MAX_CELLS_PER_TASK:
+    cells, fit_in_tasks = _measured(cells, margins, by)
+    if not fit_in_tasks:
         return rake_cells_by_shuffle(cells, margins, by, rule)
     shares = _shares(margins)
     figures = ", ".join(f"{name} {kind}" for name, kind in _SAMPLE_FIGURES.items())
@@ -108,6 +110,7 @@ def rake_trace(
     cells: DataFrame, margins: Margins, by: Sequence[str] = (), rule: RakingRule = STANDARD_RULE
 ) -> DataFrame:
     """One row per sample and ``sweep``: its largest weight change ``delta``, 0 once ``converged``."""
+    cells, fit_in_tasks = _measured(cells, margins, by)
     shares = _shares(margins)
 
     @F.arrow_udf("array<double>")
@@ -117,10 +120,14 @@ def rake_trace(
         run = ~np.isnan(changes)
         return pa.ListArray.from_arrays(np.append(0, np.cumsum(run.sum(axis=1))), changes[run])
 
-    sweeps = _pack(cells, by).select(*by, F.posexplode(sweep_changes("cells.cell", "cells.n")).alias("at", "change"))
+    if fit_in_tasks:
+        changes = F.posexplode(sweep_changes("cells.cell", "cells.n")).alias("at", "change")
+        sweeps = _pack(cells, by).select(*by, changes).withColumn("sweep", F.col("at") + 1)
+    else:
+        sweeps = sweep_changes_by_shuffle(cells, margins, by, rule)
     converged = F.col("change") < rule.tolerance
     delta = F.when(converged, 0.0).otherwise(F.col("change"))
-    return sweeps.select(*by, (F.col("at") + 1).alias("sweep"), delta.alias("delta"), converged.alias("converged"))
+    return sweeps.select(*by, "sweep", delta.alias("delta"), converged.alias("converged"))
 
 
 def bootstrap_raked_rate(
@@ -138,6 +145,9 @@ def bootstrap_raked_rate(
     ``min_answered`` are skipped. Drawing rows with replacement is the same as a multinomial draw over
     cell and answer, so no row is ever copied or shuffled.
     """
+    cells, fit_in_tasks = _measured(cells, margins, by)
+    if not fit_in_tasks:
+        raise ValueError(f"The bootstrap needs samples that occupy at most {MAX_CELLS_PER_TASK:,} cells")
     shares = _shares(margins)
 
     @F.arrow_udf("array<double>")
@@ -151,14 +161,20 @@ def bootstrap_raked_rate(
     return samples.select(*by, F.explode(resampled_rates("cells", F.xxhash64(*by, F.lit(seed)))).alias("rate"))
 
 
+def _measured(cells: DataFrame, margins: Margins, by: Sequence[str]) -> tuple[DataFrame, bool]:
+    """The cells, and whether every sample's fit in a task. They are counted unless the margins prove it."""
+    if margins.grid_size <= MAX_CELLS_PER_TASK:
+        return cells, True
+    cells = materialize(cells)
+    return cells, largest_group(cells, by) <= MAX_CELLS_PER_TASK
+
+
 def _shares(margins: Margins) -> Shares:
-    if margins.grid_size > MAX_CELLS_PER_TASK:
-        raise ValueError(f"This diagnostic needs margins of at most {MAX_CELLS_PER_TASK:,} cells")
     return [list(shares.values()) for shares in margins.shares.values()]
 
 
 def _pack(cells: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per sample, holding its cells in a fixed order. The checked grid size bounds it."""
+    """One row per sample, holding its cells in a fixed order. ``_measured`` has bounded it."""
     totals = [name for name in cells.columns if name not in (*by, "cell")]
     packed = cells.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct("cell", *totals))).alias("cells"))
     return packed.where("size(cells) > 0")

@@ -1,10 +1,11 @@
-"""Raking for margins so fine that one sample's cells may not fit in a task.
+"""Raking for samples that occupy more cells than fit in a task.
 
 The cells stay spread over the cluster. Each step totals one variable's categories and joins their
 factors back, and lineage is cut after every sweep. Samples that have stopped keep a factor of 1.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,7 +27,8 @@ def rake_cells_by_shuffle(cells: DataFrame, margins: Margins, by: Sequence[str],
     pending = cells.withColumns({**margins.labels(), "weight": F.lit(1.0), "first_gap": F.lit(None).cast("double")})
     finished = None
     for cycle in range(1, rule.max_cycles + 1):
-        raked = _sweep_until_stable(pending.select(*carried).withColumnRenamed("weight", "raked"), margins, by, rule)
+        start = pending.select(*carried).withColumnRenamed("weight", "raked")
+        raked, _ = _sweep_until_stable(start, margins, by, rule)
         means = materialize(raked.groupBy(*by).agg(weighted_mean("raked", "n").alias("raked_mean")))
         trimmed = trim_weights(attach(raked, means, by), "raked", by, rule.trim, 1 - rule.trim, "n")
         trimmed = materialize(trimmed.drop("normalized", "trimmed"))
@@ -43,15 +45,24 @@ def rake_cells_by_shuffle(cells: DataFrame, margins: Margins, by: Sequence[str],
     return finished
 
 
-def _sweep_until_stable(cells: DataFrame, margins: Margins, by: Sequence[str], rule: RakingRule) -> DataFrame:
-    """Every step cuts its lineage with a written table, and sweeps alternate between two tables of cells.
+def sweep_changes_by_shuffle(cells: DataFrame, margins: Margins, by: Sequence[str], rule: RakingRule) -> DataFrame:
+    """Each sample's largest ``change`` of a weight in every ``sweep`` that it ran."""
+    _, changes = _sweep_until_stable(cells.withColumns({**margins.labels(), "raked": F.lit(1.0)}), margins, by, rule)
+    return reduce(DataFrame.unionByName, changes)
 
+
+def _sweep_until_stable(
+    cells: DataFrame, margins: Margins, by: Sequence[str], rule: RakingRule
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The raked cells, and the changes of each sweep.
+
+    Every step cuts its lineage with a written table, and sweeps alternate between two tables of cells.
     A checkpoint would pass on its size estimate, which every join multiplies until planning stalls.
     """
     folder = scratch_folder(cells.sparkSession, "raking")
     cells = write_table(cells.withColumns({"iters": F.lit(0), "converged": F.lit(False)}), folder, "cells-0")
     sizes = materialize(cells.groupBy(*by).agg(F.sum("n").alias("_size")))
-    moving = ~F.col("converged")
+    moving, trace = ~F.col("converged"), []
     for sweep in range(1, rule.max_sweeps + 1):
         if cells.where(moving).isEmpty():
             break
@@ -60,11 +71,13 @@ def _sweep_until_stable(cells: DataFrame, margins: Margins, by: Sequence[str], r
             factors = write_table(_factors(swept.where(moving), sizes, variable, shares, by), folder, f"factors-{step}")
             scaled = F.col("raked") * F.coalesce("_factor", F.lit(1.0))
             swept = attach(swept, factors, [*by, variable]).withColumn("raked", scaled).drop("_factor")
-        changes = swept.groupBy(*by).agg(F.max(F.abs(F.col("raked") - F.col("_start"))).alias("_change"))
+        change = F.max(F.abs(F.col("raked") - F.col("_start"))).alias("_change")
+        changes = materialize(swept.groupBy(*by, "converged").agg(change))
+        trace.append(changes.where(moving).select(*by, F.lit(sweep).alias("sweep"), F.col("_change").alias("change")))
         progress = {"iters": F.col("iters") + moving.cast("int"), "converged": F.col("_change") < rule.tolerance}
-        judged = attach(swept, materialize(changes), by).withColumns(progress)
+        judged = attach(swept, changes.drop("converged"), by).withColumns(progress)
         cells = write_table(judged.drop("_start", "_change"), folder, f"cells-{sweep % 2}")
-    return cells
+    return cells, trace
 
 
 def _factors(

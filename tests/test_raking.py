@@ -3,6 +3,7 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rakewell.operators import cell_arrays, raking, weights
 from rakewell.operators.cell_arrays import CellBatch, RakingRule
@@ -82,10 +83,27 @@ def test_raking_by_shuffle_equals_raking_in_tasks(spark, monkeypatch):
     cells = raking.count_cells(rows, margins, ["wave"])
     in_tasks = raking.rake_cells(cells, margins, ["wave"], rule).toPandas()
     assert set(zip(in_tasks.cycles, in_tasks.iters)) == {(1, 2), (2, 3)}
+    trace = raking.rake_trace(cells, margins, ["wave"], rule).toPandas()
     monkeypatch.setattr(raking, "MAX_CELLS_PER_TASK", 5)
+    assert_same_rows(raking.rake_trace(cells, margins, ["wave"], rule), trace)
     assert_same_rows(raking.rake_cells(cells, margins, ["wave"], rule).select(*in_tasks.columns), in_tasks)
 
 
+def test_fine_margins_are_raked_in_tasks_while_few_cells_are_occupied(spark, monkeypatch):
+    shares = {f"v{number}": dict(zip("01234", (0.1, 0.15, 0.2, 0.25, 0.3))) for number in range(7)}
+    margins = Margins(shares)
+    assert margins.grid_size > raking.MAX_CELLS_PER_TASK
+    monkeypatch.setattr(raking, "rake_cells_by_shuffle", lambda *_: pytest.fail("raked by shuffles"))
+    rows = spark.range(1_200).selectExpr(*[f"string(pmod(hash(id, '{name}'), 5)) AS {name}" for name in shares])
+    weighted = raking.rake(rows, margins).toPandas()
+    np.testing.assert_allclose(weighted.weight, brute_force.trim(brute_force.rake(weighted, shares)), atol=1e-7)
+
+    cells = raking.count_cells(rows, margins, n_answered=F.count("*"), n_positive=F.count_if(F.col("v0") == "4"))
+    assert raking.rake_trace(cells, margins).where("converged").count() == 1
+    rate = raking.bootstrap_raked_rate(cells, margins, replicates=20).agg(F.avg("rate")).first()[0]
+    assert rate == pytest.approx(0.3, abs=0.03)
+
+
 def test_any_table_can_be_raked_and_estimated(spark):
     answers = spark.range(2000).selectExpr(
         "id % 2 AS month",
