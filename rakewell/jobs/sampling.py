@@ -1,14 +1,14 @@
 """The sampling jobs: draw a wave's sample from the panel, as it comes or to quotas."""
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rakewell.functions.nested import literal
 from rakewell.functions.randomness import DEFAULT_SEED
-from rakewell.functions.scalars import round_up
 from rakewell.jobs.weighting import read_target_table
 from rakewell.operators import sampling
 from rakewell.operators.calibration import composition_bias
@@ -68,32 +68,31 @@ def with_selection_probability(members: DataFrame) -> DataFrame:
     return members.withColumn("sel_prob", sampling.inclusion_probability(SELECTION_RATE, SELECTION_MULTIPLIERS))
 
 
+def cell_quota(margins: Margins, size: int) -> Column:
+    """``size`` times the product of a ``cell``'s shares, rounded up; null with a null or unlisted value."""
+    share = F.lit(1.0)
+    for variable, label in margins.labels().items():
+        share *= F.try_element_at(literal(margins.shares[variable], "map<string,double>"), label)
+    return F.ceil(size * share)
+
+
 def invite_to_quotas(
-    members: DataFrame, margins: Margins, size: int, output: str, seed: int = DEFAULT_SEED
+    members: DataFrame, margins: Margins, size: int | Callable[[int], int], output: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Add each member's cell ``quota``, the members ``available`` for it, and who is ``selected``.
 
-    A cell's quota is ``size`` times the product of its shares, rounded up. A member with a null or
+    The sample's ``size`` is a number, or a function of the number of members. A member with a null or
     unlisted value has no cell. Cells that cannot fill their quota, empty ones too, are written out.
     """
-    spark, labels = members.sparkSession, margins.labels()
-    share = F.lit(1.0)
-    for variable, shares in margins.shares.items():
-        share *= F.try_element_at(literal(shares, "map<string,double>"), labels[variable])
-    quota = round_up(size * share)
-
-    located = margins.locate(members)
-    supply = materialize(located.groupBy("cell").agg(F.count("*").alias("available")))
-
-    def draw() -> DataFrame:
-        frame_rows = supply.agg(F.sum("available")).first()[0] or 0
-        return sampling.fill_quotas(located, quota, MEMBER, ["cell"], frame_rows, seed)
+    spark = members.sparkSession
+    draw = sampling.QuotaDraw(margins.locate(members), MEMBER, ["cell"], seed)
+    quota = cell_quota(margins, size(draw.frame_rows()) if callable(size) else size)
 
     def report_unfilled() -> None:
-        grid = spark.range(margins.grid_size).toDF("cell").join(supply, "cell", "left").fillna(0)
-        unfilled = grid.withColumns({**labels, "quota": quota}).where("available < quota")
+        grid = spark.range(margins.grid_size).toDF("cell").join(draw.supply(), "cell", "left").fillna(0)
+        unfilled = grid.withColumns({**margins.labels(), "quota": quota}).where("available < quota")
         if count := csv_files.write_csv(unfilled.drop("cell"), output, UNFILLED_QUOTAS).count():
             log.warning("%d cells cannot fill their quota; see %s/%s", count, output, UNFILLED_QUOTAS)
 
-    invited, _ = concurrently(spark, draw, report_unfilled)
+    invited, _ = concurrently(spark, partial(draw.fill, quota), report_unfilled)
     return invited.withColumn("available", F.expr("nvl2(quota, available, NULL)")).drop("cell")

@@ -10,7 +10,7 @@ from rakewell.functions.nested import record
 from rakewell.functions.scalars import nan_to_null, sigmoid
 from rakewell.functions.statistics import row_count
 from rakewell.operators.joins import attach
-from rakewell.operators.quantiles import percentiles
+from rakewell.operators.quantiles import percentiles_of_counts
 from rakewell.session import collect_bounded, materialize
 
 MAX_TERMS = 10_000
@@ -151,4 +151,4 @@ def _value_counts(df: DataFrame, names: Sequence[str], by: Sequence[str], freque
 
 
 def _medians(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    return percentiles(counts, "value", {"median": 0.5}, [*by, "feature"], "n")
+    return percentiles_of_counts(counts, {"median": 0.5}, [*by, "feature"])

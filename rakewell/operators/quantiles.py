@@ -2,19 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rakewell.functions.nested import literal
-from rakewell.functions.scalars import ColumnOrName, as_column, nan_to_null
-from rakewell.functions.statistics import row_count, sketch_shard
+from rakewell.functions.scalars import ColumnOrName, as_column, clamp, nan_to_null
+from rakewell.functions.statistics import row_count, sketch_shard, weighted_mean
 from rakewell.operators.joins import attach
 from rakewell.operators.ranking import running_totals
-from rakewell.session import materialize, max_group_rows
+from rakewell.session import largest_group, materialize, max_group_rows
 
 # A KLL sketch of this size is exact for as many values, and beyond that errs by about 0.014% in rank.
 _SKETCH_SIZE = 8192
-_BANDS_PER_DOUBLING = 2048
+# All doubles together fill under 270,000 bands, so a group's histogram always fits in a task.
+_BANDS_PER_DOUBLING = 64
 _SMALLEST_EXPONENT = -1075
 
 
@@ -25,22 +26,75 @@ def percentiles(
     by: Sequence[str] = (),
     frequency: str | None = None,
 ) -> DataFrame:
-    """Exact, linearly interpolated percentiles: one column for each entry of ``probabilities``.
+    """Exact, linearly interpolated percentiles: one column for each entry of ``probabilities``."""
+    summary = distribution(df, value, probabilities, by, frequency)
+    return summary.where(F.col("n") > 0 if by else F.lit(True)).select(*by, *probabilities)
 
-    Spark's ``percentile`` holds a group's distinct values in one buffer, so it is used only for
-    groups of checked size. Larger groups are searched across tasks, with the same result.
+
+def percentiles_of_counts(counts: DataFrame, probabilities: dict[str, float], by: Sequence[str]) -> DataFrame:
+    """``percentiles`` of a materialized table of each group's distinct ``value`` with its count ``n``.
+
+    Spark's ``percentile`` holds a group's distinct values in one buffer, so their number is checked.
+    """
+    if largest_group(counts, by) > max_group_rows(counts.sparkSession):
+        return percentiles(counts, "value", probabilities, by, "n")
+    known = counts.withColumn("value", nan_to_null(F.col("value").cast("double"))).dropna(subset="value")
+    found = F.percentile("value", literal(list(probabilities.values()), "array<double>"), F.col("n"))
+    return known.groupBy(*by).agg(*[found[index].alias(name) for index, name in enumerate(probabilities)])
+
+
+def distribution(
+    df: DataFrame,
+    value: ColumnOrName,
+    probabilities: dict[str, float],
+    by: Sequence[str] = (),
+    frequency: str | None = None,
+) -> DataFrame:
+    """Each group's exact percentiles, with ``n``, ``n_missing``, ``min``, ``max``, ``mean`` and ``clamped_mean``.
+
+    The last is the mean after clamping to the outermost percentiles. Without a ``frequency`` there is
+    also the population ``std``. The rows are read twice and never shuffled: once into a histogram
+    of narrow bands, and once to tell apart the values in the few bands that hold the wanted ranks.
     """
     number = nan_to_null(as_column(value).cast("double"))
-    values = df.select(*by, number.alias("_value"), row_count(frequency).alias("_n")).dropna(subset="_value")
-    sizes = values.groupBy(*by).agg(F.count("*").alias("_rows"))
-    large = materialize(sizes.where(F.col("_rows") > max_group_rows(df.sparkSession)))
-    if large.isEmpty():
-        return _in_one_buffer(values, probabilities, by)
-    if not by:
-        return _across_tasks(values, probabilities, by)
-    marked = attach(values, large, by)
-    small_groups = _in_one_buffer(marked.where("_rows IS NULL"), probabilities, by)
-    return small_groups.unionByName(_across_tasks(marked.where("_rows IS NOT NULL"), probabilities, by))
+    values = df.select(*by, number.alias("_value"), _band(number).alias("_band"), row_count(frequency).alias("_n"))
+    key, group = [*by, "_band"], Window.partitionBy(*by)
+    histogram = values.groupBy(*key).agg(
+        F.sum("_n").alias("n"),
+        F.min("_value").alias("_min"),
+        F.max("_value").alias("_max"),
+        clamp(weighted_mean("_value", "_n"), F.min("_value"), F.max("_value")).alias("_value"),
+        (F.var_pop("_value") * F.count("_value")).alias("_scatter"),
+    )
+    known = histogram.withColumn("_n", F.when(F.isnotnull("_band"), F.col("n")).otherwise(0))
+    wanted = F.array_contains(F.array(*map(_holds, probabilities.values())), True) & (F.col("_n") > 0)
+    centre = F.try_divide(F.sum(F.expr("_n * _value")).over(group), "total")
+    bands = materialize(_ranked_in_task(known, "_band", by).withColumns({"_wanted": wanted, "_centre": centre}))
+
+    searched = bands.where("_wanted")
+    exact = (
+        attach(values, searched.select(*key, "_centre"), key, "inner", key_sizes=searched)
+        .groupBy(*by, "_value")
+        .agg(F.sum("_n").alias("_n"), F.max("_centre").alias("_centre"))
+    )
+    # Every other band stands in as its mean, which no percentile falls on.
+    condensed = exact.unionByName(bands.where("NOT _wanted").drop("before", "total"), allowMissingColumns=True)
+    if searched.where(F.col("n") * 2 * len(probabilities) > max_group_rows(df.sparkSession)).isEmpty():
+        ranked = _ranked_in_task(condensed, "_value", by)
+    else:
+        ranked = running_totals(condensed, "_n", ["_value"], by)
+
+    scatter = F.sum(F.expr("_n * pow(_value - _centre, 2) + zeroifnull(_scatter)"))
+    return ranked.groupBy(*by).agg(
+        F.zeroifnull(F.sum("_n")).alias("n"),
+        F.zeroifnull(F.sum(F.when(F.isnull("_value"), F.col("n")))).alias("n_missing"),
+        F.min(F.coalesce("_min", "_value")).alias("min"),
+        F.max(F.coalesce("_max", "_value")).alias("max"),
+        F.max("_centre").alias("mean"),
+        *([] if frequency else [F.sqrt(F.try_divide(scatter, F.sum("_n"))).alias("std")]),
+        *[_percentile(probability).alias(name) for name, probability in probabilities.items()],
+        _clamped_mean(min(probabilities.values()), max(probabilities.values())).alias("clamped_mean"),
+    )
 
 
 def approx_percentiles(df: DataFrame, value: ColumnOrName, probabilities: dict[str, float], by: str) -> DataFrame:
@@ -56,35 +110,25 @@ def approx_percentiles(df: DataFrame, value: ColumnOrName, probabilities: dict[s
     return groups.select(by, "n", *[found[index].alias(name) for index, name in enumerate(probabilities)])
 
 
-def _in_one_buffer(values: DataFrame, probabilities: dict[str, float], by: Sequence[str]) -> DataFrame:
-    found = F.percentile("_value", literal(list(probabilities.values()), "array<double>"), F.col("_n"))
-    return values.groupBy(*by).agg(*[found[index].alias(name) for index, name in enumerate(probabilities)])
-
-
-def _across_tasks(values: DataFrame, probabilities: dict[str, float], by: Sequence[str]) -> DataFrame:
-    """Find the narrow bands that hold the wanted ranks, then tell apart only the values in those.
-
-    Both passes shuffle counts that the map tasks have already combined, never the rows.
-    """
-    banded = values.withColumn("_band", _band(F.col("_value")))
-    bands = _holders(banded, ["_band"], probabilities, by).select(*by, "_band", F.lit(True).alias("_wanted"))
-    marked = attach(banded, materialize(bands), [*by, "_band"])
-    narrowed = marked.withColumn("_value", F.when(F.col("_wanted"), F.col("_value")))
+def _ranked_in_task(counts: DataFrame, order: str, by: Sequence[str]) -> DataFrame:
+    """``running_totals`` of ``_n`` by a plain window, for groups of bounded size."""
+    group = Window.partitionBy(*by)
+    before = F.sum("_n").over(group.orderBy(order)) - F.col("_n")
+    return counts.withColumns({"before": before, "total": F.sum("_n").over(group)})
 
-    def interpolate(probability: float) -> Column:
-        neighbours = F.when(_holds(probability), F.col("_value"))
-        fraction = F.max(_position(probability)) % 1
-        return F.min(neighbours) + fraction * (F.max(neighbours) - F.min(neighbours))
 
-    holders = _holders(narrowed, ["_band", "_value"], probabilities, by)
-    return holders.groupBy(*by).agg(*[interpolate(p).alias(name) for name, p in probabilities.items()])
+def _percentile(probability: float) -> Column:
+    neighbours = F.when(_holds(probability), F.col("_value"))
+    below, above, fraction = F.min(neighbours), F.max(neighbours), F.max(_position(probability)) % 1
+    return F.when(below == above, below).otherwise(below + fraction * (above - below))
 
 
-def _holders(values: DataFrame, order: list[str], probabilities: dict[str, float], by: Sequence[str]) -> DataFrame:
-    """The distinct values of ``order`` that cover a rank next to any of the percentiles."""
-    counts = values.groupBy(*by, *order).agg(F.sum("_n").alias("_n"))
-    wanted = F.array_contains(F.array(*map(_holds, probabilities.values())), True)
-    return running_totals(counts, "_n", order, by).where(wanted)
+def _clamped_mean(low: float, high: float) -> Column:
+    """Ranks before the low percentile and after the high one count as those; the others as they are."""
+    first, end, before = F.ceil(_position(low)), F.floor(_position(high)) + 1, F.col("before")
+    inside = F.greatest(F.least(before + F.col("_n"), end) - F.greatest(before, first), F.lit(0))
+    tails = F.max(first) * _percentile(low) + F.max(F.col("total") - end) * _percentile(high)
+    return F.try_divide(F.sum(F.when(inside > 0, inside * F.col("_value")).otherwise(0)) + tails, F.max("total"))
 
 
 def _position(probability: float) -> Column:
@@ -97,6 +141,6 @@ def _holds(probability: float) -> Column:
 
 
 def _band(value: Column) -> Column:
-    """An order-preserving band about 0.03% wide, whatever the unit of the values."""
+    """An order-preserving band about 1% wide, whatever the unit of the values."""
     magnitude = F.floor((F.log2(F.abs(value)) - _SMALLEST_EXPONENT) * _BANDS_PER_DOUBLING)
-    return F.when(value > 0, magnitude).when(value < 0, -magnitude).otherwise(0)
+    return F.when(value > 0, magnitude).when(value < 0, -magnitude).when(value == 0, 0)

@@ -16,7 +16,7 @@ from rakewell.functions.randomness import DEFAULT_SEED, uniform
 from rakewell.functions.recoding import ordinal_bin
 from rakewell.functions.scalars import ColumnOrName, as_column, clamp
 from rakewell.operators.joins import attach
-from rakewell.operators.ranking import number_rows, running_totals
+from rakewell.operators.ranking import number_rows
 from rakewell.session import materialize, max_group_rows
 
 
@@ -35,36 +35,54 @@ def poisson_sample(df: DataFrame, probability: ColumnOrName, key: Sequence[str],
     return df.withColumn("selected", uniform("poisson_sample", key, seed) < as_column(probability))
 
 
-def fill_quotas(
-    df: DataFrame, quota: Column, key: Sequence[str], strata: Sequence[str], frame_rows: int, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Mark as ``selected`` exactly ``quota`` rows of each stratum, or all ``available`` if fewer.
+class QuotaDraw:
+    """A draw of exact numbers of rows from the strata of a frame, in which the smallest draws win.
 
-    ``quota`` may depend on the strata only; a null one selects nobody. The smallest draws win, but
-    the frame is never sorted or shuffled. A histogram of the draws finds the bin in which each quota
-    runs out, and only that bin's rows are ranked. Draws are uniform over sqrt(``frame_rows``) bins,
-    so neither a stratum's histogram nor a bin is much larger than that.
+    The frame is never sorted or shuffled. One pass makes a histogram of the draws, which also gives
+    the strata's sizes; a second ranks only the bin in which each quota runs out; and a third flags
+    every row by one comparison.
     """
-    bins = max(1, math.isqrt(frame_rows))
-    draw = uniform(",".join(["fill_quotas", *strata]), key, seed)
-    drawn = df.withColumns({"_draw": draw, "_bin": F.floor(draw * bins)})
-
-    histogram = running_totals(drawn.groupBy(*strata, "_bin").count(), "count", ["_bin"], strata)
-    wanted = F.least(F.zeroifnull(quota), F.col("total"))
-    runs_out_here = F.greatest(wanted, F.lit(1)).between(F.expr("before + 1"), F.expr("before + count"))
-    last_bins = histogram.where(runs_out_here).select(
-        *strata,
-        quota.cast("long").alias("quota"),
-        F.col("total").alias("available"),
-        F.col("_bin").alias("_last_bin"),
-        (wanted - F.col("before")).alias("_places"),
-    )
-
-    marked = attach(drawn, materialize(last_bins), strata)
-    place = F.row_number().over(Window.partitionBy(*strata, "_bin").orderBy("_draw", *key))
-    decided = marked.where("_bin != _last_bin").withColumn("selected", F.expr("_bin < _last_bin"))
-    contested = marked.where("_bin = _last_bin").withColumn("selected", place <= F.col("_places"))
-    return decided.unionByName(contested).drop("_draw", "_bin", "_last_bin", "_places")
+
+    _BINS = 1024
+
+    def __init__(self, df: DataFrame, key: Sequence[str], strata: Sequence[str] = (), seed: int = DEFAULT_SEED):
+        draw = uniform(",".join(["fill_quotas", *strata]), key, seed)
+        ticket = F.struct(draw.alias("_draw"), *key)
+        self._strata = list(strata) or ["_whole"]
+        self._drawn = df.withColumns({"_whole": F.lit(0), "_ticket": ticket, "_bin": F.floor(draw * self._BINS)})
+        self._histogram = materialize(self._drawn.groupBy(*self._strata, "_bin").agg(F.count("*").alias("n")))
+
+    def supply(self) -> DataFrame:
+        """The rows ``available`` in each stratum that has any."""
+        return self._histogram.groupBy(*self._strata).agg(F.sum("n").alias("available"))
+
+    def frame_rows(self) -> int:
+        return self._histogram.agg(F.sum("n")).first()[0] or 0
+
+    def fill(self, quota: Column) -> DataFrame:
+        """The frame with exactly ``quota`` rows of each stratum ``selected``, or all ``available`` if fewer.
+
+        ``quota`` may depend on the strata only; a null one selects nobody.
+        """
+        strata, stratum, last_bin = self._strata, Window.partitionBy(*self._strata), [*self._strata, "_bin"]
+        through = F.sum("n").over(stratum.orderBy("_bin"))
+        ranked = self._histogram.withColumns({"_before": through - F.col("n"), "available": F.sum("n").over(stratum)})
+        wanted = F.least(F.zeroifnull(quota), F.col("available"))
+        runs_out_here = F.greatest(wanted, F.lit(1)).between(F.expr("_before + 1"), F.expr("_before + n"))
+        places = {"quota": quota.cast("long"), "_places": wanted - F.col("_before")}
+        last_bins = materialize(ranked.where(runs_out_here).withColumns(places))
+
+        contested = attach(self._drawn.select(*last_bin, "_ticket"), last_bins, last_bin, "inner", key_sizes=last_bins)
+        place = F.row_number().over(Window.partitionBy(*last_bin).orderBy("_ticket"))
+        cut_offs = materialize(
+            contested.withColumn("_winning", F.when(place <= F.col("_places"), F.col("_ticket")))
+            .groupBy(*last_bin, "quota", "available")
+            .agg(F.max("_winning").alias("_cut_off"))
+        )
+        sizes = cut_offs.withColumnRenamed("available", "n")
+        marked = attach(self._drawn, cut_offs.drop("_bin"), strata, key_sizes=sizes)
+        selected = F.coalesce(F.col("_ticket") <= F.col("_cut_off"), F.lit(False))
+        return marked.withColumn("selected", selected).drop("_whole", "_ticket", "_bin", "_cut_off")
 
 
 def sample_exact(df: DataFrame, size: int, key: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
@@ -72,7 +90,7 @@ def sample_exact(df: DataFrame, size: int, key: Sequence[str], seed: int = DEFAU
     if size <= max_group_rows(df.sparkSession):
         drawn = df.withColumn("_draw", uniform("fill_quotas", key, seed))
         return drawn.orderBy("_draw", *key).limit(size).drop("_draw")
-    return fill_quotas(df, F.lit(size), key, (), df.count(), seed).where("selected").select(*df.columns)
+    return QuotaDraw(df, key, seed=seed).fill(F.lit(size)).where("selected").select(*df.columns)
 
 
 def assign_category(

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rakewell.functions.scalars import ColumnOrName, as_column, clamp, is_usable_weight
-from rakewell.functions.statistics import effective_n, row_count, weighted_mean
-from rakewell.operators.joins import attach, join_on
-from rakewell.operators.quantiles import percentiles
+from rakewell.functions.statistics import effective_n
+from rakewell.operators.joins import attach
+from rakewell.operators.quantiles import distribution
 from rakewell.session import materialize
 
 # A weight closer than this to a bound differs from it only by floating-point noise.
@@ -46,16 +46,11 @@ def trim_weights(
     ``weight``, which the second rescaling may push outside the bounds. Null weights stay null.
     Clamping commutes with scaling, so the bounds are found on the weights as they are.
     """
-    weight, rows = as_column(weight), row_count(frequency)
-    bounds = materialize(percentiles(df, weight, {"_low": low, "_high": high}, by, frequency))
+    weight = as_column(weight)
     clamped = clamp(weight, F.col("_low"), F.col("_high"))
     scales = materialize(
-        attach(df, bounds, by)
-        .groupBy(*by, "_low", "_high")
-        .agg(
-            weighted_mean(weight, rows).alias("_mean"),
-            weighted_mean(clamped, rows).alias("_clamped_mean"),
-            F.count("*").alias("n"),
+        distribution(df, weight, {"_low": low, "_high": high}, by, frequency).selectExpr(
+            *by, "_low", "_high", "mean AS _mean", "clamped_mean AS _clamped_mean", "n + n_missing AS n"
         )
     )
     results = {
@@ -79,13 +74,19 @@ def design_effect(df: DataFrame, weight: ColumnOrName, by: Sequence[str] = ()) -
         F.avg(weight).alias("weight_mean"),
         F.stddev_pop(weight).alias("weight_std"),
     )
-    deff = 1 + F.try_divide("weight_std", "weight_mean") ** 2
-    eff_n = effective_n("n", deff)
-    return spread.withColumns({"deff": deff, "eff_n": eff_n, "efficiency": F.try_divide(eff_n, "n")})
+    return _with_design_effect(spread)
 
 
 def describe_weights(
     df: DataFrame, weight: ColumnOrName, probabilities: dict[str, float], by: Sequence[str] = ()
 ) -> DataFrame:
-    """``design_effect`` with exact percentiles of the weights."""
-    return join_on(design_effect(df, weight, by), percentiles(df, weight, probabilities, by), by)
+    """``design_effect`` with exact percentiles of the weights, all from the percentiles' two passes."""
+    names = {"n_missing": "n_unusable"} | {name: f"weight_{name}" for name in ("min", "max", "mean", "std")}
+    spread = distribution(df, weight, probabilities, by).drop("clamped_mean")
+    return _with_design_effect(spread.withColumnsRenamed(names))
+
+
+def _with_design_effect(spread: DataFrame) -> DataFrame:
+    deff = 1 + F.try_divide("weight_std", "weight_mean") ** 2
+    eff_n = effective_n("n", deff)
+    return spread.withColumns({"deff": deff, "eff_n": eff_n, "efficiency": F.try_divide(eff_n, "n")})

@@ -46,18 +46,16 @@ def poisson_sample(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
 def exact_sample(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Flag a simple random sample of exactly one member in 25."""
     members = read_table(spark, data_dir, "panel_members").select(*MEMBER)
-    frame_rows = members.count()
-    size = math.ceil(frame_rows / MEMBERS_PER_INVITATION)
-    flagged = sampling.fill_quotas(members, F.lit(size), MEMBER, (), frame_rows, seed)
+    draw = sampling.QuotaDraw(members, MEMBER, seed=seed)
+    flagged = draw.fill(F.lit(_invitations(draw.frame_rows())))
     return flagged.selectExpr(*MEMBER, "quota AS sample_size", "selected")
 
 
 def quota_sample(spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
     """Flag the next wave's invitations to population quotas, and write out the cells that cannot be filled."""
-    members = read_table(spark, data_dir, "panel_members")
-    size = math.ceil(members.count() / MEMBERS_PER_INVITATION)
+    members, margins = read_table(spark, data_dir, "panel_members"), inputs.raking_margins(spark, data_dir)
     output = output or scratch_folder(spark, "quotas")
-    invited = sampling_job.invite_to_quotas(members, inputs.raking_margins(spark, data_dir), size, output, seed)
+    invited = sampling_job.invite_to_quotas(members, margins, _invitations, output, seed)
     return invited.select(*MEMBER, "quota", "available", "selected")
 
 
@@ -74,7 +72,10 @@ def mask_income(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) ->
 
 
 def imputation_holdout(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """How well an area's median bracket recovers masked incomes: counts of true against imputed bracket."""
+    """How well an area's median bracket recovers masked incomes: counts of true against imputed bracket.
+
+    Members without a listed income have no bracket to recover or to learn from, and take no part.
+    """
     margins = read_margins(spark, data_dir).only("income")
     members = read_table(spark, data_dir, "panel_members").where(margins.lists_every_value())
     masked = sampling.mask_values(members, "income", INCOME_HOLD_OUT, MEMBER, seed)
@@ -88,16 +89,17 @@ def bias_recovery(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
     """How much of the selection's bias raking removes, where the truth is known.
 
     Each handed-over model gives the whole frame a ``true_rate``. The unequal-probability sample is
-    raked to the frame's own margins, and its rate is compared with the truth before and after.
+    raked to the margins of the frame's members with listed values, and its rate is compared with
+    the truth before and after.
     """
     listed = inputs.raking_margins(spark, data_dir).lists_every_value()
-    members = sampling_job.with_selection_probability(read_table(spark, data_dir, "panel_members").where(listed))
+    members = sampling_job.with_selection_probability(read_table(spark, data_dir, "panel_members"))
     groups = materialize(
         sampling.poisson_sample(members, "sel_prob", MEMBER, seed)
         .groupBy(*DEMOGRAPHICS)
         .agg(F.count("*").alias("persons"), F.count_if("selected").alias("n"))
     )
-    sampled = rake_counts(groups.where("n > 0"), margins_from_head_counts(groups, RAKED))
+    sampled = rake_counts(groups.where("n > 0"), margins_from_head_counts(groups.where(listed), RAKED))
     models = load_linear_scores(read_table(spark, data_dir, "score_coefs"), DEMOGRAPHICS)
     scored = logistic_scores(sampled.unionByName(groups.where("n = 0"), allowMissingColumns=True), models)
     rates = scored.groupBy("model_name").agg(
@@ -119,3 +121,7 @@ def assign_member_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the whole frame with gap-free respondent ids, by area (unknown ones last) and then by member."""
     members = read_table(spark, data_dir, "panel_members").select(*MEMBER, "area_id")
     return assign_ids(members, [F.asc_nulls_last("area_id"), *MEMBER], "respondent_id").drop("area_id")
+
+
+def _invitations(n_members: int) -> int:
+    return math.ceil(n_members / MEMBERS_PER_INVITATION)

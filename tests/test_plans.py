@@ -5,6 +5,7 @@ import re
 import pytest
 
 from rakewell.plans.catalog import QUERIES
+from rakewell.sources import tables
 
 
 @pytest.fixture
@@ -42,3 +43,30 @@ def test_a_top_list_is_cut_before_its_shuffle(final_plan):
 @pytest.mark.parametrize("name", ["score_auc", "spearman_item_matrix", "assign_member_ids", "exact_sample"])
 def test_rankings_of_whole_tables_use_no_single_partition(final_plan, name):
     assert "SinglePartition" not in final_plan(name)
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "scans"),
+    [
+        ("trim_base_weights", "responses", 3),
+        ("weight_diagnostics", "responses", 2),
+        ("quota_sample", "panel_members", 3),
+        ("score_auc", "responses", 1),
+        ("score_auc", "member_scores", 1),
+    ],
+)
+def test_tables_are_scanned_no_more_often_than_needed(spark, small, cluster_plans, monkeypatch, name, table, scans):
+    rows_read, read_parquet = spark.sparkContext.accumulator(0), tables.read_parquet
+
+    def tally(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def read_and_tally(session, path, table_name):
+        rows = read_parquet(session, path, table_name)
+        return rows.mapInArrow(tally, rows.schema) if table_name == table else rows
+
+    monkeypatch.setattr(tables, "read_parquet", read_and_tally)
+    QUERIES[name](spark, small.folder).collect()
+    assert rows_read.value == scans * len(small.frame(table))

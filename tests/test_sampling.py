@@ -75,7 +75,7 @@ def test_draws_depend_on_seed_and_key_alone(spark, request):
 
 def test_quotas_of_none_some_and_more_than_all(spark):
     frame = spark.range(400).selectExpr("id", "array(NULL, 0, 1, 79, 80, 500)[int(id % 5 + id DIV 399)] AS wanted")
-    drawn = sampling.fill_quotas(frame, F.col("wanted"), ["id"], ["wanted"], 400)
+    drawn = sampling.QuotaDraw(frame, ["id"], ["wanted"]).fill(F.col("wanted"))
     assert dict(
         drawn.groupBy("wanted").agg(F.count_if("selected")).collect()
     ) == {None: 0, 0: 0, 1: 1, 79: 79, 80: 79, 500: 1}
@@ -94,6 +94,11 @@ def test_quota_sample_fills_each_cell(spark, request, tables, tmp_path):
         assert cell.selected.sum() == min(cell.quota.iloc[0], len(cell))
 
 
+def test_a_quota_just_over_a_whole_number_is_rounded_up(spark):
+    quota = sampling_job.cell_quota(Margins({"x": {"a": 0.1750000002, "b": 0.8249999998}}), 1_000)
+    assert [row[0] for row in spark.range(3).toDF("cell").select(quota).collect()] == [None, 176, 825]
+
+
 def test_unfilled_quotas_are_reported_even_for_empty_cells(spark, tmp_path, caplog):
     members = spark.range(10).selectExpr("id AS person_id", "if(id < 8, 'a', 'b') AS x")
     margins = Margins({"x": {"a": 0.5, "b": 0.25, "c": 0.25}})
@@ -161,17 +166,17 @@ def test_imputation_holdout(spark, awkward):
 
 def test_bias_recovery(spark, medium):
     frame = with_members(samples.poisson_sample(spark, medium.folder), medium).set_index("person_id")
-    for name, listed in medium.shares(*RAKED).items():
-        frame = frame[frame[name].isin(listed)]
+    listed = frame[np.all([frame[name].isin(levels) for name, levels in medium.shares(*RAKED).items()], axis=0)]
+    assert 0 < len(listed) < len(frame)
     sample = frame[frame.selected]
     weight = brute_force.trim(
-        brute_force.rake(sample, {name: frame[name].value_counts(True).to_dict() for name in RAKED})
+        brute_force.rake(sample, {name: listed[name].value_counts(True).to_dict() for name in RAKED})
     )
     scores = medium.frame("score_frame").pivot(index="person_id", columns="model_name", values="probability")
 
     found = samples.bias_recovery(spark, medium.folder).collect()
     assert {row.model_name for row in found} == set(scores)
     for row in found:
-        truth, sampled = scores[row.model_name][frame.index].mean(), scores[row.model_name][sample.index]
+        truth, sampled = scores[row.model_name].mean(), scores[row.model_name][sample.index]
         expected = (len(sample), truth, sampled.mean() - truth, np.average(sampled, weights=weight) - truth)
         assert (row.n_sampled, row.true_rate, row.bias_before, row.bias_after) == pytest.approx(expected)
