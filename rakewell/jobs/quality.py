@@ -69,15 +69,37 @@ def find_issues(
     They share two tables of counts, one of demographics and one of answers, so each column is read
     once. The interviews need no ``weight`` if their weighted ``cells`` are given.
     """
+
+    def check_demographics() -> DataFrame:
+        totals = materialize(category_totals(interviews, DEMOGRAPHICS, WAVE, "weight" if cells is None else None))
+        return _check_demographics(totals, margins, limits, cells)
+
     parts = concurrently(
         interviews.sparkSession,
-        lambda: _check_demographics(interviews, margins, limits, cells),
-        lambda: _check_answers(interviews, limits),
+        check_demographics,
+        lambda: _check_answers(materialize(count_answers(interviews)), limits),
         lambda: _check_statistics(stats, limits),
     )
     return quality.union_findings(*parts)
 
 
+def find_issues_in_counts(
+    categories: DataFrame,
+    answers: DataFrame,
+    cells: DataFrame,
+    stats: DataFrame,
+    margins: Margins,
+    limits: Thresholds = STANDARD_THRESHOLDS,
+) -> DataFrame:
+    """``find_issues`` without the interviews: from stored ``category_totals``, ``count_answers`` and cells."""
+    demographics = _check_demographics(categories, margins, limits, cells)
+    return quality.union_findings(demographics, _check_answers(answers, limits), _check_statistics(stats, limits))
+
+
+def count_answers(interviews: DataFrame) -> DataFrame:
+    return interviews.groupBy(*WAVE, *RANGES).agg(F.count("*").alias("n"))
+
+
 def summarize(findings: DataFrame, stats: DataFrame, limits: Thresholds = STANDARD_THRESHOLDS) -> DataFrame:
     """One row per wave: its verdict, its messages and its statistics."""
     stress_support_r = F.expr("max(measured) FILTER (WHERE check_name = 'consistency' AND subject = 'stress_support')")
@@ -85,10 +107,7 @@ def summarize(findings: DataFrame, stats: DataFrame, limits: Thresholds = STANDA
     return verdicts.join(stats, list(WAVE)).withColumn("target_moe", F.lit(limits.target_moe))
 
 
-def _check_demographics(
-    interviews: DataFrame, margins: Margins, limits: Thresholds, cells: DataFrame | None
-) -> DataFrame:
-    totals = materialize(category_totals(interviews, DEMOGRAPHICS, WAVE, "weight" if cells is None else None))
+def _check_demographics(totals: DataFrame, margins: Margins, limits: Thresholds, cells: DataFrame | None) -> DataFrame:
     missing = totals.groupBy(*WAVE, F.col("var_name").alias("subject")).agg(
         F.expr("sum(if(category IS NULL, n, 0)) AS n_missing"), F.expr("sum(n) AS n")
     )
@@ -101,8 +120,7 @@ def _check_demographics(
     )
 
 
-def _check_answers(interviews: DataFrame, limits: Thresholds) -> DataFrame:
-    answers = materialize(interviews.groupBy(*WAVE, *RANGES).agg(F.count("*").alias("n")))
+def _check_answers(answers: DataFrame, limits: Thresholds) -> DataFrame:
     return _as_findings(
         missingness=quality.check_missingness(answers, list(RANGES), WAVE, limits, "n"),
         range=quality.check_ranges(answers, RANGES, WAVE, "n"),

@@ -51,6 +51,12 @@ def run(
     Waves that do not converge are listed and logged, and keep their last weights.
     """
     survey = weigh(read_interviews(spark, responses), read_raking_margins(spark, targets), rule)
+    return write(survey, output, table_format)
+
+
+def write(survey: WeightedSurvey, output: str, table_format: str) -> WeightedSurvey:
+    """Write the weighted interviews and their statistics, and return them with the statistics as stored."""
+    spark = survey.stats.sparkSession
     write_interviews = partial(WRITERS[table_format], survey.interviews, output, WEIGHTED_TABLE)
 
     def write_statistics() -> DataFrame:
@@ -107,11 +113,16 @@ def answer_counts() -> dict[str, Column]:
     return {"n_answered": F.count(support), "n_positive": F.count_if(support == 1)}
 
 
-def weighted_cells(responses: DataFrame, margins: Margins, rule: RakingRule = STANDARD_RULE) -> DataFrame:
-    """Each wave's raked cells, with all the totals that ``weight_statistics`` needs."""
+def cell_totals(responses: DataFrame, margins: Margins) -> DataFrame:
+    """Each wave's cells with all the totals that ``weight_statistics`` needs. Those of two batches add up."""
     probability = F.when(is_finite("support_prob"), F.col("support_prob"))
     totals = answer_counts() | {"n_probabilities": F.count(probability), "sum_probabilities": F.sum(probability)}
-    return rake_cells(count_cells(responses, margins, WAVE, **totals), margins, WAVE, rule)
+    return count_cells(responses, margins, WAVE, **totals)
+
+
+def weighted_cells(responses: DataFrame, margins: Margins, rule: RakingRule = STANDARD_RULE) -> DataFrame:
+    """``cell_totals``, raked and trimmed."""
+    return rake_cells(cell_totals(responses, margins), margins, WAVE, rule)
 
 
 def weight_statistics(cells: DataFrame) -> DataFrame:
@@ -121,6 +132,7 @@ def weight_statistics(cells: DataFrame) -> DataFrame:
     """
     totals = cells.groupBy(*WAVE, "iters", "converged", "trim_lo", "trim_hi").agg(
         F.expr("sum(n) AS n"),
+        F.expr("sum(n_answered) AS n_answered"),
         F.sum(F.when(is_trimmed(F.expr("raked / raked_mean")), F.col("n")).otherwise(0)).alias("n_trimmed"),
         F.expr("min(weight) AS weight_min"),
         F.expr("max(weight) AS weight_max"),

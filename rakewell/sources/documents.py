@@ -108,9 +108,10 @@ def _whole_object(body: ColumnOrName, data_type: str, allow_nan: bool) -> Column
     """The body parsed strictly, or null.
 
     On its own ``from_json`` ignores whatever follows the first value. Inside brackets, the body must
-    be exactly one complete value.
+    be exactly one complete value, and a second value after it must still be seen.
     """
     options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(allow_nan).lower()}
     values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{data_type}>", options)
+    followed = F.from_json(F.concat(F.lit("["), body, F.lit(",{}]")), "array<struct<_:string>>", options)
     closed = F.endswith(F.rtrim(body, F.lit(" \t\r\n")), F.lit("}"))
-    return F.when((F.array_size(values) == 1) & closed, F.get(values, 0))
+    return F.when((F.array_size(values) == 1) & (F.array_size(followed) == 2) & closed, F.get(values, 0))

@@ -61,6 +61,20 @@ def publish(spark: SparkSession, draft: str, final: str) -> None:
         raise OSError(f"Could not publish {draft} as {final}")
 
 
+def listing_digest(spark: SparkSession, path: str) -> int:
+    """A number that changes with the names, sizes or times of the data files under ``path``. None is opened."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"{path} does not exist")
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return listing.selectExpr("zeroifnull(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller has itself made in this run."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The full URI of a path, as Spark understands it."""
     file_system, location = _resolve(spark, path)
@@ -85,7 +99,7 @@ def work_folder(spark: SparkSession, label: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        file_system.delete(location, True)
+        remove_own(spark, path)
 
 
 def _data_files(spark: SparkSession, path: str) -> Iterator[str]:

@@ -2,44 +2,73 @@
 
 Each update is written to a folder of its own and counts only once its marker exists, so a stop at
 any point leaves the old table or the new one. An update writes just the keys that it changes, and
-repeating a committed version does nothing, which makes a replayed micro-batch harmless. There must
-be one writer at a time. Superseded folders are left for the site's retention policy to remove.
+repeating a committed version does nothing, which makes a replayed micro-batch harmless. Files are
+sorted by key in small pages, so a lookup reads little more than the rows that it wants. There must
+be one writer at a time.
 """
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rakewell.operators.joins import attach
 from rakewell.session import materialize
 from rakewell.sources import files
-from rakewell.sources.tables import write_table
 
-_UPDATE, _SNAPSHOT = "update", "snapshot"
-_MAX_LISTED_VALUES = 1000
+_MAX_LISTED_KEYS = 10_000
+_MAX_RANGES = 64
+_PAGE_ROWS = 500
 
 
-def covering(df: DataFrame, column: str) -> Column:
-    """A filter that lets Parquet skip files without any of the values that ``column`` has in ``df``.
+def covering(df: DataFrame, *columns: str) -> Column:
+    """A filter that lets Parquet skip the pages without any of the values that ``columns`` have in ``df``.
 
-    It lists the values while they are few, and otherwise spans their range.
+    It lists the keys while they are few, and then ranges of them. If even those take too long to
+    find, it uses fewer columns, and in the end just the span of the first.
     """
-    values = [row[0] for row in df.select(column).distinct().take(_MAX_LISTED_VALUES + 1)]
-    if len(values) <= _MAX_LISTED_VALUES and None not in values:
-        return F.col(column).isin(values)
-    return F.isnull(column) | F.col(column).between(*df.agg(F.min(column), F.max(column)).first())
+    keys = df.select(*columns).distinct().take(_MAX_LISTED_KEYS + 1)
+    if len(keys) <= _MAX_LISTED_KEYS and not any(None in tuple(key) for key in keys):
+        return _any_range(columns, sorted(keys), _MAX_RANGES)
+    if len(columns) > 1:
+        return covering(df, *columns[:-1])
+    return F.isnull(*columns) | F.col(*columns).between(*df.agg(F.min(*columns), F.max(*columns)).first())
+
+
+class _Part(NamedTuple):
+    """A folder that holds the versions from ``first`` to ``last``."""
+
+    first: int
+    last: int
+
+    @classmethod
+    def parse(cls, name: str) -> "_Part":
+        kind, *versions = name.split("-")
+        return cls(0 if kind == "snapshot" else int(versions[0]), int(versions[-1]))
+
+    @property
+    def name(self) -> str:
+        if self.first == self.last:
+            return f"update-{self.last}"
+        return f"updates-{self.first}-{self.last}" if self.first else f"snapshot-{self.last}"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table at ``path``. An update replaces all rows of each ``key`` in it; without a key it appends."""
+    """A table at ``path``. An update replaces all rows of each ``key`` in it; without a key it appends.
+
+    Files are sorted by ``order``, or else by the key, or else by the first column.
+    """
 
     spark: SparkSession
     path: str
     key: Sequence[str] = ()
+    order: Sequence[str] = ()
+    _written: set[_Part] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def read(
         self, where: Column | None = None, before: int | None = None, schema: StructType | None = None
@@ -52,53 +81,111 @@ class StoredTable:
         parts = self._parts(before)
         if not parts:
             raise FileNotFoundError(f"No version of {self.path} has been committed")
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(f"{schema.toDDL()}, _version bigint, _removed boolean")
-        rows = reader.parquet(*[f"{self.path}/{kind}-{version}" for version, kind in parts])
-        if where is not None:
-            rows = rows.where(where)
-        if self.key and len(parts) > 1:
-            # Only the keys of later updates are shuffled or broadcast; the first part is the bulk.
-            later = rows.where(F.col("_version") > parts[0][0])
-            newest = materialize(later.groupBy(*self.key).agg(F.max("_version").alias("_newest")))
-            rows = attach(rows, newest, self.key).where("_newest IS NULL OR _newest = _version").drop("_newest")
-        return rows.where("NOT _removed").drop("_version", "_removed")
+        return self._newest(parts, where, schema).where("NOT _removed").drop("_version", "_removed")
 
     def read_matching(self, keys: DataFrame, before: int | None = None, schema: StructType | None = None) -> DataFrame:
-        """``read`` for the rows that match ``keys``, a materialized table of distinct leading key columns."""
-        return attach(self.read(covering(keys, keys.columns[0]), before, schema), keys, keys.columns, "inner")
+        """``read`` for the rows that match ``keys``, a materialized table of distinct leading sort columns."""
+        return attach(self.read(covering(keys, *keys.columns), before, schema), keys, keys.columns, "inner")
 
     def update(self, rows: DataFrame, version: int | None = None, removed: DataFrame | None = None) -> None:
         """Commit ``rows`` as the given or the next version. Keys in ``removed`` lose their earlier rows too."""
         if version is None:
-            version = max((number for number, _ in self._parts()), default=-1) + 1
+            version = self.next_version()
         marked = rows.withColumn("_removed", F.lit(False))
         if removed is not None:
             tombstones = removed.select(*self.key, F.lit(True).alias("_removed"))
             marked = marked.unionByName(tombstones, allowMissingColumns=True)
-        self._commit(marked, version, _UPDATE)
+        self._commit(marked, _Part(version, version))
 
-    def compact(self) -> None:
-        """Rewrite the current rows in one piece, so that reads skip all earlier updates."""
+    def compact(self, since: int = 0) -> None:
+        """Rewrite the versions from ``since`` on in one sorted piece. Earlier ones are not touched."""
         parts = self._parts()
-        if len(parts) > 1:
-            self._commit(self.read().withColumn("_removed", F.lit(False)), parts[-1][0], _SNAPSHOT)
+        recent = [part for part in parts if part.last >= since]
+        if len(recent) > 1:
+            whole = recent == parts
+            rows = self._newest(recent).where("NOT _removed" if whole else "true")
+            merged = _Part(0 if whole else recent[0].first, recent[-1].last)
+            self._commit(rows.repartitionByRange(*self._sort_columns(rows)), merged)
+
+    def superseded(self, before: int | None = None) -> list[str]:
+        """The folders that compaction has replaced, for readers of the versions ``before`` one or of later ones."""
+        return [f"{self.path}/{part.name}" for part in sorted(self._superseded(before))]
+
+    def expire(self, before: int | None = None) -> None:
+        """Remove those ``superseded`` folders that this object wrote. Any others are for a retention policy."""
+        for part in self._written & self._superseded(before):
+            files.remove_own(self.spark, self._marker(part))
+            files.remove_own(self.spark, f"{self.path}/{part.name}")
+            self._written.remove(part)
 
     def exists(self, before: int | None = None) -> bool:
-        return bool(self._parts(before))
-
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        marker = f"{self.path}/_committed/{kind}-{version}"
-        if not files.exists(self.spark, marker):
-            # Sorted files let later reads skip to the keys that they want.
-            ordered = rows.sortWithinPartitions((self.key or rows.columns)[0])
-            write_table(ordered.withColumn("_version", F.lit(version).cast("long")), self.path, f"{kind}-{version}")
-            files.create_marker(self.spark, marker)
-
-    def _parts(self, before: int | None = None) -> list[tuple[int, str]]:
-        """The last snapshot, if there is one, and the updates after it, in order."""
-        markers = (name.split("-") for name in files.list_names(self.spark, f"{self.path}/_committed"))
-        parts = sorted((int(version), kind) for kind, version in markers if before is None or int(version) < before)
-        snapshot = [part for part in parts if part[1] == _SNAPSHOT][-1:]
-        return snapshot + [part for part in parts if not snapshot or part[0] > snapshot[0][0]]
+        return bool(self._committed(before))
+
+    def next_version(self) -> int:
+        return max((part.last for part in self._committed()), default=-1) + 1
+
+    def _newest(self, parts: list[_Part], where: Column | None = None, schema: StructType | None = None) -> DataFrame:
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(f"{schema.toDDL()}, _version bigint, _removed boolean")
+        rows = reader.parquet(*[f"{self.path}/{part.name}" for part in parts])
+        if where is not None:
+            rows = rows.where(where)
+        if self.key and len(parts) > 1:
+            # Only the keys of later updates are shuffled or broadcast; the first part is the bulk.
+            later = rows.where(F.col("_version") > parts[0].last)
+            newest = materialize(later.groupBy(*self.key).agg(F.max("_version").alias("_newest")))
+            rows = attach(rows, newest, self.key).where("_newest IS NULL OR _newest = _version").drop("_newest")
+        return rows
+
+    def _commit(self, rows: DataFrame, part: _Part) -> None:
+        if not files.exists(self.spark, self._marker(part)):
+            versioned = rows.withColumn("_version", F.lit(part.last).cast("long"))
+            writer = versioned.sortWithinPartitions(*self._sort_columns(rows)).write.mode("overwrite")
+            path = files.output_path(self.spark, self.path, part.name)
+            writer.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(path)
+            files.create_marker(self.spark, self._marker(part))
+            self._written.add(part)
+
+    def _sort_columns(self, rows: DataFrame) -> Sequence[str]:
+        return self.order or self.key or rows.columns[:1]
+
+    def _marker(self, part: _Part) -> str:
+        return f"{self.path}/_committed/{part.name}"
+
+    def _committed(self, before: int | None = None) -> set[_Part]:
+        parts = map(_Part.parse, files.list_names(self.spark, f"{self.path}/_committed"))
+        return {part for part in parts if before is None or part.last < before}
+
+    def _superseded(self, before: int | None) -> set[_Part]:
+        return self._committed(before) - set(self._parts(before))
+
+    def _parts(self, before: int | None = None) -> list[_Part]:
+        """The fewest folders that hold all versions, oldest first."""
+        chosen: list[_Part] = []
+        for part in sorted(self._committed(before), key=lambda part: (-part.last, part.first)):
+            if not chosen or part.last < chosen[-1].first:
+                chosen.append(part)
+        return chosen[::-1]
+
+
+def _any_range(columns: Sequence[str], keys: list[Row], n_ranges: int) -> Column:
+    """Whether a row lies in one of at most ``n_ranges`` ranges that together hold the sorted ``keys``."""
+    if not keys:
+        return F.lit(False)
+    if n_ranges == 1 or len(keys) == 1:
+        return _between(columns, keys[0], keys[-1])
+    half = math.ceil(len(keys) / 2)
+    return _any_range(columns, keys[:half], n_ranges // 2) | _any_range(columns, keys[half:], n_ranges // 2)
+
+
+def _between(columns: Sequence[str], low: Sequence, high: Sequence) -> Column:
+    """A range of keys as plain comparisons, since Parquet cannot skip by a comparison of structs."""
+    first = F.col(columns[0])
+    if len(columns) == 1:
+        return first.between(low[0], high[0])
+    if low[0] == high[0]:
+        return (first == low[0]) & _between(columns[1:], low[1:], high[1:])
+    second = F.col(columns[1])
+    ends = ((first == low[0]) & (second >= low[1])) | ((first == high[0]) & (second <= high[1]))
+    return ends | ((first > low[0]) & (first < high[0]))

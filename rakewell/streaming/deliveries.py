@@ -29,8 +29,8 @@ class DeliveryChecks(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, limits: Thresholds = STANDARD_THRESHOLDS) -> None:
         super().__init__(spark, folder)
         self.limits = limits
-        self.seen = self.table("seen_lines")
-        self.quarantine = self.table("quarantine")
+        self.seen = self.table("seen_lines", order=LINE)
+        self.quarantine = self.table("quarantine", order=LINE)
         self.result = self.table("verdicts", ["delivery_id"])
 
     def process(self, batch: DataFrame, version: int) -> None:
@@ -71,7 +71,7 @@ class DeliveryUpserts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.quarantine = self.table("quarantine")
+        self.quarantine = self.table("quarantine", order=LINE)
         self.result = self.table("interviews", INTERVIEW)
 
     def process(self, batch: DataFrame, version: int) -> None:

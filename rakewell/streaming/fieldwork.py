@@ -1,5 +1,8 @@
 """Stream jobs on interviews as they arrive from the field."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +12,12 @@ from rakewell.jobs import quality, weighting
 from rakewell.operators.features import LinearScore
 from rakewell.operators.joins import attach
 from rakewell.operators.margins import Margins
-from rakewell.operators.raking import apply_weights
+from rakewell.operators.raking import apply_weights, rake_cells
 from rakewell.operators.ranking import running_totals
-from rakewell.operators.tabulate import levels
-from rakewell.questionnaire import INTERVIEW, SUPPORT, WAVE, valid
+from rakewell.operators.tabulate import category_totals, levels
+from rakewell.questionnaire import DEMOGRAPHICS, INTERVIEW, RANGES, SUPPORT, WAVE, valid
 from rakewell.session import concurrently, materialize
-from rakewell.sources.stored_table import covering
+from rakewell.sources.stored_table import StoredTable, covering
 from rakewell.streaming.job import StreamJob, add_to_totals, first_arrivals
 
 LATE_AFTER_HOURS = 48
@@ -24,7 +27,9 @@ _MICROS_PER_HOUR = 3_600_000_000
 class WaveWeights(StreamJob):
     """Current weights, statistics and quality verdict of every wave.
 
-    Any new row changes all of its wave's weights, so a batch replaces the waves it touches, and no others.
+    Any new row changes all of its wave's weights, but those follow from a few hundred counts that
+    add up. So interviews are appended once and never read again: a batch adds to the counts of the
+    waves that it touches, and replaces the weights of their cells.
     """
 
     source_table = "responses"
@@ -32,25 +37,44 @@ class WaveWeights(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, margins: Margins) -> None:
         super().__init__(spark, folder)
         self.margins = margins
-        self.weights = self.table("weighted_interviews", WAVE)
+        self.interviews = self.table("interviews", order=WAVE)
+        self.cells = self.table("weighted_cells", WAVE)
+        self.categories = self.table("category_counts", WAVE)
+        self.answers = self.table("answer_counts", WAVE)
         self.result = self.table("waves", WAVE)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        interviews = batch
-        if self.weights.exists(before=version):
-            touched = materialize(batch.select(*WAVE).distinct())
-            interviews = batch.unionByName(self.weights.read_matching(touched, before=version, schema=batch.schema))
-        cells = materialize(weighting.weighted_cells(interviews, self.margins))
+        def reweight() -> DataFrame:
+            totals = add_to_totals(weighting.cell_totals(batch, self.margins), self.cells, version, ["cell"])
+            return commit(self.cells, rake_cells(totals, self.margins, WAVE))
+
+        def recount(table: StoredTable, counts: DataFrame, within: Sequence[str]) -> DataFrame:
+            return commit(table, add_to_totals(counts, table, version, within))
+
+        def commit(table: StoredTable, rows: DataFrame) -> DataFrame:
+            rows = materialize(rows)
+            table.update(rows, version)
+            return rows
 
-        def update_weights() -> None:
-            self.weights.update(apply_weights(interviews, cells, self.margins, WAVE), version)
+        categories, answers, cells = concurrently(
+            self.spark,
+            partial(recount, self.categories, category_totals(batch, DEMOGRAPHICS, WAVE), ["var_name", "category"]),
+            partial(recount, self.answers, quality.count_answers(batch), list(RANGES)),
+            reweight,
+        )
 
-        def update_verdicts() -> None:
+        def judge() -> None:
             stats = materialize(weighting.weight_statistics(cells))
-            findings = quality.find_issues(interviews, stats, self.margins, cells=cells)
+            findings = quality.find_issues_in_counts(categories, answers, cells, stats, self.margins)
             self.result.update(quality.summarize(findings, stats), version)
 
-        concurrently(self.spark, update_weights, update_verdicts)
+        concurrently(self.spark, judge, partial(self.interviews.update, batch, version))
+
+    def weighted_interviews(self) -> DataFrame:
+        """All interviews so far with their current ``weight``. A batch's weights are committed before its rows."""
+        version = self.interviews.next_version()
+        cells = self.cells.read(before=version)
+        return apply_weights(self.interviews.read(before=version), cells, self.margins, WAVE)
 
 
 class DailySupport(StreamJob):
@@ -60,7 +84,7 @@ class DailySupport(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.seen = self.table("seen_interviews")
+        self.seen = self.table("seen_interviews", order=INTERVIEW)
         self.result = self.table("days", [*WAVE, "field_day"])
 
     def process(self, batch: DataFrame, version: int) -> None:
@@ -98,6 +122,7 @@ class QuotaMonitor(StreamJob):
     """Every planned wave's demographic quotas: how full each is, and when it was filled.
 
     A late row can move the moment of filling back, so touched waves are recounted from their arrivals.
+    Waves that are registered without a target have no quotas, and their arrivals are not kept.
     """
 
     source_table = "responses"
@@ -105,13 +130,15 @@ class QuotaMonitor(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, waves: DataFrame, margins: Margins) -> None:
         super().__init__(spark, folder)
         self.planned = waves.where("target_n > 0").select(*WAVE, "target_n")
+        self.unplanned = waves.where("target_n IS NULL OR target_n <= 0").select(*WAVE)
         self.margins = margins
-        self.arrivals = self.table("arrivals")
+        self.arrivals = self.table("arrivals", order=INTERVIEW)
         self.result = self.table("quotas", WAVE)
         self._lists_every_wave = False
 
     def process(self, batch: DataFrame, version: int) -> None:
         logged = batch.select(*INTERVIEW, *self.margins.variables, "received_at")
+        logged = attach(logged, self.unplanned, WAVE, "left_anti")
         _, waves = concurrently(
             self.spark,
             lambda: self.arrivals.update(first_arrivals(logged, self.arrivals, INTERVIEW, version), version),
@@ -154,7 +181,7 @@ class InterviewScores(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, model: LinearScore) -> None:
         super().__init__(spark, folder)
         self.model = model
-        self.result = self.table("scores")
+        self.result = self.table("scores", order=INTERVIEW)
 
     def process(self, batch: DataFrame, version: int) -> None:
         probability = self.model.probability()

@@ -1,7 +1,7 @@
 """What all stream jobs share: exactly-once updates of stored tables from arriving files.
 
 Rows count however late they are, so no watermark could ever expire streaming state. The state is
-therefore kept in Parquet tables, of which a batch reads only the waves or deliveries that it touches.
+therefore kept in Parquet tables, of which a batch reads only the pages with the keys that it touches.
 Batch ``b`` reads the versions before ``b + 1`` and commits that version. Replayed after a stop, it
 sees the same input and completes whichever commits are missing.
 """
@@ -17,17 +17,22 @@ from rakewell.session import materialize
 from rakewell.sources import tables
 from rakewell.sources.stored_table import StoredTable
 
+# A backlog is worked off in batches of at most this many files.
+FILES_PER_BATCH = 1_000
+
 
 class StreamJob(ABC):
     """Keeps the table ``result`` under ``folder`` current.
 
-    ``source_table`` names the arrivals' schema. Every ``compact_every`` batches, each table's updates
-    are merged, so that the number of files to read does not grow with the age of the stream.
+    ``source_table`` names the arrivals' schema. Every ``compact_every`` updates of a table are merged
+    into one, every ``compact_every`` of those again, and so on. Both the files to read and the times
+    that a row is rewritten thus grow only with the logarithm of the stream's age. The folders that one
+    merge replaces are removed at the next, which leaves their readers time to finish.
     """
 
     source_table: str
     result: StoredTable
-    compact_every = 200
+    compact_every = 16
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
@@ -37,7 +42,7 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, version: int) -> None:
         """Commit ``version`` of every table, from ``batch`` and the versions before it."""
 
-    def start(self, source: str, files_per_batch: int | None = None, every: str | None = None) -> StreamingQuery:
+    def start(self, source: str, files_per_batch: int = FILES_PER_BATCH, every: str | None = None) -> StreamingQuery:
         """Process the files at ``source`` that earlier runs have not: at an interval, or just once."""
         return (
             tables.read_stream(self.spark, source, self.source_table, files_per_batch)
@@ -47,23 +52,27 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, source: str, files_per_batch: int | None = None) -> DataFrame:
+    def catch_up(self, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """Process everything that has arrived, and return the current result."""
         self.start(source, files_per_batch).awaitTermination()
         if not self.result.exists():
             self.process(self.spark.createDataFrame([], tables.ddl(tables.SCHEMAS[self.source_table])), 0)
         return self.result.read()
 
-    def table(self, name: str, key: Sequence[str] = ()) -> StoredTable:
-        self._tables.append(StoredTable(self.spark, f"{self.folder}/{name}", key))
+    def table(self, name: str, key: Sequence[str] = (), order: Sequence[str] = ()) -> StoredTable:
+        self._tables.append(StoredTable(self.spark, f"{self.folder}/{name}", key, order))
         return self._tables[-1]
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         self.process(batch, version)
-        if version % self.compact_every == 0:
+        span = 1
+        while version % (span * self.compact_every) == 0:
+            span *= self.compact_every
+        if span > 1:
             for table in self._tables:
-                table.compact()
+                table.expire(before=version)
+                table.compact(since=version - span + 1)
 
 
 def first_arrivals(rows: DataFrame, log: StoredTable, key: Sequence[str], version: int) -> DataFrame:
@@ -78,11 +87,15 @@ def first_arrivals(rows: DataFrame, log: StoredTable, key: Sequence[str], versio
     return arrivals.join(log.read_matching(keys, before=version, schema=keys.schema), list(key), "left_anti")
 
 
-def add_to_totals(increments: DataFrame, totals: StoredTable, version: int) -> DataFrame:
-    """For the keys in ``increments``, each of its other columns plus the stored value of that column."""
+def add_to_totals(increments: DataFrame, totals: StoredTable, version: int, within: Sequence[str] = ()) -> DataFrame:
+    """For the keys in ``increments``, each of its other columns plus the stored value of that column.
+
+    A key may have a row for each value of ``within``; those without an increment are carried over.
+    """
     if not totals.exists(before=version):
         return increments
-    increments = materialize(increments)
-    earlier = totals.read_matching(increments.select(*totals.key), before=version, schema=increments.schema)
-    sums = [F.sum(name).alias(name) for name in increments.columns if name not in totals.key]
-    return increments.unionByName(earlier).groupBy(*totals.key).agg(*sums)
+    increments, row = materialize(increments), [*totals.key, *within]
+    keys = materialize(increments.select(*totals.key).distinct()) if within else increments.select(*totals.key)
+    earlier = totals.read_matching(keys, before=version, schema=increments.schema)
+    sums = [F.sum(name).alias(name) for name in increments.columns if name not in row]
+    return increments.unionByName(earlier).groupBy(*row).agg(*sums)

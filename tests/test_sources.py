@@ -51,6 +51,26 @@ def test_a_writer_does_not_replace_files_of_other_origin(spark, tmp_path):
     assert (tmp_path / "table" / "by_hand.csv").exists()
 
 
+@pytest.mark.parametrize("name", ["a.csv", "z.csv", "part-two.csv", "_notes", "inner/by_hand.csv"])
+def test_a_foreign_file_among_part_files_is_found(spark, tmp_path, name):
+    csv_files.write_csv(spark.range(0, 8, 1, 8), str(tmp_path), "table")
+    foreign = tmp_path / "table" / name
+    foreign.parent.mkdir(exist_ok=True)
+    foreign.write_text("id\n1\n")
+    with pytest.raises(FileExistsError):
+        csv_files.write_csv(spark.range(1), str(tmp_path), "table")
+    assert foreign.exists()
+
+
+def test_text_after_a_stray_bracket_makes_a_document_unreadable(spark):
+    # The damage to these documents is made up for the test.
+    endings = {"": True, "] junk }": False, ",{}] junk }": False, ",{}": False}
+    bodies = spark.createDataFrame([(ending, '{"age":{"a":1}}' + ending) for ending in endings], ["ending", "body"])
+    targets = documents.parse_targets(bodies).withColumn("readable", F.isnotnull("targets"))
+    for parsed in (documents.parse_weight_reports(bodies, ["ending"]), targets):
+        assert dict(parsed.select("ending", "readable").collect()) == endings
+
+
 def test_a_line_is_rejected_for_the_first_reason_that_applies(spark):
     # These damaged lines are made up for the test.
     outcomes = {
@@ -127,6 +147,29 @@ class TestStoredTable:
         assert self.values(table.read()) == ["again", "c", "d", "new"]
         assert {file.split("/")[-2] for file in table.read().inputFiles()} == {"snapshot-1", "update-2"}
 
+    def test_a_partial_compaction_leaves_older_files_and_keeps_removals(self, spark, table, change):
+        table.update(change, removed=spark.sql("VALUES (3) AS t(key)"))
+        table.update(change.where("key = 4").withColumn("value", F.lit("again")))
+        table.compact(since=1)
+        assert self.values(table.read()) == ["again", "c", "new"]
+        assert {file.split("/")[-2] for file in table.read().inputFiles()} == {"update-0", "updates-1-2"}
+
+    def test_only_superseded_folders_of_its_own_are_expired(self, spark, table, change, tmp_path):
+        restarted = StoredTable(spark, str(tmp_path), ["key"])
+        restarted.update(change)
+        restarted.compact()
+        restarted.expire(before=1)
+        assert (tmp_path / "update-1").exists()
+        restarted.expire()
+        assert {path.name for path in tmp_path.iterdir()} == {"_committed", "update-0", "snapshot-1"}
+        assert restarted.superseded() == [str(tmp_path / "update-0")]
+        assert self.values(restarted.read()) == ["added", "c", "d", "new"]
+
+    @pytest.mark.parametrize("one_in", [3, 97, 5_000])
+    def test_ranges_of_compound_keys_cover_all_of_them(self, spark, one_in):
+        rows = spark.range(50_000).selectExpr("id % 40 AS a", "string(id) AS b", f"id % {one_in} = 0 AS wanted")
+        assert rows.where(F.col("wanted") & ~covering(rows.where("wanted"), "a", "b")).isEmpty()
+
     def test_many_keys_are_covered_by_their_range(self, spark):
-        assert spark.range(9000).where(covering(spark.range(10, 5000, 2), "id")).count() == 4989
+        assert spark.range(90_000).where(covering(spark.range(10, 50_000, 2), "id")).count() == 49_989
         assert spark.range(9000).where(covering(spark.range(10, 50, 2), "id")).count() == 20

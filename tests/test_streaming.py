@@ -12,9 +12,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rakewell.plans import streams
+from rakewell.plans import inputs, streams
 from rakewell.sources import files
 from rakewell.sources.stored_table import StoredTable
+from rakewell.streaming.fieldwork import WaveWeights
 from rakewell.streaming.job import StreamJob
 from tests import awkward_tables
 from tests.comparing import assert_same_rows
@@ -74,12 +75,37 @@ def test_a_batch_rewrites_only_the_weights_of_its_waves(spark, awkward, tmp_path
     for part, arrivals in enumerate((~late, late)):
         pq.write_table(rows.filter(arrivals), inbox / f"{part}.parquet")
         streams.stream_wave_weighting(spark, str(inbox.parent), str(tmp_path))
-    weights = tmp_path / "weighted_interviews"
-    assert set(pd.read_parquet(weights / "update-2").wave_id) == {awkward_tables.DIRTY}
-    stored = StoredTable(spark, str(weights), ["wave_id"]).read()
+    assert set(pd.read_parquet(tmp_path / "weighted_cells" / "update-2").wave_id) == {awkward_tables.DIRTY}
+    stored = WaveWeights(spark, str(tmp_path), inputs.raking_margins(spark, awkward.folder)).weighted_interviews()
     assert_same_rows(stored.select("wave_id", "respondent_id", "weight"), awkward.expected("weight_survey"))
 
 
+@pytest.mark.parametrize("name", ["stream_wave_weighting", "stream_daily_support", "stream_score_interviews"])
+def test_one_row_for_a_large_wave_reads_and_writes_little(spark, awkward, tmp_path, monkeypatch, name):
+    inbox, output = empty_inbox(awkward, "responses", tmp_path / "tables"), tmp_path / "output"
+    wave = pq.read_table(awkward.path("responses")).filter(pc.field("wave_id") == awkward_tables.HOT).drop_null()
+    rows = wave.take([number % len(wave) for number in range(20_001)])
+    rows = rows.set_column(0, "respondent_id", [[f"R{(number + 9_123) % len(rows):05}" for number in range(len(rows))]])
+    pq.write_table(rows[1:], inbox / "0.parquet")
+    getattr(streams, name)(spark, str(inbox.parent), str(output))
+    records_read, newest = [], StoredTable._newest
+
+    def count_records(table, parts, where=None, schema=None):
+        scan = spark.read.parquet(*[f"{table.path}/{part.name}" for part in parts])
+        scan = scan if where is None else scan.where(where)
+        scan.collect()
+        leaf = scan._jdf.queryExecution().executedPlan().collectLeaves().head()
+        records_read.append(leaf.metrics().apply("numOutputRows").value())
+        return newest(table, parts, where, schema)
+
+    monkeypatch.setattr(StoredTable, "_newest", count_records)
+    pq.write_table(rows[:1], inbox / "1.parquet")
+    getattr(streams, name)(spark, str(inbox.parent), str(output))
+    *lookups, _whole_result = records_read
+    assert 0 < sum(lookups) <= 2_000
+    assert all(len(pd.read_parquet(update)) <= 300 for update in output.glob("*/update-2"))
+
+
 def test_quotas_are_listed_before_anything_arrives(spark, awkward, tmp_path):
     inbox = empty_inbox(awkward, "responses", tmp_path / "tables")
     unfilled = "wave_id, var_name, category, quota, 0 AS n, quota AS shortfall, NULL::TIMESTAMPTZ AS filled_at"
