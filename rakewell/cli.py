@@ -1,14 +1,14 @@
 """Run the survey jobs and standing queries from the command line or under spark-submit."""
 
 import argparse
+import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from rakewell.jobs import modelling, quality, release, sampling, weighting
-from rakewell.operators.models import SingleLabelError
+from rakewell.jobs import intake, modelling, quality, release, sampling, weighting
 from rakewell.plans.catalog import QUERIES
 from rakewell.session import build_session
 from rakewell.sources.tables import write_table
@@ -16,17 +16,23 @@ from rakewell.sources.tables import write_table
 # Each option is passed to the command's function under the same name.
 _OPTIONS = {
     "frame": {"required": True, "help": "the panel members, as Parquet"},
-    "responses": {"required": True, "help": "the interviews, as Parquet or headered CSV"},
+    "responses": {"required": True, "help": "the interviews, as Parquet or (except to screen) headered CSV"},
+    "delivery_lines": {"required": True, "help": "the lines of suppliers' deliveries, as Parquet"},
+    "changes": {"required": True, "help": "the corrections and withdrawals, as Parquet"},
     "targets": {"required": True, "help": "the population margins, as Parquet or nested JSON"},
     "weighted": {"required": True, "help": "the output folder of the weight command"},
     "output": {"required": True, "help": "the folder to write under"},
     "size": {"type": int, "help": f"members to keep (default {sampling.SAMPLE_SIZE})"},
     "seed": {"type": int, "help": "seed of the random draws"},
     "table_format": {"choices": list(weighting.WRITERS), "help": "format of the interview table (default csv)"},
-    "per_wave": {"action": "store_true", "help": "fit separate models for every wave"},
+    "per_wave": {"action": "store_true", "help": "fit a separate logistic model for every wave, and no forest"},
 }
+# These parameters are dataclasses, and each of their fields is an option.
+_SETTINGS = {"rule": "raking and trimming", "settings": "models", "limits": "quality thresholds"}
 _JOBS = {
     "sample": (sampling.run, "draw and number a sample of the panel"),
+    "consolidate": (intake.consolidate, "combine interviews, deliveries and corrections, then weight and check"),
+    "screen": (intake.screen, "set aside impossible, contradictory and repeat interviews, then weight and check"),
     "weight": (weighting.run, "rake and trim every wave"),
     "model": (modelling.run, "fit, validate and apply the support models"),
     "check": (quality.run, "run the quality checks on weighted waves"),
@@ -38,9 +44,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("rakewell").setLevel(logging.INFO)
+    run = arguments.pop("run")
     try:
-        arguments.pop("run")(build_session(), **arguments)
-    except (FileNotFoundError, FileExistsError, SingleLabelError) as error:
+        for name, standard in _settings_of(run).items():
+            arguments[name] = type(standard)(**{option: arguments.pop(option) for option in vars(standard)})
+        run(build_session(), **arguments)
+    except (FileNotFoundError, FileExistsError, ValueError) as error:
         raise SystemExit(f"rakewell: {error}") from error
 
 
@@ -63,7 +72,11 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         for option in inspect.signature(run).parameters:
             if option in _OPTIONS:
-                command.add_argument(f"--{option.replace('_', '-')}", **_OPTIONS[option])
+                command.add_argument(_flag(option), **_OPTIONS[option])
+        for parameter, standard in _settings_of(run).items():
+            group = command.add_argument_group(_SETTINGS[parameter], inspect.getdoc(standard))
+            for option, value in dataclasses.asdict(standard).items():
+                group.add_argument(_flag(option), type=type(value), default=value, metavar="N", help=f"default {value}")
 
     query = commands.add_parser(
         "query",
@@ -78,5 +91,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _settings_of(run: Callable) -> dict[str, object]:
+    parameters = inspect.signature(run).parameters
+    return {name: parameter.default for name, parameter in parameters.items() if name in _SETTINGS}
+
+
+def _flag(option: str) -> str:
+    return f"--{option.replace('_', '-')}"
+
+
 def _purpose(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]

@@ -12,12 +12,16 @@ from rakewell.operators import association, calibration, estimation, metrics, ta
 from rakewell.operators.margins import Margins
 from rakewell.operators.model_settings import STANDARD_SETTINGS, ModelSettings
 from rakewell.operators.models import PROBABILITIES
-from rakewell.operators.raking import apply_weights
+from rakewell.operators.raking import apply_weights, rake_trace
+from rakewell.operators.ranking import latest_rows
 from rakewell.questionnaire import (
     ANSWERS,
     BIAS_PRONE,
+    CONFIDENCE,
     DEMOGRAPHICS,
+    HIGH_INCOME,
     INCOME_PREFIXES,
+    LOW_INCOME,
     RAKED,
     REPORTED,
     STRESS,
@@ -86,7 +90,7 @@ def write_tables(
 
 def _headline(weighted: DataFrame, stats: DataFrame, waves: DataFrame) -> list[Chart]:
     compared = estimation.compare_estimates(stats, waves, "benchmark_rate", WAVE)
-    rates = compared.withColumn("unweighted_moe", margin_of_error("unweighted", "n")).selectExpr(
+    rates = compared.withColumn("unweighted_moe", margin_of_error("unweighted", "n_answered")).selectExpr(
         *WAVE,
         "shift",
         "benchmark_gap",
@@ -113,7 +117,9 @@ def _sampling(weighted: DataFrame, stats: DataFrame, margins: Margins) -> list[C
 def _subgroups(weighted: DataFrame) -> list[Chart]:
     rated = weighted.withColumn(STRESS, valid(STRESS))
     support = estimation.subgroup_estimates(rated, valid(SUPPORT), "weight", [*REPORTED, STRESS], WAVE)
+    gap = estimation.overall_gap(weighted, valid(SUPPORT), "weight", "income", (LOW_INCOME, HIGH_INCOME), WAVE)
     return [
+        Chart("income_gap", gap, "'overall'", "gap"),
         Chart("support", support, _CATEGORY_LABEL, "rate", "rate - moe", "rate + moe"),
         Chart("stress_correlation", association.pearson(weighted, STRESS, SUPPORT, WAVE), "'pearson'", "r"),
     ]
@@ -147,13 +153,23 @@ def _quality(weighted: DataFrame, stats: DataFrame, cells: DataFrame, margins: M
     listed = findings.where("severity != 'info'")
     totals = tabulate.category_totals(cells, margins.variables, WAVE, "weight", "n")
     gaps = calibration.calibration_table(totals, margins, WAVE)
+    sweeps = rake_trace(cells.select(*WAVE, "cell", "n"), margins, WAVE)
+    stress_support = association.pearson(weighted, STRESS, SUPPORT, WAVE).withColumn("link", F.lit("stress_support"))
+    confidence_stress = association.spearman_of_ratings(weighted, CONFIDENCE, STRESS, WAVE)
+    links = stress_support.unionByName(confidence_stress.withColumn("link", F.lit("confidence_stress")))
     return [
+        Chart("convergence", latest_rows(sweeps, WAVE, ["sweep"]), "'last_change'", "delta", note=_warning("converged")),
+        Chart("p_values", association.with_significance(links), "link", "p_value"),
         Chart("verdict", verdicts, "figure", "value", note="status"),
         Chart("findings", listed, "concat_ws(': ', check_name, subject)", "measured", note="severity"),
-        Chart("calibration", gaps, _CATEGORY_LABEL, "gap", note="if(ok, NULL, 'warning')"),
+        Chart("calibration", gaps, _CATEGORY_LABEL, "gap", note=_warning("ok")),
     ]
 
 
+def _warning(unless: str) -> str:
+    return f"if({unless}, NULL, 'warning')"
+
+
 def _write_chart(chart: Chart, output: str, panel: str) -> DataFrame:
     return tables.write_table(chart.table, f"{output}/{panel}", chart.name).selectExpr(
         *WAVE,

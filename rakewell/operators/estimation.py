@@ -162,6 +162,23 @@ def estimate_matrix(
     )
 
 
+def overall_gap(
+    df: DataFrame,
+    outcome: ColumnOrName,
+    weight: ColumnOrName,
+    variable: str,
+    levels: tuple[str, str],
+    by: Sequence[str] = (),
+    frequency: str | None = None,
+) -> DataFrame:
+    """Each sample's rows and rate at a low and a high level, and their ``gap``; null if a level has no rows."""
+    rows = row_count(frequency)
+    sides = {side: F.when(F.col(variable) == level, as_column(outcome)) for side, level in zip(("low", "high"), levels)}
+    counts = [F.sum(F.when(value.isNull(), 0).otherwise(rows)).alias(f"n_{side}") for side, value in sides.items()]
+    rates = [weighted_mean(value, rows * as_column(weight)).alias(f"rate_{side}") for side, value in sides.items()]
+    return df.groupBy(*by).agg(*counts, *rates).withColumn("gap", F.expr("rate_low - rate_high"))
+
+
 def estimate_gap(
     df: DataFrame,
     outcome: ColumnOrName,
@@ -172,24 +189,14 @@ def estimate_gap(
     by: Sequence[str] = (),
     min_n: int = MIN_CELL_ROWS,
 ) -> DataFrame:
-    """The ``gap`` in rate between a low and a high level, ranked over the values of ``within``.
+    """The ``overall_gap`` for each value of ``within``, ranked.
 
     Both levels need ``min_n`` rows. Gaps that agree to nine places share a ``gap_rank``.
     """
-    low, high = (F.when(F.col(variable) == level, as_column(outcome)) for level in levels)
-    sides = (
-        df.where(F.col(variable).isin(*levels))
-        .dropna(subset=within)
-        .groupBy(*by, within)
-        .agg(
-            F.count(low).alias("n_low"),
-            F.count(high).alias("n_high"),
-            weighted_mean(low, weight).alias("rate_low"),
-            weighted_mean(high, weight).alias("rate_high"),
-        )
-    )
-    gaps = sides.where(F.least("n_low", "n_high") >= min_n).withColumn("gap", F.expr("rate_low - rate_high"))
-    return gaps.withColumn("gap_rank", F.rank().over(Window.partitionBy(*by).orderBy(round_even("gap", 9).desc())))
+    compared = df.where(F.col(variable).isin(*levels)).dropna(subset=within)
+    gaps = overall_gap(compared, outcome, weight, variable, levels, [*by, within])
+    ranking = F.rank().over(Window.partitionBy(*by).orderBy(round_even("gap", 9).desc()))
+    return gaps.where(F.least("n_low", "n_high") >= min_n).withColumn("gap_rank", ranking)
 
 
 def poststratify(population: DataFrame, rate: ColumnOrName, persons: str, by: Sequence[str]) -> DataFrame:

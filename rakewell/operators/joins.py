@@ -25,13 +25,25 @@ def attach(
     """
     if not on:
         return join_on(rows, table, on, how)
-    spark = rows.sparkSession
-    size, limit = size_in_bytes(table), max_broadcast_bytes(spark)
-    if size <= limit:
+    size = size_in_bytes(table)
+    if size <= max_broadcast_bytes(rows.sparkSession):
         return join_on(rows, F.broadcast(table), on, how)
+    return salted_join(rows, table, on, how, key_sizes, size)
+
 
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    key_sizes: DataFrame | None = None,
+    table_bytes: int | None = None,
+) -> DataFrame:
+    """``attach`` by shuffle, for a table that grows in step with the rows."""
+    spark = rows.sparkSession
+    size = size_in_bytes(table) if table_bytes is None else table_bytes
     # A hash join spares sorting the rows, provided that one partition of the table fits in memory.
-    strategy = "shuffle_hash" if size <= limit * shuffle_partitions(spark) else "merge"
+    strategy = "shuffle_hash" if size <= max_broadcast_bytes(spark) * shuffle_partitions(spark) else "merge"
     salts = _salts_of_hot_keys(rows, on, key_sizes)
     if salts.isEmpty():
         return join_on(rows, table.hint(strategy), on, how)

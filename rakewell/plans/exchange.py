@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rakewell.functions.statistics import weighted_mean
-from rakewell.jobs import ingestion, targets, weighting
+from rakewell.jobs import ingestion, intake, targets, weighting
 from rakewell.jobs.corrections import InterviewStore, WeightStore
 from rakewell.plans import inputs
-from rakewell.questionnaire import SUPPORT, WAVE, valid
+from rakewell.questionnaire import INTERVIEW, SUPPORT, WAVE, valid
 from rakewell.session import scratch_folder
 from rakewell.sources.csv_files import write_csv
 from rakewell.sources.deliveries import accepted_records, judge_lines, latest_records
 from rakewell.sources.documents import parse_weight_reports, write_targets
-from rakewell.sources.tables import RECORD, read_margins, read_table
+from rakewell.sources.tables import RECORD, read_margins, read_table, table_path
 
 
 def ingest_deliveries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -41,6 +41,21 @@ def weight_deliveries(spark: SparkSession, data_dir: str, output: str | None = N
     return weighting.read_stats_reports(spark, output).select(*WAVE, "n", "iters", "deff", "eff_n", "support.*")
 
 
+def consolidate_waves(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Assemble every wave from stored interviews, deliveries and corrections, and weight and check it."""
+    sources = [table_path(data_dir, name) for name in ("responses", "delivery_lines", "response_changes", "pop_targets")]
+    waves = intake.consolidate(spark, *sources, output or scratch_folder(spark, "consolidation"))
+    counts = ("n", "n_changed", "n_delivered", "n_stored")
+    return waves.select(*WAVE, *counts, "deff", "weighted", "moe_95", "n_warnings", "n_errors", "status")
+
+
+def screen_interviews(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Flag impossible, self-contradicting and repeat interviews, and weight and check each wave without them."""
+    sources = [table_path(data_dir, name) for name in ("responses", "pop_targets")]
+    screened = intake.screen(spark, *sources, output or scratch_folder(spark, "screening"))
+    return screened.select(*INTERVIEW, *intake.FLAGS, "kept", "weight", "wave_status")
+
+
 def export_responses_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Hand the interviews over as headered CSV, and return what the files hold."""
     records = inputs.responses(spark, data_dir).select(*WAVE, *RECORD)

@@ -14,5 +14,8 @@ def names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return expand(resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def expand(text: str) -> str:
     return re.sub(r"\{\{(\w+)\}\}", lambda included: f"(\n{statement(included[1])})", text)

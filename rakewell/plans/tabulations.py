@@ -28,6 +28,7 @@ from rakewell.sources.tables import read_margins, read_table
 
 TOP_WORRIES = 8
 P_VALUE_PLACES = 6
+NEGLIGIBLE_P_VALUE = 1e-300
 
 
 def fieldwork_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +106,13 @@ def pearson_stress_support(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tested(association.pearson(inputs.responses(spark, data_dir), STRESS, SUPPORT, WAVE))
 
 
+def spearman_confidence_stress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each wave's rank correlation of economic confidence with financial stress, and its unrounded test."""
+    ranked = association.spearman_of_ratings(inputs.responses(spark, data_dir), CONFIDENCE, STRESS, WAVE)
+    p_value = F.when(F.col("p_value") < NEGLIGIBLE_P_VALUE, 0.0).otherwise(F.col("p_value"))
+    return association.with_significance(ranked).withColumn("p_value", p_value).withColumnRenamed("r", "rho")
+
+
 def spearman_item_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact rank correlations, with tests, between the four numeric items over all waves."""
     pairs, key = list(combinations([*RANGES, "support_prob"], 2)), ["item_a", "item_b"]

@@ -23,14 +23,20 @@ def spark() -> SparkSession:
     return session
 
 
+def given_tables(name: str) -> Tables:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Tables(f"{os.environ['TEST_DATA_DIR']}/{name}")
+
+
 @pytest.fixture(scope="session")
 def small() -> Tables:
-    return Tables(f"{os.environ['TEST_DATA_DIR']}/sf0.001")
+    return given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium() -> Tables:
-    return Tables(f"{os.environ['TEST_DATA_DIR']}/sf0.01")
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rakewell.operators import association, estimation, metrics
 from rakewell.plans import models, tabulations
-from rakewell.questionnaire import DEMOGRAPHICS, RANGES, STRESS, SUPPORT
+from rakewell.questionnaire import CONFIDENCE, DEMOGRAPHICS, RANGES, STRESS, SUPPORT
 from tests import brute_force
 from tests.comparing import assert_same_rows
 
@@ -26,6 +26,18 @@ def test_pearson_stress_support(spark, awkward):
     assert_same_rows(found, pd.DataFrame(expected, columns=found.columns))
 
 
+def test_spearman_confidence_stress_keeps_the_digits_of_tiny_p_values(spark, awkward):
+    found = tabulations.spearman_confidence_stress(spark, awkward.folder)
+    waves = awkward.frame("responses").groupby("wave_id")[[CONFIDENCE, STRESS]]
+    expected = [(wave_id, *correlation_test(pairs, "spearman")[:3]) for wave_id, pairs in waves]
+    assert_same_rows(found.drop("p_value"), pd.DataFrame(expected, columns=found.columns[:-1]))
+    for row in found.dropna(subset="t_stat").collect():
+        # Without association, asin(rho) has a density proportional to a power of its cosine.
+        angles = np.linspace([np.arcsin(abs(row.rho)), 0], np.pi / 2, 2_000_000)
+        tail, whole = np.trapezoid(np.cos(angles) ** (row.n - 3), angles, axis=0)
+        assert row.p_value == pytest.approx(tail / whole, rel=1e-6, abs=0)
+
+
 def test_spearman_item_matrix(spark, awkward, both_plans):
     rows = awkward.frame("responses")
     pairs = combinations([*RANGES, "support_prob"], 2)

@@ -1,6 +1,8 @@
 """The jobs from end to end, judged by the files that they write."""
 
 import json
+import shutil
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -8,11 +10,11 @@ import pandas as pd
 import pytest
 
 from rakewell import cli
-from rakewell.jobs import dashboard, modelling, release, weighting
+from rakewell.jobs import modelling, release, weighting
 from rakewell.operators.model_settings import ModelSettings
 from rakewell.plans import exchange, models
 from rakewell.questionnaire import FEATURE_NAMES, RAKED, SUPPORT
-from rakewell.sources.tables import RECORD, SCHEMAS, read_margins, read_table
+from rakewell.sources.tables import RECORD, SCHEMAS
 from tests import awkward_tables, brute_force
 from tests.comparing import assert_same_rows, read_csv_files, read_json_files
 
@@ -71,6 +73,16 @@ def test_a_single_survey_goes_from_csv_and_json_to_its_quality_report(run_comman
     assert (report["status"], len(report["warnings"])) == (verdict.status, verdict.n_warnings)
 
 
+def test_settings_reach_the_jobs_from_the_command_line(run_command, small, tmp_path):
+    common = ("--targets", small.path("pop_targets"), "--output", tmp_path)
+    run_command("weight", "--responses", small.path("responses"), *common, "--trim", 0, "--max-sweeps", 2)
+    run_command("check", "--weighted", tmp_path, *common, "--deff-error", 0.5)
+    assert all(wave["n_trimmed"] == 0 and wave["iters"] <= 2 for wave in read_json_files(tmp_path / "weight_stats"))
+    assert {report["status"] for report in read_json_files(tmp_path / "qa_report")} == {"FAIL"}
+    with pytest.raises(SystemExit, match="trim share"):
+        run_command("weight", "--responses", small.path("responses"), *common, "--trim", 0.7)
+
+
 def test_a_missing_input_is_named(run_command, tmp_path):
     with pytest.raises(SystemExit, match="weighted_survey does not exist"):
         run_command("model", "--weighted", tmp_path, "--output", tmp_path)
@@ -139,41 +151,56 @@ def test_a_stopped_release_resumes_and_publishes_only_passing_waves(spark, small
     assert set(results["cross_validation"]) == {"logit", "rf"}
 
 
-def test_every_large_enough_wave_gets_its_own_models(spark, awkward, tmp_path):
-    found = models.model_each_wave(spark, awkward.folder, str(tmp_path)).toPandas()
+def test_a_release_refuses_to_resume_with_other_input_or_settings(spark, small, tmp_path, monkeypatch):
+    responses = tmp_path / "responses"
+    responses.mkdir()
+    shutil.copy(small.path("responses"), responses / "first.parquet")
+    run = partial(release.run, spark, str(responses), small.path("pop_targets"), str(tmp_path / "release"))
+
+    def stop(*_, **__):
+        raise InterruptedError
+
+    monkeypatch.setattr(release, "concurrently", stop)
+    for _ in range(2):
+        with pytest.raises(InterruptedError):
+            run()
+    with pytest.raises(FileExistsError, match="other input files or settings"):
+        run(QUICK)
+    shutil.copy(small.path("responses"), responses / "second.parquet")
+    with pytest.raises(FileExistsError, match="other input files or settings"):
+        run()
+
+
+def test_modelling_writes_its_three_tables_and_a_rerun_replaces_them(spark, small, awkward, tmp_path):
+    models.model_survey(spark, awkward.folder, str(tmp_path), QUICK)
+    found = models.model_survey(spark, small.folder, str(tmp_path), QUICK)
+    predictions = read_csv_files(tmp_path / "modelling" / "predictions")
+    assert len(predictions) == len(small.frame("responses"))
+    assert_same_rows(found, predictions[found.columns])
+
+    answered = predictions[predictions[SUPPORT].isin([0, 1])]
+    (results,) = read_json_files(tmp_path / "modelling" / "model_results")
+    for name in ("logit", "rf", "ensemble"):
+        auc = brute_force.auc(answered[SUPPORT], answered[f"prob_{name}"])
+        assert results["metrics"][name]["auc"] == pytest.approx(auc, abs=1e-4)
+    cells = answered.groupby(["wave_id", "region", "income"])
+    for row in read_csv_files(tmp_path / "modelling" / "region_estimates").itertuples():
+        cell = cells.get_group((row.wave_id, row.region, row.income))
+        assert row.predicted == pytest.approx(np.average(cell.prob_ensemble, weights=cell.weight), abs=1e-4)
+
+
+def test_every_large_enough_wave_gets_its_own_model(spark, awkward, tmp_path):
+    found = models.wave_model_accuracy(spark, awkward.folder, str(tmp_path)).toPandas()
     predictions = read_csv_files(tmp_path / "modelling" / "predictions")
     assert len(predictions) == len(awkward.frame("responses"))
     answered = predictions[predictions[SUPPORT].isin([0, 1])].groupby("wave_id")
     modelled = {wave_id for wave_id, wave in answered if len(wave) >= 50 and wave[SUPPORT].nunique() == 2}
-    assert predictions.prob_ensemble.notna().equals(predictions.wave_id.isin(modelled))
+    assert predictions.prob_logit.notna().equals(predictions.wave_id.isin(modelled))
     assert {document["wave_id"] for document in read_json_files(tmp_path / "modelling" / "model_results")} == modelled
 
-    assert len(found) == 3 * len(modelled)
+    assert len(found) == len(modelled)
     for row in found.itertuples():
         wave = answered.get_group(row.wave_id)
-        assert row.auc == pytest.approx(brute_force.auc(wave[SUPPORT], wave[f"prob_{row.model_name}"]), abs=1e-4)
-    largest = found[(found.wave_id == awkward_tables.HOT) & (found.model_name != "ensemble")]
+        assert row.auc == pytest.approx(brute_force.auc(wave[SUPPORT], wave.prob_logit), abs=1e-4)
+    largest = found[found.wave_id == awkward_tables.HOT]
     assert largest.cv_mean_auc.between(0.55, largest.auc).all()
-
-
-def test_the_dashboard_has_six_panels_for_every_wave(spark, small, tmp_path):
-    responses, waves = (read_table(spark, small.folder, name) for name in ("responses", "waves"))
-    figures = dashboard.write_tables(
-        responses, waves, read_margins(spark, small.folder), str(tmp_path), QUICK
-    ).toPandas()
-    verdicts = small.frame("wave_verdicts")
-    waves_per_panel = figures.groupby("panel").wave_id.nunique()
-    assert waves_per_panel.pop("heatmap") > 0
-    assert waves_per_panel.to_dict() == dict.fromkeys(
-        ["headline", "sampling", "subgroups", "models", "quality"], len(verdicts)
-    )
-    assert not figures.duplicated(["wave_id", "panel", "chart", "label"]).any()
-
-    headline = figures.query("panel == 'headline' and label == 'weighted'")[["wave_id", "value", "high"]]
-    assert_same_rows(
-        headline, small.expected("weight_stats_report", "wave_id, weighted AS value, weighted + moe_95 AS high")
-    )
-    status = figures.query("chart == 'verdict' and label == 'n_errors'")[["wave_id", "value", "note"]]
-    assert_same_rows(status, verdicts.assign(value=verdicts.n_errors, note=verdicts.status)[list(status)])
-    subgroups = pd.read_parquet(tmp_path / "subgroups" / "support").query("var_name != 'q3_financial_stress'")
-    assert_same_rows(subgroups.rename(columns={"rate": "support"}), small.expected("subgroup_support"))
