@@ -5,10 +5,11 @@ whose least occurrence-labelled shingles are the same in both, and in the same o
 if their edit similarity, one minus the edits between the sequences over the longer length, reaches
 the threshold. Classes are the connected components of all such links.
 
-Buckets are neither capped nor expanded into all pairs. A bucket's members are compared with one pivot,
-which settles a family of copies. Only while it still spans several classes are more pivots drawn,
-and only members of other classes are compared with them. Texts that merely share a common passage
-are first ruled out in one pass: too few of their shingles occur in any other class.
+Buckets are neither capped nor expanded into all pairs. A bucket's members are first compared with its
+most typical one, which settles a family of copies. The texts of buckets that still span several classes
+are then grouped by their rarest shingles instead. Similar texts must share one of those (Chaudhuri, Ganti
+and Kaushik, 2006), while texts that merely quote a common passage do not. In these groups, ever more
+pivots from outside the largest class are compared with the other classes' members, until none is left.
 """
 
 import hashlib
@@ -34,8 +35,7 @@ from rakewell.llm.order_minhash import (
     word_codes,
 )
 from rakewell.llm.staging import Store, keep, work_tables
-from rakewell.operators.joins import attach
-from rakewell.session import shuffle_partitions
+from rakewell.operators.joins import attach, salted_join
 
 _PIVOT_GROWTH = 16
 # Keeps a similarity of exactly the threshold from being lost to rounding.
@@ -95,23 +95,29 @@ def near_duplicate_classes(docs: DataFrame, settings: NearSettings = NearSetting
 
 def _link(nodes: DataFrame, texts: DataFrame, settings: NearSettings, store: Store) -> DataFrame:
     """The component of every node that has a link."""
-    entries = nodes.select("node", F.col("node").alias("component"), "length", F.explode("buckets").alias("bucket"))
-    members, largest = _in_open_buckets(entries, store)
+    entries = nodes.select("node", "length", F.explode("buckets").alias("bucket"))
+    sizes = store(entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"))
+    members = store(attach(entries, sizes, ["bucket"], "inner", key_sizes=sizes))
     words = store(_words_of(nodes.join(members, "node", "left_semi"), texts))
-    components = members.select("node", "component").limit(0)
-    n_pivots = 1
-    while largest:
-        pairs = store(_pairs_with_pivots(members, n_pivots, settings, store))
-        links = store(_verified(pairs, words, settings))
-        if not links.isEmpty():
-            components = connected_components(components.union(links), store)
-        if n_pivots >= largest:
+
+    def merged(components: DataFrame, pairs: DataFrame) -> DataFrame:
+        links = store(_verified(store(_plausible(pairs, settings)), words, settings))
+        return components if links.isEmpty() else connected_components(components.union(links), store)
+
+    no_components = members.select("node", F.col("node").alias("component")).limit(0)
+    components = merged(no_components, _with_typical_member(members, store))
+    unsettled, most_outsiders = _in_open_buckets(_with_component(members, components), store)
+    if most_outsiders:
+        members, most_outsiders = _in_open_buckets(store(_by_rarest_shingles(unsettled, words, settings, store)), store)
+    n_pivots = _PIVOT_GROWTH
+    while most_outsiders:
+        members = store(members)
+        components = merged(components, _with_pivots(members, n_pivots, store))
+        if n_pivots >= most_outsiders:
             break
-        members, largest = _in_open_buckets(_with_component(members.where(~_is_pivot(n_pivots)), components), store)
+        remaining = _with_component(members.where(~_is_pivot(n_pivots)), components)
+        members, most_outsiders = _in_open_buckets(remaining, store)
         n_pivots *= _PIVOT_GROWTH
-        if largest > n_pivots:
-            hopeful = store(_able_to_link(members, words, settings, store))
-            members, largest = _in_open_buckets(attach(members, hopeful, ["node"], "inner"), store)
     return components
 
 
@@ -120,72 +126,88 @@ def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
+def _with_typical_member(members: DataFrame, store: Store) -> DataFrame:
+    """Each member with a ``pivot``: the member of its bucket whose own buckets are the fullest."""
+    scored = members.withColumn("company", F.sum("n").over(Window.partitionBy("node")))
+    pivots = store(scored.groupBy("bucket", "n").agg(F.max(F.struct("company", "node", "length")).alias("pivot")))
+    return attach(members, pivots.drop("n"), ["bucket"], "inner", key_sizes=pivots)
+
+
 def _in_open_buckets(members: DataFrame, store: Store) -> tuple[DataFrame, int]:
-    """The members of buckets that span several components, with the bucket's size ``n`` and ``leader``.
+    """The members of the buckets that span several components, and the most outsiders of any such bucket.
 
-    Also returns the size of the largest such bucket, or 0.
+    Each gets its bucket's size ``n``, its ``largest`` component, and the ``n_outsiders`` of all others.
     """
     members = members.select("bucket", "node", "component", "length")
-    buckets = store(_spanning(members, "bucket", F.min("node").alias("leader")))
-    largest = buckets.agg(F.max("n")).first()[0] or 0
-    remaining = attach(members, buckets, ["bucket"], "inner", key_sizes=buckets)
-    return (store(remaining) if largest else remaining.limit(0)), largest
+    summary = ("sum(count) AS n", "max_by(component, count) AS largest", "sum(count) - max(count) AS n_outsiders")
+    parts = members.groupBy("bucket", "component").count()
+    buckets = store(parts.groupBy("bucket").agg(*map(F.expr, summary)).where("n_outsiders > 0"))
+    most_outsiders = buckets.agg(F.max("n_outsiders")).first()[0] or 0
+    return attach(members, buckets, ["bucket"], "inner", key_sizes=buckets), most_outsiders
+
 
+def _by_rarest_shingles(members: DataFrame, words: DataFrame, settings: NearSettings, store: Store) -> DataFrame:
+    """The members' nodes, each in one bucket for every shingle of which a link needs at least one.
 
-def _spanning(rows: DataFrame, key: str, *measures: Column) -> DataFrame:
-    """The keys that several components have, with their number of rows ``n``."""
+    A link matches a share ``threshold`` of a text's shingles, and only those that another component has
+    too. So a text can leave out its most common ones, one fewer than that.
+    """
+    node = ["node", "component", "length"]
+    texts = members.select(*node).distinct().join(words.drop("buckets"), "node")
+    schema = "node long, component long, length int, shingles array<long>"
+    held = texts.mapInArrow(partial(_list_shingles, settings=settings), schema)
+    held = held.select(*node, F.explode("shingles").alias("bucket"))
     spans = (F.min("component") != F.max("component")).alias("spans")
-    return rows.groupBy(key).agg(spans, F.count("*").alias("n"), *measures).where("spans").drop("spans")
+    shared = store(held.groupBy("bucket").agg(spans, F.count("*").alias("n")).where("spans").drop("spans"))
+    commonness = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), "bucket"))
+    ranked = salted_join(held, shared, ["bucket"], key_sizes=shared).withColumn("rank", commonness)
+    return ranked.where(F.col("rank") >= (settings.threshold - _SLACK) * F.col("length")).select("bucket", *node)
 
 
 def _is_pivot(n_pivots: int) -> Column:
-    """The leader and, if more are asked for, about ``n_pivots`` members: all those of a bucket no larger."""
+    """About ``n_pivots`` of a bucket's outsiders, and all of them if they are no more."""
     draw = F.shiftrightunsigned(F.xxhash64("node"), 11) / 2**53
-    return (F.col("node") == F.col("leader")) | (F.lit(n_pivots > 1) & (draw * F.col("n") <= n_pivots))
+    return (F.col("component") != F.col("largest")) & (draw * F.col("n_outsiders") <= n_pivots)
 
 
-def _pairs_with_pivots(members: DataFrame, n_pivots: int, settings: NearSettings, store: Store) -> DataFrame:
-    """Each member with its buckets' pivots of other components, where their lengths allow a link."""
-    pivot = F.struct("node", "component", "length")
-    pivots = members.where(_is_pivot(n_pivots)).groupBy("bucket", "n").agg(F.collect_list(pivot).alias("pivots"))
-    pivots = store(pivots)
+def _with_pivots(members: DataFrame, n_pivots: int, store: Store) -> DataFrame:
+    """Each member with every ``pivot`` of its bucket that lies in another component."""
+    listed = F.collect_list(F.struct("node", "component", "length")).alias("pivots")
+    pivots = store(members.where(_is_pivot(n_pivots)).groupBy("bucket", "n").agg(listed))
+    foreign = F.filter("pivots", lambda pivot: pivot["component"] != F.col("component"))
     paired = attach(members, pivots.drop("n"), ["bucket"], "inner", key_sizes=pivots)
+    return paired.select("node", "length", F.explode(foreign).alias("pivot"))
+
+
+def _plausible(with_pivot: DataFrame, settings: NearSettings) -> DataFrame:
+    """The distinct pairs of a node and its pivot whose lengths allow a link."""
     shorter, longer = F.least("length", "pivot.length"), F.greatest("length", "pivot.length")
     return (
-        paired.select("node", "component", "length", F.explode("pivots").alias("pivot"))
-        .where((F.col("component") != F.col("pivot.component")) & (shorter >= (settings.threshold - _SLACK) * longer))
+        with_pivot.where((F.col("node") != F.col("pivot.node")) & (shorter >= (settings.threshold - _SLACK) * longer))
         .select(F.greatest("node", "pivot.node").alias("left"), F.least("node", "pivot.node").alias("right"))
         .distinct()
     )
 
 
 def _verified(pairs: DataFrame, words: DataFrame, settings: NearSettings) -> DataFrame:
-    pairs = pairs.repartition(shuffle_partitions(pairs.sparkSession), "left", "right")
+    """The pairs that are candidates by their sketches, and that align."""
+    paired = pairs
     for side in ("left", "right"):
-        pairs = attach(pairs, words.toDF(side, f"{side}_words"), [side], "inner")
-    return pairs.mapInArrow(partial(_align_pairs, settings=settings), "left long, right long")
-
-
-def _able_to_link(members: DataFrame, words: DataFrame, settings: NearSettings, store: Store) -> DataFrame:
-    """The nodes with enough shingles in other components. An alignment can match no others."""
-    texts = members.select("node", "component", "length").distinct().join(words, "node")
-    schema = "node long, component long, length int, shingles array<long>"
-    held = texts.mapInArrow(partial(_list_shingles, settings=settings), schema)
-    held = held.select("node", "component", "length", F.explode("shingles").alias("shingle"))
-    shared = store(_spanning(held, "shingle"))
-    counts = attach(held, shared.drop("n"), ["shingle"], "inner", key_sizes=shared).groupBy("node", "length").count()
-    return counts.where(F.col("count") >= (settings.threshold - _SLACK) * F.col("length")).select("node")
+        uses = pairs.groupBy(side).agg(F.count("*").alias("n"))
+        paired = salted_join(paired, words.toDF(side, f"{side}_buckets", f"{side}_words"), [side], key_sizes=uses)
+    candidates = paired.where(F.arrays_overlap("left_buckets", "right_buckets")).drop("left_buckets", "right_buckets")
+    return candidates.mapInArrow(partial(_align_pairs, settings=settings), "left long, right long")
 
 
 def _words_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """The hashed words of each node's first document."""
+    """Each node with its ``buckets`` and the hashed ``words`` of its first document."""
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         return pa.array([word_codes(split_text(text.as_py())).tobytes() for text in texts], pa.binary())
 
-    wanted = texts.join(nodes.select("first.*", "node"), list(KEY)).dropDuplicates([*KEY, "node"])
-    return wanted.select("node", encode("text").alias("words"))
+    wanted = texts.join(nodes.select("first.*", "node", "buckets"), list(KEY)).dropDuplicates([*KEY, "node"])
+    return wanted.select("node", "buckets", encode("text").alias("words"))
 
 
 def _shingles_of(words: pa.BinaryScalar, settings: NearSettings) -> np.ndarray:
