@@ -61,7 +61,8 @@ def with_decisions(docs: DataFrame, decisions: DataFrame, columns: ResultColumns
     name = unused_name(docs, "decision")
     decision = F.col(name)
     same_document = [value == decision[part] for part, value in zip(KEY, key_values())]
-    joined = docs.join(decisions.select(F.struct("*").alias(name)), same_document, "left")
+    # Decisions compress so well that their file size must not tempt Spark into a broadcast.
+    joined = docs.join(decisions.select(F.struct("*").alias(name)).hint("merge"), same_document, "left")
     return joined.withColumns(columns(decision)).drop(name)
 
 

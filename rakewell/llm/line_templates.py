@@ -6,7 +6,7 @@ places share a template, whose other places become variable. A log parser finds
 lines in order. Here they follow from how often the leaf has each token in each place, so that the
 result has no order and a large leaf is spread over the cluster like any other aggregation.
 
-Everything is Spark SQL. Texts are shuffled once, to meet the numbers of the lines that they lose.
+Everything is Spark SQL. Only the lines of leaves with enough lines are split into tokens.
 """
 
 from dataclasses import dataclass
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rakewell.llm.documents import KEY, id_from_order, key_columns, text_of, with_decisions
 from rakewell.llm.expressions import let
 from rakewell.llm.staging import Store, keep, work_tables
-from rakewell.operators.joins import attach
+from rakewell.operators.joins import salted_join
 
 WILDCARD = "<*>"
 _VARIABLE_TOKEN = r"(?<![^ ])[^ ]*?(?:[0-9@]|://)[^ ]*"
@@ -50,9 +50,10 @@ def drop_recurring_lines(
     text count as one document, null ids come last, and columns named like a result are replaced.
     """
     with work_tables(docs.sparkSession, "templates") as store:
-        lines = store(_templated_lines(docs, settings, store))
-        recurring = store(_recurring(lines, settings).select("template", "first"))
-        dropped = attach(lines, recurring, ["template"], "inner")
+        templated = _templated_lines(docs, settings, store)
+        lines = store(templated.withColumn("template", F.unhex(F.sha2("template", 256))))
+        recurring = store(_recurring(lines, settings))
+        dropped = salted_join(lines, recurring.select("template", "first"), ["template"], key_sizes=recurring)
         if keep_first:
             dropped = dropped.where(F.struct(*KEY) != F.col("first"))
         decisions = keep(dropped.groupBy(*KEY).agg(F.collect_list("line_no").alias("line_nos")), "dropped-lines")
@@ -84,11 +85,14 @@ def recurring_templates(docs: DataFrame, settings: TemplateSettings = TemplateSe
 def _templated_lines(docs: DataFrame, settings: TemplateSettings, store: Store) -> DataFrame:
     """The ``template`` of every line in a leaf that has enough lines for a template to recur."""
     lines = _lines(docs).withColumn("leaf", _leaf(F.col("line"), settings.depth))
-    common = F.col("count") >= settings.min_documents
-    busy_leaves = store(lines.groupBy("leaf").count().where(common).select("leaf"))
+
+    def with_common(rows: DataFrame, key: str) -> DataFrame:
+        counts = store(rows.groupBy(key).agg(F.count("*").alias("n")).where(F.col("n") >= settings.min_documents))
+        return salted_join(rows, counts, [key], key_sizes=counts)
+
     # A line of nothing but variable tokens, such as a row of figures, has to match as it stands.
     masked = let(_mask(F.col("line")), lambda line: F.when(line.rlike(r"\p{L}"), line).otherwise(F.col("line")))
-    in_busy_leaves = store(attach(lines, busy_leaves, ["leaf"], "inner").distinct().withColumn("line", masked))
+    in_busy_leaves = store(with_common(lines, "leaf").drop("n").distinct().withColumn("line", masked))
     candidates = in_busy_leaves.where("line != ''")
 
     words = F.split("line", " ")
@@ -97,11 +101,10 @@ def _templated_lines(docs: DataFrame, settings: TemplateSettings, store: Store)
         .withColumn("slot", F.xxhash64("leaf", "place", "token"))
         .drop("leaf", "token")
     )
-    supports = store(tokens.groupBy("slot").count().where(common))
     profiles = (
-        attach(tokens, supports, ["slot"], "inner")
+        with_common(tokens, "slot")
         .groupBy(*KEY, "line_no")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "place")), asc=False).alias("profile"))
+        .agg(F.sort_array(F.collect_list(F.struct("n", "place")), asc=False).alias("profile"))
     )
     template = _template(words, F.col("profile"), settings.similarity)
     joined = candidates.join(profiles, [*KEY, "line_no"], "left")
@@ -109,8 +112,11 @@ def _templated_lines(docs: DataFrame, settings: TemplateSettings, store: Store)
 
 
 def _recurring(lines: DataFrame, settings: TemplateSettings) -> DataFrame:
-    holders = lines.select("template", *KEY).distinct()
-    counted = holders.groupBy("template").agg(F.count("*").alias("n_documents"), F.min(F.struct(*KEY)).alias("first"))
+    """The recurring templates, with their lines ``n``, their ``n_documents`` and the ``first`` of those."""
+    holders = lines.groupBy("template", *KEY).count()
+    counted = holders.groupBy("template").agg(
+        F.sum("count").alias("n"), F.count("*").alias("n_documents"), F.min(F.struct(*KEY)).alias("first")
+    )
     return counted.where(F.col("n_documents") >= settings.min_documents)
 
 
@@ -143,8 +149,8 @@ def _template(words: Column, profile: Column, similarity: float) -> Column:
 
     def generalise(words: Column) -> Column:
         needed = F.ceil(F.round(F.size(words) * similarity, 9)).cast("int")
-        size = F.get(profile, needed - 1)["count"]
-        fixed = F.filter(profile, lambda entry: 2 * entry["count"] > size)["place"]
+        size = F.get(profile, needed - 1)["n"]
+        fixed = F.filter(profile, lambda entry: 2 * entry["n"] > size)["place"]
         variable = F.array_except(F.sequence(F.lit(0), F.size(words) - 1), fixed)
         entries = F.concat(
             F.transform(fixed, lambda place: F.struct(place.alias("place"), words[place].alias("word"))),
