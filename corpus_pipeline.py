@@ -4,6 +4,8 @@ Every stage takes the rows that the one before it kept, and all but the last ret
 were given, whatever their names. An empty table passes through as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +14,13 @@ from rakewell.llm.language_id import UNDETERMINED, fit_languages, has_letter, id
 from rakewell.llm.line_templates import drop_recurring_lines
 from rakewell.llm.mixing import mix_sources, tempered_weights
 from rakewell.llm.near_dedup import near_duplicate_classes
-from rakewell.llm.packing import pack_pieces
+from rakewell.llm.packing import assemble_sequences, pack_pieces
 from rakewell.llm.piece_lattice import Vocabulary
 from rakewell.llm.queries import LANGUAGE_VOCABULARY, TRAINING_TOKENIZER
 from rakewell.llm.staging import keep
 from rakewell.llm.tokens import token_pieces, vocabulary_file
+from rakewell.session import build_session
+from rakewell.sources.tables import write_table
 
 MIN_LANGUAGE_SCORE = 0.65
 
@@ -91,3 +95,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _carrying_rows(docs: DataFrame, *inputs: str) -> DataFrame:
     """An operator's inputs beside the whole ``row``, whose columns its results then cannot replace."""
     return docs.select(*inputs, F.struct("*").alias("row"))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data-dir", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="the folder to write the table sequences under")
+    arguments = parser.parse_args()
+    write_table(assemble_sequences(run(build_session(), arguments.data_dir)), arguments.output, "sequences")
+
+
+if __name__ == "__main__":
+    main()
