@@ -153,12 +153,12 @@ def _quality(weighted: DataFrame, stats: DataFrame, cells: DataFrame, margins: M
     listed = findings.where("severity != 'info'")
     totals = tabulate.category_totals(cells, margins.variables, WAVE, "weight", "n")
     gaps = calibration.calibration_table(totals, margins, WAVE)
-    sweeps = rake_trace(cells.select(*WAVE, "cell", "n"), margins, WAVE)
+    last_sweeps = latest_rows(rake_trace(cells.select(*WAVE, "cell", "n"), margins, WAVE), WAVE, ["sweep"])
     stress_support = association.pearson(weighted, STRESS, SUPPORT, WAVE).withColumn("link", F.lit("stress_support"))
     confidence_stress = association.spearman_of_ratings(weighted, CONFIDENCE, STRESS, WAVE)
     links = stress_support.unionByName(confidence_stress.withColumn("link", F.lit("confidence_stress")))
     return [
-        Chart("convergence", latest_rows(sweeps, WAVE, ["sweep"]), "'last_change'", "delta", note=_warning("converged")),
+        Chart("convergence", last_sweeps, "'last_change'", "delta", note=_warning("converged")),
         Chart("p_values", association.with_significance(links), "link", "p_value"),
         Chart("verdict", verdicts, "figure", "value", note="status"),
         Chart("findings", listed, "concat_ws(': ', check_name, subject)", "measured", note="severity"),

@@ -101,10 +101,10 @@ def flag_interviews(responses: DataFrame) -> DataFrame:
     turn = F.struct(F.isnull("completed_at").alias("undated"), "completed_at", "respondent_id")
     turns = responses.dropna(subset=MEMBER).groupBy(*person).agg(F.min(turn).alias("_first"), F.count("*").alias("n"))
     repeaters = materialize(turns.where("n > 1"))
-    extremes = {LIKERT_LABELS[0]: 1, LIKERT_LABELS[-1]: 0}
+    opposes, supports = (F.col(LIKERT) == label for label in (LIKERT_LABELS[0], LIKERT_LABELS[-1]))
     flags = {
         "out_of_range": any_of(*out_of_range(RANGES).values()),
-        "contradictory": any_of(*[(F.col(LIKERT) == said) & (F.col(SUPPORT) == code) for said, code in extremes.items()]),
+        "contradictory": any_of(opposes & (F.col(SUPPORT) == 1), supports & (F.col(SUPPORT) == 0)),
         "repeat_person": any_of(F.col("_first.respondent_id") != F.col("respondent_id")),
     }
     marked = attach(responses.distinct(), repeaters.drop("n"), person, key_sizes=repeaters).withColumns(flags)

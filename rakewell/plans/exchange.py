@@ -43,7 +43,8 @@ def weight_deliveries(spark: SparkSession, data_dir: str, output: str | None = N
 
 def consolidate_waves(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Assemble every wave from stored interviews, deliveries and corrections, and weight and check it."""
-    sources = [table_path(data_dir, name) for name in ("responses", "delivery_lines", "response_changes", "pop_targets")]
+    names = ("responses", "delivery_lines", "response_changes", "pop_targets")
+    sources = [table_path(data_dir, name) for name in names]
     waves = intake.consolidate(spark, *sources, output or scratch_folder(spark, "consolidation"))
     counts = ("n", "n_changed", "n_delivered", "n_stored")
     return waves.select(*WAVE, *counts, "deff", "weighted", "moe_95", "n_warnings", "n_errors", "status")

@@ -16,6 +16,7 @@ T = TypeVar("T")
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_GROUP_ROWS = "spark.rakewell.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.rakewell.maxBroadcastBytes"
+CSV_LINE_BREAKS = "spark.rakewell.csvLineBreaks"
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",

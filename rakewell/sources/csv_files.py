@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from rakewell.functions.scalars import nan_to_null
+from rakewell.session import CSV_LINE_BREAKS
 from rakewell.sources.files import output_path
 from rakewell.sources.tables import ddl
 
@@ -34,8 +35,13 @@ def write_csv(df: DataFrame, folder: str, name: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read CSV files, failing on a header or a value that does not fit ``schema``."""
-    return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path, schema=schema)
+    """Read CSV files, failing on a header or a value that does not fit ``schema``.
+
+    A file whose values may hold line breaks has to be read by one task. Where none do, set
+    ``spark.rakewell.csvLineBreaks`` to false, and large files are split.
+    """
+    options = {"multiLine": spark.conf.get(CSV_LINE_BREAKS, "true"), "enforceSchema": False, "mode": "FAILFAST"}
+    return spark.read.options(**_DIALECT, **options).csv(path, schema=schema)
 
 
 def read_declared_csv(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:

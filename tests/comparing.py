@@ -21,8 +21,8 @@ class Tables:
     def __init__(self, folder: str) -> None:
         self.folder = folder
         self._database = duckdb.connect()
-        for name in SCHEMAS:
-            self._database.read_parquet(self.path(name)).create_view(name)
+        for file in Path(folder).glob("*.parquet"):
+            self._database.read_parquet(str(file)).create_view(file.stem)
 
     def path(self, name: str) -> str:
         return table_path(self.folder, name)

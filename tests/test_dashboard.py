@@ -32,7 +32,8 @@ STATED = {
     ("sampling", "composition"): f"SELECT wave_id, {CATEGORY}, gap, NULL, NULL, if(flagged, direction, NULL)"
     " FROM {{composition_bias}}",
     ("sampling", "weights"): """
-        SELECT wave_id, label, figure, NULL, NULL, NULL FROM (SELECT *, eff_n / n AS efficiency FROM {{weight_stats_report}})
+        SELECT wave_id, label, figure, NULL, NULL, NULL
+        FROM (SELECT *, eff_n / n AS efficiency FROM {{weight_stats_report}})
         UNPIVOT (figure FOR label IN (n, eff_n, efficiency, deff, iters, weight_min, weight_max))""",
     ("subgroups", "income_gap"): "SELECT wave_id, 'overall', gap, NULL, NULL, NULL FROM {{overall_income_gap}}",
     ("subgroups", "stress_correlation"): "SELECT wave_id, 'pearson', stress_support_r, NULL, NULL, NULL"

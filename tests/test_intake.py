@@ -21,12 +21,14 @@ def with_responses(tables: Tables, statement: str, folder) -> Tables:
 
 def test_consolidation_applies_deliveries_and_then_corrections(spark, small, awkward, tmp_path):
     delivered = """
-        SELECT DISTINCT *, 'stored' AS source FROM responses ANTI JOIN {{stream_delivery_upsert}} USING (wave_id, respondent_id)
+        SELECT DISTINCT *, 'stored' AS source
+        FROM responses ANTI JOIN {{stream_delivery_upsert}} USING (wave_id, respondent_id)
         UNION ALL BY NAME SELECT *, 'delivered' AS source FROM {{stream_delivery_upsert}}"""
     corrected = """
         SELECT merged.*, if(origin = 'kept', source, 'changed') AS source, NULL::DOUBLE AS support_prob
         FROM {{merge_response_changes}} AS merged LEFT JOIN responses USING (wave_id, respondent_id)"""
-    final = with_responses(with_responses(awkward, delivered, tmp_path / "delivered"), corrected, tmp_path / "corrected")
+    combined = with_responses(awkward, delivered, tmp_path / "delivered")
+    final = with_responses(combined, corrected, tmp_path / "corrected")
     output = tmp_path / "output"
     exchange.consolidate_waves(spark, small.folder, str(output))
     found = exchange.consolidate_waves(spark, awkward.folder, str(output))
@@ -37,9 +39,8 @@ def test_consolidation_applies_deliveries_and_then_corrections(spark, small, awk
     columns = [*KEY, "source", "weight"]
     assert_same_rows(pd.read_parquet(output / "weighted_survey")[columns], rows[columns])
     rejected = awkward.frame("judged_lines").query("outcome in ('shape', 'id', 'number')")
-    assert_same_rows(
-        pd.read_parquet(output / "quarantine")[["raw_line", "reason"]], rejected[["raw_line"]].assign(reason=rejected.outcome)
-    )
+    quarantine = pd.read_parquet(output / "quarantine")
+    assert_same_rows(quarantine[["raw_line", "reason"]], rejected[["raw_line"]].assign(reason=rejected.outcome))
     assert len(read_json_files(output / "qa_report")) == len(read_json_files(output / "weight_stats")) == len(by_source)
 
 

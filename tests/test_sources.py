@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from rakewell.session import CSV_LINE_BREAKS, configured
 from rakewell.sources import csv_files, deliveries, documents, files
 from rakewell.sources.stored_table import StoredTable, covering
 from tests.comparing import assert_same_rows
@@ -43,6 +44,13 @@ def test_declared_csv_takes_numbers_as_other_tools_write_them(spark, tmp_path):
         csv_files.read_declared_csv(spark, str(tmp_path), {"share": "int"}).collect()
 
 
+def test_a_csv_file_without_line_breaks_in_its_values_can_be_split(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("id\n" + "".join(f"{number}\n" for number in range(20_000)))
+    with configured(spark, {CSV_LINE_BREAKS: "false", "spark.sql.files.maxPartitionBytes": "32k"}):
+        rows = csv_files.read_csv(spark, str(tmp_path), "id int")
+        assert rows.select(F.spark_partition_id()).distinct().count() > 1 and rows.distinct().count() == 20_000
+
+
 def test_a_writer_does_not_replace_files_of_other_origin(spark, tmp_path):
     (tmp_path / "table").mkdir()
     (tmp_path / "table" / "by_hand.csv").write_text("id\n1\n")
