@@ -74,9 +74,10 @@ def within_edits(left: np.ndarray, right: np.ndarray, limit: int) -> bool:
     gets, in the band of those from which the end is still in reach. Memory is linear, and time grows
     with the square of the edits that are needed.
     """
+    left, right = _without_common_start(*(side[::-1] for side in _without_common_start(left, right)))
     n, goal = len(left), len(right) - len(left)
-    if abs(goal) > limit:
-        return False
+    if abs(goal) > limit or max(n, n + goal) <= limit:
+        return abs(goal) <= limit
     # Unequal sentinels stop every run of matches at the end of either sequence.
     left, right = np.append(left, np.uint64(0)), np.append(right, np.uint64(1))
     middle = limit + 1
@@ -94,6 +95,11 @@ def within_edits(left: np.ndarray, right: np.ndarray, limit: int) -> bool:
     return False
 
 
+def _without_common_start(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    common = np.append(left[: len(right)] != right[: len(left)], True).argmax()
+    return left[common:], right[common:]
+
+
 def _least(values: np.ndarray, count: int) -> np.ndarray:
     """The columns of each row's ``count`` least values, which are overwritten on the way."""
     rows = np.arange(len(values))

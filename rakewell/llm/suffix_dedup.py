@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rakewell.llm.arrays import bounds_of, changes, flatten, owners, ranges, slices, text_slices, unflatten
+from rakewell.llm.arrays import SLICE_BYTES, bounds_of, changes, flatten, owners, ranges, slices, text_slices, unflatten
 from rakewell.llm.difference_cover import MAX_SYMBOLS, suffix_array
 from rakewell.llm.documents import KEY, key_columns, text_of, unused_name, with_decisions, with_result
 from rakewell.llm.minimizers import MAX_SPAN, Minimizers, minimizers
@@ -144,11 +144,14 @@ def _list_shared_pieces(batches: Iterator[pa.RecordBatch], min_length: int) -> I
         data, bounds = flatten(batch["text"])
         found = _anchor_runs(data, bounds, min_length)
         lone_rows, lone_starts, _ = _unpack_runs(batch["runs"])
-        shared = ~np.isin(bounds[found.text] + found.first_window, bounds[lone_rows] + lone_starts, kind="table")
-        rows, starts, n_windows, _, anchors = (part[shared] for part in found)
-        lengths = n_windows + min_length - 1
-        pieces = unflatten(data[ranges(bounds[rows] + starts, lengths)], bounds_of(lengths))
-        yield pa.record_batch({"anchor": anchors, "piece": pieces, **_keys(batch, rows), "start": starts})
+        places, lengths = bounds[found.text] + found.first_window, found.n_windows + min_length - 1
+        shared = np.flatnonzero(~np.isin(places, bounds[lone_rows] + lone_starts, kind="table"))
+        # Pieces overlap, so those of a periodic text can be many times its size.
+        for run in slices(bounds_of(lengths[shared]), SLICE_BYTES):
+            some = shared[run]
+            pieces = unflatten(data[ranges(places[some], lengths[some])], bounds_of(lengths[some]))
+            origins = {**_keys(batch, found.text[some]), "start": found.first_window[some]}
+            yield pa.record_batch({"anchor": found.hash[some], "piece": pieces, **origins})
 
 
 def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

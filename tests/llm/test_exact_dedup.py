@@ -1,7 +1,6 @@
 import hashlib
 from collections import Counter
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -18,7 +17,8 @@ def deliver(path, rows):
     path.parent.mkdir(exist_ok=True)
     ids, texts = list(zip(*rows)) or [(), ()]
     clashing = {name: pa.array(["mine"] * len(ids), pa.string()) for name in ("digest", "document", "_metadata")}
-    pq.write_table(pa.table({"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string()), **clashing}), path)
+    columns = {"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())}
+    pq.write_table(pa.table(columns | clashing), path)
 
 
 def verdicts(groups):
@@ -73,6 +73,4 @@ def test_empty_table(spark, tmp_path):
 
 
 def test_query_matches_its_sql(spark, medium):
-    database = duckdb.connect()
-    database.read_parquet(medium.path("documents")).create_view("documents")
-    assert_same_rows(exact_duplicates(spark, medium.folder), database.sql(EXACT_DUPLICATES_SQL).to_arrow_table())
+    assert_same_rows(exact_duplicates(spark, medium.folder), medium.query(EXACT_DUPLICATES_SQL))

@@ -54,8 +54,8 @@ def test_odd_rows(spark):
 
     # The third column is the right answer. The long text's verdict lies beyond any prefix.
     rows = [(n, syllabic(rng, 8, lang).upper() + "!", lang) for n, lang in enumerate(["aa", "bb", "cc"] * 10)]
-    rows += [(None, syllabic(rng, 30_000, "aa") + syllabic(rng, 150_000, "cc"), "cc"), (1, "schöung" * 9_000, "bb"), rows[0]]
-    rows += [(2, None, "und"), (3, "", "und"), (4, "12 + 3 … €", "und")]
+    rows += [(None, syllabic(rng, 30_000, "aa") + syllabic(rng, 150_000, "cc"), "cc"), rows[0]]
+    rows += [(1, "schöung" * 9_000, "bb"), (2, None, "und"), (3, "", "und"), (4, "12 + 3 … €", "und")]
     result = identify_languages(with_clashing_columns(table(spark, rows, SCHEMA), "score"), model).collect()
     assert len(result) == len(rows)
     assert all(row.lang_pred == row.lang for row in result)

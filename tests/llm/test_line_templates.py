@@ -69,7 +69,8 @@ def test_odd_rows(spark, cluster_plans):
 def test_crowded_leaves_match_brute_force(spark):
     rng = random.Random(2)
     tokens, odds = ["a", "b", "c", "d", "e", "x1", "7", "-"], [20, 8, 4, 2, 1, 2, 2, 1]
-    texts = {n: "\n".join(" ".join(rng.choices(tokens, odds, k=rng.randint(0, 9))) for _ in range(4)) for n in range(150)}
+    lines = [" ".join(rng.choices(tokens, odds, k=rng.randint(0, 9))) for _ in range(600)]
+    texts = {n: "\n".join(lines[4 * n : 4 * n + 4]) for n in range(150)}
     settings = TemplateSettings(min_documents=3, depth=1, similarity=0.5)
     result = drop_recurring_lines(table(spark, texts.items()), settings).collect()
     assert {row.doc_id: row.text for row in result} == brute_force(texts, settings)

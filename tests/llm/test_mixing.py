@@ -34,7 +34,8 @@ def test_no_source_is_ever_a_block_ahead_or_behind(shares):
 def test_mix_of_odd_rows_follows_the_weights_until_a_source_runs_out(spark):
     weights = {"hot": 0.5, "cold": 0.3, None: 0.2}
     rows = [(n, f"text {n}", source) for n, source in enumerate(["hot"] * 600 + ["cold"] * 60 + [None] * 80)]
-    rows += [(None, None, "hot"), (1, "", "hot"), (1, "", "hot"), (2, "x" * 10**6, "hot"), (3, "a", "muted"), (4, "b", "new")]
+    rows += [(None, None, "hot"), (1, "", "hot"), (1, "", "hot"), (2, "x" * 10**6, "hot")]
+    rows += [(3, "a", "muted"), (4, "b", "new")]
     docs = with_clashing_columns(table(spark, rows, SCHEMA), "slot")
     mixed = mix_sources(docs, weights | {"muted": 0}, block_size=2).collect()
 

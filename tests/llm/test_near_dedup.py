@@ -113,6 +113,7 @@ def test_odd_rows(spark, cluster_plans):
         [(None, "no id")],
         [(5, "???")],
         [(6, " ".join(long_text)), (7, " ".join(edited(rng, long_text, 100)))],
+        [(8, "again " * 300_000), (9, "again " * 260_000)],
     ]
     docs = with_clashing_columns(table(spark, sum(classes, [])), "node", "kept")
     result = near_duplicate_classes(docs).collect()

@@ -28,7 +28,7 @@ def fewest_bins(lengths, rooms=()):
 
 
 def bins_of(patterns):
-    return [[n for n, copies in pattern.items for _ in range(copies)] for pattern in patterns for _ in range(pattern.n_bins)]
+    return [list(Counter(dict(items)).elements()) for items, n_bins in patterns for _ in range(n_bins)]
 
 
 def expected_pieces(rows, file, capacity):
@@ -82,7 +82,8 @@ def test_pieces_hold_the_tokenizers_ids(spark, file):
     rng = random.Random(0)
     parts = [*" \n\t\r.,'aZ1é語\xa0 \x85\x1c\0", "  ", "'s", "'ll", "🙂", "word", "<|endoftext|>"]
     rows = [(n, "".join(rng.choices(parts, k=rng.randint(0, 60)))) for n in range(1_500)]
-    rows += [(None, "no id"), (1, None), (2, "same"), (2, "same"), (3, prose(rng, 60_000)), (4, " a" * 15), (5, " a" * 16)]
+    rows += [(None, "no id"), (1, None), (2, "same"), (2, "same"), (3, prose(rng, 60_000))]
+    rows += [(4, " a" * 15), (5, " a" * 16)]
     pieces = token_pieces(with_clashing_columns(table(spark, rows), "ids"), vocabulary_file(file), capacity=16)
     assert Counter(map(tuple, pieces.collect())) == Counter(expected_pieces(rows, file, 16))
 
@@ -114,7 +115,8 @@ def test_empty_table_and_impossible_lengths(spark):
 
 def test_query_packs_all_documents_tightly(spark, small):
     docs = pq.read_table(small.path("documents"))
-    expected = list(expected_pieces(zip(docs["doc_id"].to_pylist(), docs["text"].to_pylist()), TRAINING_TOKENIZER, 2048))
+    rows = zip(docs["doc_id"].to_pylist(), docs["text"].to_pylist())
+    expected = list(expected_pieces(rows, TRAINING_TOKENIZER, 2048))
     packed = packed_sequences(spark, small.folder).collect()
     assert sorted(row[:5] for row in packed) == sorted((*piece[:4], zlib.crc32(piece[4])) for piece in expected)
     assert assert_gapless(packed, 2048) <= 2 + sum(piece[3] for piece in expected) / 2048

@@ -68,10 +68,10 @@ def test_odd_rows_match_brute_force(spark, length, max_anchor_bytes):
     assert_clashing_columns_survive(result)
 
 
-def test_a_very_long_text_loses_its_second_half(spark):
+def test_very_long_texts_keep_one_period(spark):
     half = prose(random.Random(0), 200_000) + "|"
-    (row,) = remove_repeats(table(spark, [(1, half * 2)])).collect()
-    assert row.kept == half.encode()
+    result = remove_repeats(table(spark, [(1, half * 2), (2, "word " * 400_000)])).select("doc_id", "kept")
+    assert dict(result.collect()) == {1: half.encode(), 2: b"word "}
 
 
 def test_empty_table(spark):

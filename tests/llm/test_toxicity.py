@@ -54,8 +54,8 @@ def test_odd_rows(spark):
     # The third column is the right answer.
     rows = [(n, text(n % 2), n % 2) for n in range(40)] + [(None, None, 0), (1, "", 0), (1, "", 0)]
     rows += [(2, "kata BL0RGISH, sn@rfle!", 1), (3, syllabic(rng, 200_000, "aa") + " snarfle grimwald" * 9_000, 1)]
-    scored = score_toxicity(with_clashing_columns(table(spark, rows, "doc_id long, text string, toxic int"), "score"), model)
-    result = scored.collect()
+    unseen = with_clashing_columns(table(spark, rows, "doc_id long, text string, toxic int"), "score")
+    result = score_toxicity(unseen, model).collect()
     assert len(result) == len(rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) == row.toxic for row in result)
     assert_clashing_columns_survive(result)

@@ -83,12 +83,12 @@ def test_histories_are_in_global_order_across_shards(spark, cluster_plans, tmp_p
     rng = random.Random(0)
     hosts = ["hot"] * 300 + [f"host{rng.randrange(60)}" for _ in range(400)]
     times = [datetime(2024, 12, 31, tzinfo=UTC) + timedelta(hours=rng.randrange(99)) for _ in hosts]
-    rows = [(n, f"http://{host}.example/", f"version {n % 7}", time) for n, (host, time) in enumerate(zip(hosts, times))]
+    rows = [(n, f"http://{host}.example/", f"version {n % 7}", times[n]) for n, host in enumerate(hosts)]
     pages = table(spark, rows, f"{PAGES}, fetched timestamp")
     manifest = write_archives(pages, str(tmp_path / "out"), "fetched", max_archive_bytes=30_000)
     index = index_captures(read_archives(manifest)).select("position", "url_key", "timestamp", "page_id", "capture_no")
 
-    ordered = sorted((f"example,{host})/", f"{time:%Y%m%d%H%M%S}", n) for n, (host, time) in enumerate(zip(hosts, times)))
+    ordered = sorted((f"example,{host})/", f"{times[n]:%Y%m%d%H%M%S}", n) for n, host in enumerate(hosts))
     keys = [entry[0] for entry in ordered]
     expected = [(position, *entry, position - keys.index(entry[0])) for position, entry in enumerate(ordered)]
     assert sorted(map(tuple, index.collect())) == expected

@@ -58,7 +58,8 @@ def test_every_shared_passage_of_the_guaranteed_length_is_located(spark):
 
 def test_resemblance_follows_the_shared_share(spark):
     first, second, third = (prose(random.Random(seed), 2_000) for seed in range(3))
-    rows = [(1.0, first, first), (1 / 3, first + second, first + third), (0.0, first, second), (1.0, None, ""), (0.0, "", "a")]
+    rows = [(1.0, first, first), (1 / 3, first + second, first + third), (0.0, first, second)]
+    rows += [(1.0, None, ""), (0.0, "", "a")]
     pairs = table(spark, rows, "share double, a string, b string")
     likeness = winnowing.resemblance(winnowing.fingerprint(pairs.a), winnowing.fingerprint(pairs.b))
     for share, measured in pairs.select("share", likeness).collect():
