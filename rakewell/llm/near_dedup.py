@@ -2,13 +2,14 @@
 
 A text is its sequence of word shingles. Two texts are *candidates* if they share a bucket: a permutation
 whose least occurrence-labelled shingles are the same in both, and in the same order. They are *linked*
-if their edit similarity, one minus the edits between the sequences over the longer length, reaches
-the threshold. Classes are the connected components of all such links.
+if their *similarity* reaches the threshold: the matches of their best alignment, over the matches and the
+edits together. That is the Jaccard similarity where the common shingles keep their order, and less where
+they do not. Classes are the connected components of all such links.
 
 Buckets are neither capped nor expanded into all pairs. A bucket's members are first compared with its
 most typical one, which settles a family of copies. The texts of buckets that still span several classes
-are then grouped by their rarest shingles instead. Similar texts must share one of those (Chaudhuri, Ganti
-and Kaushik, 2006), while texts that merely quote a common passage do not. In these groups, ever more
+are then grouped by their rarest shingles instead. Similar texts must share one of those (Xiao, Wang, Lin
+and Yu, 2008), while texts that merely quote a common passage do not. In these groups, ever more
 pivots from outside the largest class are compared with the other classes' members, until none is left.
 """
 
@@ -44,7 +45,7 @@ _SLACK = 1e-9
 
 @dataclass(frozen=True)
 class NearSettings:
-    """With the defaults, a pair at the threshold fails to become a candidate about once in 4,000 times."""
+    """With the defaults, a pair at the threshold fails to become a candidate once in 30 million times."""
 
     shingle_words: int = 5
     threshold: float = 0.8
@@ -138,7 +139,7 @@ def _in_open_buckets(members: DataFrame, store: Store) -> tuple[DataFrame, int]:
 
     Each gets its bucket's size ``n``, its ``largest`` component, and the ``n_outsiders`` of all others.
     """
-    members = members.select("bucket", "node", "component", "length")
+    members = members.drop("n", "largest", "n_outsiders")
     summary = ("sum(count) AS n", "max_by(component, count) AS largest", "sum(count) - max(count) AS n_outsiders")
     parts = members.groupBy("bucket", "component").count()
     buckets = store(parts.groupBy("bucket").agg(*map(F.expr, summary)).where("n_outsiders > 0"))
@@ -147,21 +148,26 @@ def _in_open_buckets(members: DataFrame, store: Store) -> tuple[DataFrame, int]:
 
 
 def _by_rarest_shingles(members: DataFrame, words: DataFrame, settings: NearSettings, store: Store) -> DataFrame:
-    """The members' nodes, each in one bucket for every shingle of which a link needs at least one.
+    """The members' nodes, each in a bucket for every shingle that could be the rarest match of a link.
 
-    A link matches a share ``threshold`` of a text's shingles, and only those that another component has
-    too. So a text can leave out its most common ones, one fewer than that.
+    Only shingles that another component has too can match. Counting those from the most common down to
+    the bucket's own bounds the matches, and so the length of the ``longest_partner`` that it could have.
     """
     node = ["node", "component", "length"]
     texts = members.select(*node).distinct().join(words.drop("buckets"), "node")
     schema = "node long, component long, length int, shingles array<long>"
     held = texts.mapInArrow(partial(_list_shingles, settings=settings), schema)
     held = held.select(*node, F.explode("shingles").alias("bucket"))
-    spans = (F.min("component") != F.max("component")).alias("spans")
-    shared = store(held.groupBy("bucket").agg(spans, F.count("*").alias("n")).where("spans").drop("spans"))
-    commonness = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), "bucket"))
-    ranked = salted_join(held, shared, ["bucket"], key_sizes=shared).withColumn("rank", commonness)
-    return ranked.where(F.col("rank") >= (settings.threshold - _SLACK) * F.col("length")).select("bucket", *node)
+    summary = ("min(component) != max(component) AS spans", "count(*) AS n", "min(length) AS shortest")
+    shared = store(held.groupBy("bucket").agg(*map(F.expr, summary)).where("spans").drop("spans"))
+    most_matches = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), "bucket"))
+    threshold, length = settings.threshold - _SLACK, F.col("length")
+    return (
+        salted_join(held, shared, ["bucket"], key_sizes=shared)
+        .withColumn("longest_partner", F.floor(most_matches * (1 + 1 / threshold)) - length)
+        .where(F.col("longest_partner") >= F.greatest("shortest", threshold * length))
+        .select("bucket", *node, "longest_partner")
+    )
 
 
 def _is_pivot(n_pivots: int) -> Column:
@@ -171,12 +177,16 @@ def _is_pivot(n_pivots: int) -> Column:
 
 
 def _with_pivots(members: DataFrame, n_pivots: int, store: Store) -> DataFrame:
-    """Each member with every ``pivot`` of its bucket that lies in another component."""
-    listed = F.collect_list(F.struct("node", "component", "length")).alias("pivots")
+    """Each member with every ``pivot`` of its bucket that lies in another component and could be linked to it."""
+
+    def could_link(pivot: Column) -> Column:
+        short_enough = (pivot["length"] <= F.col("longest_partner")) & (F.col("length") <= pivot["longest_partner"])
+        return (pivot["component"] != F.col("component")) & short_enough
+
+    listed = F.collect_list(F.struct("node", "component", "length", "longest_partner")).alias("pivots")
     pivots = store(members.where(_is_pivot(n_pivots)).groupBy("bucket", "n").agg(listed))
-    foreign = F.filter("pivots", lambda pivot: pivot["component"] != F.col("component"))
     paired = attach(members, pivots.drop("n"), ["bucket"], "inner", key_sizes=pivots)
-    return paired.select("node", "length", F.explode(foreign).alias("pivot"))
+    return paired.select("node", "length", F.explode(F.filter("pivots", could_link)).alias("pivot"))
 
 
 def _plausible(with_pivot: DataFrame, settings: NearSettings) -> DataFrame:
@@ -240,11 +250,11 @@ def _list_shingles(batches: Iterator[pa.RecordBatch], settings: NearSettings) ->
 def _align_pairs(batches: Iterator[pa.RecordBatch], settings: NearSettings) -> Iterator[pa.RecordBatch]:
     def similar(left_words: pa.BinaryScalar, right_words: pa.BinaryScalar) -> bool:
         left, right = _shingles_of(left_words, settings), _shingles_of(right_words, settings)
-        longer = max(len(left), len(right))
-        limit = int((1 - settings.threshold + _SLACK) * longer)
+        both = len(left) + len(right)
+        limit = int(both * ((1 - settings.threshold) / (1 + settings.threshold) + _SLACK))
         # Every shingle that the other text lacks costs an edit, which settles most unrelated pairs.
         common = np.intersect1d(with_occurrence(left), with_occurrence(right), assume_unique=True)
-        return longer - len(common) <= limit and within_edits(left, right, limit)
+        return both - 2 * len(common) <= limit and within_edits(left, right, limit)
 
     for batch in batches:
         linked = pa.array(map(similar, batch["left_words"], batch["right_words"]), pa.bool_())

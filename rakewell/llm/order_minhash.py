@@ -68,7 +68,7 @@ def sketch(labelled: np.ndarray, multipliers: np.ndarray, n_minima: int) -> np.n
 
 
 def within_edits(left: np.ndarray, right: np.ndarray, limit: int) -> bool:
-    """Whether at most ``limit`` insertions, deletions and substitutions turn one sequence into the other.
+    """Whether at most ``limit`` insertions and deletions turn one sequence into the other.
 
     This is Ukkonen's (1985) banded alignment. For each number of edits it keeps how far every diagonal
     gets, in the band of those from which the end is still in reach. Memory is linear, and time grows
@@ -76,7 +76,7 @@ def within_edits(left: np.ndarray, right: np.ndarray, limit: int) -> bool:
     """
     left, right = _without_common_start(*(side[::-1] for side in _without_common_start(left, right)))
     n, goal = len(left), len(right) - len(left)
-    if abs(goal) > limit or max(n, n + goal) <= limit:
+    if abs(goal) > limit or len(left) + len(right) <= limit:
         return abs(goal) <= limit
     # Unequal sentinels stop every run of matches at the end of either sequence.
     left, right = np.append(left, np.uint64(0)), np.append(right, np.uint64(1))
@@ -84,12 +84,15 @@ def within_edits(left: np.ndarray, right: np.ndarray, limit: int) -> bool:
     diagonals = np.arange(-middle, middle + 1)
     ends = np.minimum(n, n + goal - diagonals)
     reach = np.full(len(diagonals), -2)
-    reach[middle] = -1
+    reach[middle + 1] = -1
     for edits in range(limit + 1):
         spare = limit - edits
         low, high = middle + max(-edits, goal - spare, -n), middle + min(edits, goal + spare, n + goal) + 1
-        rows = np.maximum(np.maximum(reach[low:high], reach[low + 1 : high + 1]) + 1, reach[low - 1 : high - 1])
-        reach[low:high] = _past_matches(left, right, np.minimum(rows, ends[low:high]), diagonals[low:high])
+        # Every edit moves to a neighbouring diagonal, so only every other one can advance.
+        low += (low - middle - edits) % 2
+        band = slice(low, high, 2)
+        rows = np.maximum(reach[low + 1 : high + 1 : 2] + 1, reach[low - 1 : high - 1 : 2])
+        reach[band] = _past_matches(left, right, np.minimum(rows, ends[band]), diagonals[band])
         if reach[middle + goal] == n:
             return True
     return False

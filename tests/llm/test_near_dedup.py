@@ -17,10 +17,11 @@ from tests.llm.corpora import assert_clashing_columns_survive, table, with_clash
 
 
 def edit_distance(left, right) -> int:
+    """The fewest insertions and deletions, from the full table."""
     steps, right = np.arange(len(right) + 1), np.array(right)
     row = steps
     for item in left:
-        row = np.append(row[0] + 1, np.minimum(row[1:] + 1, row[:-1] + (right != item)))
+        row = np.append(row[0] + 1, np.minimum(row[1:] + 1, row[:-1] + 2 * (right != item)))
         row = np.minimum.accumulate(row - steps) + steps
     return row[-1]
 
@@ -40,7 +41,8 @@ def brute_force(texts: dict[int, str]) -> dict[int, int]:
     sets = {doc_id: set(row) for doc_id, row in grams.items()}
 
     def similar(a, b):
-        return sets[a] & sets[b] and 5 * edit_distance(grams[a], grams[b]) <= max(len(grams[a]), len(grams[b]))
+        # Four matches per edit, and each match takes a shingle from both texts.
+        return sets[a] & sets[b] and 9 * edit_distance(grams[a], grams[b]) <= len(grams[a]) + len(grams[b])
 
     return components_of(texts, [pair for pair in combinations(texts, 2) if similar(*pair)])
 
@@ -91,9 +93,9 @@ def test_families_and_a_common_passage_match_all_pairs(spark):
     rng = random.Random(1)
     base, passage, chain = words(rng, 120), words(rng, 100), [words(rng, 150)]
     for _ in range(8):
-        chain.append(edited(rng, chain[-1], 4))
-    texts = [edited(rng, base, rng.randint(0, 9)) for _ in range(70)] + chain
-    texts += [passage + words(rng, rng.randint(15, 60)) for _ in range(90)]
+        chain.append(edited(rng, chain[-1], 3))
+    texts = [edited(rng, base, rng.randint(0, 5)) for _ in range(70)] + chain
+    texts += [passage + words(rng, rng.randint(8, 40)) for _ in range(90)]
     texts += [base[60:] + base[:60], edited(rng, texts[-1], 1)]
     texts = dict(zip(rng.sample(range(1_000), len(texts)), map(" ".join, texts)))
     result = near_duplicate_classes(table(spark, texts.items())).collect()
