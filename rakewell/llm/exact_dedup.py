@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rakewell.llm.documents import id_from_order, id_order, text_of
 from rakewell.llm.staging import Store, keep, work_tables
-from rakewell.operators.joins import attach
+from rakewell.operators.joins import attach, salted_join
 from rakewell.session import configured
 from rakewell.sources import files
 
@@ -124,7 +124,8 @@ class StreamingDeduplicator:
         wanted = store(hits.select(F.explode(F.array("document", "holder")).alias("document")).distinct())
         texts = store(self._fetch(wanted))
         held = texts.select(F.col("document").alias("holder"), F.col("text").alias("held_text"))
-        compared = attach(hits.join(texts, "document"), held, ["holder"], "inner")
+        copies = hits.groupBy("holder").agg(F.count("*").alias("n"))
+        compared = salted_join(hits.join(texts, "document"), held, ["holder"], key_sizes=copies)
         return compared.where("text != held_text").select("document", F.col("text").alias("colliding_text"))
 
     def _fetch(self, wanted: DataFrame) -> DataFrame:
