@@ -17,7 +17,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from rakewell.llm.documents import id_order, text_of, unpack_rows
+from rakewell.llm.documents import text_of, unpack_rows
 from rakewell.llm.expressions import broadcast_rows, quotient
 from rakewell.llm.shuffled_ranks import shuffled_ranks
 from rakewell.operators.joins import join_on
@@ -30,14 +30,20 @@ Weights = Mapping[str | None, float]
 
 
 def mix_sources(
-    docs: DataFrame, weights: Weights, block_size: int = BLOCK_SIZE, seed: int = 0, max_period: int = 100_000
+    docs: DataFrame,
+    weights: Weights,
+    block_size: int = BLOCK_SIZE,
+    key: Sequence[str] = ("doc_id", "text"),
+    seed: int = 0,
+    max_period: int = 100_000,
 ) -> DataFrame:
     """Give every row its place in a mix whose ``source`` values have the shares ``weights`` of the blocks.
 
     Adds, in place of columns of the same names: ``target_weight``; the row's ``block`` in its source
     with that block's ``release``, ``deadline`` and ``slot``; ``position``, the order in which to read
     the rows; and ``selected``. The mix ends when a source would be asked for a block that it lacks,
-    and rows in later slots are not selected. A source's last block may be short.
+    and rows in later slots are not selected. A source's last block may be short. Within a source,
+    rows are ordered by a hash of ``seed`` and ``key``. The rows are read more than once.
 
     A null source is a source, with the key None. Rows of a source without a positive weight have no
     slot and are not selected. Repeated rows each take a place, and null ids and texts are rows like
@@ -59,7 +65,7 @@ def mix_sources(
     turns = ((*turn, slot) for slot, turn in enumerate(earliest_deadline_first(shares)))
     timetable = broadcast_rows(spark, turns, "index int, turn long, slot_in_period long")
     rank, share, block = F.col("rank"), F.col("share"), F.col("block")
-    ranked = shuffled_ranks(docs, F.col("source").cast("string"), F.xxhash64(F.lit(seed), id_order(), text_of()))
+    ranked = shuffled_ranks(docs, F.col("source").cast("string"), F.xxhash64(F.lit(seed), *key))
     timed = (
         join_on(ranked, quotas, ["group"])
         .withColumn("block", quotient(rank, F.lit(block_size)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rakewell.llm.capture_index import index_captures
-from rakewell.llm.documents import held_out, read_corpus_table
+from rakewell.llm.documents import KEY, held_out, key_columns, read_corpus_table
 from rakewell.llm.exact_dedup import StreamingDeduplicator
 from rakewell.llm.language_id import fit_languages, identify_languages
 from rakewell.llm.line_templates import drop_recurring_lines
@@ -90,5 +90,5 @@ def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place of every document in an even interleaving of the sources that holds the largest ones back."""
-    docs = read_corpus_table(spark, sf_dir).select("doc_id", "source", "text")
-    return mix_sources(docs, tempered_weights(docs)).drop("text")
+    docs = read_corpus_table(spark, sf_dir)
+    return mix_sources(docs.select("doc_id", "source", *key_columns()), tempered_weights(docs), key=KEY).drop(*KEY)
