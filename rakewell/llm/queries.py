@@ -16,6 +16,7 @@ from rakewell.llm.suffix_dedup import remove_repeats
 from rakewell.llm.tokens import token_pieces, vocabulary_file
 from rakewell.llm.toxicity import fit_toxicity, score_toxicity
 from rakewell.llm.warc import read_archives, write_archives
+from rakewell.llm.winnowing import with_fingerprints
 from rakewell.session import scratch_folder
 from rakewell.sources.tables import table_path
 
@@ -82,6 +83,11 @@ def capture_histories(spark: SparkSession, sf_dir: str) -> DataFrame:
     return index.select(*record, "url_key", "timestamp", "position", "capture_no")
 
 
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's selected hashes and their positions, by which shared passages can be found."""
+    return with_fingerprints(read_corpus_table(spark, sf_dir)).select("doc_id", "fingerprint")
+
+
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the one that stays among those whose text is the same but for white space."""
     stream = StreamingDeduplicator(spark, table_path(sf_dir, "documents"), scratch_folder(spark, "exact-duplicates"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rakewell.llm import winnowing
 from rakewell.llm.arrays import bounds_of
 from rakewell.llm.minimizers import minimizers
+from rakewell.llm.queries import document_fingerprints
 from tests.llm.corpora import assert_clashing_columns_survive, plan_of, prose, table, with_clashing_columns
 
 
@@ -67,4 +68,4 @@ def test_resemblance_follows_the_shared_share(spark):
 
 
 def test_fingerprinting_shuffles_nothing(spark, small):
-    assert "Exchange" not in plan_of(winnowing.with_fingerprints(spark.read.parquet(small.path("documents"))))
+    assert "Exchange" not in plan_of(document_fingerprints(spark, small.folder))
