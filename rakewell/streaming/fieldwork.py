@@ -63,12 +63,12 @@ class WaveWeights(StreamJob):
             reweight,
         )
 
-        def judge() -> None:
+        def update_verdicts() -> None:
             stats = materialize(weighting.weight_statistics(cells))
             findings = quality.find_issues_in_counts(categories, answers, cells, stats, self.margins)
             self.result.update(quality.summarize(findings, stats), version)
 
-        concurrently(self.spark, judge, partial(self.interviews.update, batch, version))
+        concurrently(self.spark, update_verdicts, partial(self.interviews.update, batch, version))
 
     def weighted_interviews(self) -> DataFrame:
         """All interviews so far with their current ``weight``. A batch's weights are committed before its rows."""
