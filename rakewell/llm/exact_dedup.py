@@ -66,7 +66,7 @@ class StreamingDeduplicator:
             arrivals.unionByName(state, allowMissingColumns=True)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self._folder}/checkpoint")
-            .foreachBatch(self._judge)
+            .foreachBatch(self._publish_verdicts)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
         with configured(self._spark, _STATE_SETTINGS):
@@ -102,7 +102,7 @@ class StreamingDeduplicator:
             id_from_order(F.col("holder.id")).alias("first_seen_id"),
         )
 
-    def _judge(self, batch: DataFrame, number: int) -> None:
+    def _publish_verdicts(self, batch: DataFrame, number: int) -> None:
         """Publish each new row with its digest's holder, and with its own text if that differs from the holder's."""
         spark = batch.sparkSession
         published = f"{self._folder}/verdicts/{number}"
@@ -123,6 +123,8 @@ class StreamingDeduplicator:
         """The documents among ``hits`` whose text is not their holder's."""
         wanted = store(hits.select(F.explode(F.array("document", "holder")).alias("document")).distinct())
         texts = store(self._fetch(wanted))
+        if missing := wanted.count() - texts.count():
+            raise FileNotFoundError(f"{missing:,} texts are no longer where they arrived in {self._source}")
         held = texts.select(F.col("document").alias("holder"), F.col("text").alias("held_text"))
         copies = hits.groupBy("holder").agg(F.count("*").alias("n"))
         compared = salted_join(hits.join(texts, "document"), held, ["holder"], key_sizes=copies)

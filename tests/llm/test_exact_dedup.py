@@ -66,6 +66,11 @@ def test_state_survives_a_stop_and_colliding_digests_merge_nothing(spark, tmp_pa
     assert {row.first_seen_id for row in result if row.keep_id == 2} == {7}
     assert list((tmp_path / "out" / "checkpoint" / "state").rglob("*.changelog"))
 
+    deliver(inbox / "0.parquet", [])
+    deliver(inbox / "2.parquet", [(10, "apple")])
+    with pytest.raises(StreamingQueryException, match="no longer where they arrived"):
+        stream.catch_up()
+
 
 def test_empty_table(spark, tmp_path):
     deliver(tmp_path / "empty.parquet", [])

@@ -46,7 +46,7 @@ def test_round_trip_of_odd_rows(spark, tmp_path):
     # A made-up payload and URL that imitate record boundaries and headers.
     imitation = "é\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
     long_page = prose(random.Random(0), 300_000)
-    # The last two values are the expected type and reference.
+    # The last two values are the expected record type and the page that it refers to.
     rows = [
         (9, "http://a.example/", imitation, "revisit", 2),
         (2, "http://a.example/ü \r\nWARC-Type: revisit", imitation, "response", None),
