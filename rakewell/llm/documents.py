@@ -10,6 +10,7 @@ from rakewell.sources.tables import table_path
 # The columns that identify and order a document, even where ids are null or repeated.
 KEY = ("id", "text_hash")
 _LAST_ID = 2**63 - 1
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 ResultColumns = Callable[[Column], dict[str, Column]]
 
@@ -18,6 +19,16 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Hand Python workers 4 MiB of rows at a time, unless the user has chosen a size.
+
+    Executor and worker each hold a batch several times over. The setting stays in the session, since
+    it is read only when a DataFrame is computed.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, "4m")
+
+
 def text_of(name: str = "text") -> Column:
     """A text column with null as the empty string."""
     return F.coalesce(F.col(name).cast("string"), F.lit(""))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rakewell.llm.arrays import Words, flatten, owners, reduce_rows, slices, split_words, unflatten
-from rakewell.llm.documents import valid_text, with_result
+from rakewell.llm.documents import bound_batches, valid_text, with_result
 from rakewell.llm.expressions import broadcast_rows
 from rakewell.llm.piece_lattice import MIN_PROBABILITY, Vocabulary, expected_counts, log_likelihoods
 from rakewell.llm.staging import work_tables
@@ -50,6 +50,7 @@ def fit_languages(
     A language with more than ``max_rows_per_language`` rows is thinned to about as many by a hash of the
     text; None uses all. Priors count every row. Without any usable row the model knows no language.
     """
+    bound_batches(labelled.sparkSession)
     rows = labelled.select(F.col("lang").cast("string").alias("lang"), _spaced_text().alias("text"))
     rows = rows.where(F.col("lang").isNotNull() & has_letter())
     sizes = sorted(collect_bounded(rows.groupBy("lang").count(), MAX_LANGUAGES, "languages"))
@@ -90,6 +91,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+    bound_batches(docs.sparkSession)
     return with_result(docs, classify(_spaced_text()), columns)
 
 

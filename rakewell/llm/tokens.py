@@ -3,6 +3,7 @@
 import json
 import os
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rakewell.llm.arrays import bounds_of, flatten, owners, ranges, slices, split_words, text_slices, unflatten
-from rakewell.llm.documents import valid_text
+from rakewell.llm.documents import bound_batches, valid_text
 
 _PIECE = "doc_id long, piece int, start long, length long, ids binary"
+_REMEMBERED_BYTES = 1 << 23
 
 # The byte-level pre-tokenizer always cuts between an ASCII letter and one of these characters, and
 # before a space that anything but white space follows. The last four bytes can begin Unicode spaces.
@@ -40,6 +42,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
     null, and other columns are left out. The file is read here and travels with the job.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    by_word = _cuts_between_words(json.loads(definition))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already gives each core a task.
@@ -47,11 +50,12 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        encode = _WordEncoder(tokenizer).encode if by_word else partial(_encode_whole, tokenizer)
         for batch in batches:
-            for rows, ids, bounds in encode(tokenizer, batch["text"]):
+            for rows, ids, bounds in encode(batch["text"]):
                 yield _cut(batch["doc_id"][rows], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
 
-    encode = _encode_by_word if _cuts_between_words(json.loads(definition)) else _encode_whole
+    bound_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), valid_text().alias("text")).mapInArrow(tokenize, _PIECE)
 
 
@@ -76,13 +80,43 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     return starts
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Like ``_encode_whole``, but each distinct word of the batch is encoded once."""
-    words = split_words(texts, _word_starts)
-    byte_bounds = flatten(words.distinct)[1]
+class _WordEncoder:
+    """Encodes each distinct word once, and starts afresh when it remembers over ``_REMEMBERED_BYTES`` of them."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._forget()
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """The same as ``_encode_whole``."""
+        words = split_words(texts, _word_starts)
+        entries = self._learn(words.distinct)
+        starts, n_ids = self._id_bounds[entries], np.diff(self._id_bounds)[entries]
+        for rows, codes, bounds in words.slices():
+            counts = n_ids[codes]
+            yield rows, self._ids[ranges(starts[codes], counts)], bounds_of(counts)[bounds]
+
+    def _forget(self) -> None:
+        self._words, self._ids, self._id_bounds = pa.array([], pa.binary()), np.zeros(0, np.uint32), bounds_of([])
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Encode the words that are new, and return the place of each word among the remembered ones."""
+        if self._words.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        n_known = len(self._words)
+        merged = pa.concat_arrays([self._words, words]).dictionary_encode()
+        ids, id_bounds = _encode_words(self._tokenizer, merged.dictionary[n_known:])
+        self._id_bounds = np.append(self._id_bounds, len(self._ids) + id_bounds[1:])
+        self._words, self._ids = merged.dictionary, np.append(self._ids, ids)
+        return merged.indices[n_known:].to_numpy()
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The words' ids end to end, and the bounds of each word's ids."""
+    byte_bounds = flatten(words)[1]
     encoded = [np.zeros(0, np.uint32)]
     for rows in slices(byte_bounds, 1 << 12):
-        run = words.distinct[rows].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        run = words[rows].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
         (encoding,) = tokenizer.encode_batch_fast([run], is_pretokenized=True, add_special_tokens=False)
         encoded.append(np.array(encoding.ids, np.uint32))
     ids = np.concatenate(encoded)
@@ -90,11 +124,7 @@ def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[sli
     used = np.flatnonzero(np.bincount(ids))
     widths = np.zeros(used.max(initial=0) + 1, np.int32)
     widths[used] = [len(tokenizer.id_to_token(token)) for token in used.tolist()]
-    id_bounds = np.searchsorted(bounds_of(widths[ids]), byte_bounds)
-    n_ids = np.diff(id_bounds)
-    for rows, codes, bounds in words.slices():
-        counts = n_ids[codes]
-        yield rows, ids[ranges(id_bounds[codes], counts)], bounds_of(counts)[bounds]
+    return ids, np.searchsorted(bounds_of(widths[ids]), byte_bounds)
 
 
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
