@@ -18,7 +18,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rakewell.llm.documents import unpack_rows, valid_text
+from rakewell.llm.documents import bound_batches, unpack_rows, valid_text
 from rakewell.llm.staging import work_tables
 from rakewell.llm.toxicity_features import FEATURES, TIERS, Lexicon, distinct_terms, features
 
@@ -54,6 +54,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     Null ids and other labels are ignored. Equal texts count once, and are toxic if any label says so.
     Of several texts with one id, the first in sort order is used.
     """
+    bound_batches(docs.sparkSession)
     with work_tables(docs.sparkSession, "toxicity") as store:
         examples = store(_examples(docs, labels, settings))
         sizes = np.zeros((_FOLDS, 2))
@@ -88,6 +89,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
     if model.trees is None:
         scored = docs.select(row, F.lit(model.base_rate).alias("score"))
     else:
+        bound_batches(docs.sparkSession)
         described = docs.select(row, _features(model.lexicon, F.lit(0)))
         scored = model.calibration.transform(_with_margin(described, model.trees))
     return unpack_rows(scored, {"score": F.col("score"), "predicted": (F.col("score") >= threshold).cast("int")})
