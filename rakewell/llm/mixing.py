@@ -52,7 +52,8 @@ def mix_sources(
     """
     if block_size < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("block_size must be positive, and weights finite and not negative")
-    supply = {size.source: -(-size.rows // block_size) for size in _source_sizes(docs)}
+    sizes = dict(_source_sizes(docs))
+    supply = {source: -(-rows // block_size) for source, rows in sizes.items()}
     wanted = {source: weight for source, weight in weights.items() if weight > 0}
     sources = sorted(wanted, key=lambda source: (source is None, source))
     rounded = _integer_shares([wanted[source] for source in sources], max_period)
@@ -65,7 +66,7 @@ def mix_sources(
     turns = ((*turn, slot) for slot, turn in enumerate(earliest_deadline_first(shares)))
     timetable = broadcast_rows(spark, turns, "index int, turn long, slot_in_period long")
     rank, share, block = F.col("rank"), F.col("share"), F.col("block")
-    ranked = shuffled_ranks(docs, F.col("source").cast("string"), F.xxhash64(F.lit(seed), *key))
+    ranked = shuffled_ranks(docs, F.col("source").cast("string"), F.xxhash64(F.lit(seed), *key), sizes)
     timed = (
         join_on(ranked, quotas, ["group"])
         .withColumn("block", quotient(rank, F.lit(block_size)))

@@ -39,7 +39,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, key: Sequence[str] = ("
 
     places = broadcast_rows(pieces.sparkSession, _places(stock), _PLACES)
     index, copies = F.col("rank") - F.col("first_rank"), F.col("copies")
-    ranked = shuffled_ranks(pieces, length, F.xxhash64(*key))
+    ranked = shuffled_ranks(pieces, length, F.xxhash64(*key), dict(enumerate(stock.tolist())))
     placed = ranked.join(places, "group").where((index >= 0) & (F.col("rank") < F.col("end_rank")))
     place = {
         "sequence_id": F.col("first_sequence") + quotient(index, copies),

@@ -1,21 +1,48 @@
 """Numbering the rows of each group in a seeded order, however large a group is."""
 
+from collections.abc import Hashable, Iterator, Mapping, Sequence
+from itertools import accumulate, pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rakewell.llm.expressions import broadcast_rows
+from rakewell.operators.joins import join_on
 from rakewell.session import shuffle_partitions
 
+_SHARDS_PER_PARTITION = 16
+
 
-def shuffled_ranks(df: DataFrame, group: Column, draw: Column) -> DataFrame:
+def shuffled_ranks(df: DataFrame, group: Column, draw: Column, sizes: Mapping[Hashable, int]) -> DataFrame:
     """Each whole ``row`` as a struct, with its ``group`` and its ``rank`` there from 0, by ascending ``draw``.
 
-    ``draw`` is a 64-bit hash. Its leading bits deal every group evenly over shards, which are
-    numbered apart and then offset by the sizes of the shards before them. ``df`` is read twice.
+    ``draw`` is a 64-bit hash, and ``sizes`` has the number of rows of every group, null included. The
+    leading bits of the draw deal a group over as many shards as its share of the rows calls for. Shards
+    are numbered apart and then offset by the sizes of those before them. There are at most 16 per
+    shuffle partition and one more per group, which bounds what is collected and broadcast. ``df`` is
+    read twice and shuffled once.
     """
-    shard_bits = (4 * shuffle_partitions(df.sparkSession)).bit_length()
-    shard = F.struct(group.alias("group"), F.shiftright(draw, 64 - shard_bits).alias("number"))
-    rows = df.select(F.struct("*").alias("row"), shard.alias("shard"), draw.alias("draw"))
-    so_far = F.sum("count").over(Window.partitionBy("shard.group").orderBy("shard.number"))
-    offsets = rows.groupBy("shard").count().select("shard", (so_far - F.col("count")).alias("earlier"))
+    spark = df.sparkSession
+    rows = df.select(F.struct("*").alias("row"), group.alias("group"), draw.alias("draw"))
+    shard_rows = 1 + sum(sizes.values()) // (_SHARDS_PER_PARTITION * shuffle_partitions(spark))
+    n_shards = [-(-size // shard_rows) for size in sizes.values()]
+    bounds = list(accumulate(n_shards, initial=0))
+    schema = f"group {rows.schema['group'].dataType.simpleString()}, first_shard long, n_shards long"
+    layout = broadcast_rows(spark, zip(sizes, bounds, n_shards), schema)
+
+    leading_bits = F.shiftright("draw", 32) + 2**31
+    shard = F.col("first_shard") + F.shiftright(leading_bits * F.col("n_shards"), 32)
+    sharded = join_on(rows, layout, ["group"]).withColumn("shard", shard)
+    shard_sizes = dict(sharded.groupBy("shard").count().collect())
+    offsets = broadcast_rows(spark, _offsets(bounds, shard_sizes), "shard long, earlier long")
     rank = F.col("earlier") + F.row_number().over(Window.partitionBy("shard").orderBy("draw")) - 1
-    return rows.join(offsets, "shard").select("row", "shard.group", rank.alias("rank"))
+    return sharded.join(offsets, "shard", "left").select("row", "group", rank.alias("rank"))
+
+
+def _offsets(bounds: Sequence[int], shard_sizes: Mapping[int, int]) -> Iterator[tuple[int, int]]:
+    """Each shard with the number of rows in the earlier shards of its group."""
+    for first, end in pairwise(bounds):
+        earlier = 0
+        for shard in range(first, end):
+            yield shard, earlier
+            earlier += shard_sizes.get(shard, 0)
