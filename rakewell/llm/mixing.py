@@ -6,10 +6,9 @@ before slot ``ceil((j + 1) / w)``. Every slot takes the released block with the
 after any ``t`` slots each source has had ``w * t`` blocks, give or take less than one.
 
 The order of the sources repeats with a period that depends on the weights alone. One period is
-worked out and broadcast, and every block finds its slot from its own number.
+worked out, however long it is, and every block finds its slot from its own number.
 """
 
-import heapq
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
@@ -20,7 +19,9 @@ from pyspark.sql import functions as F
 from rakewell.llm.documents import text_of, unpack_rows
 from rakewell.llm.expressions import broadcast_rows, quotient
 from rakewell.llm.shuffled_ranks import shuffled_ranks
-from rakewell.operators.joins import join_on
+from rakewell.llm.staging import keep
+from rakewell.llm.timetable import Period, timetable
+from rakewell.operators.joins import attach, join_on
 from rakewell.session import collect_bounded
 
 BLOCK_SIZE = 4
@@ -47,38 +48,42 @@ def mix_sources(
 
     A null source is a source, with the key None. Rows of a source without a positive weight have no
     slot and are not selected. Repeated rows each take a place, and null ids and texts are rows like
-    any other. Weights that need a period over ``max_period`` are rounded down to that resolution; a
-    source that is too light for it gets one slot per period, and running out does not end the mix.
+    any other. Weights are never rounded, and are refused if they lie so far apart that a position would
+    not fit 64 bits. A period of over ``max_period`` blocks is shared among tasks, with the same result.
     """
-    if block_size < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError("block_size must be positive, and weights finite and not negative")
+    if block_size < 1 or max_period < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
+        raise ValueError("block_size and max_period must be positive, and weights finite and not negative")
     sizes = dict(_source_sizes(docs))
     supply = {source: -(-rows // block_size) for source, rows in sizes.items()}
     wanted = {source: weight for source, weight in weights.items() if weight > 0}
     sources = sorted(wanted, key=lambda source: (source is None, source))
-    rounded = _integer_shares([wanted[source] for source in sources], max_period)
-    shares = [max(1, share) for share in rounded]
-    period = sum(shares)
-    n_slots = min((supply.get(source, 0) * period // n for source, n in zip(sources, rounded) if n), default=0)
+    shares = _integer_shares([wanted[source] for source in sources])
+    blocks = [supply.get(source, 0) for source in sources]
+    period = Period(shares, list(map(min, shares, blocks)))
+    n_slots = min((period.release(index, n) for index, n in enumerate(blocks)), default=0)
+    last_deadline = max((period.deadline(index, n - 1) for index, n in enumerate(blocks)), default=0)
+    if last_deadline * block_size >= 2**63:
+        raise ValueError("The weights lie too far apart for positions of 64 bits")
 
     spark = docs.sparkSession
-    quotas = broadcast_rows(spark, zip(sources, shares, range(len(sources))), "group string, share long, index int")
-    turns = ((*turn, slot) for slot, turn in enumerate(earliest_deadline_first(shares)))
-    timetable = broadcast_rows(spark, turns, "index int, turn long, slot_in_period long")
-    rank, share, block = F.col("rank"), F.col("share"), F.col("block")
+    targets = zip(sources, range(len(sources)), period.turns, (share / period.length for share in shares))
+    quotas = broadcast_rows(spark, targets, "group string, index long, turns long, weight double")
+    rank, turns, block = F.col("rank"), F.col("turns"), F.col("block")
     ranked = shuffled_ranks(docs, F.col("source").cast("string"), F.xxhash64(F.lit(seed), *key), sizes)
-    timed = (
+    numbered = (
         join_on(ranked, quotas, ["group"])
         .withColumn("block", quotient(rank, F.lit(block_size)))
-        .withColumn("turn", block % share)
-        .join(timetable, ["index", "turn"], "left")
+        .withColumn("turn", block % turns)
     )
-    slot = quotient(block, share) * period + F.col("slot_in_period")
+    timed = attach(numbered, keep(timetable(spark, period, max_period), "timetable"), ["index", "turn"])
+    # A period that outlasts every block never repeats, and its length need not fit 64 bits.
+    period_start = quotient(block, turns) * min(period.length, last_deadline)
+    slot = period_start + F.col("slot")
     place = {
-        "target_weight": F.zeroifnull(F.try_divide(share, F.lit(period))),
+        "target_weight": F.zeroifnull("weight"),
         "block": block,
-        "release": quotient(block * period, share),
-        "deadline": quotient((block + 1) * period + share - 1, share),
+        "release": period_start + F.col("release"),
+        "deadline": period_start + F.col("deadline"),
         "slot": slot,
         "position": slot * block_size + rank % block_size,
         "selected": F.coalesce(slot < n_slots, F.lit(False)),
@@ -106,26 +111,24 @@ def tempered_weights(docs: DataFrame, temperature: float = 2.0, block_size: int
 
 def earliest_deadline_first(shares: Sequence[int]) -> Iterator[tuple[int, int]]:
     """For each slot of one period, the index of the source that takes it and the number of its block."""
-    period = sum(shares)
-    unreleased = [(0, source, 0) for source in range(len(shares))]
-    released: list[tuple[int, int, int]] = []
-    for slot in range(period):
-        while unreleased and unreleased[0][0] <= slot:
-            _, source, block = heapq.heappop(unreleased)
-            deadline = -(-(block + 1) * period // shares[source])
-            heapq.heappush(released, (deadline, source, block))
-        _, source, block = heapq.heappop(released)
+    for source, block, _ in Period(shares, shares).run(0, sum(shares), [0] * len(shares)):
         yield source, block
-        heapq.heappush(unreleased, ((block + 1) * period // shares[source], source, block + 1))
 
 
-def _integer_shares(weights: Sequence[float], max_period: int) -> list[int]:
-    """The weights as slots per period: exact if a period of at most ``max_period`` allows it."""
-    largest = max(weights, default=1)
-    ratios = [Fraction(weight / largest).limit_denominator(100 * max_period) for weight in weights]
-    total = sum(ratios)
-    period = min(max_period, math.lcm(*((ratio / total).denominator for ratio in ratios)))
-    return [int(ratio / total * period) for ratio in ratios]
+def _integer_shares(weights: Sequence[float]) -> list[int]:
+    """The smallest whole numbers in the proportions of the weights."""
+    fractions = [_as_fraction(weight) for weight in weights]
+    scale = math.lcm(*(fraction.denominator for fraction in fractions))
+    shares = [int(fraction * scale) for fraction in fractions]
+    common = math.gcd(*shares)
+    return [share // common for share in shares]
+
+
+def _as_fraction(weight: float) -> Fraction:
+    """A weight as it is written, or as a simple fraction such as a third if that is the very same float."""
+    written = Fraction(str(weight))
+    simple = written.limit_denominator()
+    return simple if float(simple) == weight else written
 
 
 def _source_sizes(docs: DataFrame, *measures: Column) -> list[Row]:

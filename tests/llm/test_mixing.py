@@ -1,5 +1,7 @@
+import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -55,6 +57,35 @@ def test_a_source_too_light_for_the_period_does_not_end_the_mix(spark):
     assert mix_sources(docs, {"main": 99, "rare": 1}, block_size=1, max_period=10).where("selected").count() == 100
 
 
+def test_a_long_mix_keeps_to_the_requested_weights_and_uses_small_sources_whole(spark):
+    sizes = {"large": 110_003, "medium": 70_001, "small": 3, "tiny": 1}
+    docs = table(spark, [(n, "text", source) for source, size in sizes.items() for n in range(size)], SCHEMA)
+    weights = tempered_weights(docs, block_size=1)
+    total = sum(weights.values())
+    mixed = mix_sources(docs, weights, block_size=1).where("selected").toArrow().sort_by("slot")
+    order, elapsed = mixed["source"].to_numpy(), np.arange(1, len(mixed) + 1)
+    deviation = max(abs(np.cumsum(order == source) - elapsed * n / total).max() for source, n in weights.items())
+
+    assert total > 100_000 and weights["small"] == sizes["small"]
+    assert deviation < 1
+    assert Counter(order) == weights
+    assert mixed["slot"].to_pylist() == list(range(total))
+
+
+@pytest.mark.parametrize("weights", [{"a": 37, "b": 11, "c": 2}, {"a": math.pi, "b": 1 / 3, "c": math.e * 1e-9}])
+def test_sharing_a_period_among_tasks_changes_nothing(spark, cluster_plans, weights):
+    docs = table(spark, [(n, "", source) for n, source in enumerate("a" * 60 + "b" * 30 + "c" * 9 + "d")], SCHEMA)
+    whole, shared = (sorted(mix_sources(docs, weights, block_size=1, max_period=n).collect()) for n in (1_000, 13))
+    assert shared == whole and len({row.slot for row in shared}) == 100
+    assert all(row.release <= row.slot < row.deadline for row in shared if row.source in weights)
+    assert_fair(sources_by_slot(shared), {source: weight / sum(weights.values()) for source, weight in weights.items()})
+
+
+def test_positions_that_would_overflow_are_refused(spark):
+    with pytest.raises(ValueError, match="too far apart"):
+        mix_sources(table(spark, [(1, "", "a"), (2, "", "b")], SCHEMA), {"a": 1, "b": 1e-30})
+
+
 def test_tempering_holds_back_only_large_sources(spark):
     rows = [(n, "text", "hot") for n in range(160)] + [(n, "text", f"small {n % 4}") for n in range(40)]
     weights = tempered_weights(table(spark, rows, SCHEMA), block_size=1)
