@@ -23,6 +23,8 @@ from rakewell.session import build_session
 from rakewell.sources.tables import write_table
 
 MIN_LANGUAGE_SCORE = 0.65
+# Halfway between the fit of a model that knows no words and that of a language to its own texts.
+MIN_LANGUAGE_FIT = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +36,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = fit_languages(docs, Vocabulary.from_rank_file(vocabulary_file(LANGUAGE_VOCABULARY)))
     if not model.languages:
         return docs.where(has_letter())
-    judged = identify_languages(_carrying_rows(docs, "text"), model)
+    judged = identify_languages(_carrying_rows(docs, "text"), model, MIN_LANGUAGE_FIT)
     accepted = judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
     return unpack_rows(accepted, {"lang": F.coalesce("row.lang", "lang_pred")})
 

@@ -5,6 +5,10 @@ learned by expectation maximisation. A text's likelihood is the sum over every w
 pieces, by the forward algorithm. Text is lower-cased, ASCII digits and punctuation separate words, and
 pieces do not span words, so the sum is a product over words and a batch scores each distinct word once.
 Prediction shuffles nothing.
+
+The posterior only compares the learned languages with each other. Whether the best of them fits at all
+is judged against two backgrounds that know no words: all pieces equally likely, which suits foreign
+words and scripts better, and the language's own bytes in random order, which suits gibberish better.
 """
 
 from collections.abc import Iterator
@@ -27,6 +31,8 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 # The share of each language's probability that is spread evenly, for pieces that it has not shown.
 _SMOOTHING = 1e-3
+# The log-likelihood that a text is forgiven, so that a stray name or key does not condemn a short one.
+_ALLOWANCE = 100.0
 # Word scores are held for all languages at once, so more languages mean shorter runs of text.
 _SCORED_BYTES = 1 << 26
 _LETTERS_ONLY = bytes(byte if byte >= 0x80 or bytes([byte]).isalpha() else ord(" ") for byte in range(256))
@@ -70,18 +76,20 @@ def fit_languages(
     return LanguageModel(vocabulary, [lang for lang, _ in sizes], counts / max(1, counts.sum()), probabilities)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, min_fit: float | None = None) -> DataFrame:
     """Add ``lang_pred``, the likeliest language of the whole text, and ``score``, its posterior probability.
 
     Only ``text`` is read, so repeated rows agree, and columns of the two names are replaced. Ties go
     to the language that sorts first. A text that is null or has no letter is ``und`` with score 0, and
-    so is every text if the model knows no language.
+    so is every text if the model knows no language. With ``min_fit``, so is a text that fits its likeliest
+    language worse than that: 0 is no better than the backgrounds, and 1 as well as is usual in the language.
+    A text of a sentence or two is given the benefit of the doubt.
     """
 
     @F.arrow_udf("struct<language: string, score: double>")
     def classify(texts: pa.Array) -> pa.Array:
         runs = slices(flatten(texts)[1], _SCORED_BYTES // len(model.languages))
-        return pa.concat_arrays([_classify(model, texts[rows]) for rows in runs])
+        return pa.concat_arrays([_classify(model, texts[rows], fit_test) for rows in runs])
 
     def columns(best: Column) -> dict[str, Column]:
         return {
@@ -91,6 +99,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+    fit_test = None if min_fit is None else _FitTest(model, min_fit)
     bound_batches(docs.sparkSession)
     return with_result(docs, classify(_spaced_text()), columns)
 
@@ -146,11 +155,41 @@ def _reestimate(words: DataFrame, vocabulary: Vocabulary, probabilities: np.ndar
     return smoothed / smoothed.sum(axis=0)
 
 
-def _classify(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
+class _FitTest:
+    """Compares a text's gain in log-likelihood per byte over the better background with its language's usual one."""
+
+    def __init__(self, model: LanguageModel, min_fit: float):
+        self.vocabulary, probabilities = model.vocabulary, model.probabilities
+        data, bounds = flatten(pa.array(self.vocabulary.pieces, pa.binary()))
+        uses = np.array([np.bincount(data, column[owners(bounds)], 256) for column in probabilities.T])
+        piece_bytes = uses.sum(axis=1)
+        self.byte_scores = np.log(uses / piece_bytes[:, None])
+        background = np.maximum(-np.log(len(probabilities)), (uses * self.byte_scores).sum(axis=1))
+        usual_gain = ((probabilities * np.log(probabilities)).sum(axis=0) - background) / piece_bytes
+        self.min_gain = min_fit * usual_gain
+
+    def passes(self, words: Words, likelihoods: np.ndarray) -> np.ndarray:
+        """Whether each text fits each language."""
+        data, bounds = flatten(words.distinct)
+        word, n_pieces = owners(bounds), len(self.vocabulary.pieces)
+        any_pieces = log_likelihoods(self.vocabulary, np.full((n_pieces, 1), 1 / n_pieces), words.distinct)
+        own_bytes = [np.bincount(word, scores[data], len(words.distinct)) for scores in self.byte_scores]
+        sums = _sum_by_text(words, np.column_stack([np.diff(bounds), any_pieces, *own_bytes]))
+        n_bytes, as_pieces, as_bytes = np.hsplit(sums, [1, 2])
+        return likelihoods - np.maximum(as_pieces, as_bytes) + _ALLOWANCE >= n_bytes * self.min_gain
+
+
+def _sum_by_text(words: Words, by_word: np.ndarray) -> np.ndarray:
+    return np.concatenate([reduce_rows(by_word.take(codes, axis=0), bounds) for _, codes, bounds in words.slices()])
+
+
+def _classify(model: LanguageModel, texts: pa.Array, fit_test: _FitTest | None) -> pa.StructArray:
     words = _words(texts)
-    by_word = log_likelihoods(model.vocabulary, model.probabilities, words.distinct)
-    by_text = [reduce_rows(by_word.take(codes, axis=0), bounds) for _, codes, bounds in words.slices()]
-    joint = np.concatenate(by_text) + np.log(model.priors)
+    likelihoods = _sum_by_text(words, log_likelihoods(model.vocabulary, model.probabilities, words.distinct))
+    joint = likelihoods + np.log(model.priors)
     posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
     best = pa.array(model.languages).take(joint.argmax(axis=1))
+    if fit_test is not None:
+        fitting = fit_test.passes(words, likelihoods)[np.arange(len(texts)), joint.argmax(axis=1)]
+        best, posterior = pc.if_else(fitting, best, UNDETERMINED), np.where(fitting, posterior, 0.0)
     return pa.StructArray.from_arrays([best, posterior], ["language", "score"])

@@ -1,9 +1,12 @@
 import random
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from rakewell.llm.staging import keep
-from tests.llm.corpora import assert_clashing_columns_survive, syllabic, table, with_clashing_columns
+from tests.llm.corpora import assert_clashing_columns_survive, prose, syllabic, table, with_clashing_columns
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 FOOTER = "\nkata tuki 2024 naka"
@@ -42,6 +45,30 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
     assert ids(row for row in kept["packing"] if row.piece == 0) == ids(kept["source_mixing"])
 
 
+@pytest.mark.parametrize("languages", [["aa"], ["aa", "bb"]])
+def test_long_texts_in_no_learned_language_are_dropped(spark, languages):
+    rng = random.Random(0)
+    labelled = [(syllabic(rng, 80, lang), lang) for lang in languages * 30]
+    unlabelled = [(syllabic(rng, length, lang), None) for lang in languages for length in (3, 30, 3_000)]
+    # The key is made up for the test.
+    unlabelled += [(f"{syllabic(rng, 8, 'aa')} QXZ7JW", None)]
+    # Made up for the test: a language that no row is labelled with, random letters, and a jumbled text.
+    jumbled = "".join(rng.sample(text := syllabic(rng, 2_000, "aa"), len(text)))
+    foreign = [(syllabic(rng, 2_000, "cc"), None), (prose(rng, 2_000), None), (jumbled, None)]
+    rows = [(n, text, lang, "web", len(text)) for n, (text, lang) in enumerate(labelled + unlabelled + foreign)]
+    kept = corpus_pipeline.keep_known_languages(spark, table(spark, rows, SCHEMA), "").collect()
+    assert sorted(row.doc_id for row in kept) == list(range(len(labelled + unlabelled)))
+
+
+def test_an_unlearned_language_goes_although_it_resembles_the_learned_ones(spark, medium):
+    docs = spark.read.parquet(medium.path("documents")).where(F.regexp_count("text", F.lit(r"\p{L}")) > 1_000)
+    docs = docs.withColumns({"truth": F.col("lang"), "lang": F.nullif("lang", F.lit("de"))})
+    expected = Counter(row.truth for row in docs.select("truth").collect())
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").select("truth").collect()
+    assert expected.pop("de") > 20
+    assert Counter(row.truth for row in kept) == expected
+
+
 def test_empty_table(spark, tmp_path):
     table(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
