@@ -1,8 +1,9 @@
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rakewell.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, build_session
 from tests import awkward_tables
@@ -66,3 +67,24 @@ def cluster_plans(spark: SparkSession) -> Iterator[None]:
 def both_plans(request: pytest.FixtureRequest) -> None:
     if request.param == "cluster plans":
         request.getfixturevalue("cluster_plans")
+
+
+@pytest.fixture
+def shuffles(
+    spark: SparkSession, monkeypatch: pytest.MonkeyPatch, capsys: pytest.CaptureFixture[str]
+) -> Callable[[DataFrame], list[set[str]]]:
+    """The columns that each shuffle carries, in a result's plan and in those materialized since the last call."""
+    frame = type(spark.range(0))
+    checkpoint = frame.checkpoint
+
+    def explain_and_checkpoint(df: DataFrame) -> DataFrame:
+        df.explain("formatted")
+        return checkpoint(df)
+
+    def carried(result: DataFrame) -> list[set[str]]:
+        result.explain("formatted")
+        inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+        return [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]
+
+    monkeypatch.setattr(frame, "checkpoint", explain_and_checkpoint)
+    return carried
