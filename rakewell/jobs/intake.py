@@ -2,19 +2,19 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rakewell.jobs import quality, weighting
 from rakewell.jobs.corrections import VALUES, deciding_changes
 from rakewell.jobs.ingestion import QUARANTINE
 from rakewell.operators.cell_arrays import RakingRule
-from rakewell.operators.joins import attach
+from rakewell.operators.joins import attach, join_on, salts_of_hot_keys
 from rakewell.operators.quality import STANDARD_THRESHOLDS, Thresholds, out_of_range
 from rakewell.operators.raking import STANDARD_RULE
 from rakewell.operators.ranking import latest_rows
 from rakewell.questionnaire import INTERVIEW, LIKERT, LIKERT_LABELS, MEMBER, RANGES, SUPPORT, WAVE
-from rakewell.session import concurrently, materialize
+from rakewell.session import concurrently, materialize, tasks_for_rows
 from rakewell.sources import deliveries, tables
 
 # Where an interview's values come from. Each source overrides those before it.
@@ -97,20 +97,37 @@ def flag_interviews(responses: DataFrame) -> DataFrame:
     def any_of(*conditions: Column) -> Column:
         return F.coalesce(F.array_contains(F.array(*conditions), True), F.lit(False))
 
-    person = [*WAVE, *MEMBER]
-    turn = F.struct(F.isnull("completed_at").alias("undated"), "completed_at", "respondent_id")
-    turns = responses.dropna(subset=MEMBER).groupBy(*person).agg(F.min(turn).alias("_first"), F.count("*").alias("n"))
-    repeaters = materialize(turns.where("n > 1"))
     opposes, supports = (F.col(LIKERT) == label for label in (LIKERT_LABELS[0], LIKERT_LABELS[-1]))
     flags = {
         "out_of_range": any_of(*out_of_range(RANGES).values()),
         "contradictory": any_of(opposes & (F.col(SUPPORT) == 1), supports & (F.col(SUPPORT) == 0)),
-        "repeat_person": any_of(F.col("_first.respondent_id") != F.col("respondent_id")),
+        "repeat_person": any_of(F.col("_first") != F.col("respondent_id")),
     }
-    marked = attach(responses.distinct(), repeaters.drop("n"), person, key_sizes=repeaters).withColumns(flags)
+    marked = _distinct_with_first_interview(responses).withColumns(flags)
     return marked.withColumn("kept", ~any_of(*map(F.col, FLAGS))).drop("_first")
 
 
+def _distinct_with_first_interview(responses: DataFrame) -> DataFrame:
+    """Each row once, with ``_first``: the id of its person's first interview in the wave, null without a person.
+
+    One shuffle serves both ends. A wave stays together unless it is too large for a task, and then its
+    persons do. Rows without a person are spread by id, and so are those of a person with too many rows,
+    whose first interview is found beforehand.
+    """
+    person = [*WAVE, *MEMBER]
+    turn = F.struct(F.isnull("completed_at").alias("undated"), "completed_at", "respondent_id")
+    known = F.isnotnull(*MEMBER)
+    crowded = join_on(responses, F.broadcast(salts_of_hot_keys(responses.where(known), person)), person, "inner")
+    found = materialize(crowded.groupBy(*person).agg(F.min(turn).alias("_found")))
+    rows = join_on(responses, F.broadcast(found), person)
+    rows = join_on(rows, F.broadcast(salts_of_hot_keys(responses, WAVE)), WAVE)
+    unit = F.xxhash64(*MEMBER, F.when(~known | F.isnotnull("_found"), F.col("respondent_id")))
+    parts = rows.withColumn("_part", F.pmod(unit, "_salts")).drop("_salts")
+    distinct = parts.repartition(tasks_for_rows(responses), *WAVE, "_part").distinct()
+    first = F.coalesce("_found", F.min(turn).over(Window.partitionBy(*person, "_part")))
+    return distinct.select(*responses.columns, F.when(known, first["respondent_id"]).alias("_first"))
+
+
 def _weight_and_check(
     interviews: DataFrame, targets: str, output: str, rule: RakingRule, limits: Thresholds
 ) -> tuple[DataFrame, DataFrame]:

@@ -4,8 +4,10 @@ import shutil
 
 import pandas as pd
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
-from rakewell.plans import exchange, sql
+from rakewell.jobs import intake
+from rakewell.plans import exchange, inputs, sql
 from rakewell.sources.tables import SCHEMAS
 from tests.comparing import Tables, assert_same_rows, read_json_files
 
@@ -68,3 +70,17 @@ def test_screening_weights_and_checks_the_unflagged_interviews(spark, awkward, c
     assert quarantine.reasons.explode().value_counts().to_dict() == expected[flags].sum().to_dict()
     assert_same_rows(pd.read_parquet(tmp_path / "weighted_survey")[[*KEY, "weight"]], clean.expected("weight_survey"))
     assert len(read_json_files(tmp_path / "qa_report")) == len(statuses)
+
+
+def test_flagging_shuffles_whole_interviews_once_and_splits_a_large_wave(spark, awkward, cluster_plans, shuffles):
+    # Made up for the test: one person gives half of all interviews.
+    crowded = F.expr("if(pmod(hash(respondent_id), 2) = 0, -1, person_id)")
+    responses = inputs.responses(spark, awkward.folder).withColumn("person_id", crowded)
+    flagged = intake.flag_interviews(responses)
+    assert sum("q2_worry" in columns for columns in shuffles(flagged)) == 1
+
+    repeat = """person_id IS NOT NULL AND row_number() OVER (
+        PARTITION BY wave_id, person_id ORDER BY completed_at NULLS LAST, respondent_id) > 1 AS repeat_person"""
+    assert_same_rows(flagged.select(*KEY, "repeat_person"), responses.distinct().selectExpr(*KEY, repeat))
+    placed = flagged.select("wave_id", "person_id", F.spark_partition_id().alias("task")).toPandas()
+    assert placed[placed.person_id == -1].groupby("wave_id").task.nunique().max() > 1
