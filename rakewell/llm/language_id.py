@@ -25,6 +25,7 @@ from rakewell.llm.documents import bound_batches, valid_text, with_result
 from rakewell.llm.expressions import broadcast_rows
 from rakewell.llm.piece_lattice import MIN_PROBABILITY, Vocabulary, expected_counts, log_likelihoods
 from rakewell.llm.staging import work_tables
+from rakewell.llm.worker_memory import release_memory, releasing_memory
 from rakewell.session import collect_bounded
 
 UNDETERMINED = "und"
@@ -68,7 +69,7 @@ def fit_languages(
     )
     probabilities = np.full((len(vocabulary.pieces), len(sizes)), 1 / len(vocabulary.pieces))
     with work_tables(rows.sparkSession, "language-words") as store:
-        counted = sample.mapInArrow(_count_words, "language long, word binary, n long")
+        counted = sample.mapInArrow(releasing_memory(_count_words), "language long, word binary, n long")
         words = store(counted.groupBy("language", "word").agg(F.sum("n").alias("n")))
         for _ in range(iterations):
             probabilities = _reestimate(words, vocabulary, probabilities)
@@ -89,7 +90,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_fit: float | N
     @F.arrow_udf("struct<language: string, score: double>")
     def classify(texts: pa.Array) -> pa.Array:
         runs = slices(flatten(texts)[1], _SCORED_BYTES // len(model.languages))
-        return pa.concat_arrays([_classify(model, texts[rows], fit_test) for rows in runs])
+        verdicts = pa.concat_arrays([_classify(model, texts[rows], fit_test) for rows in runs])
+        release_memory()
+        return verdicts
 
     def columns(best: Column) -> dict[str, Column]:
         return {
@@ -101,7 +104,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_fit: float | N
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     fit_test = None if min_fit is None else _FitTest(model, min_fit)
     bound_batches(docs.sparkSession)
-    return with_result(docs, classify(_spaced_text()), columns)
+    # Otherwise Spark copies the call into any filter on its result, and every task runs it twice, in two workers.
+    classify_once = classify.asNondeterministic()
+    return with_result(docs, classify_once(_spaced_text()), columns)
 
 
 def has_letter() -> Column:
@@ -147,7 +152,8 @@ def _reestimate(words: DataFrame, vocabulary: Vocabulary, probabilities: np.ndar
         used = np.flatnonzero(total)
         yield pa.record_batch({"cell": used, "uses": total[used]})
 
-    sums = words.mapInArrow(expect, "cell long, uses double").groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
+    expected = words.mapInArrow(releasing_memory(expect), "cell long, uses double")
+    sums = expected.groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
     uses = np.zeros_like(probabilities)
     uses.flat[sums["cell"].to_numpy()] = sums["uses"].to_numpy()
     floor = max(_SMOOTHING / len(uses), 2 * MIN_PROBABILITY)

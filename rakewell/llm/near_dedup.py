@@ -36,6 +36,7 @@ from rakewell.llm.order_minhash import (
     word_codes,
 )
 from rakewell.llm.staging import Store, keep, work_tables
+from rakewell.llm.worker_memory import releasing_memory
 from rakewell.operators.joins import attach, salted_join
 
 _PIVOT_GROWTH = 16
@@ -69,7 +70,7 @@ def near_duplicate_classes(docs: DataFrame, settings: NearSettings = NearSetting
     texts = docs.select(*key_columns(), valid_text().alias("text"))
     with work_tables(docs.sparkSession, "near-copies") as store:
         schema = "id long, text_hash long, digest binary, length int, buckets array<long>"
-        sketches = store(texts.mapInArrow(partial(_sketch_texts, settings=settings), schema))
+        sketches = store(texts.mapInArrow(releasing_memory(partial(_sketch_texts, settings=settings)), schema))
         distinct = sketches.groupBy("digest").agg(
             F.min(F.struct(*KEY)).alias("first"),
             F.count("*").alias("n_rows"),
@@ -156,7 +157,7 @@ def _by_rarest_shingles(members: DataFrame, words: DataFrame, settings: NearSett
     node = ["node", "component", "length"]
     texts = members.select(*node).distinct().join(words.drop("buckets"), "node")
     schema = "node long, component long, length int, shingles array<long>"
-    held = texts.mapInArrow(partial(_list_shingles, settings=settings), schema)
+    held = texts.mapInArrow(releasing_memory(partial(_list_shingles, settings=settings)), schema)
     held = held.select(*node, F.explode("shingles").alias("bucket"))
     summary = ("min(component) != max(component) AS spans", "count(*) AS n", "min(length) AS shortest")
     shared = store(held.groupBy("bucket").agg(*map(F.expr, summary)).where("spans").drop("spans"))
@@ -206,7 +207,7 @@ def _verified(pairs: DataFrame, words: DataFrame, settings: NearSettings) -> Dat
         uses = pairs.groupBy(side).agg(F.count("*").alias("n"))
         paired = salted_join(paired, words.toDF(side, f"{side}_buckets", f"{side}_words"), [side], key_sizes=uses)
     candidates = paired.where(F.arrays_overlap("left_buckets", "right_buckets")).drop("left_buckets", "right_buckets")
-    return candidates.mapInArrow(partial(_align_pairs, settings=settings), "left long, right long")
+    return candidates.mapInArrow(releasing_memory(partial(_align_pairs, settings=settings)), "left long, right long")
 
 
 def _words_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from rakewell.llm.arrays import bounds_of, flatten, owners, ranges, slices, split_words, text_slices, unflatten
 from rakewell.llm.documents import bound_batches, valid_text
+from rakewell.llm.worker_memory import releasing_memory
 
 _PIECE = "doc_id long, piece int, start long, length long, ids binary"
 _REMEMBERED_BYTES = 1 << 23
@@ -56,7 +57,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
                 yield _cut(batch["doc_id"][rows], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
 
     bound_batches(docs.sparkSession)
-    return docs.select(F.col("doc_id").cast("long"), valid_text().alias("text")).mapInArrow(tokenize, _PIECE)
+    texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
+    return texts.mapInArrow(releasing_memory(tokenize), _PIECE)
 
 
 def _cuts_between_words(definition: dict) -> bool:
